@@ -114,8 +114,7 @@ def codec_comparison(
         def write(source: DataFrame, setting: str) -> None:
             source.write.options(**settings[setting]).parquet(f"{trials.path}/{setting}")
 
-        in_order = layout.ordered(layout.balanced(layout.with_partition(rows)))
-        write(in_order.select(*rows.columns), first)
+        write(layout.arrange(rows).select(*rows.columns), first)
         written = read_files(spark, f"{trials.path}/{first}", rows.schema)
         map_concurrently(spark, lambda setting: write(written, setting), others)
 

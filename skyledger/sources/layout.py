@@ -35,14 +35,23 @@ class Layout:
         value = F.coalesce(F.expr(self.partition_value), F.lit(-1))
         return rows.withColumn(self.partition_column, value)
 
-    def balanced(self, rows: DataFrame) -> DataFrame:
-        """Gather each partition's rows; Spark merges small partitions and splits large ones."""
-        if self.is_partitioned:
-            return rows.hint("rebalance", self.partition_column)
-        return rows.hint("rebalance")
-
-    def dealt(self, rows: DataFrame, file_counts: Mapping[int, int]) -> DataFrame:
-        """Deal each partition's rows evenly to at most its given number of files."""
+    def arrange(
+        self, rows: DataFrame, *, shuffle: bool = True, file_counts: Mapping[int, int] | None = None
+    ) -> DataFrame:
+        """``rows`` ready for writing: sorted, so that files compress well and filters skip data.
+
+        Spark gathers each partition's rows, merging small partitions into one task and splitting
+        large ones, unless ``file_counts`` gives the most files that each may have.
+        """
+        rows = self.with_partition(rows)
+        if file_counts:
+            rows = self._dealt(rows, file_counts)
+        elif shuffle:
+            keys = [self.partition_column] if self.is_partitioned else []
+            rows = rows.hint("rebalance", *keys)
+        return rows.sortWithinPartitions(self.partition_column, *self.sort_by)
+
+    def _dealt(self, rows: DataFrame, file_counts: Mapping[int, int]) -> DataFrame:
         counts = F.create_map(*(F.lit(number) for pair in file_counts.items() for number in pair))
         # Hashing the input split too spreads even rows that are equal in every column.
         slot = F.pmod(
@@ -52,10 +61,6 @@ class Layout:
         tasks = split_files + rows.sparkSession.sparkContext.defaultParallelism
         return rows.repartition(tasks, self.partition_column, slot)
 
-    def ordered(self, rows: DataFrame) -> DataFrame:
-        """Sort each task's rows, so that files compress well and their statistics skip data."""
-        return rows.sortWithinPartitions(self.partition_column, *self.sort_by)
-
 
 @dataclass(frozen=True)
 class Definition:

@@ -14,7 +14,7 @@ from pyspark.sql.types import StructType
 
 from skyledger.sources.files import read_files, stream_files
 from skyledger.sources.folders import Folder
-from skyledger.sources.layout import Definition, Layout
+from skyledger.sources.layout import Definition, Layout, SchemaChangeError
 
 COMPRESSION = "zstd"
 
@@ -87,28 +87,24 @@ class Table:
 
     def append(self, rows: DataFrame, *, shuffle: bool = True) -> None:
         """Add rows. Pass ``shuffle=False`` if they are already grouped by partition."""
-        self.create(rows.schema)
         self.recover()
-        self._write(rows, "append", shuffle=shuffle)
+        self._write(self.create(rows.schema), rows, "append", shuffle=shuffle)
 
     def overwrite(self, rows: DataFrame) -> None:
         """Replace the whole table, columns included, by rows that do not come from it."""
-        self.recover()
-        layout = self.create(rows.schema).layout
-        self._define(Definition(rows.schema.toNullable(), layout))
-        self._replace(rows, self.partitions())
+        self._become(Definition(rows.schema.toNullable(), self.create(rows.schema).layout), rows)
 
     def copy_from(self, original: "Table") -> None:
         """Become a copy of another table. Its rows are already in place, so nothing is shuffled."""
-        self.recover()
-        self._define(original.definition())
-        self._replace(original.read(), self.partitions(), shuffle=False)
+        definition = original.definition()
+        if not self.exists():
+            self._define(definition)
+        self._become(definition, original.read(), shuffle=False)
 
     def replace_partitions(self, rows: DataFrame, partitions: Collection[int]) -> None:
         """Make ``rows``, which do not come from this table, the whole content of ``partitions``."""
-        self.create(rows.schema)
         self.recover()
-        self._replace(rows, partitions)
+        self._replace(self.create(rows.schema), rows, partitions)
 
     def clear_partitions(self, partitions: Collection[int]) -> None:
         """Leave ``partitions`` without rows; the others are not touched."""
@@ -160,36 +156,38 @@ class Table:
         return files
 
     def _apply(self, rewrite: Folder) -> None:
-        plan = rewrite.read_json(_PENDING)
-        rows = read_files(self.spark, f"{rewrite.path}/rows", self.definition().schema)
-        self._replace(rows, plan["partitions"], file_counts=dict(plan["file_counts"]))
+        definition, plan = self.definition(), rewrite.read_json(_PENDING)
+        rows = read_files(self.spark, f"{rewrite.path}/rows", definition.schema)
+        self._replace(definition, rows, plan["partitions"], file_counts=dict(plan["file_counts"]))
         rewrite.rename(_PENDING, _APPLIED)
 
-    def _replace(self, rows: DataFrame, partitions: Collection[int], **arrangement: Any) -> None:
+    def _become(self, definition: Definition, rows: DataFrame, **arrangement: Any) -> None:
+        if definition.layout.partition_column != self.definition().layout.partition_column:
+            raise SchemaChangeError(f"{self.folder.path} is partitioned by another column")
+        self.recover()
+        self._replace(definition, rows, self.partitions(), **arrangement)
+        self._define(definition)
+
+    def _replace(
+        self,
+        definition: Definition,
+        rows: DataFrame,
+        partitions: Collection[int],
+        **arrangement: Any,
+    ) -> None:
         old_files = self._first_files()
-        self._write(rows, "overwrite", **arrangement)
+        self._write(definition, rows, "overwrite", **arrangement)
         # A dynamic overwrite passes over the partitions for which there are no new rows.
         for partition in old_files.keys() & set(partitions):
             if self.folder.contains(old_files[partition]):
                 self._overwrite_with_nothing(partition)
 
     def _write(
-        self,
-        rows: DataFrame,
-        mode: str,
-        *,
-        shuffle: bool = True,
-        file_counts: Mapping[int, int] | None = None,
+        self, definition: Definition, rows: DataFrame, mode: str, **arrangement: Any
     ) -> None:
-        definition = self.definition()
-        layout = definition.layout
-        rows = layout.with_partition(definition.conform(rows))
-        if file_counts:
-            rows = layout.dealt(rows, file_counts)
-        elif shuffle:
-            rows = layout.balanced(rows)
-        writer = layout.ordered(rows).write.option("partitionOverwriteMode", "dynamic")
-        writer.parquet(self.data_path, mode, layout.partition_column, COMPRESSION)
+        arranged = definition.layout.arrange(definition.conform(rows), **arrangement)
+        writer = arranged.write.option("partitionOverwriteMode", "dynamic")
+        writer.parquet(self.data_path, mode, definition.layout.partition_column, COMPRESSION)
 
     def _overwrite_with_nothing(self, partition: int) -> None:
         column = self.definition().layout.partition_column
