@@ -78,7 +78,7 @@ def station_sites(stations: DataFrame, distance_km: float = 2.0) -> DataFrame:
 
 
 def climate_zones(readings: DataFrame, zones: int = 5, min_readings: int = 30) -> DataFrame:
-    """Stations grouped by k-means on their mean daily maximum and minimum; zone 0 is the coldest."""
+    """Stations grouped by k-means on their mean maximum and minimum; zone 0 is the coldest."""
     stations = checkpoint(
         measured(readings, "temp_max_c", "temp_min_c")
         .groupBy("station_id")
@@ -92,7 +92,7 @@ def climate_zones(readings: DataFrame, zones: int = 5, min_readings: int = 30) -
     bands = band_centres(stations, zones)
     # Bands suit an even spread of climates. Growing from one centre finds small, remote groups.
     centres = fit_centres(stations, zones, starts=[bands, bands[:1]])
-    return stations.withColumn("centre", nearest_centre("x", "y", centres)).select(
+    return stations.withColumn("centre", nearest_centre(centres)).select(
         "station_id",
         F.col("x").alias("mean_max_c"),
         F.col("y").alias("mean_min_c"),

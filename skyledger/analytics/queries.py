@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from skyledger.analytics import estimation, events, network, precipitation, temperature, trends
 from skyledger.functions.clock import DEFAULT_NOW
 from skyledger.models.marts import station_records
-from skyledger.plans.registry import HISTORY
+from skyledger.plans.registry import HISTORY, SOURCE
 from skyledger.plans.warehouse import Warehouse
 
 
@@ -189,7 +189,7 @@ def climate_zones(spark: SparkSession, folder: str, now: datetime = DEFAULT_NOW)
 
 def estimate_missing_temperature(spark: SparkSession, folder: str) -> DataFrame:
     """A learned estimate of the daily mean for every source row with a maximum and a minimum."""
-    source = Warehouse(spark, folder).read("observations_source")
+    source = Warehouse(spark, folder).read(SOURCE)
     return estimation.estimate_missing_temperature(source)
 
 

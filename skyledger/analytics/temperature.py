@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from skyledger.functions.numbers import decade_of, from_tenths, round_half_even, to_tenths
+from skyledger.functions.numbers import from_tenths, round_half_even, to_tenths
 from skyledger.models.marts import MIN_DAYS_FOR_RECORD, STATION_ORDER, mean_precipitation
 from skyledger.models.stations import station_regions
 from skyledger.operators.frames import top
@@ -82,12 +82,14 @@ def decade_comparison(
 ) -> DataFrame:
     """The countries that warmed most between two decades, each given by its first year."""
 
+    def during(decade: int) -> Column:
+        return F.col("year").between(decade, decade + 9)
+
     def mean_in(decade: int) -> Column:
-        return F.avg(F.when(decade_of("year") == decade, F.col("avg_temp_c")))
+        return F.avg(F.when(during(decade), F.col("avg_temp_c")))
 
-    in_either = F.col("year").between(earlier, earlier + 9) | F.col("year").between(later, later + 9)
     countries = (
-        station_years.where(in_either & (F.col("country_code") != ""))
+        station_years.where((during(earlier) | during(later)) & (F.col("country_code") != ""))
         .groupBy("country_code")
         .agg(
             mean_in(earlier).alias(f"avg_temp_{earlier}s"),

@@ -20,9 +20,10 @@ from skyledger.ingest.normalize import read_source_observations
 from skyledger.lifecycle import maintenance, merges, storage
 from skyledger.lifecycle.backup import BackupError, Backups
 from skyledger.plans import adhoc, build
-from skyledger.plans.registry import HISTORY, LANDED, MODEL_LAYERS, TABLES
+from skyledger.plans.registry import HISTORY, LANDED, MESSAGES, MODEL_LAYERS, SOURCE, TABLES
 from skyledger.plans.streams import STREAMS, run_stream
 from skyledger.plans.warehouse import Warehouse
+from skyledger.quality import audits
 from skyledger.quality.suite import run_checks
 from skyledger.session import build_session
 from skyledger.sources.files import read_files
@@ -54,7 +55,7 @@ def _kafka_topic(text: str) -> KafkaTopic:
     return KafkaTopic(servers, topic)
 
 
-_SOURCE = _option("--source", "Parquet files to read instead of the delivered ones")
+_FILES = _option("--source", "Parquet files to read instead of the delivered ones")
 _FORCE = _option("--force", "replace what is loaded already", action="store_true")
 _KAFKA = _option("--kafka", "use SERVERS/TOPIC instead of the stored log", type=_kafka_topic)
 _LAYERS = _option("--layers", "only these", nargs="+", choices=MODEL_LAYERS, default=MODEL_LAYERS)
@@ -72,19 +73,19 @@ def _init(warehouse: Warehouse, args: Namespace) -> None:
 
 @_command(
     "backfill",
-    _SOURCE,
+    _FILES,
     _option("--start-year", "first year to load", type=int, default=backfill.FIRST_YEAR),
     _option("--end-year", "last year to load", type=int, default=backfill.LAST_YEAR),
     _FORCE,
 )
 def _backfill(warehouse: Warehouse, args: Namespace) -> None:
     """Load the years that the history lacks."""
-    source = _input(warehouse, "observations_source", args.source)
+    source = _input(warehouse, SOURCE, args.source)
     history = warehouse.table(HISTORY)
     print(backfill.backfill(source, history, args.start_year, args.end_year, force=args.force))
 
 
-@_command("load-stations", _SOURCE, _FORCE)
+@_command("load-stations", _FILES, _FORCE)
 def _load_stations(warehouse: Warehouse, args: Namespace) -> None:
     """Load the station list."""
     source, table = _input(warehouse, "stations_source", args.source), warehouse.table("stations")
@@ -103,7 +104,7 @@ def _verify(warehouse: Warehouse, args: Namespace) -> bool:
 
 @_command(
     "publish",
-    _SOURCE,
+    _FILES,
     _option("--from-history", "replay the stored history instead", action="store_true"),
     _option("--years", "from the lowest through the highest", type=int, nargs="+", default=()),
     _option("--max-rows", "only this many rows, the earliest", type=int),
@@ -112,11 +113,14 @@ def _verify(warehouse: Warehouse, args: Namespace) -> bool:
 )
 def _publish(warehouse: Warehouse, args: Namespace) -> None:
     """Validate observations and publish them as messages."""
-    rows = _input(warehouse, HISTORY if args.from_history else "observations_source", args.source)
+    if args.from_history:
+        rows = warehouse.read_history(args.years)
+    else:
+        rows = _input(warehouse, SOURCE, args.source)
     if args.dry_run:
         result = publisher.dry_run(rows, args.years, args.max_rows)
     else:
-        destination = args.kafka or warehouse.table("observation_messages")
+        destination = args.kafka or warehouse.table(MESSAGES)
         result = publisher.publish(rows, destination, warehouse.now, args.years, args.max_rows)
     _show(result.outcomes.orderBy("year", "outcome"), args)
     print(f"sent: {result.sent}, rejected: {result.rejected}")
@@ -127,13 +131,19 @@ def _publish(warehouse: Warehouse, args: Namespace) -> None:
     _option("name", "the stream to run", choices=STREAMS),
     _option("--every", "keep running, with a batch at this interval, such as '10 seconds'"),
     _option("--batch-size", "at most this many files, or Kafka messages, per batch", type=int),
+    _option("--remember-for", "let deduplication forget a key after this long, such as '7 days'"),
     _KAFKA,
 )
 def _stream(warehouse: Warehouse, args: Namespace) -> None:
     """Run a streaming job from where it last stopped."""
     messages = args.kafka.stream(warehouse.spark, args.batch_size) if args.kafka else None
     run_stream(
-        warehouse, args.name, messages=messages, every=args.every, files_per_batch=args.batch_size
+        warehouse,
+        args.name,
+        messages=messages,
+        every=args.every,
+        files_per_batch=args.batch_size,
+        remember_for=args.remember_for,
     )
 
 
@@ -166,10 +176,22 @@ def _test(warehouse: Warehouse, args: Namespace) -> bool:
     return report.passed
 
 
-@_command("pipeline", _SOURCE, _option("--stations", "Parquet files of the station list"), _KAFKA)
+@_command("audit")
+def _audit(warehouse: Warehouse, args: Namespace) -> bool:
+    """Test the raw inputs and store the failures; fails if any audit does."""
+    verdicts = []
+    for audit in audits.AUDITS:
+        findings = audit(warehouse)
+        print(audit.__doc__)
+        _show(findings, args)
+        verdicts.append(audits.passed(findings))
+    return all(verdicts)
+
+
+@_command("pipeline", _FILES, _option("--stations", "Parquet files of the station list"), _KAFKA)
 def _pipeline(warehouse: Warehouse, args: Namespace) -> bool:
     """Backfill, land the waiting messages and build the marts; fails if any ends up empty."""
-    source = _input(warehouse, "observations_source", args.source)
+    source = _input(warehouse, SOURCE, args.source)
     stations = _input(warehouse, "stations_source", args.stations)
     messages = args.kafka.stream(warehouse.spark) if args.kafka else None
     return not build.run_pipeline(warehouse, source, stations, messages)
@@ -206,7 +228,7 @@ def _refresh(warehouse: Warehouse, args: Namespace) -> None:
     _show(build.refresh_models(warehouse, args.landed_before).groupBy("merge_action").count(), args)
 
 
-@_command("merge-stations", _SOURCE)
+@_command("merge-stations", _FILES)
 def _merge_stations(warehouse: Warehouse, args: Namespace) -> None:
     """Merge dumps of the station list into the station history."""
     snapshots = _input(warehouse, "station_snapshots", args.source)
@@ -259,7 +281,7 @@ def _restore(warehouse: Warehouse, args: Namespace) -> None:
 def _input(warehouse: Warehouse, name: str, path: str | None) -> DataFrame:
     if not path:
         return warehouse.read(name)
-    if name == "observations_source":
+    if name == SOURCE:
         return read_source_observations(warehouse.spark, path)
     return read_files(warehouse.spark, path, TABLES[name].schema)
 

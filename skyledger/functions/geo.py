@@ -13,18 +13,18 @@ def is_on_globe(latitude: str, longitude: str) -> Column:
     return F.col(latitude).between(-90, 90) & F.col(longitude).between(-180, 180)
 
 
-def to_cartesian(latitude: str, longitude: str) -> dict[str, Column]:
-    """Columns ``x``, ``y`` and ``z``, in km from the Earth's centre.
+def to_cartesian(latitude: str, longitude: str) -> Column:
+    """A struct of ``x``, ``y`` and ``z``, in km from the Earth's centre.
 
     In these coordinates neither the date line nor the poles need special handling.
     """
     lat = F.radians(F.col(latitude).cast("double"))
     lon = F.radians(F.col(longitude).cast("double"))
-    return {
-        "x": F.cos(lat) * F.cos(lon) * EARTH_RADIUS_KM,
-        "y": F.cos(lat) * F.sin(lon) * EARTH_RADIUS_KM,
-        "z": F.sin(lat) * EARTH_RADIUS_KM,
-    }
+    return F.struct(
+        (F.cos(lat) * F.cos(lon) * EARTH_RADIUS_KM).alias("x"),
+        (F.cos(lat) * F.sin(lon) * EARTH_RADIUS_KM).alias("y"),
+        (F.sin(lat) * EARTH_RADIUS_KM).alias("z"),
+    )
 
 
 def chord_km(surface_km: float) -> float:

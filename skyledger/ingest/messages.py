@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import (
     ArrayType,
     ByteType,
-    DataType,
     DateType,
     IntegerType,
     StringType,
@@ -21,15 +20,16 @@ from skyledger.schemas import MEASURES, MESSAGE_READING, OBSERVATION
 
 _IRREGULAR_FIELD_NAMES = {"station_id": "station_id", "obs_date": "date"}
 
-# Left to itself, Spark's parser reads any JSON value as text, many spellings as dates, and 128..255
-# as negative bytes. These types are parsed as wider ones and checked afterwards.
-_PARSED_AS = {StringType(): VariantType(), DateType(): StringType(), ByteType(): IntegerType()}
+# Left to itself, Spark's parser reads many spellings as dates, and 128..255 as negative bytes.
+# These types are parsed as wider ones and checked afterwards.
+_PARSED_AS = {DateType(): StringType(), ByteType(): IntegerType()}
 
 _STRICT_JSON = {
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
     "columnNameOfCorruptRecord": "_unparsed",
 }
+_JSON_OPENERS = tuple('{["-0123456789')
 _ISO_DAY = r"\A(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
 
 
@@ -71,12 +71,12 @@ def decode_messages(messages: DataFrame) -> DataFrame:
     values, problems = [], []
     for field in MESSAGE_READING:
         name = field_name(field.name)
-        value = _checked(body[name], field.dataType)
+        value = _checked(body, field)
         values.append(or_default(value, field.dataType).alias(field.name))
         if field.dataType == DateType():
             problems.append(F.when(value.isNull(), f"{name} is not a day written as yyyy-MM-dd"))
-        elif field.dataType in _PARSED_AS:
-            misfit = _is_given(body[name], field.dataType) & value.isNull()
+        elif field.dataType in (StringType(), ByteType()):
+            misfit = body[name].isNotNull() & value.isNull()
             problems.append(F.when(misfit, f"{name} does not fit {field.dataType.simpleString()}"))
 
     one_object = F.col("_closed") & (F.size("_objects") == 1) & body.isNotNull()
@@ -98,9 +98,8 @@ def sound_readings(messages: DataFrame) -> DataFrame:
 
 def added_field(column: StructField, default: object) -> Column:
     """A field that newer messages carry. It never rejects one: a misfit reads as ``default``."""
-    name = field_name(column.name)
     body = F.from_json("msg_value", _parser_schema([column]), _STRICT_JSON)
-    return F.coalesce(_checked(body[name], column.dataType), F.lit(default).cast(column.dataType))
+    return F.coalesce(_checked(body, column), F.lit(default).cast(column.dataType))
 
 
 def _parser_schema(columns: Sequence[StructField]) -> StructType:
@@ -120,16 +119,19 @@ def _parse_enclosed() -> Column:
     return F.from_json(envelope, schema, _STRICT_JSON)
 
 
-def _checked(parsed: Column, kind: DataType) -> Column:
-    """A parsed field in its column's type, null if it does not fit."""
-    if kind == StringType():
-        return F.when(F.schema_of_variant(parsed) == "STRING", parsed.cast(kind))
-    if kind == DateType():
-        return F.when(parsed.rlike(_ISO_DAY), parsed.try_cast(kind))
-    return parsed.try_cast(kind)
-
-
-def _is_given(parsed: Column, kind: DataType) -> Column:
-    if kind == StringType():
-        return parsed.isNotNull() & ~F.is_variant_null(parsed)
-    return parsed.isNotNull()
+def _checked(body: Column, column: StructField) -> Column:
+    """A field of the parsed ``body`` in its column's type, null if it does not fit."""
+    name = field_name(column.name)
+    parsed = body[name]
+    if column.dataType == StringType():
+        return F.when(_was_json_string(parsed, name), parsed)
+    if column.dataType == DateType():
+        return F.when(parsed.rlike(_ISO_DAY), parsed.try_cast(DateType()))
+    return parsed.try_cast(column.dataType)
+
+
+def _was_json_string(text: Column, name: str) -> Column:
+    """Spark reads any JSON value as text. The rare text that looks like one is parsed again."""
+    in_doubt = F.substring(text, 1, 1).isin(*_JSON_OPENERS) | text.isin("true", "false")
+    typed = F.from_json("msg_value", StructType().add(name, VariantType()), _STRICT_JSON)[name]
+    return F.when(in_doubt, F.schema_of_variant(typed) == "STRING").otherwise(True)

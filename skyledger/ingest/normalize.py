@@ -21,12 +21,11 @@ def or_default(value: Column, kind: DataType) -> Column:
 
 def read_source_observations(spark: SparkSession, path: str) -> DataFrame:
     """Source files in the declared schema, except that ``location`` keeps its delivered form."""
+    fields = {field.name: field for field in OBSERVATION}
     delivered = spark.read.parquet(path).schema
-    fields = [
-        delivered[field.name] if field.name == "location" and field.name in delivered.names else field
-        for field in OBSERVATION
-    ]
-    return read_files(spark, path, StructType(fields))
+    if "location" in delivered.names:
+        fields["location"] = delivered["location"]
+    return read_files(spark, path, StructType(list(fields.values())))
 
 
 def in_years(start_year: int, end_year: int) -> Column:

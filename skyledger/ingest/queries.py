@@ -10,14 +10,13 @@ from skyledger.functions.clock import DEFAULT_NOW
 from skyledger.ingest import backfill, messages, normalize, publisher
 from skyledger.ingest.backfill import FIRST_YEAR, LAST_YEAR
 from skyledger.models.staging import flatten_location
-from skyledger.plans.registry import HISTORY
+from skyledger.plans.registry import HISTORY, MESSAGES, SOURCE
 from skyledger.plans.warehouse import Warehouse
 from skyledger.schemas import MEASURES, MESSAGE_ID, MESSAGE_READING, STATION_DAY
 
 # The years just after the history, which reach the warehouse as messages.
 STREAMED_YEARS = range(2011, 2016)
 
-_SOURCE = "observations_source"
 _READING = (*STATION_DAY, *MEASURES, "lon", "lat", "elevation", "name")
 
 
@@ -25,13 +24,13 @@ def scan_year_range(
     spark: SparkSession, folder: str, start_year: int = FIRST_YEAR, end_year: int = LAST_YEAR
 ) -> DataFrame:
     """The source rows that a backfill of the years would consider, as delivered."""
-    source = Warehouse(spark, folder).read(_SOURCE)
+    source = Warehouse(spark, folder).read(SOURCE)
     return flatten_location(normalize.scan_year_range(source, start_year, end_year))
 
 
 def normalize_observations(spark: SparkSession, folder: str) -> DataFrame:
     """Every source row with defaults in place of its missing values."""
-    source = Warehouse(spark, folder).read(_SOURCE)
+    source = Warehouse(spark, folder).read(SOURCE)
     return flatten_location(normalize.normalize_observations(source))
 
 
@@ -41,7 +40,7 @@ def backfill_historical(
     """The history table that a first backfill of the source files gives."""
     sandbox = Warehouse.sandbox(spark, folder)
     history = sandbox.table(HISTORY)
-    backfill.backfill(sandbox.read(_SOURCE), history, start_year, end_year)
+    backfill.backfill(sandbox.read(SOURCE), history, start_year, end_year)
     return flatten_location(history.scan())
 
 
@@ -49,7 +48,7 @@ def resume_backfill(spark: SparkSession, folder: str) -> DataFrame:
     """Each year of the history after a backfill has loaded the years that it lacked."""
     sandbox = Warehouse.sandbox(spark, folder)
     history = sandbox.ensure_stored(HISTORY)
-    result = backfill.backfill(sandbox.read(_SOURCE), history)
+    result = backfill.backfill(sandbox.read(SOURCE), history)
     loaded = F.col("year").isin(*result.loaded_years)
     return backfill.rows_per_year(history.read()).select(
         "year",
@@ -65,7 +64,7 @@ def reload_year(spark: SparkSession, folder: str, year: int = 1985) -> DataFrame
     """Each year of the history after one has been replaced from the source files."""
     sandbox = Warehouse.sandbox(spark, folder)
     history = sandbox.ensure_stored(HISTORY)
-    backfill.backfill(sandbox.read(_SOURCE), history, year, year, force=True)
+    backfill.backfill(sandbox.read(SOURCE), history, year, year, force=True)
     return backfill.rows_per_year(
         history.read(),
         F.count_distinct("station_id").alias("station_count"),
@@ -94,18 +93,18 @@ def rows_per_year(spark: SparkSession, folder: str) -> DataFrame:
 
 def validate_records(spark: SparkSession, folder: str) -> DataFrame:
     """What the publisher would send or reject, by year and reason. Nothing is published."""
-    return publisher.dry_run(Warehouse(spark, folder).read(_SOURCE)).outcomes
+    return publisher.dry_run(Warehouse(spark, folder).read(SOURCE)).outcomes
 
 
 def encode_messages(spark: SparkSession, folder: str) -> DataFrame:
     """The key and JSON value of every source row that passes validation."""
-    source = normalize.normalize_observations(Warehouse(spark, folder).read(_SOURCE))
+    source = normalize.normalize_observations(Warehouse(spark, folder).read(SOURCE))
     return messages.encode_messages(publisher.sendable(publisher.validate_records(source)))
 
 
 def decode_messages(spark: SparkSession, folder: str) -> DataFrame:
     """The readings that are waiting in the message log, decoded without landing them."""
-    waiting = Warehouse(spark, folder).read("observation_messages")
+    waiting = Warehouse(spark, folder).read(MESSAGES)
     return messages.sound_readings(waiting).select(*MESSAGE_ID, *MESSAGE_READING.names)
 
 
@@ -116,7 +115,7 @@ def publish_observations(
     years: Collection[int] = STREAMED_YEARS,
 ) -> DataFrame:
     """The message log that publishing the source rows of 2011 to 2015 gives."""
-    published = _publish(Warehouse.sandbox(spark, folder, now), _SOURCE, years)
+    published = _publish(Warehouse.sandbox(spark, folder, now), SOURCE, years)
     return published.select("msg_key", "msg_value", *MESSAGE_ID, *_READING)
 
 
@@ -129,6 +128,6 @@ def replay_history(
 
 
 def _publish(sandbox: Warehouse, table: str, years: Collection[int]) -> DataFrame:
-    message_log = sandbox.table("observation_messages")
+    message_log = sandbox.table(MESSAGES)
     publisher.publish(sandbox.read(table), message_log, sandbox.now, years)
     return messages.unpack_messages(message_log.read())

@@ -8,12 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skyledger.functions.clock import as_utc
-from skyledger.operators.frames import (
-    count_differences,
-    map_concurrently,
-    small_frame,
-    union_labelled,
-)
+from skyledger.operators.differences import count_differences
+from skyledger.operators.frames import map_concurrently, small_frame
 from skyledger.plans.warehouse import Warehouse
 from skyledger.sources.folders import Folder
 
@@ -64,7 +60,7 @@ class Backups:
     def restore(
         self, name: str, warehouse: Warehouse, tables: Collection[str] = ()
     ) -> dict[str, int]:
-        """Replace ``tables``, by default all in the snapshot, and return their verified row counts."""
+        """Replace ``tables``, by default all in the snapshot; return their verified row counts."""
         expected = self._manifest(name)["row_counts"]
         if absent := set(tables).difference(expected):
             raise BackupError(f"the snapshot {name} does not hold {', '.join(sorted(absent))}")
@@ -92,12 +88,12 @@ class Backups:
 
 def reconcile(original: Warehouse, restored: Warehouse, tables: Collection[str]) -> DataFrame:
     """Per table: both row counts, and the rows that differ when all columns are compared."""
-    differences = {
-        name: count_differences(original.read(name), restored.read(name)) for name in tables
-    }
-    return union_labelled(differences, "table_name").withColumnsRenamed(
-        {"left_rows": "rows_backed_up", "right_rows": "rows_restored"}
-    )
+
+    def compare(name: str) -> tuple:
+        return name, *count_differences(original.read(name), restored.read(name))
+
+    columns = "table_name string, rows_backed_up long, rows_restored long, mismatched_rows long"
+    return small_frame(original.spark, map_concurrently(original.spark, compare, tables), columns)
 
 
 def _copy_tables(source: Warehouse, target: Warehouse, names: Collection[str]) -> dict[str, int]:

@@ -2,15 +2,15 @@
 
 import logging
 import math
-from collections.abc import Collection
+from collections.abc import Sequence
 from datetime import datetime, timedelta
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from skyledger.functions.clock import within_last
 from skyledger.lifecycle.storage import partition_files, partition_rows
-from skyledger.operators.frames import checkpoint, map_concurrently, union_labelled
+from skyledger.operators.frames import map_concurrently, small_frame, union_labelled
 from skyledger.plans.registry import LANDED
 from skyledger.plans.warehouse import Warehouse
 from skyledger.sources.tables import Table
@@ -18,6 +18,8 @@ from skyledger.sources.tables import Table
 log = logging.getLogger(__name__)
 
 TARGET_FILE_BYTES = 256 * 1024**2
+# Copies of one row compress to almost nothing, so bytes alone would not bound a writer's work.
+TARGET_FILE_ROWS = 30_000_000
 
 # How long rows are kept, counted from when they landed and not from the day observed.
 RETENTION = {LANDED: timedelta(days=90), "dead_letters": timedelta(days=30)}
@@ -28,11 +30,11 @@ def compact(table: Table, target_file_bytes: int = TARGET_FILE_BYTES) -> DataFra
 
     Returns ``files_before``, ``files_after`` and ``bytes_after`` for each ``partition``.
     """
-    table.recover()
-    before = checkpoint(partition_files(table))
-    _rewrite(table, before, target_file_bytes)
-    return before.select("partition", F.col("file_count").alias("files_before")).join(
-        partition_files(table).toDF("partition", "files_after", "bytes_after"), "partition"
+    before = _keep_and_compact(table, F.lit(True), target_file_bytes)
+    after = partition_files(table).toDF("partition", "files_after", "bytes_after")
+    counts = [(row.partition, row.file_count) for row in before]
+    return small_frame(table.spark, counts, "partition int, files_before long").join(
+        after, "partition"
     )
 
 
@@ -43,17 +45,11 @@ def expire_rows(
 
     Returns what is left of each ``partition`` that held rows.
     """
-    table.recover()
-    unexpired = within_last("ingested_at", keep_for, now)
-    before = checkpoint(partition_rows(table, F.count_if(unexpired).alias("unexpired")))
-    counts = before.collect()
-    table.clear_partitions([row.partition for row in counts if not row.unexpired])
-    thinned = [row.partition for row in counts if 0 < row.unexpired < row.row_count]
-    _rewrite(table, partition_files(table), target_file_bytes, thinned, unexpired)
-
+    before = _keep_and_compact(table, within_last("ingested_at", keep_for, now), target_file_bytes)
     after = partition_rows(table, F.min("ingested_at").alias("oldest_kept_at"))
+    counts = [(row.partition, row.row_count) for row in before]
     return (
-        before.select("partition", F.col("row_count").alias("rows_before"))
+        small_frame(table.spark, counts, "partition int, rows_before long")
         .join(after.withColumnRenamed("row_count", "rows_kept"), "partition", "left")
         .join(partition_files(table), "partition", "left")
         .fillna(0)
@@ -81,20 +77,21 @@ def drop_year(table: Table, year: int) -> None:
     table.clear_partitions([year])
 
 
-def _rewrite(
-    table: Table,
-    files: DataFrame,
-    target_file_bytes: int,
-    thinned: Collection[int] = (),
-    keep: Column | None = None,
-) -> None:
-    """Rewrite, with the rows to ``keep``, the ``thinned`` partitions and the fragmented ones."""
+def _keep_and_compact(table: Table, keep: Column, target_file_bytes: int) -> Sequence[Row]:
+    """Rewrite the partitions that lose rows or have too many files; return all as they were."""
+    table.recover()
+    counts = partition_rows(table, F.count_if(keep).alias("kept"))
+    partitions = counts.join(partition_files(table), "partition").collect()
+
     file_counts = {}
-    for partition, file_count, total_bytes in files.collect():
-        needed = math.ceil(total_bytes / target_file_bytes)
-        if needed < file_count or partition in thinned:
-            file_counts[partition] = needed
-    log.info("rewriting %d partitions of %s", len(file_counts), table.folder.path)
+    for row in partitions:
+        kept_bytes = row.total_bytes * row.kept / row.row_count
+        needed = math.ceil(max(kept_bytes / target_file_bytes, row.kept / TARGET_FILE_ROWS))
+        if row.kept and (row.kept < row.row_count or needed < row.file_count):
+            file_counts[row.partition] = needed
+
+    table.clear_partitions([row.partition for row in partitions if not row.kept])
     if file_counts:
-        rows = table.read(file_counts)
-        table.rewrite_partitions(rows if keep is None else rows.where(keep), file_counts, file_counts)
+        table.rewrite_partitions(table.read(file_counts).where(keep), file_counts, file_counts)
+    log.info("rewrote %d partitions of %s", len(file_counts), table.data_path)
+    return partitions

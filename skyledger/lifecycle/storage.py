@@ -7,7 +7,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from skyledger.functions.numbers import readable_size, round_half_even
-from skyledger.operators.frames import checkpoint, map_concurrently, union_all, union_labelled
+from skyledger.operators.frames import (
+    checkpoint,
+    map_concurrently,
+    small_frame,
+    union_all,
+    union_labelled,
+)
 from skyledger.plans.warehouse import Warehouse
 from skyledger.sources.files import list_files, read_files
 from skyledger.sources.folders import shared_folder
@@ -86,10 +92,8 @@ def column_compression(spark: SparkSession, path: str, schema: StructType) -> Da
             *_sizes_and_ratio(),
         )
     )
-    types = [F.lit(text) for field in schema for text in (field.name, field.dataType.simpleString())]
-    columns = spark.range(1, numPartitions=1).select(
-        F.explode(F.create_map(*types)).alias("column_name", "column_type")
-    )
+    types = [(field.name, field.dataType.simpleString()) for field in schema]
+    columns = small_frame(spark, types, "column_name string, column_type string")
     absent = {"row_count": 0, "codec_name": "", "compressed_bytes": 0, "uncompressed_bytes": 0}
     return columns.join(sizes, "column_name", "left").fillna(absent)
 

@@ -88,7 +88,9 @@ def readings_with_station_version(spark: SparkSession, folder: str) -> DataFrame
         *MESSAGE_ID,
         "temp_max",
         "listing.snapshot_date",
-        *(F.col("listing")[name].alias(f"listed_{name}") for name in ("name", "state", "elevation")),
+        F.col("listing.name").alias("listed_name"),
+        F.col("listing.state").alias("listed_state"),
+        F.col("listing.elevation").alias("listed_elevation"),
         "listing.wmo_id",
     )
 

@@ -2,7 +2,7 @@
 
 
 def half_even(value: str, decimals: int) -> str:
-    """SQL that rounds ``value`` with exact halves going to the even neighbour."""
+    """SQL for ``value`` to so many ``decimals``, with exact halves going to the even neighbour."""
     return f"round_even(round(({value}) * 1e{decimals}, 8), 0) / 1e{decimals} + 0.0"
 
 

@@ -137,14 +137,14 @@ def _idle_seconds(landed: DataFrame, now: datetime) -> DataFrame:
 
 
 def _at_most(value: DataFrame, target: float) -> DataFrame:
-    return _judged(value, target, F.col("measured") <= target)
+    return _against(value, target, F.col("measured") <= target)
 
 
 def _at_least(value: DataFrame, target: float) -> DataFrame:
-    return _judged(value, target, F.col("measured") >= target)
+    return _against(value, target, F.col("measured") >= target)
 
 
-def _judged(value: DataFrame, target: float, met: Column) -> DataFrame:
+def _against(value: DataFrame, target: float, met: Column) -> DataFrame:
     return value.toDF("measured").select(
         F.col("measured").cast("double"),
         F.lit(float(target)).alias("target"),

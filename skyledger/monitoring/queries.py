@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from skyledger.functions.clock import DEFAULT_NOW
 from skyledger.monitoring import deliveries, ingestion, objectives
-from skyledger.plans.registry import HISTORY, LANDED
+from skyledger.plans.registry import HISTORY, LANDED, MESSAGES
 from skyledger.plans.warehouse import Warehouse
 
 _ONE_HOUR_LATER = DEFAULT_NOW + timedelta(hours=1)
@@ -70,7 +70,7 @@ def partition_offsets(spark: SparkSession, folder: str) -> DataFrame:
 def consumer_lag(spark: SparkSession, folder: str) -> DataFrame:
     """How far the landing table is behind the message log; alerts above a million messages."""
     read = Warehouse(spark, folder).read
-    return deliveries.consumer_lag(read("observation_messages"), read(LANDED))
+    return deliveries.consumer_lag(read(MESSAGES), read(LANDED))
 
 
 def lost_offset_ranges(spark: SparkSession, folder: str) -> DataFrame:
@@ -113,5 +113,5 @@ def slo_report(spark: SparkSession, folder: str, now: datetime = DEFAULT_NOW) ->
 
 def pipeline_alerts(spark: SparkSession, folder: str, now: datetime = DEFAULT_NOW) -> DataFrame:
     """The alert rules for stalled ingestion, consumer lag and stale data, and which are firing."""
-    tables = ("observation_messages", LANDED, "ingestion_metrics")
+    tables = (MESSAGES, LANDED, "ingestion_metrics")
     return objectives.pipeline_alerts(*map(Warehouse(spark, folder, now).read, tables), now)

@@ -1,9 +1,10 @@
-"""Lloyd's k-means in the plane, from starting centres that the caller chooses.
+"""Lloyd's k-means for points with the columns ``x`` and ``y``, from chosen starting centres.
 
 MLlib's k-means cannot be given its starting centres. Every step here lowers the cost, so the
 result is never worse than the best start, and it repeats from run to run.
 """
 
+import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -14,7 +15,7 @@ from skyledger.functions.numbers import constant
 
 Point = tuple[float, float]
 
-# A mean squared distance below this is rounding error.
+# A squared distance below this is rounding error.
 _NEGLIGIBLE = 1e-20
 
 
@@ -28,9 +29,9 @@ class _Step:
     settled: bool
 
 
-def nearest_centre(x: str, y: str, centres: Sequence[Point]) -> Column:
+def nearest_centre(centres: Sequence[Point]) -> Column:
     """A struct of the nearest centre's squared ``distance``, ``index``, ``x`` and ``y``."""
-    return _nearest(F.col(x), F.col(y), constant(centres, "array<array<double>>"), len(centres))
+    return _nearest(constant(centres, "array<array<double>>"), max(len(centres), 1))
 
 
 def band_centres(points: DataFrame, k: int) -> list[Point]:
@@ -48,31 +49,33 @@ def band_centres(points: DataFrame, k: int) -> list[Point]:
 
 
 def fit_centres(
-    points: DataFrame, k: int, starts: Sequence[Sequence[Point]], tolerance: float = 0.002
+    points: DataFrame, k: int, starts: Sequence[Sequence[Point]], tolerance: float = 0.005
 ) -> list[Point]:
-    """The ``k`` centres, in ascending order, for points with the columns ``x`` and ``y``.
+    """The ``k`` centres, in ascending order.
 
-    All ``starts`` are refined in the same passes, until a step would save less than ``tolerance``
-    of the cost, and the cheapest wins. A start with too few centres in use gains the point that
-    lies farthest from them, so there are fewer than ``k`` only if there are fewer distinct points.
+    All ``starts`` are refined in the same passes, each of which yields ``k`` rows per start. The
+    fit ends when a step would save the cheapest less than ``tolerance`` of its cost. A start with
+    too few centres in use gains the point that lies farthest from them, so there are fewer than
+    ``k`` only if there are fewer distinct points.
     """
-    finished: list[_Step] = []
-    while starts:
-        clusters = _summarise_clusters(points, k, starts)
+    nearest = _nearest(F.col("centres"), k)
+    while True:
+        clusters = _summarise_clusters(points, starts, nearest)
         steps = [
             _step(centres, [row for row in clusters if row.start == start], k, tolerance)
             for start, centres in enumerate(starts)
         ]
-        finished += [step for step in steps if step.settled]
-        starts = [step.next_centres for step in steps if not step.settled]
-    return sorted(min(finished, key=lambda step: step.cost).centres)
+        cheapest = min(steps, key=lambda step: step.cost)
+        if cheapest.settled and all(step.settled or len(step.centres) == k for step in steps):
+            return sorted(cheapest.centres)
+        starts = [step.centres if step.settled else step.next_centres for step in steps]
 
 
-def _nearest(x: Column, y: Column, centres: Column, k: int) -> Column:
+def _nearest(centres: Column, most_centres: int) -> Column:
     options = []
-    for index in range(max(k, 1)):
+    for index in range(most_centres):
         centre = F.get(centres, index)
-        dx, dy = x - centre[0], y - centre[1]
+        dx, dy = F.col("x") - centre[0], F.col("y") - centre[1]
         option = F.struct(
             (dx * dx + dy * dy).alias("distance"),
             F.lit(index).alias("index"),
@@ -83,10 +86,10 @@ def _nearest(x: Column, y: Column, centres: Column, k: int) -> Column:
     return F.array_min(F.array(*options))
 
 
-def _summarise_clusters(points: DataFrame, k: int, starts: Sequence[Sequence[Point]]) -> list[Row]:
-    """At most ``k`` rows per start, one for each centre that is the nearest of some point."""
+def _summarise_clusters(
+    points: DataFrame, starts: Sequence[Sequence[Point]], nearest: Column
+) -> list[Row]:
     tries = F.posexplode(constant(starts, "array<array<array<double>>>")).alias("start", "centres")
-    nearest = _nearest(F.col("x"), F.col("y"), F.col("centres"), k)
     return (
         points.select("x", "y", tries)
         .withColumn("nearest", nearest)
@@ -104,15 +107,14 @@ def _summarise_clusters(points: DataFrame, k: int, starts: Sequence[Sequence[Poi
 
 def _step(centres: Sequence[Point], clusters: list[Row], k: int, tolerance: float) -> _Step:
     cost = sum(cluster.cost for cluster in clusters)
-    saving = 0.0
-    for cluster in clusters:
-        x, y = centres[cluster.centre]
-        saving += cluster.size * max((cluster.x - x) ** 2 + (cluster.y - y) ** 2 - _NEGLIGIBLE, 0)
-
     means = sorted((cluster.x, cluster.y) for cluster in clusters)
     outliers = [cluster.farthest for cluster in clusters if cluster.farthest.distance > _NEGLIGIBLE]
     if len(clusters) < k and outliers:
         farthest = max(outliers)
         return _Step(centres, cost, [*means, (farthest.x, farthest.y)], settled=False)
-    settled = len(clusters) == len(centres) and saving <= tolerance * cost
-    return _Step(centres, cost, means, settled)
+
+    saving = 0.0
+    for cluster in clusters:
+        move = math.dist((cluster.x, cluster.y), centres[cluster.centre])
+        saving += cluster.size * max(move**2 - _NEGLIGIBLE, 0)
+    return _Step(centres, cost, means, len(clusters) == len(centres) and saving <= tolerance * cost)

@@ -49,24 +49,6 @@ def small_frame(spark: SparkSession, rows: Sequence[Sequence], columns: str) ->
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(schema)), schema)
 
 
-def count_differences(left: DataFrame, right: DataFrame) -> DataFrame:
-    """One row: the sizes of two tables, and how many rows either has beyond the other.
-
-    All columns are compared, nulls equal each other and repeats count. It takes one shuffle, where
-    ``exceptAll`` in both directions takes two and then rebuilds every surplus copy.
-    """
-    sides = union_labelled({"left": left, "right": right}, "_side")
-    copies = sides.groupBy(*left.columns).agg(
-        F.count_if(F.col("_side") == "left").alias("_left"),
-        F.count_if(F.col("_side") == "right").alias("_right"),
-    )
-    return copies.agg(
-        F.sum("_left").alias("left_rows"),
-        F.sum("_right").alias("right_rows"),
-        F.sum(F.abs(F.col("_left") - F.col("_right"))).alias("mismatched_rows"),
-    ).fillna(0)
-
-
 def map_concurrently(
     spark: SparkSession, job: Callable[[Item], Result], items: Iterable[Item]
 ) -> list[Result]:

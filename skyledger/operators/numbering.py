@@ -36,7 +36,8 @@ def number_rows(
     sizes = numbered.groupBy(*within, "_range").agg(
         F.count("*").alias("_size"), F.min("_id").alias("_first_id")
     )
-    rows_before = F.sum("_size").over(Window.partitionBy(*within).orderBy("_range")) - F.col("_size")
+    ranges_so_far = Window.partitionBy(*within).orderBy("_range")
+    rows_before = F.sum("_size").over(ranges_so_far) - F.col("_size")
     shifts = sizes.select(*within, "_range", (rows_before - F.col("_first_id")).alias("_shift"))
     return numbered.join(F.broadcast(shifts), [*within, "_range"]).select(
         *rows.columns, (F.col("_id") + F.col("_shift")).alias(name)
@@ -44,5 +45,5 @@ def number_rows(
 
 
 def first_rows(rows: DataFrame, count: int, order_by: Sequence[str]) -> DataFrame:
-    """The first ``count`` rows, left spread over the cluster; ``limit`` gathers them in one task."""
+    """The first ``count`` rows, still distributed; ``limit`` would gather them in one task."""
     return number_rows(rows, "_place", order_by).where(F.col("_place") < count).drop("_place")

@@ -27,8 +27,7 @@ _DEEPEST_LEVEL = 40
 
 def cube_of(latitude: str, longitude: str, distance_km: float) -> Column:
     """The name of a place's cube. Places in the same cube are within ``distance_km``."""
-    point = F.struct(*(axis.alias(name) for name, axis in to_cartesian(latitude, longitude).items()))
-    return _name(_box_of(point, chord_km(distance_km), level=0))
+    return _name(_box_of(to_cartesian(latitude, longitude), chord_km(distance_km), level=0))
 
 
 def linked_cubes(
@@ -40,22 +39,22 @@ def linked_cubes(
     pair. Two boxes are compared place by place only if that takes at most ``direct_comparisons``.
     """
     reach = chord_km(distance_km)
-    coordinates = places.withColumns(to_cartesian("latitude", "longitude")).select(*_AXES)
-    points = checkpoint(coordinates.distinct().select(F.struct(*_AXES).alias("point")))
+    point = to_cartesian("latitude", "longitude").alias("point")
+    points = checkpoint(places.select(point).distinct())
 
     links = []
     candidates = _nearby_cubes(_boxed(points, reach, level=0))
     for level in range(_DEEPEST_LEVEL + 1):
         boxed = _boxed(points, reach, level)
         limit = direct_comparisons if level < _DEEPEST_LEVEL else math.inf
-        pairs = checkpoint(_judged(candidates, _outlines(boxed), reach, limit))
-        links.append(pairs.where(F.col("verdict") == "linked").select("a", "b"))
-        links.append(_compare_points(pairs.where(F.col("verdict") == "sparse"), boxed, reach))
+        pairs = checkpoint(_with_verdict(candidates, _outlines(boxed), reach, limit))
+        linked = pairs.where(F.col("verdict") == "linked").select("a", "b")
+        links += [linked, _compare_points(pairs.where(F.col("verdict") == "sparse"), boxed, reach)]
 
         crowded = pairs.where(F.col("verdict") == "crowded")
         if crowded.isEmpty():
             break
-        open_pairs = crowded.join(links[-2], ["a", "b"], "left_anti")
+        open_pairs = crowded.join(linked, ["a", "b"], "left_anti")
         open_boxes = open_pairs.select(F.explode(F.array("box_a", "box_b")).alias("box")).distinct()
         points = checkpoint(lookup_join(boxed, open_boxes, ["box"], "left_semi").select("point"))
         candidates = _halved(open_pairs, points, reach, level)
@@ -109,7 +108,9 @@ def _outlines(boxed: DataFrame) -> DataFrame:
     )
 
 
-def _judged(candidates: DataFrame, outlines: DataFrame, reach: float, limit: float) -> DataFrame:
+def _with_verdict(
+    candidates: DataFrame, outlines: DataFrame, reach: float, limit: float
+) -> DataFrame:
     """The pairs of boxes that are not plainly too far apart, each with a ``verdict``."""
     for end in ("b", "a"):
         candidates = candidates.join(_suffixed(outlines, end), f"box_{end}")

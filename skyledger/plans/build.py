@@ -10,7 +10,7 @@ from skyledger.functions.clock import run_date
 from skyledger.ingest.backfill import backfill, load_stations, verify_backfill
 from skyledger.lifecycle.merges import refresh_station_years
 from skyledger.operators.frames import map_concurrently, union_labelled
-from skyledger.plans.registry import HISTORY, LANDED, MODEL_LAYERS, MODELS, TABLES
+from skyledger.plans.registry import HISTORY, LANDED, MODELS, MODEL_LAYERS, TABLES
 from skyledger.plans.streams import run_stream
 from skyledger.plans.warehouse import Warehouse
 from skyledger.quality.profiling import row_counts
@@ -54,7 +54,7 @@ def build_models(warehouse: Warehouse, models: Collection[str] = MODELS) -> None
         if name in models:
             build(name)
     # No mart reads another.
-    map_concurrently(warehouse.spark, build, [name for name in models_of("marts") if name in models])
+    map_concurrently(warehouse.spark, build, set(models_of("marts")).intersection(models))
 
 
 def refresh_models(warehouse: Warehouse, landed_before: datetime | None = None) -> DataFrame:
@@ -85,11 +85,14 @@ def model_row_counts(warehouse: Warehouse, models: Collection[str] = MODELS) ->
 
 def smoke_test(warehouse: Warehouse) -> list[str]:
     """What keeps the warehouse from serving dashboards: missing tables and empty marts."""
-    stored = warehouse.stored_tables()
-    expected = [*RAW_TABLES, *models_of("intermediate", "marts")]
-    problems = [f"{name} is missing" for name in expected if name not in stored]
-    marts = [name for name in models_of("marts") if name in stored]
-    return problems + [f"{name} is empty" for name in marts if not warehouse.table(name).partitions()]
+    problems = []
+    for name in (*RAW_TABLES, *models_of("intermediate", "marts")):
+        table = warehouse.table(name)
+        if not table.exists():
+            problems.append(f"{name} is missing")
+        elif TABLES[name].layer == "marts" and not table.partitions():
+            problems.append(f"{name} is empty")
+    return problems
 
 
 def run_pipeline(

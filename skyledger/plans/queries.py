@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from skyledger.functions.clock import DEFAULT_NOW
 from skyledger.plans.adhoc import MAX_ROWS, run_sql
 from skyledger.plans.build import build_models, model_row_counts, run_pipeline
+from skyledger.plans.registry import SOURCE
 from skyledger.plans.warehouse import Warehouse
 from skyledger.quality.suite import run_checks
 
@@ -30,7 +31,7 @@ def build_warehouse(spark: SparkSession, folder: str, now: datetime = DEFAULT_NO
 def source_to_marts(spark: SparkSession, folder: str, now: datetime = DEFAULT_NOW) -> DataFrame:
     """The global mart of a new warehouse, filled from the source files and the message log."""
     sandbox = Warehouse.sandbox(spark, folder, now)
-    run_pipeline(sandbox, sandbox.read("observations_source"))
+    run_pipeline(sandbox, sandbox.read(SOURCE))
     return sandbox.read("global_temperature_yearly").drop("updated_at")
 
 

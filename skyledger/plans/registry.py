@@ -17,6 +17,8 @@ from skyledger.sources.layout import Layout
 
 Reader = Callable[[str], DataFrame]
 
+SOURCE = "observations_source"
+MESSAGES = "observation_messages"
 HISTORY = "observations_historical"
 LANDED = "observations_streaming"
 
@@ -56,11 +58,11 @@ _BY_TOPIC_PARTITION = Layout(("topic_offset",), "topic_partition", "topic_partit
 
 # Models are listed after the tables that they read.
 TABLES = {
-    "observations_source": TableSpec("raw", _BY_YEAR, schemas.OBSERVATION),
+    SOURCE: TableSpec("raw", _BY_YEAR, schemas.OBSERVATION),
     "stations_source": TableSpec("raw", Layout(("station_id",)), schemas.LISTED_STATION),
     "station_snapshots": TableSpec("raw", Layout(("station_id",)), schemas.STATION_SNAPSHOT),
     "countries": TableSpec("raw", Layout(("country_code",)), schemas.COUNTRY),
-    "observation_messages": TableSpec("raw", _BY_TOPIC_PARTITION, schemas.MESSAGE),
+    MESSAGES: TableSpec("raw", _BY_TOPIC_PARTITION, schemas.MESSAGE),
     "unique_messages": TableSpec("raw", _BY_TOPIC_PARTITION, schemas.MESSAGE),
     "unkeyed_messages": TableSpec("raw", Layout(MESSAGE_ID), schemas.MESSAGE),
     HISTORY: TableSpec("raw", _BY_YEAR, schemas.OBSERVATION),

@@ -1,101 +1,69 @@
 """The streaming jobs, connected to a warehouse's tables."""
 
-from collections.abc import Callable
-
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from skyledger.functions.clock import wall_clock
 from skyledger.ingest.messages import sound_readings
-from skyledger.plans.registry import LANDED
+from skyledger.plans.registry import LANDED, MESSAGES
 from skyledger.plans.warehouse import Warehouse
 from skyledger.streaming.aggregates import start_station_years, start_throughput
 from skyledger.streaming.alerts import start_alerts
 from skyledger.streaming.deadlines import DeadlineWatch
 from skyledger.streaming.deduplication import start_deduplication
 from skyledger.streaming.landing import start_landing
-from skyledger.streaming.runs import StreamRun
-
-
-class _Wiring:
-    """Starts each job on one warehouse. ``messages`` replaces the warehouse's own message log."""
-
-    def __init__(
-        self,
-        warehouse: Warehouse,
-        run: StreamRun,
-        messages: DataFrame | None,
-        files_per_batch: int | None,
-    ) -> None:
-        self._warehouse = warehouse
-        self._table = warehouse.table
-        self._run = run
-        self._given_messages = messages
-        self._files_per_batch = files_per_batch
-
-    def landing(self) -> list[StreamingQuery]:
-        tables = self._table(LANDED), self._table("dead_letters")
-        return [start_landing(self._messages(), *tables, self._run)]
-
-    def deduplication(self) -> list[StreamingQuery]:
-        tables = self._table("unique_messages"), self._table("unkeyed_messages")
-        return start_deduplication(self._messages(), *tables, self._run)
-
-    def throughput(self) -> list[StreamingQuery]:
-        return [start_throughput(self._messages(), self._table("message_throughput"), self._run)]
-
-    def alerts(self) -> list[StreamingQuery]:
-        countries = self._warehouse.read("countries")
-        return [start_alerts(self._messages(), countries, self._table("extreme_alerts"), self._run)]
-
-    def station_years(self) -> list[StreamingQuery]:
-        given = self._given_messages
-        landed = self._follow(LANDED) if given is None else sound_readings(given)
-        return [start_station_years(landed, self._table("live_station_yearly"), self._run)]
-
-    def deadlines(self) -> list[StreamingQuery]:
-        tables = self._table("open_deadlines"), self._table("missed_deadlines")
-        watch = DeadlineWatch(lambda: self._warehouse.read(LANDED), *tables, self._run)
-        return [watch.start(self._follow("delivery_reports"), self._follow(LANDED))]
-
-    def _follow(self, name: str) -> DataFrame:
-        return self._warehouse.stream(name, self._files_per_batch)
-
-    def _messages(self) -> DataFrame:
-        given = self._given_messages
-        return self._follow("observation_messages") if given is None else given
-
+from skyledger.streaming.runs import StreamRun, await_all
 
-STREAMS: dict[str, Callable[[_Wiring], list[StreamingQuery]]] = {
-    "landing": _Wiring.landing,
-    "deduplication": _Wiring.deduplication,
-    "throughput": _Wiring.throughput,
-    "alerts": _Wiring.alerts,
-    "station_years": _Wiring.station_years,
-    "deadlines": _Wiring.deadlines,
-}
+STREAMS = ("landing", "deduplication", "throughput", "alerts", "station_years", "deadlines")
 
 
-def run_stream(
+def start_stream(
     warehouse: Warehouse,
     name: str,
     *,
     messages: DataFrame | None = None,
     every: str | None = None,
     files_per_batch: int | None = None,
-) -> None:
-    """Run the stream ``name`` from its checkpoint in the warehouse.
+    remember_for: str | None = None,
+) -> list[StreamingQuery]:
+    """Start the stream ``name`` from its checkpoint in the warehouse.
 
     With ``every``, such as ``"10 seconds"``, it runs by the wall clock until it is stopped.
-    Otherwise it takes in what has arrived, as of the warehouse's ``now``, and returns.
+    Otherwise it takes in what has arrived, as of the warehouse's ``now``, and ends. The stream
+    ``messages`` stands in for the stored message log. ``remember_for`` applies to deduplication.
     """
     clock = wall_clock if every else lambda: warehouse.now
     run = StreamRun(warehouse.checkpoint_path(name), every, clock)
-    queries = STREAMS[name](_Wiring(warehouse, run, messages, files_per_batch))
-    try:
-        # Waiting on each in turn notices the failure of any.
-        while not all([query.awaitTermination(1) for query in queries]):
-            pass
-    finally:
-        for query in queries:
-            query.stop()
+    table = warehouse.table
+
+    def follow(source: str) -> DataFrame:
+        if source == MESSAGES and messages is not None:
+            return messages
+        return warehouse.stream(source, files_per_batch)
+
+    match name:
+        case "landing":
+            return [start_landing(follow(MESSAGES), table(LANDED), table("dead_letters"), run)]
+        case "deduplication":
+            unique, unkeyed = table("unique_messages"), table("unkeyed_messages")
+            return start_deduplication(follow(MESSAGES), unique, unkeyed, run, remember_for)
+        case "throughput":
+            return [start_throughput(follow(MESSAGES), table("message_throughput"), run)]
+        case "alerts":
+            countries = warehouse.read("countries")
+            return [start_alerts(follow(MESSAGES), countries, table("extreme_alerts"), run)]
+        case "station_years":
+            # Compaction would make the warehouse's own landing table deliver its rows again, so
+            # they are taken from the log that feeds it.
+            landed = sound_readings(follow(MESSAGES)) if table(LANDED).exists() else follow(LANDED)
+            return [start_station_years(landed, table("live_station_yearly"), run)]
+        case "deadlines":
+            waiting, missed = table("open_deadlines"), table("missed_deadlines")
+            watch = DeadlineWatch(lambda: warehouse.read(LANDED), waiting, missed, run)
+            return [watch.start(follow("delivery_reports"), follow(LANDED))]
+    raise ValueError(f"unknown stream {name}; there are {', '.join(STREAMS)}")
+
+
+def run_stream(warehouse: Warehouse, name: str, **options) -> None:
+    """:func:`start_stream`, and wait until the stream ends."""
+    await_all(start_stream(warehouse, name, **options))

@@ -1,16 +1,16 @@
 """A warehouse: named tables under one root folder."""
 
+from collections.abc import Collection
 from datetime import datetime
 from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
 
 from skyledger.functions.clock import wall_clock
-from skyledger.ingest.normalize import read_source_observations
-from skyledger.plans.registry import NAMESPACES, OPS_TABLE, TABLES
+from skyledger.ingest.normalize import in_years, read_source_observations
+from skyledger.plans.registry import HISTORY, NAMESPACES, OPS_TABLE, SOURCE, TABLES
 from skyledger.sources.files import read_files, stream_files
-from skyledger.sources.folders import Folder, shared_folder, unique_name
+from skyledger.sources.folders import Folder, shared_folder
 from skyledger.sources.tables import Table
 
 
@@ -38,8 +38,11 @@ class Warehouse:
 
     @classmethod
     def sandbox(cls, spark: SparkSession, folder: str, now: datetime | None = None) -> Self:
-        """A new warehouse in the shared folder that reads ``folder`` and keeps its writes apart."""
-        root = shared_folder(spark).child(unique_name("warehouse"))
+        """A new warehouse that reads ``folder`` and keeps its own writes apart.
+
+        It lives in the cluster's shared folder for as long as the application runs.
+        """
+        root = shared_folder(spark).application_child("sandbox")
         return cls(spark, root.path, now, base=cls(spark, folder, now))
 
     def table(self, name: str) -> Table:
@@ -68,10 +71,19 @@ class Warehouse:
             return self.base.read(name)
         if spec.derive:
             return self.derive(name)
-        if name == "observations_source":
+        if name == SOURCE:
             return read_source_observations(self.spark, self.data_path(name))
         return read_files(self.spark, self.data_path(name), spec.schema)
 
+    def read_history(self, years: Collection[int] = ()) -> DataFrame:
+        """The history from the lowest through the highest of ``years``, by default all of it."""
+        if not years:
+            return self.read(HISTORY)
+        first, last = min(years), max(years)
+        table = self.table(HISTORY)
+        rows = table.read(range(first, last + 1)) if table.exists() else self.read(HISTORY)
+        return rows.where(in_years(first, last))
+
     def read_or_empty(self, name: str) -> DataFrame:
         """The rows of a raw table, or none if it has been neither stored nor delivered."""
         try:

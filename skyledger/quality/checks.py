@@ -7,6 +7,8 @@ from datetime import date
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+ORPHAN_THRESHOLD = 1_000_000
+
 
 @dataclass(frozen=True)
 class Check:
@@ -57,7 +59,7 @@ def accepted_values(column: str, values: Collection) -> Check:
     )
 
 
-def orphan_stations(stations: DataFrame, threshold: int) -> Check:
+def orphan_stations(stations: DataFrame, threshold: int = ORPHAN_THRESHOLD) -> Check:
     """Fails for each station id that ``stations`` lacks.
 
     Up to ``threshold`` such ids are tolerated, and any number while no station list is loaded. A

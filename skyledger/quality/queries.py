@@ -3,19 +3,14 @@
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from skyledger.functions.clock import DEFAULT_NOW, run_date
-from skyledger.functions.weather import PLAUSIBLE_TENTHS, WEATHER_CODES
-from skyledger.operators.frames import map_concurrently, union_labelled
+from skyledger.functions.clock import DEFAULT_NOW
 from skyledger.plans.build import build_models
-from skyledger.plans.registry import HISTORY, LANDED
+from skyledger.plans.registry import HISTORY, LANDED, SOURCE
 from skyledger.plans.warehouse import Warehouse
-from skyledger.quality import checks, profiling
-from skyledger.quality.suite import ORPHAN_THRESHOLD, run_checks
-from skyledger.schemas import STATION_DAY
-
-_OBSERVATION_TABLES = ("observations_source", HISTORY, LANDED)
+from skyledger.quality import audits, profiling
+from skyledger.quality.checks import ORPHAN_THRESHOLD
+from skyledger.quality.suite import run_checks
 
 
 def quality_report(spark: SparkSession, folder: str, now: datetime = DEFAULT_NOW) -> DataFrame:
@@ -28,57 +23,36 @@ def quality_report(spark: SparkSession, folder: str, now: datetime = DEFAULT_NOW
 
 def check_not_null(spark: SparkSession, folder: str) -> DataFrame:
     """The nulls in each column of the delivered files, before load defaults hide them."""
-    sandbox = Warehouse.sandbox(spark, folder)
-    tables = {name: sandbox.read(name) for name in ("observations_source", "stations_source")}
-
-    def store_failures(name: str) -> None:
-        sandbox.store(f"failures_{name}_not_null", profiling.rows_with_nulls(tables[name]))
-
-    map_concurrently(spark, store_failures, tables)
-    counts = {name: profiling.null_counts(rows) for name, rows in tables.items()}
-    return union_labelled(counts, "table_name")
+    return audits.nulls(Warehouse.sandbox(spark, folder))
 
 
 def check_unique(spark: SparkSession, folder: str) -> DataFrame:
     """The station ids and message keys that occur more than once."""
-    sandbox = Warehouse.sandbox(spark, folder)
-    keys = {"stations_source": "station_id", "observation_messages": "msg_key"}
-    failures = {
-        name: checks.unique(key).failures(sandbox.read(name)).withColumnRenamed(key, "key_value")
-        for name, key in keys.items()
-    }
-    return sandbox.store("failures_raw_unique", union_labelled(failures, "table_name"))
+    return audits.repeated_keys(Warehouse.sandbox(spark, folder))
 
 
 def check_accepted_values(spark: SparkSession, folder: str) -> DataFrame:
     """The unknown weather codes in each raw observation table."""
-    return _raw_failures(spark, folder, checks.accepted_values("weather_type", WEATHER_CODES))
+    return audits.unknown_weather_codes(Warehouse.sandbox(spark, folder))
 
 
 def check_no_future_dates(
     spark: SparkSession, folder: str, now: datetime = DEFAULT_NOW
 ) -> DataFrame:
     """The number of raw observations dated after the run date, which staging drops silently."""
-    failures = _raw_failures(spark, folder, checks.no_future_dates("obs_date", run_date(now)))
-    return failures.groupBy("table_name").agg(F.count("*").alias("future_date_count"))
+    return audits.future_dates(Warehouse.sandbox(spark, folder, now))
 
 
 def check_temperature_range(spark: SparkSession, folder: str) -> DataFrame:
     """The number of raw observations with an impossible maximum, which the models drop silently."""
-    failures = _raw_failures(spark, folder, checks.temperature_range("temp_max", *PLAUSIBLE_TENTHS))
-    return failures.groupBy("table_name").agg(F.count("*").alias("out_of_range_count"))
+    return audits.impossible_temperatures(Warehouse.sandbox(spark, folder))
 
 
 def check_orphan_stations(
     spark: SparkSession, folder: str, now: datetime = DEFAULT_NOW, threshold: int = ORPHAN_THRESHOLD
 ) -> DataFrame:
     """The observed stations that the station list does not know."""
-    sandbox = Warehouse.sandbox(spark, folder, now)
-    check = checks.orphan_stations(sandbox.read("stage_stations"), threshold)
-    orphans = sandbox.store("failures_orphans", check.failures(sandbox.read("stage_observations")))
-    count = orphans.count()
-    verdict = {"orphan_count": F.lit(count).cast("long"), "passed": F.lit(check.tolerates(count))}
-    return orphans.withColumns(verdict)
+    return audits.orphan_stations(Warehouse.sandbox(spark, folder, now), threshold)
 
 
 def row_counts(spark: SparkSession, folder: str) -> DataFrame:
@@ -100,20 +74,10 @@ def stations_without_precipitation(spark: SparkSession, folder: str) -> DataFram
 
 def missing_value_bias(spark: SparkSession, folder: str) -> DataFrame:
     """How far storing missing measures as zero shifts the yearly means."""
-    return profiling.missing_value_bias(Warehouse(spark, folder).read("observations_source"))
+    return profiling.missing_value_bias(Warehouse(spark, folder).read(SOURCE))
 
 
 def reconcile_replay(spark: SparkSession, folder: str) -> DataFrame:
     """The station-days in both the history and the landing table, and whether they agree."""
     read = Warehouse(spark, folder).read
     return profiling.reconcile_replay(read(HISTORY), read(LANDED))
-
-
-def _raw_failures(spark: SparkSession, folder: str, check: checks.Check) -> DataFrame:
-    """Run a test on all raw observation tables, and store its failures in one table."""
-    sandbox = Warehouse.sandbox(spark, folder)
-    columns = dict.fromkeys([*STATION_DAY, check.column])
-    failures = {
-        name: check.failures(sandbox.read(name).select(*columns)) for name in _OBSERVATION_TABLES
-    }
-    return sandbox.store(f"failures_raw_{check.name}", union_labelled(failures, "table_name"))

@@ -25,8 +25,6 @@ from skyledger.quality.checks import (
 
 log = logging.getLogger(__name__)
 
-ORPHAN_THRESHOLD = 1_000_000
-
 _REPORT = "model string, check_name string, column_name string, failures bigint, passed boolean"
 
 
@@ -55,7 +53,7 @@ def model_checks(warehouse: Warehouse) -> dict[str, list[Check]]:
             *map(not_null, ("station_id", "obs_date")),
             accepted_values("source_type", ("historical", "streaming")),
             no_future_dates("obs_date", run_date(warehouse.now)),
-            orphan_stations(warehouse.read("stage_stations"), ORPHAN_THRESHOLD),
+            orphan_stations(warehouse.read("stage_stations")),
         ],
         "stage_stations": [not_null("station_id"), unique("station_id")],
         "enrich_observations": [

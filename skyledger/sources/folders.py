@@ -77,14 +77,20 @@ class Folder:
 
         After an error it stays, so that the work in it can be inspected or resumed.
         """
-        child = self.child(unique_name(label))
+        child = self._new_child(label)
         yield child
         self._files.delete(child._entry(), True)
 
+    def application_child(self, label: str) -> Self:
+        """A new, uniquely named subfolder that is removed when the application ends."""
+        child = self._new_child(label)
+        self._files.deleteOnExit(child._entry())
+        return child
 
-def unique_name(label: str) -> str:
-    """A folder name that no other run uses."""
-    return f"{label}-{uuid.uuid4().hex}"
+    def _new_child(self, label: str) -> Self:
+        name = f"{label}-{uuid.uuid4().hex}"
+        self.make_child(name)
+        return self.child(name)
 
 
 def shared_folder(spark: SparkSession) -> Folder:

@@ -23,7 +23,8 @@ def read_column_sizes(files: DataFrame) -> DataFrame:
     # Nested, so that it travels to the executors without the package being installed there.
     def read_footers(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for path in (path for batch in batches for path in batch["path"].to_pylist()):
-            file_system, location = FileSystem.from_uri(quote(path, safe="/:@="))
+            uri = quote(path, safe="/:@=").replace("s3a://", "s3://", 1)
+            file_system, location = FileSystem.from_uri(uri)
             footer = pq.read_metadata(location, filesystem=file_system)
             columns: dict[str, dict] = {}
             for group in map(footer.row_group, range(footer.num_row_groups)):

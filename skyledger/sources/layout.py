@@ -64,7 +64,7 @@ class Layout:
 
 @dataclass(frozen=True)
 class Definition:
-    """What a reader must know about a table. ``defaults`` fill the columns that were added later."""
+    """What a reader must know about a table. ``defaults`` fill the columns added later."""
 
     schema: StructType
     layout: Layout

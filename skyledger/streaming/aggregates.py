@@ -16,7 +16,7 @@ from skyledger.models.staging import enrich_observations, stage_landed
 from skyledger.models.station_years import STATION_YEAR_KEY, station_yearly
 from skyledger.sources.merge import upsert
 from skyledger.sources.tables import Table
-from skyledger.streaming.runs import StreamRun
+from skyledger.streaming.runs import StreamRun, cached
 
 _MINUTE = timedelta(minutes=1)
 
@@ -44,5 +44,9 @@ def start_station_years(landed: DataFrame, station_years: Table, run: StreamRun)
 def _keep_current(
     figures: DataFrame, table: Table, key: tuple[str, ...], run: StreamRun
 ) -> StreamingQuery:
+    def merge(changed: DataFrame) -> None:
+        with cached(changed):
+            upsert(table, changed, key)
+
     table.create(figures.schema)
-    return run.start(figures, lambda changed: upsert(table, changed, key), "update")
+    return run.start(figures, merge, "update")

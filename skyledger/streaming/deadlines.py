@@ -36,12 +36,12 @@ class DeadlineWatch:
         self.missed.create(DEADLINE)
         self.waiting.recover()
         if self.waiting.partitions():
-            # Deadlines pass while the stream is down, and there may be no new rows to start a batch.
+            # Deadlines pass while the stream is down, and no new rows may come to start a batch.
             self._settle(self.waiting.read())
 
         arrivals = delivery_facts(reports, landed)
         if self.run.every:
-            # Blank rows keep the batches coming, and so the clock read, while both sides are silent.
+            # Blank rows keep batches coming, and so the clock read, while both sides are silent.
             ticks = reports.sparkSession.readStream.format("rate").load().select()
             arrivals = arrivals.unionByName(ticks, allowMissingColumns=True)
         return self.run.start(arrivals, self._take_in)

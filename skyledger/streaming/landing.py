@@ -9,7 +9,7 @@ from skyledger.functions.clock import instant
 from skyledger.ingest.messages import added_field, decode_messages
 from skyledger.schemas import DEAD_LETTER, LANDED_OBSERVATION, MESSAGE_ID, MESSAGE_READING
 from skyledger.sources.tables import Table
-from skyledger.streaming.runs import AppendOnce, StreamRun
+from skyledger.streaming.runs import AppendOnce, StreamRun, cached
 
 
 def start_landing(
@@ -36,9 +36,10 @@ def start_landing(
     )
 
     def land(batch: DataFrame) -> None:
-        stamped = batch.withColumn("ingested_at", instant(run.clock()))
-        append_landed(stamped.where(sound))
-        append_dead(stamped.where(~sound))
+        with cached(batch):
+            stamped = batch.withColumn("ingested_at", instant(run.clock()))
+            append_landed(stamped.where(sound))
+            append_dead(stamped.where(~sound))
 
     return run.start(decoded, land)
 

@@ -35,14 +35,11 @@ class StreamRun:
     def start(
         self, rows: DataFrame, write: Callable[[DataFrame], None], output_mode: str = "append"
     ) -> StreamingQuery:
-        """Hand each micro-batch of ``rows``, computed once, to ``write``."""
+        """Hand each micro-batch of ``rows`` to ``write``, which caches it if it reads it twice."""
 
         def write_batch(batch: DataFrame, _batch_id: int) -> None:
-            with cached(batch):
-                # A stateful stream must compute every partition, even if nothing is to be written.
-                if batch.count():
-                    with _adaptive_execution(batch.sparkSession):
-                        write(batch)
+            with _adaptive_execution(batch.sparkSession):
+                write(batch)
 
         trigger = {"processingTime": self.every} if self.every else {"availableNow": True}
         return (
@@ -82,17 +79,30 @@ class AppendOnce:
         self._may_repeat = run.was_interrupted(table.spark)
 
     def __call__(self, rows: DataFrame) -> None:
-        if self._may_repeat:
-            self._table.recover()
+        if not self._may_repeat:
+            self._table.append(rows)
+            return
+        self._table.recover()
+        with cached(rows):
             stored = self._table.read().select(*self._key)
             if self._key == MESSAGE_ID:
                 stored = stored.where(within_offsets_of(rows))
             repeats = lookup_join(stored, rows.select(*self._key), self._key, "left_semi")
-            rows = rows.join(repeats, list(self._key), "left_anti")
-        self._table.append(rows)
+            self._table.append(rows.join(repeats, list(self._key), "left_anti"))
         self._may_repeat = False
 
 
+def await_all(queries: Sequence[StreamingQuery]) -> None:
+    """Wait until all queries have ended. If one fails, stop the others and raise its error."""
+    running = list(queries)
+    try:
+        while running:
+            running = [query for query in running if not query.awaitTermination(timeout=1)]
+    finally:
+        for query in running:
+            query.stop()
+
+
 def within_offsets_of(messages: DataFrame) -> Column:
     """A filter that keeps all of ``messages`` and lets a scan skip files with other offsets."""
     bounds = sorted(

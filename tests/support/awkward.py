@@ -7,7 +7,6 @@ from pathlib import Path
 from skyledger.schemas import OBSERVATION
 from tests.support.rows import (
     DAY,
-    NOW,
     Record,
     ago,
     days_from,
@@ -51,6 +50,9 @@ MALFORMED_MESSAGES = (
     payload(station_id=12),
     payload(name={"first": "HILL"}),
     payload(name=True),
+    payload(name=False),
+    payload(name=-1.5),
+    payload(name=[]),
     payload(tempMax="12"),
     payload(tempMax=""),
     payload(tempMax=12.0),
@@ -70,6 +72,8 @@ SOUND_MESSAGES = (
     f" \n{payload()}\n ",
     payload(station_id=None, tempMax=None, name=None, lat=None),
     payload(tempMax=2**31 - 1, tempMin=-(2**31), weatherType=127, percentDailySun=-128),
+    payload(name="true", station_id="[1]", qualityFlag="-1"),
+    payload(name="", station_id='"quoted"'),
     payload(lat=3, lon=-1e2, elevation=7),
     payload(TEMPMAX="wrong case", sensor={"tempMax": 850, "name": 4}),
     payload(name=' "Żółć" \\ 😀\t', station_id="12"),

@@ -31,7 +31,8 @@ def test_large_station_counts_are_close_and_unmoved_by_repeats(spark):
 
 def test_sites_match_a_comparison_of_all_pairs(spark, delivery):
     def has_position(lat, lon):
-        return None not in (lat, lon) and (lat, lon) != (0, 0) and abs(lat) <= 90 and abs(lon) <= 180
+        known = None not in (lat, lon) and (lat, lon) != (0, 0)
+        return known and abs(lat) <= 90 and abs(lon) <= 180
 
     def linked(a, b):
         if a[0] == b[0] or (a[1] and a[1] == b[1]):
@@ -136,6 +137,7 @@ def test_held_out_means_influence_no_estimate(spark):
             | {"temp_avg": 100 + day.day if day.day % 5 else held_out_mean}
             for day in days_from(date(2000, 1, 1), 31)
         ]
-        return bag(estimation.estimate_missing_temperature(frame(spark, rows, OBSERVATION)).select("estimate_c"))
+        source = frame(spark, rows, OBSERVATION)
+        return bag(estimation.estimate_missing_temperature(source), "estimate_c")
 
     assert estimates(50) == estimates(190) == estimates(9999) == estimates(None)

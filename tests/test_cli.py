@@ -74,6 +74,8 @@ def test_loading_streaming_building_and_maintaining(run, files, warehouse, tmp_p
 def test_one_command_fills_an_empty_warehouse_and_a_failed_test_is_an_error(run, files, warehouse):
     run(f"--base {files} pipeline")
     run("test --layers staging")
+    assert "wmo_id" in run(f"--base {files} audit", status=1)
+    assert warehouse.read("failures_raw_not_null_stations_source").count() == 1
     stations = warehouse.table("stations")
     stations.append(stations.read())
     assert "unique" in run("test --layers staging", status=1)

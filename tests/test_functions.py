@@ -27,7 +27,8 @@ def test_rounding_agrees_with_exact_arithmetic(spark, divisor):
 
 
 def test_rounding_keeps_near_halves_apart_and_gives_no_negative_zero(spark):
-    rounded = evaluate(spark, lambda value: round_half_even(value, 2), [0.1250001, 0.1349999, -0.001])
+    values = [0.1250001, 0.1349999, -0.001]
+    rounded = evaluate(spark, lambda value: round_half_even(value, 2), values)
     assert rounded == [0.13, 0.13, 0.0]
     assert math.copysign(1, rounded[-1]) == 1
 

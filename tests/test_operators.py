@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 
 from skyledger.operators.clustering import band_centres, fit_centres
 from skyledger.operators.components import connected_components, with_component
-from skyledger.operators.frames import count_differences, map_concurrently, small_frame
+from skyledger.operators.differences import count_differences
+from skyledger.operators.frames import map_concurrently, small_frame
 from skyledger.operators.gaps import gaps_between, spans_of_width, unbroken_spans
 from skyledger.operators.joins import lookup_join
 from skyledger.operators.numbering import first_rows, number_rows
@@ -160,14 +161,29 @@ def test_a_hot_key_is_split_when_the_lookup_is_too_large_to_broadcast(spark, how
 def test_differences_count_repeats_and_match_nulls(spark):
     left = small_frame(spark, [(1, None), (1, None), (1, None), (2, "x")], "a int, b string")
     right = small_frame(spark, [(1, None), (2, "x"), (None, "1")], "a int, b string")
-    assert tuple(count_differences(left, right).first()) == (4, 3, 3)
+    assert count_differences(left, right) == (4, 3, 3)
+    assert count_differences(left, left.repartition(3)) == (4, 4, 0)
+
+
+@pytest.mark.parametrize(
+    ("columns", "left", "right"),
+    [
+        ("a int, b int", (1, None), (None, 1)),
+        ("a string, b string", ("xy", ""), ("x", "y")),
+        ("place struct<lon: int, lat: int>", ({"lon": 1},), ({"lat": 1},)),
+        ("names array<string>", (["x", None],), ([None, "x"],)),
+    ],
+)
+def test_a_value_that_moved_within_its_row_is_a_difference(spark, columns, left, right):
+    tables = (small_frame(spark, [row] * 2, columns) for row in (left, right))
+    assert count_differences(*tables).mismatched_rows == 4
 
 
 def test_concurrent_jobs_keep_their_order_and_the_callers_properties(spark):
     context = spark.sparkContext
     context.setLocalProperty("owner", "nightly")
     try:
-        results = map_concurrently(spark, lambda n: (n, context.getLocalProperty("owner")), range(20))
+        seen = map_concurrently(spark, lambda n: (n, context.getLocalProperty("owner")), range(20))
     finally:
         context.setLocalProperty("owner", None)
-    assert results == [(number, "nightly") for number in range(20)]
+    assert seen == [(number, "nightly") for number in range(20)]

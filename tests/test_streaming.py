@@ -13,21 +13,20 @@ import pytest
 from pyspark.sql.types import IntegerType, StringType
 
 from skyledger.ingest.sql import DECODE_MESSAGES
-from skyledger.plans.registry import LANDED, TABLES
+from skyledger.lifecycle.maintenance import compact
+from skyledger.plans.registry import LANDED, MESSAGES, TABLES
 from skyledger.plans.streams import run_stream
 from skyledger.schemas import MESSAGE_ID
 from skyledger.sources.layout import SchemaChangeError
 from skyledger.sources.tables import Table
 from skyledger.streaming import queries, sql
 from skyledger.streaming.deadlines import DeadlineWatch
-from skyledger.streaming.deduplication import start_deduplication
 from skyledger.streaming.landing import add_message_field
 from skyledger.streaming.runs import StreamRun, within_offsets_of
 from tests.support.compare import assert_matches_sql, assert_same_rows, bag, run_duckdb, sql_rows
 from tests.support.faults import stopping
 from tests.support.rows import NOW, ago, frame, landed, message, payload, report, write_file
 
-MESSAGES = "observation_messages"
 REJECTED = f"""
 SELECT topic_partition, topic_offset, coalesce(msg_value, '') AS raw_message
 FROM observation_messages ANTI JOIN ({DECODE_MESSAGES}) USING (topic_partition, topic_offset)
@@ -106,17 +105,24 @@ def test_each_key_keeps_one_of_its_own_messages(spark, delivery):
 
 @pytest.mark.parametrize("remember_for", [None, "1 hour"])
 def test_keys_are_remembered_across_runs_and_late_ones_kept(warehouse, deliver, remember_for):
-    tables = warehouse.table("unique_messages"), warehouse.table("unkeyed_messages")
-    run = StreamRun(warehouse.checkpoint_path("deduplication"))
     arrivals = (
         [message(offset, msg_key="hot") for offset in range(3000)],
         [message(5000, msg_key="hot"), message(5001, msg_key="late", produced_at=ago(days=900))],
     )
     for rows in arrivals:
         deliver(MESSAGES, *rows)
-        for query in start_deduplication(warehouse.stream(MESSAGES), *tables, run, remember_for):
-            query.awaitTermination()
-    assert bag(tables[0].read(), "msg_key") == {"hot": 1, "late": 1}
+        run_stream(warehouse, "deduplication", remember_for=remember_for)
+    assert bag(warehouse.read("unique_messages"), "msg_key") == {"hot": 1, "late": 1}
+
+
+def test_live_station_years_count_nothing_again_after_a_compaction(warehouse, deliver):
+    for offset in range(2):
+        deliver(MESSAGES, message(offset, payload()))
+        run_stream(warehouse, "landing")
+    run_stream(warehouse, "station_years")
+    compact(warehouse.table(LANDED))
+    run_stream(warehouse, "station_years")
+    assert bag(warehouse.read("live_station_yearly"), "observation_days") == {2: 1}
 
 
 def test_a_field_added_between_runs_lands_from_then_on(warehouse, deliver):

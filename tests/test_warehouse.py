@@ -146,9 +146,9 @@ def test_filters_and_column_choice_reach_the_scan(spark, sample, capsys):
     assert plan.count("ReadSchema: struct<station_id:string,obs_date:date,temp_max:int>") == 2
 
 
-def test_a_message_is_parsed_once(spark, sample, capsys):
+def test_filters_do_not_repeat_the_parsing_of_whole_messages(spark, sample, capsys):
     named_queries()["decode_messages"](spark, sample).explain("formatted")
-    assert capsys.readouterr().out.count("from_json(") == 1
+    assert capsys.readouterr().out.count("from_json(StructField(_objects") == 1
 
 
 def test_reading_some_years_skips_the_other_folders(built, capsys):
