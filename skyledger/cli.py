@@ -20,7 +20,7 @@ from skyledger.ingest.normalize import read_source_observations
 from skyledger.lifecycle import maintenance, merges, storage
 from skyledger.lifecycle.backup import BackupError, Backups
 from skyledger.plans import adhoc, build
-from skyledger.plans.registry import HISTORY, LANDED, MESSAGES, MODEL_LAYERS, SOURCE, TABLES
+from skyledger.plans.registry import HISTORY, LANDED, MESSAGES, MODEL_LAYERS, MODELS, SOURCE, TABLES
 from skyledger.plans.streams import STREAMS, run_stream
 from skyledger.plans.warehouse import Warehouse
 from skyledger.quality import audits
@@ -59,6 +59,7 @@ _FILES = _option("--source", "Parquet files to read instead of the delivered one
 _FORCE = _option("--force", "replace what is loaded already", action="store_true")
 _KAFKA = _option("--kafka", "use SERVERS/TOPIC instead of the stored log", type=_kafka_topic)
 _LAYERS = _option("--layers", "only these", nargs="+", choices=MODEL_LAYERS, default=MODEL_LAYERS)
+_MODELS = _option("--models", "only these, whatever their layer", nargs="+", choices=MODELS)
 _TABLE = _option("table", "name of a stored table")
 _BACKUPS = _option("backups", "folder that holds the snapshots")
 _SNAPSHOT = _option("snapshot", "name of the snapshot")
@@ -159,19 +160,19 @@ def _add_field(warehouse: Warehouse, args: Namespace) -> None:
     add_message_field(warehouse.table(LANDED), args.column, DataType.fromDDL(args.type), default)
 
 
-@_command("build", _LAYERS)
+@_command("build", _LAYERS, _MODELS)
 def _build(warehouse: Warehouse, args: Namespace) -> bool:
     """Build the models and test them; fails if a test does."""
-    models = build.models_of(*args.layers)
+    models = args.models or build.models_of(*args.layers)
     build.build_models(warehouse, models)
     _show(build.model_row_counts(warehouse, models), args)
     return _test(warehouse, args)
 
 
-@_command("test", _LAYERS)
+@_command("test", _LAYERS, _MODELS)
 def _test(warehouse: Warehouse, args: Namespace) -> bool:
     """Run the data tests and store their failures; fails if any test does."""
-    report = run_checks(warehouse, build.models_of(*args.layers))
+    report = run_checks(warehouse, args.models or build.models_of(*args.layers))
     _show(report.outcomes.orderBy("passed", "model", "check_name", "column_name"), args)
     return report.passed
 
@@ -197,12 +198,20 @@ def _pipeline(warehouse: Warehouse, args: Namespace) -> bool:
     return not build.run_pipeline(warehouse, source, stations, messages)
 
 
-@_command("query", _option("name", "see the README", choices=named_queries(), metavar="name"))
+@_command(
+    "query",
+    _option("name", "one of: %(choices)s", choices=named_queries(), metavar="name"),
+    _option("--output", "write the whole result to this new folder, as Parquet"),
+)
 def _query(warehouse: Warehouse, args: Namespace) -> None:
     """Run a named query."""
     query = named_queries()[args.name]
     clock = {"now": warehouse.now} if "now" in inspect.signature(query).parameters else {}
-    _show(query(warehouse.spark, warehouse.root, **clock), args)
+    result = query(warehouse.spark, warehouse.root, **clock)
+    if args.output:
+        result.write.parquet(args.output, mode="errorifexists")
+    else:
+        _show(result, args)
 
 
 @_command(

@@ -62,6 +62,6 @@ def readable_size(size: Column | str) -> Column:
     size = _column(size)
     text = F.format_string(f"%.2f {SIZE_UNITS[0]}", size.cast("double"))
     for power, unit in enumerate(SIZE_UNITS[1:], start=1):
-        in_unit = F.format_string(f"%.2f {unit}", size / 1024**power)
+        in_unit = F.format_string(f"%.2f {unit}", round_half_even(size / 1024**power, 2))
         text = F.when(size >= 1024**power, in_unit).otherwise(text)
     return text

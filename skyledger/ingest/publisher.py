@@ -14,7 +14,7 @@ from skyledger.functions.weather import is_weather_code
 from skyledger.ingest.messages import encode_messages, message_key
 from skyledger.ingest.normalize import in_years, normalize_observations
 from skyledger.models.staging import flatten_location
-from skyledger.operators.frames import small_frame
+from skyledger.operators.frames import checkpoint
 from skyledger.operators.numbering import first_rows, number_rows
 from skyledger.schemas import MESSAGE, MESSAGE_ID
 from skyledger.sources.kafka import KafkaTopic
@@ -110,9 +110,9 @@ def append_to_log(
 
 
 def _tally(records: DataFrame) -> PublishResult:
-    counts = records.groupBy(F.year("obs_date"), "outcome").count().collect()
-    sent = sum(count for _, outcome, count in counts if outcome == SENT)
-    rejected = sum(count for _, outcome, count in counts if outcome != SENT)
+    groups = records.groupBy(F.year("obs_date").alias("year"), "outcome")
+    outcomes = checkpoint(groups.agg(F.count("*").alias("row_count")))
+    totals = dict(outcomes.groupBy("outcome").sum("row_count").collect())
+    sent, rejected = totals.pop(SENT, 0), sum(totals.values())
     log.info("%d rows passed validation and %d were rejected", sent, rejected)
-    columns = "year int, outcome string, row_count bigint"
-    return PublishResult(sent, rejected, small_frame(records.sparkSession, counts, columns))
+    return PublishResult(sent, rejected, outcomes)

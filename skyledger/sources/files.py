@@ -3,6 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+_BATCH_BYTES_PER_CORE = 128 * 1024**2
+
 
 def read_files(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """Read the files with a declared schema; a column that they lack is null."""
@@ -12,10 +14,13 @@ def read_files(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
 def stream_files(
     spark: SparkSession, path: str, schema: StructType, files_per_batch: int | None = None
 ) -> DataFrame:
-    """Follow the files as a stream, taking at most ``files_per_batch`` new ones at a time."""
+    """Follow the files as a stream, in batches of ``files_per_batch`` or sized to the cluster."""
     reader = spark.readStream.schema(schema)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    else:
+        cores = spark.sparkContext.defaultParallelism
+        reader = reader.option("maxBytesPerTrigger", cores * _BATCH_BYTES_PER_CORE)
     if path.endswith(".parquet"):
         # A file stream takes only folders and patterns. This pattern matches a file or a folder.
         path = path.removesuffix("parquet") + "{parquet}"

@@ -5,6 +5,8 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+_BATCH_MESSAGES_PER_CORE = 500_000
+
 
 def from_kafka_records(records: DataFrame) -> DataFrame:
     """Records of Spark's Kafka source, in the columns of the message log."""
@@ -31,20 +33,20 @@ class KafkaTopic:
 
     def stream(self, spark: SparkSession, messages_per_batch: int | None = None) -> DataFrame:
         """Follow the topic from its earliest offset, or from where the stream's checkpoint is."""
-        reader = (
+        cores = spark.sparkContext.defaultParallelism
+        return from_kafka_records(
             spark.readStream.format("kafka")
             .option("kafka.bootstrap.servers", self.servers)
             .option("subscribe", self.name)
             .option("startingOffsets", "earliest")
+            .option("maxOffsetsPerTrigger", messages_per_batch or cores * _BATCH_MESSAGES_PER_CORE)
             # Lets Spark split the backlog of a busy topic partition over several tasks.
-            .option("minPartitions", spark.sparkContext.defaultParallelism)
+            .option("minPartitions", cores)
+            .load()
         )
-        if messages_per_batch:
-            reader = reader.option("maxOffsetsPerTrigger", messages_per_batch)
-        return from_kafka_records(reader.load())
 
     def send(self, messages: DataFrame) -> None:
-        """Send encoded messages at least once; a retried task sends its share again."""
+        """Send encoded messages at least once. Only those of one task keep their order."""
         (
             to_kafka_records(messages)
             .write.format("kafka")

@@ -77,6 +77,10 @@ class Definition:
         kind = self.schema[name].dataType if name in self.schema.names else "integer"
         return StructType([column for column in self.schema if column.name != name]).add(name, kind)
 
+    def filled(self, stored: DataFrame) -> DataFrame:
+        """Stored rows with the defaults of the columns that their files lack."""
+        return stored.fillna(dict(self.defaults)) if self.defaults else stored
+
     def conform(self, rows: DataFrame) -> DataFrame:
         """``rows`` in the table's columns and types. Only columns with a default may be absent."""
         absent = {

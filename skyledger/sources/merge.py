@@ -30,7 +30,9 @@ def upsert_with_log(table: Table, updates: DataFrame, key: Sequence[str]) -> Dat
     updates = checkpoint(updates)
     keys = updates.select(*key)
     stored_keys = table.read(table.partitions_of(updates)).select(*key)
-    replaced = lookup_join(stored_keys, keys, key, "left_semi").distinct()
+    matches = lookup_join(stored_keys, keys, key, "left_semi")
+    # Grouping by the join's own columns would tie the two together and keep hot keys in one task.
+    replaced = matches.select(F.struct(*key).alias("key")).distinct().select("key.*")
     actions = keys.join(replaced.withColumn("merge_action", F.lit("updated")), list(key), "left")
     log = checkpoint(actions.fillna({"merge_action": "inserted"}))
     upsert(table, updates, key)

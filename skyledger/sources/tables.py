@@ -1,12 +1,13 @@
 """Stored tables: partitioned Parquet, written only through Spark's own writer.
 
-A table's folder holds ``data/``, which any Parquet reader can open, and its numbered definitions.
-Partitions are replaced by dynamic overwrite, so a failed job leaves the old rows in place. A table
-has one writer at a time.
+A table's folder holds ``data/``, which any Parquet reader can open, and its numbered
+``definitions/``. Partitions are replaced by dynamic overwrite, so a failed job leaves the old rows
+in place. A table has one writer at a time.
 """
 
+import secrets
 from collections.abc import Collection, Mapping
-from typing import Any
+from typing import Any, Self
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,7 +19,8 @@ from skyledger.sources.layout import Definition, Layout, SchemaChangeError
 
 COMPRESSION = "zstd"
 
-_DEFINITION = "definition"
+_DATA = "data"
+_DEFINITIONS = "definitions"
 _REWRITE = "rewrite"
 _PENDING = "pending.json"
 _APPLIED = "applied.json"
@@ -30,23 +32,24 @@ class Table:
     def __init__(self, spark: SparkSession, path: str, layout: Layout | None = None) -> None:
         self.spark = spark
         self.folder = Folder(spark, path)
-        self.data_path = f"{self.folder.path}/data"
+        self.data_path = f"{self.folder.path}/{_DATA}"
         self._initial_layout = layout or Layout()
 
     def exists(self) -> bool:
         """Whether the table has been created; it may still be empty."""
-        return bool(self._definition_files())
+        return any(self.folder.names(_DEFINITIONS))
 
     def definition(self) -> Definition:
         """The table's current columns and layout."""
-        files = self._definition_files()
-        if not files:
+        latest = max(self.folder.names(_DEFINITIONS), default=None)
+        if not latest:
             raise FileNotFoundError(f"there is no table at {self.folder.path}")
-        return Definition.from_json(self.folder.read_json(files[-1]))
+        return Definition.from_json(self.folder.read_json(f"{_DEFINITIONS}/{latest}"))
 
     def create(self, schema: StructType) -> Definition:
         """Create the table unless it exists, and return its definition."""
         if not self.exists():
+            self._claim_folder()
             self._define(Definition(schema.toNullable(), self._initial_layout))
         return self.definition()
 
@@ -67,8 +70,7 @@ class Table:
     def scan(self) -> DataFrame:
         """All rows together with the partition column, on which filters skip whole folders."""
         definition = self.definition()
-        rows = read_files(self.spark, self.data_path, definition.stored_schema)
-        return rows.fillna(dict(definition.defaults)) if definition.defaults else rows
+        return definition.filled(read_files(self.spark, self.data_path, definition.stored_schema))
 
     def read(self, partitions: Collection[int] | None = None) -> DataFrame:
         """The table's rows, or those of some partitions."""
@@ -82,8 +84,7 @@ class Table:
         """Follow an append-only table. Rewritten partitions would be delivered a second time."""
         definition = self.definition()
         rows = stream_files(self.spark, self.data_path, definition.stored_schema, files_per_batch)
-        rows = rows.fillna(dict(definition.defaults)) if definition.defaults else rows
-        return rows.select(*definition.schema.names)
+        return definition.filled(rows).select(*definition.schema.names)
 
     def append(self, rows: DataFrame, *, shuffle: bool = True) -> None:
         """Add rows. Pass ``shuffle=False`` if they are already grouped by partition."""
@@ -92,13 +93,14 @@ class Table:
 
     def overwrite(self, rows: DataFrame) -> None:
         """Replace the whole table, columns included, by rows that do not come from it."""
-        self._become(Definition(rows.schema.toNullable(), self.create(rows.schema).layout), rows)
+        layout = self.definition().layout if self.exists() else self._initial_layout
+        self._become(Definition(rows.schema.toNullable(), layout), rows)
 
-    def copy_from(self, original: "Table") -> None:
+    def copy_from(self, original: Self) -> None:
         """Become a copy of another table. Its rows are already in place, so nothing is shuffled."""
         definition = original.definition()
-        if not self.exists():
-            self._define(definition)
+        if self.exists() and self.definition().layout != definition.layout:
+            raise SchemaChangeError(f"{self.folder.path} has another layout than the table to copy")
         self._become(definition, original.read(), shuffle=False)
 
     def replace_partitions(self, rows: DataFrame, partitions: Collection[int]) -> None:
@@ -108,9 +110,10 @@ class Table:
 
     def clear_partitions(self, partitions: Collection[int]) -> None:
         """Leave ``partitions`` without rows; the others are not touched."""
+        layout = self.definition().layout
         self.recover()
         for partition in set(partitions).intersection(self.partitions()):
-            self._overwrite_with_nothing(partition)
+            self._write_no_rows(layout, partition)
 
     def rewrite_partitions(
         self,
@@ -136,23 +139,23 @@ class Table:
             if name.startswith(_REWRITE) and self.folder.contains(f"{name}/{_PENDING}"):
                 self._apply(self.folder.child(name))
 
-    def _definition_files(self) -> list[str]:
-        return sorted(name for name in self.folder.names() if name.startswith(_DEFINITION))
+    def _claim_folder(self) -> None:
+        if not self.folder.contains(_DEFINITIONS) and any(self.folder.names()):
+            raise FileExistsError(f"{self.folder.path} holds files that are not a table")
+        self.folder.make_child(_DEFINITIONS)
+        self.folder.make_child(_DATA)
 
     def _define(self, definition: Definition) -> None:
-        version = len(self._definition_files())
-        if not version and any(self.folder.names()):
-            raise FileExistsError(f"{self.folder.path} holds files that are not a table")
-        if not version or definition != self.definition():
-            self.folder.write_json(f"{_DEFINITION}-{version + 1:05d}.json", definition.to_json())
-        self.folder.make_child("data")
+        versions = len(list(self.folder.names(_DEFINITIONS)))
+        if not versions or definition != self.definition():
+            self.folder.write_json(f"{_DEFINITIONS}/{versions + 1:05d}.json", definition.to_json())
 
     def _first_files(self) -> dict[int, str]:
         """For each partition that has data files, the relative path of one of them."""
         files = {}
-        for name in self.folder.names("data"):
-            if file := next(self.folder.names(f"data/{name}"), None):
-                files[int(name.rpartition("=")[2])] = f"data/{name}/{file}"
+        for name in self.folder.names(_DATA):
+            if file := next(self.folder.names(f"{_DATA}/{name}"), None):
+                files[int(name.rpartition("=")[2])] = f"{_DATA}/{name}/{file}"
         return files
 
     def _apply(self, rewrite: Folder) -> None:
@@ -162,10 +165,10 @@ class Table:
         rewrite.rename(_PENDING, _APPLIED)
 
     def _become(self, definition: Definition, rows: DataFrame, **arrangement: Any) -> None:
-        if definition.layout.partition_column != self.definition().layout.partition_column:
-            raise SchemaChangeError(f"{self.folder.path} is partitioned by another column")
+        self._claim_folder()
         self.recover()
         self._replace(definition, rows, self.partitions(), **arrangement)
+        # Last, so that a first build that fails does not leave what looks like an empty table.
         self._define(definition)
 
     def _replace(
@@ -180,19 +183,23 @@ class Table:
         # A dynamic overwrite passes over the partitions for which there are no new rows.
         for partition in old_files.keys() & set(partitions):
             if self.folder.contains(old_files[partition]):
-                self._overwrite_with_nothing(partition)
+                self._write_no_rows(definition.layout, partition)
 
     def _write(
         self, definition: Definition, rows: DataFrame, mode: str, **arrangement: Any
     ) -> None:
-        arranged = definition.layout.arrange(definition.conform(rows), **arrangement)
-        writer = arranged.write.option("partitionOverwriteMode", "dynamic")
-        writer.parquet(self.data_path, mode, definition.layout.partition_column, COMPRESSION)
+        (
+            definition.layout.arrange(definition.conform(rows), **arrangement)
+            .write.option("partitionOverwriteMode", "dynamic")
+            # Under the default number, a write also commits the tasks that a killed one finished.
+            .option("mapreduce.job.application.attempt.id", secrets.randbits(31))
+            .parquet(self.data_path, mode, definition.layout.partition_column, COMPRESSION)
+        )
 
-    def _overwrite_with_nothing(self, partition: int) -> None:
-        column = self.definition().layout.partition_column
+    def _write_no_rows(self, layout: Layout, partition: int) -> None:
+        """Overwrite one partition with an empty result, which makes Spark discard its files."""
         # A partitioned write of no rows leaves no file; a plain one would leave an empty file.
         nothing = self.spark.range(0).withColumn("none", F.lit(0))
         nothing.write.option("partitionOverwriteMode", "static").parquet(
-            f"{self.data_path}/{column}={partition:d}", "overwrite", partitionBy="none"
+            f"{self.data_path}/{layout.partition_column}={partition:d}", "overwrite", "none"
         )

@@ -16,7 +16,12 @@ from skyledger.schemas import MESSAGE_ID
 from skyledger.sources.folders import Folder
 from skyledger.sources.tables import Table
 
-_ADAPTIVE = "spark.sql.adaptive.enabled"
+_BATCH_SETTINGS = {
+    # Spark turns this off for stateful streams, but table writes need it to split hot partitions.
+    "spark.sql.adaptive.enabled": "true",
+    # A cached batch lives too briefly to repay compressing it.
+    "spark.sql.inMemoryColumnarStorage.compressed": "false",
+}
 _MAX_FILTER_TERMS = 64
 
 
@@ -38,7 +43,7 @@ class StreamRun:
         """Hand each micro-batch of ``rows`` to ``write``, which caches it if it reads it twice."""
 
         def write_batch(batch: DataFrame, _batch_id: int) -> None:
-            with _adaptive_execution(batch.sparkSession):
+            with _batch_settings(batch.sparkSession):
                 write(batch)
 
         trigger = {"processingTime": self.every} if self.every else {"availableNow": True}
@@ -131,11 +136,12 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
 
 
 @contextmanager
-def _adaptive_execution(session: SparkSession) -> Iterator[None]:
-    """Spark turns adaptive execution off for stateful streams, but table writes rely on it."""
-    before = session.conf.get(_ADAPTIVE)
-    session.conf.set(_ADAPTIVE, True)
+def _batch_settings(stream_session: SparkSession) -> Iterator[None]:
+    before = {name: stream_session.conf.get(name) for name in _BATCH_SETTINGS}
+    for name, value in _BATCH_SETTINGS.items():
+        stream_session.conf.set(name, value)
     try:
         yield
     finally:
-        session.conf.set(_ADAPTIVE, before)
+        for name, value in before.items():
+            stream_session.conf.set(name, value)

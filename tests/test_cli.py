@@ -50,6 +50,9 @@ def test_loading_streaming_building_and_maintaining(run, files, warehouse, tmp_p
     run("stream landing")
     run("build")
     assert "|2011|21.5" in run("query warmest_years")
+    assert "station_yearly" not in run("build --models station_records")
+    run(f"query heat_waves --output {tmp_path}/waves")
+    assert bag(warehouse.spark.read.parquet(f"{tmp_path}/waves"), "day_count") == {100: 1}
 
     run("refresh")
     run(f"publish {source} --years 2012")

@@ -40,7 +40,7 @@ def test_tenths_survive_conversion_and_back(spark):
 
 def test_sizes_use_the_largest_unit_that_keeps_them_at_least_one(spark):
     sizes = {0: "0.00 B", 1023: "1023.00 B", 1536: "1.50 KiB", 2**30: "1.00 GiB"}
-    sizes[2**50] = "1024.00 TiB"
+    sizes |= {5248: "5.12 KiB", 2**50: "1024.00 TiB"}
     assert evaluate(spark, readable_size, sizes) == list(sizes.values())
 
 

@@ -103,7 +103,7 @@ def test_partition_stats_agree_with_the_files(fragmented):
         sizes = [file.stat().st_size for file in data_files(fragmented, f"year={row.year}")]
         assert (row.file_count, row.total_bytes) == (len(sizes), sum(sizes))
         assert row.bytes_per_row == round(sum(sizes) / row.row_count, 1)
-        assert row.disk_size == f"{sum(sizes) / 1024 + 1e-9:.2f} KiB"
+        assert row.disk_size == f"{sum(sizes) / 1024:.2f} KiB"
 
 
 def test_the_inventory_covers_all_layers(spark, delivery):

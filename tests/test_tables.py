@@ -58,6 +58,26 @@ def test_a_failed_overwrite_keeps_the_old_rows(spark, table):
     assert bag(table.read()) == Counter(ROWS)
 
 
+def test_a_first_build_that_fails_leaves_no_table(spark, tmp_path):
+    table = Table(spark, str(tmp_path / "new"))
+    with stopping(Table, "_write", after=True):
+        table.overwrite(spark.range(2))
+    assert not table.exists()
+    table.overwrite(spark.range(1))
+    assert bag(table.read()) == {0: 1}
+
+
+def test_an_append_does_not_commit_what_a_killed_one_left_behind(spark, table):
+    (file,) = data_files(table, "year=2002")
+    finished_task = Path(table.data_path, "_temporary/0/task_1_0001_m_000000/year=2002")
+    finished_task.mkdir(parents=True)
+    (finished_task / "part-killed.parquet").write_bytes(file.read_bytes())
+
+    table.append(small_frame(spark, [(2004, 5, "e")], COLUMNS))
+
+    assert sorted(bag(table.read(), "id").elements()) == [1, 2, 3, 4, 5]
+
+
 def test_only_the_named_partitions_are_replaced(spark, table):
     untouched = data_files(table, "year=2003")
     table.replace_partitions(small_frame(spark, [(2001, 9, "z")], COLUMNS), [2001, 2002])
