@@ -121,8 +121,14 @@ def _publish(warehouse: Warehouse, args: Namespace) -> None:
     if args.dry_run:
         result = publisher.dry_run(rows, args.years, args.max_rows)
     else:
-        destination = args.kafka or warehouse.table(MESSAGES)
-        result = publisher.publish(rows, destination, warehouse.now, args.years, args.max_rows)
+        result = publisher.publish(
+            rows,
+            args.kafka or warehouse.table(MESSAGES),
+            warehouse.now,
+            args.years,
+            args.max_rows,
+            in_date_order=args.from_history,
+        )
     _show(result.outcomes.orderBy("year", "outcome"), args)
     print(f"sent: {result.sent}, rejected: {result.rejected}")
 

@@ -9,7 +9,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from skyledger.functions.weather import is_weather_code
-from skyledger.ingest.normalize import normalize_observations, normalize_stations, scan_year_range
+from skyledger.ingest.normalize import (
+    normalize_observations,
+    normalize_stations,
+    scan_years,
+    year_range,
+)
 from skyledger.models.marts import table_extent
 from skyledger.schemas import LOADED_STATION, OBSERVATION
 from skyledger.sources.tables import Table
@@ -40,12 +45,12 @@ class LoadResult:
     loaded_years: tuple[int, ...] = ()
 
 
-def fits_history() -> Column:
-    """Whether the history's value ranges can hold a normalized row."""
-    fits = is_weather_code("weather_type")
+def out_of_range() -> Column:
+    """True for a source row with a value that the history cannot hold, otherwise false or null."""
+    misfit = ~is_weather_code("weather_type")
     for measure, bits in UNSIGNED_BITS.items():
-        fits &= F.col(measure).between(0, 2**bits - 1)
-    return fits
+        misfit |= ~F.col(measure).between(0, 2**bits - 1)
+    return misfit
 
 
 def backfill(
@@ -60,23 +65,22 @@ def backfill(
 
     A year appears in the table whole or not at all, so a stored year never needs completing.
     """
-    rows = normalize_observations(scan_year_range(source, start_year, end_year))
-    history.create(OBSERVATION)
+    years = set(year_range(start_year, end_year))
     history.recover()
-    stored = {year for year in history.partitions() if start_year <= year <= end_year}
-    if stored and not force:
-        rows = rows.where(~F.year("obs_date").isin(*stored))
+    stored = years.intersection(history.partitions())
+    wanted = years if force else years - stored
 
-    tally = rows.groupBy(F.year("obs_date"), fits_history()).count().collect()
-    loaded = {year for year, fits, _ in tally if fits}
-    replaced = loaded | stored if force else loaded
-    if replaced:
-        history.replace_partitions(rows.where(fits_history()), replaced)
+    rows = scan_years(source, wanted)
+    loadable = normalize_observations(rows.where(~out_of_range().eqNullSafe(True)))
+    history.create(OBSERVATION)
+    history.replace_partitions(loadable, wanted)
 
+    loaded = wanted.intersection(history.partitions())
     result = LoadResult(
-        status="loaded" if replaced else "skipped",
+        status="loaded" if loaded or wanted & stored else "skipped",
         stored_rows=history.read().count(),
-        rejected_rows=sum(count for _, fits, count in tally if not fits),
+        # The files' statistics let this skip every row group without such a value.
+        rejected_rows=rows.where(out_of_range()).count(),
         loaded_years=tuple(sorted(loaded)),
     )
     log.info(

@@ -1,5 +1,6 @@
 """Turning delivered rows, in which anything may be missing, into rows without nulls."""
 
+from collections.abc import Collection
 from datetime import date, datetime
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -28,17 +29,27 @@ def read_source_observations(spark: SparkSession, path: str) -> DataFrame:
     return read_files(spark, path, StructType(list(fields.values())))
 
 
-def in_years(start_year: int, end_year: int) -> Column:
-    """Whether ``obs_date`` lies in the years, both included, in a form that reaches the scan."""
+def year_range(start_year: int, end_year: int) -> range:
+    """The years from ``start_year`` through ``end_year``."""
     if start_year > end_year:
         raise ValueError(f"the start year {start_year} is after the end year {end_year}")
-    return F.col("obs_date").between(date(start_year, 1, 1), date(end_year, 12, 31))
+    return range(start_year, end_year + 1)
 
 
-def scan_year_range(source: DataFrame, start_year: int, end_year: int) -> DataFrame:
-    """The source rows that load into the years; rows without a date load into 1970."""
-    wanted = in_years(start_year, end_year)
-    if start_year <= DEFAULT_DATE.year <= end_year:
+def in_years(years: Collection[int]) -> Column:
+    """Whether ``obs_date`` lies in one of ``years``, as date ranges so that it reaches the scan."""
+    firsts = sorted(year for year in years if year - 1 not in years)
+    lasts = sorted(year for year in years if year + 1 not in years)
+    wanted = F.lit(False)
+    for first, last in zip(firsts, lasts, strict=True):
+        wanted |= F.col("obs_date").between(date(first, 1, 1), date(last, 12, 31))
+    return wanted
+
+
+def scan_years(source: DataFrame, years: Collection[int]) -> DataFrame:
+    """The source rows that load into ``years``; rows without a date load into 1970."""
+    wanted = in_years(years)
+    if DEFAULT_DATE.year in years:
         wanted |= F.isnull("obs_date")
     return source.where(wanted)
 

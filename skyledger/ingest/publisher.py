@@ -1,7 +1,7 @@
 """Validating observations and publishing them as messages, from source files or the history."""
 
 import logging
-from collections.abc import Collection
+from collections.abc import Collection, Sequence
 from dataclasses import dataclass
 from datetime import datetime
 
@@ -12,7 +12,7 @@ from skyledger.functions.clock import instant
 from skyledger.functions.text import strip_white_space
 from skyledger.functions.weather import is_weather_code
 from skyledger.ingest.messages import encode_messages, message_key
-from skyledger.ingest.normalize import in_years, normalize_observations
+from skyledger.ingest.normalize import in_years, normalize_observations, year_range
 from skyledger.models.staging import flatten_location
 from skyledger.operators.frames import checkpoint
 from skyledger.operators.numbering import first_rows, number_rows
@@ -25,7 +25,7 @@ log = logging.getLogger(__name__)
 TOPIC_PARTITIONS = 12
 SENT = "sent"
 
-_SEND_ORDER = ("obs_date", "station_id")
+_DATE_ORDER = ("obs_date", "station_id")
 
 
 @dataclass(frozen=True)
@@ -42,9 +42,9 @@ def select_for_publishing(
 ) -> DataFrame:
     """The rows from the lowest through the highest of ``years``, or the ``max_rows`` earliest."""
     if years:
-        observations = observations.where(in_years(min(years), max(years)))
+        observations = observations.where(in_years(year_range(min(years), max(years))))
     rows = normalize_observations(observations)
-    return first_rows(rows, max_rows, _SEND_ORDER) if max_rows else rows
+    return first_rows(rows, max_rows, _DATE_ORDER) if max_rows else rows
 
 
 def validate_records(observations: DataFrame) -> DataFrame:
@@ -76,23 +76,35 @@ def publish(
     now: datetime,
     years: Collection[int] = (),
     max_rows: int | None = None,
+    *,
+    in_date_order: bool = False,
 ) -> PublishResult:
-    """Validate the chosen rows, and send those that pass to a stored log or a Kafka topic."""
+    """Validate the chosen rows, and send those that pass to a stored log or a Kafka topic.
+
+    Rows go out as they lie in the files, without a shuffle. A replay asks for ``in_date_order``,
+    which a stored log keeps throughout each partition and Kafka only for the rows of one task.
+    """
     records = validate_records(select_for_publishing(observations, years, max_rows))
+    readings = sendable(records)
     if isinstance(destination, KafkaTopic):
-        destination.send(encode_messages(sendable(records).sortWithinPartitions(*_SEND_ORDER)))
+        ordered = readings.sortWithinPartitions(*_DATE_ORDER) if in_date_order else readings
+        destination.send(encode_messages(ordered))
     else:
-        append_to_log(sendable(records), destination, now)
+        append_to_log(readings, destination, now, _DATE_ORDER if in_date_order else ())
     return _tally(records)
 
 
 def append_to_log(
-    readings: DataFrame, message_log: Table, now: datetime, partitions: int = TOPIC_PARTITIONS
+    readings: DataFrame,
+    message_log: Table,
+    now: datetime,
+    order_by: Sequence[str] = (),
+    partitions: int = TOPIC_PARTITIONS,
 ) -> None:
-    """Append readings to a stored message log, in date order and without gaps in its offsets.
+    """Append readings to a stored message log, continuing its offsets without gaps.
 
-    Equal keys share a partition. Rows are numbered before they are encoded, so the shuffle moves
-    typed values instead of JSON, and all executors work on it however few the partitions are.
+    Equal keys share a partition. Rows are numbered before they are encoded, so any shuffle moves
+    typed values instead of JSON, and all executors take part however few the partitions are.
     """
     message_log.create(MESSAGE)
     # One row per topic partition.
@@ -101,7 +113,7 @@ def append_to_log(
     )
     routed = readings.withColumn("topic_partition", F.pmod(F.xxhash64(message_key()), partitions))
     positioned = (
-        number_rows(routed, "place", _SEND_ORDER, within=["topic_partition"])
+        number_rows(routed, "place", order_by, within=["topic_partition"])
         .join(F.broadcast(log_ends), "topic_partition", "left")
         .withColumn("topic_offset", F.coalesce("end", F.lit(0)) + F.col("place"))
     )

@@ -25,7 +25,8 @@ def scan_year_range(
 ) -> DataFrame:
     """The source rows that a backfill of the years would consider, as delivered."""
     source = Warehouse(spark, folder).read(SOURCE)
-    return flatten_location(normalize.scan_year_range(source, start_year, end_year))
+    years = normalize.year_range(start_year, end_year)
+    return flatten_location(normalize.scan_years(source, years))
 
 
 def normalize_observations(spark: SparkSession, folder: str) -> DataFrame:
@@ -115,7 +116,9 @@ def publish_observations(
     years: Collection[int] = STREAMED_YEARS,
 ) -> DataFrame:
     """The message log that publishing the source rows of 2011 to 2015 gives."""
-    published = _publish(Warehouse.sandbox(spark, folder, now), SOURCE, years)
+    sandbox = Warehouse.sandbox(spark, folder)
+    publisher.publish(sandbox.read(SOURCE), sandbox.table(MESSAGES), now, years)
+    published = messages.unpack_messages(sandbox.read(MESSAGES))
     return published.select("msg_key", "msg_value", *MESSAGE_ID, *_READING)
 
 
@@ -123,11 +126,7 @@ def replay_history(
     spark: SparkSession, folder: str, now: datetime = DEFAULT_NOW, years: Collection[int] = ()
 ) -> DataFrame:
     """The message log that replaying the history in date order gives."""
-    published = _publish(Warehouse.sandbox(spark, folder, now), HISTORY, years)
+    sandbox = Warehouse.sandbox(spark, folder)
+    publisher.publish(sandbox.read_history(years), sandbox.table(MESSAGES), now, in_date_order=True)
+    published = messages.unpack_messages(sandbox.read(MESSAGES))
     return published.select("msg_key", *MESSAGE_ID, *_READING)
-
-
-def _publish(sandbox: Warehouse, table: str, years: Collection[int]) -> DataFrame:
-    message_log = sandbox.table(MESSAGES)
-    publisher.publish(sandbox.read(table), message_log, sandbox.now, years)
-    return messages.unpack_messages(message_log.read())

@@ -98,13 +98,9 @@ def reconcile(original: Warehouse, restored: Warehouse, tables: Collection[str])
 
 def _copy_tables(source: Warehouse, target: Warehouse, names: Collection[str]) -> dict[str, int]:
     def copy(name: str) -> int:
-        original, duplicate = source.table(name), target.table(name)
-        if original.exists():
-            original.recover()
-            duplicate.copy_from(original)
-        else:
-            duplicate.overwrite(source.read(name))
-        return duplicate.read().count()
+        source.table(name).recover()
+        source.copy_into(name, target.table(name))
+        return target.read(name).count()
 
     return dict(zip(names, map_concurrently(source.spark, copy, names), strict=True))
 

@@ -7,39 +7,36 @@ from pyspark.sql import functions as F
 
 from skyledger.operators.frames import checkpoint
 
+_MAX_BROADCAST_SHIFTS = 1_000_000
+
 
 def number_rows(
-    rows: DataFrame, name: str, order_by: Sequence[str], within: Sequence[str] = ()
+    rows: DataFrame, name: str, order_by: Sequence[str] = (), within: Sequence[str] = ()
 ) -> DataFrame:
-    """Add a column that counts from 0 in ``order_by`` order, for each of a few large groups.
+    """Add a column that counts from 0, in ``order_by`` order, for each of a few large groups.
 
     ``row_number`` would sort every group in a single task. Here the rows are sorted into ranges of
-    equal size, numbered inside their range, and shifted by the size of the earlier ranges. The
-    shifts take one row per shuffle partition plus one per group, whatever the number of rows. The
-    ``within`` columns must not be null.
+    equal size, numbered inside their range, and shifted by the size of the earlier ranges. If any
+    order will do, the input splits serve as ranges and no row is shuffled. The ``within`` columns
+    must not be null.
     """
     keys = [*within, *order_by]
-    # The input split breaks ties, so a range boundary can fall inside a mass of equal rows.
-    ranged = (
-        rows.withColumn("_split", F.spark_partition_id())
-        .repartitionByRange(*keys, "_split")
-        .sortWithinPartitions(*keys)
-    )
-    # Range boundaries are sampled, so they are pinned before the ranges are read twice.
+    ranged = rows
+    if order_by:
+        # The input split breaks ties, so a range boundary can fall inside a mass of equal rows.
+        ranged = rows.withColumn("_tie", F.spark_partition_id()).repartitionByRange(*keys, "_tie")
+    # The ranges are read twice, and could turn out differently if they were computed twice.
     numbered = checkpoint(
-        ranged.select(
+        (ranged.sortWithinPartitions(*keys) if keys else ranged).select(
             *rows.columns,
             F.spark_partition_id().alias("_range"),
             F.monotonically_increasing_id().alias("_id"),
         )
     )
-    sizes = numbered.groupBy(*within, "_range").agg(
-        F.count("*").alias("_size"), F.min("_id").alias("_first_id")
-    )
-    ranges_so_far = Window.partitionBy(*within).orderBy("_range")
-    rows_before = F.sum("_size").over(ranges_so_far) - F.col("_size")
-    shifts = sizes.select(*within, "_range", (rows_before - F.col("_first_id")).alias("_shift"))
-    return numbered.join(F.broadcast(shifts), [*within, "_range"]).select(
+    shifts = checkpoint(_shifts(numbered, within))
+    if shifts.count() <= _MAX_BROADCAST_SHIFTS:
+        shifts = F.broadcast(shifts)
+    return numbered.join(shifts, [*within, "_range"]).select(
         *rows.columns, (F.col("_id") + F.col("_shift")).alias(name)
     )
 
@@ -47,3 +44,13 @@ def number_rows(
 def first_rows(rows: DataFrame, count: int, order_by: Sequence[str]) -> DataFrame:
     """The first ``count`` rows, still distributed; ``limit`` would gather them in one task."""
     return number_rows(rows, "_place", order_by).where(F.col("_place") < count).drop("_place")
+
+
+def _shifts(numbered: DataFrame, within: Sequence[str]) -> DataFrame:
+    """What to add to the ids of each group in each range."""
+    sizes = numbered.groupBy(*within, "_range").agg(
+        F.count("*").alias("_size"), F.min("_id").alias("_first_id")
+    )
+    ranges_so_far = Window.partitionBy(*within).orderBy("_range")
+    rows_before = F.sum("_size").over(ranges_so_far) - F.col("_size")
+    return sizes.select(*within, "_range", (rows_before - F.col("_first_id")).alias("_shift"))

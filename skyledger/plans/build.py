@@ -60,7 +60,7 @@ def build_models(warehouse: Warehouse, models: Collection[str] = MODELS) -> None
 def refresh_models(warehouse: Warehouse, landed_before: datetime | None = None) -> DataFrame:
     """Merge newly landed rows into the station-years, and rebuild the marts that rest on them.
 
-    Returns the merged station-years with their ``merge_action``.
+    The ingestion metrics are rebuilt too. Returns the merged keys with their ``merge_action``.
     """
     merged = refresh_station_years(
         warehouse.table("station_yearly"),
@@ -69,7 +69,7 @@ def refresh_models(warehouse: Warehouse, landed_before: datetime | None = None)
         run_date(warehouse.now),
         landed_before,
     )
-    build_models(warehouse, STATION_YEAR_MARTS)
+    build_models(warehouse, [*STATION_YEAR_MARTS, "ingestion_metrics"])
     return merged
 
 

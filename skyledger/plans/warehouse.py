@@ -7,7 +7,7 @@ from typing import Self
 from pyspark.sql import DataFrame, SparkSession
 
 from skyledger.functions.clock import wall_clock
-from skyledger.ingest.normalize import in_years, read_source_observations
+from skyledger.ingest.normalize import in_years, read_source_observations, year_range
 from skyledger.plans.registry import HISTORY, NAMESPACES, OPS_TABLE, SOURCE, TABLES
 from skyledger.sources.files import read_files, stream_files
 from skyledger.sources.folders import Folder, shared_folder
@@ -79,10 +79,9 @@ class Warehouse:
         """The history from the lowest through the highest of ``years``, by default all of it."""
         if not years:
             return self.read(HISTORY)
-        first, last = min(years), max(years)
-        table = self.table(HISTORY)
-        rows = table.read(range(first, last + 1)) if table.exists() else self.read(HISTORY)
-        return rows.where(in_years(first, last))
+        span = year_range(min(years), max(years))
+        table = self._find_stored(HISTORY)
+        return table.read(span) if table else self.read(HISTORY).where(in_years(span))
 
     def read_or_empty(self, name: str) -> DataFrame:
         """The rows of a raw table, or none if it has been neither stored nor delivered."""
@@ -104,19 +103,26 @@ class Warehouse:
         """A model computed afresh from the tables that it reads, even if it is stored."""
         return TABLES[name].derive(self.read, self.now)
 
-    def store(self, name: str, rows: DataFrame) -> DataFrame:
+    def store(self, name: str, rows: DataFrame, *, shuffle: bool = True) -> DataFrame:
         """Replace the table ``name`` by ``rows``, and return them as stored."""
         table = self.table(name)
-        table.overwrite(rows)
+        table.overwrite(rows, shuffle=shuffle)
         return table.read()
 
     def ensure_stored(self, name: str) -> Table:
-        """The stored table ``name``, first filled with what :meth:`read` finds if it is absent."""
+        """This warehouse's own table ``name``, first filled from the base or delivery if absent."""
         table = self.table(name)
         if not table.exists():
-            table.overwrite(self.read(name))
+            self.copy_into(name, table)
         return table
 
+    def copy_into(self, name: str, target: Table) -> None:
+        """Make ``target`` a copy of the table ``name``, with its definition if it is stored."""
+        if original := self._find_stored(name):
+            target.copy_from(original)
+        else:
+            target.overwrite(self.read(name))
+
     def data_path(self, name: str) -> str:
         """Where the Parquet files of a stored or delivered table are."""
         table = self.table(name)
@@ -132,3 +138,9 @@ class Warehouse:
     def checkpoint_path(self, stream: str) -> str:
         """Where the stream called ``stream`` records its progress."""
         return f"{self.root}/checkpoints/{stream}"
+
+    def _find_stored(self, name: str) -> Table | None:
+        table = self.table(name)
+        if table.exists():
+            return table
+        return self.base._find_stored(name) if self.base else None

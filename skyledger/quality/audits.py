@@ -21,7 +21,9 @@ def nulls(warehouse: Warehouse) -> DataFrame:
     tables = {name: warehouse.read(name) for name in (SOURCE, "stations_source")}
 
     def store_failures(name: str) -> None:
-        warehouse.store(f"failures_raw_not_null_{name}", rows_with_nulls(tables[name]))
+        # Most delivered rows lack some measure, so the files are large without a shuffle.
+        failures = rows_with_nulls(tables[name])
+        warehouse.store(f"failures_raw_not_null_{name}", failures, shuffle=False)
 
     map_concurrently(warehouse.spark, store_failures, tables)
     return union_labelled({name: null_counts(rows) for name, rows in tables.items()}, "table_name")

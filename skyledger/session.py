@@ -32,6 +32,12 @@ CLUSTER_SETTINGS = {
 }
 
 LOCAL_SETTINGS = {
+    # One JVM does all the work, so it gets room and a collector that favours throughput.
+    "spark.driver.memory": "4g",
+    "spark.driver.defaultJavaOptions": (
+        "-XX:+IgnoreUnrecognizedVMOptions -XX:+UseParallelGC -XX:+UseTransparentHugePages"
+        " -XX:InitialRAMPercentage=12 -XX:MetaspaceSize=512m"
+    ),
     "spark.sql.shuffle.partitions": "8",
     # Local files are cheap to list and open, so even small inputs are spread over all cores.
     "spark.sql.files.openCostInBytes": "256k",

@@ -91,10 +91,10 @@ class Table:
         self.recover()
         self._write(self.create(rows.schema), rows, "append", shuffle=shuffle)
 
-    def overwrite(self, rows: DataFrame) -> None:
+    def overwrite(self, rows: DataFrame, *, shuffle: bool = True) -> None:
         """Replace the whole table, columns included, by rows that do not come from it."""
         layout = self.definition().layout if self.exists() else self._initial_layout
-        self._become(Definition(rows.schema.toNullable(), layout), rows)
+        self._become(Definition(rows.schema.toNullable(), layout), rows, shuffle=shuffle)
 
     def copy_from(self, original: Self) -> None:
         """Become a copy of another table. Its rows are already in place, so nothing is shuffled."""

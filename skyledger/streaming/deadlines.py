@@ -52,12 +52,14 @@ class DeadlineWatch:
     def _settle(self, unmet: DataFrame) -> None:
         """Flag what is overdue and keep the rest waiting. Doing so twice changes nothing."""
         overdue = F.col("deadline") <= instant(self.run.clock())
+        ids = list(MESSAGE_ID)
         with cached(unmet):
             suspects = unmet.where(overdue)
             nearby = within_offsets_of(suspects)
-            confirmed = _unmet(delivery_facts(suspects, self.landed_so_far().where(nearby)))
+            landings = self.landed_so_far().where(nearby).join(suspects, ids, "left_semi")
+            confirmed = _unmet(delivery_facts(suspects, landings))
             flagged = self.missed.read().where(nearby)
-            self.missed.append(confirmed.join(flagged, list(MESSAGE_ID), "left_anti"))
+            self.missed.append(confirmed.join(flagged, ids, "left_anti"))
             self.waiting.rewrite_partitions(unmet.where(~overdue), self.waiting.partitions())
 
 

@@ -1,12 +1,13 @@
 """Loading the history and the station list."""
 
+import re
 from datetime import date, timedelta
 
 import pytest
 from pyspark.sql import functions as F
 
 from skyledger.ingest.backfill import LoadResult, backfill, load_stations, verify_backfill
-from skyledger.ingest.normalize import normalize_observations, read_source_observations
+from skyledger.ingest.normalize import normalize_observations, read_source_observations, scan_years
 from skyledger.plans.registry import HISTORY
 from skyledger.schemas import LISTED_STATION, OBSERVATION
 from tests.support.compare import bag, data_files
@@ -42,6 +43,21 @@ def test_stored_years_are_left_alone_and_missing_ones_filled(spark, history):
     assert bag(history.scan(), "year", "temp_max") == {(1900, 0): 1, (1901, 5): 1}
 
 
+def test_every_other_year_can_be_missing(spark, sample):
+    source = read_source_observations(spark, f"{sample}/observations_source.parquet")
+    odd_years = range(1763, 2011, 2)
+    expected = source.where(F.year("obs_date").isin(*odd_years))
+    assert bag(scan_years(source, odd_years)) == bag(expected)
+
+
+def test_the_years_to_load_reach_the_scan_as_date_ranges(spark, sample, capsys):
+    source = read_source_observations(spark, f"{sample}/observations_source.parquet")
+    scan_years(source, {1901, 1902, 1950}).explain("formatted")
+    (pushed,) = re.findall("PushedFilters: .*", capsys.readouterr().out)
+    bounds = re.findall(r"\d{4}-\d\d-\d\d", pushed)
+    assert bounds == ["1901-01-01", "1902-12-31", "1950-01-01", "1950-12-31"]
+
+
 def test_a_forced_year_is_replaced_even_by_nothing(spark, history):
     backfill(years(spark, 1984, 1985), history)
     neighbour = data_files(history, "year=1984")

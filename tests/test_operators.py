@@ -101,6 +101,15 @@ def test_numbering_is_gapless_ordered_and_spreads_a_mass_of_equal_rows(spark):
         assert list(days) == sorted(days)
 
 
+def test_numbering_in_any_order_leaves_the_rows_in_their_tasks(spark):
+    rows = spark.range(900, numPartitions=5).select(
+        (F.col("id") % 3).alias("group"), F.spark_partition_id().alias("split")
+    )
+    numbered = number_rows(rows, "number", within=["group"])
+    assert set(bag(numbered, "group", "number")) == set(itertools.product(range(3), range(300)))
+    assert bag(numbered.select(F.col("split") == F.spark_partition_id())) == {True: 900}
+
+
 def test_first_rows_are_the_lowest(spark):
     shuffled = spark.range(1000).select((F.col("id") * 37 % 1000).alias("value"))
     assert sorted(bag(first_rows(shuffled, 10, ["value"])).elements()) == list(range(10))

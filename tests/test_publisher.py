@@ -28,7 +28,7 @@ def sendable_rows(delivery, rows_sql):
     return [(*row[:-1], row[-1].strip()) for row in sql_rows(delivery, valid)]
 
 
-def assert_is_a_log(messages):
+def assert_is_a_log(messages, *, in_date_order):
     partitions = {}
     for row in messages:
         assert row.msg_key == f"{row.station_id}|{row.obs_date}"
@@ -39,7 +39,7 @@ def assert_is_a_log(messages):
     for _, members in itertools.groupby(in_order, lambda position: position[0]):
         _, offsets, days = zip(*members, strict=True)
         assert offsets == tuple(range(len(offsets)))
-        assert list(days) == sorted(days)
+        assert not in_date_order or list(days) == sorted(days)
 
 
 @pytest.fixture
@@ -52,7 +52,7 @@ def test_published_messages_carry_exactly_the_valid_source_rows(spark, delivery)
     messages = queries.publish_observations(spark, delivery).collect()
     chosen = f"{sql.NORMALIZE_OBSERVATIONS} WHERE year(obs_date) BETWEEN 2011 AND 2015"
     assert_same_rows([row[4:] for row in messages], sendable_rows(delivery, chosen))
-    assert_is_a_log(messages)
+    assert_is_a_log(messages, in_date_order=False)
     for row in messages:
         body = json.loads(row.msg_value)
         assert list(body) == MESSAGE_FIELDS
@@ -62,7 +62,7 @@ def test_published_messages_carry_exactly_the_valid_source_rows(spark, delivery)
 def test_a_replay_carries_the_valid_history_in_date_order(spark, delivery):
     messages = queries.replay_history(spark, delivery).collect()
     assert_same_rows([row[3:] for row in messages], sendable_rows(delivery, FLAT_HISTORY))
-    assert_is_a_log(messages)
+    assert_is_a_log(messages, in_date_order=True)
 
 
 def test_every_valid_source_row_is_encoded_under_its_key(spark, delivery):
