@@ -6,7 +6,6 @@ cubes hold at least one close pair. Bounding boxes settle most of that. Sparse c
 place by place, and crowded ones are halved until their parts are settled or sparse.
 """
 
-import itertools
 import math
 
 from pyspark.sql import Column, DataFrame
@@ -19,8 +18,8 @@ from skyledger.operators.joins import lookup_join
 DIRECT_COMPARISONS = 1024
 
 _AXES = ("x", "y", "z")
-# A close pair lies at most two cubes apart on each axis. Looking one way finds each pair once.
-_FORWARD_STEPS = [step for step in itertools.product(range(-2, 3), repeat=3) if step > (0, 0, 0)]
+# A close pair lies at most this many cubes apart on each axis.
+_REACH_IN_CUBES = 2
 # After so many halvings, a box is as small as the rounding error of its coordinates.
 _DEEPEST_LEVEL = 40
 
@@ -88,14 +87,26 @@ def _points_are_close(reach: float) -> Column:
 
 
 def _nearby_cubes(boxed: DataFrame) -> DataFrame:
-    """Every occupied cube with each cube, occupied or not, that could hold a place close to it."""
-    steps = F.expr(f"array({', '.join(f'array{step}' for step in _FORWARD_STEPS)})")
-    stepped = boxed.select("box").distinct().withColumn("step", F.explode(steps))
-    box, step = F.col("box"), F.col("step")
-    other = F.struct(*((box[axis] + step[index]).alias(axis) for index, axis in enumerate(_AXES)))
-    return stepped.select(
-        _name(box).alias("a"), _name(other).alias("b"), box.alias("box_a"), other.alias("box_b")
-    )
+    """Each pair of occupied cubes that are near enough to hold a close pair of places, once.
+
+    Cubes meet in blocks of 4 x 4 x 4. A cube's surroundings overlap eight blocks, so it is shuffled
+    eight times, and not once for each of its 124 possible neighbours.
+    """
+    cubes = boxed.select("box").distinct()
+    visitors, residents = _suffixed(cubes, "a"), _suffixed(cubes, "b")
+    a, b = F.col("box_a"), F.col("box_b")
+    near = a < b
+    for axis in _AXES:
+        overlapped = F.array(_block(a[axis] - _REACH_IN_CUBES), _block(a[axis] + _REACH_IN_CUBES))
+        visitors = visitors.withColumn(axis, F.explode(overlapped))
+        residents = residents.withColumn(axis, _block(b[axis]))
+        near &= F.abs(a[axis] - b[axis]) <= _REACH_IN_CUBES
+    pairs = visitors.join(residents, list(_AXES)).where(near)
+    return pairs.select(_name(a).alias("a"), _name(b).alias("b"), a, b)
+
+
+def _block(cube_index: Column) -> Column:
+    return F.floor(cube_index / (2 * _REACH_IN_CUBES))
 
 
 def _outlines(boxed: DataFrame) -> DataFrame:

@@ -43,9 +43,10 @@ def build_models(warehouse: Warehouse, models: Collection[str] = MODELS) -> None
         raise ValueError(f"unknown models: {', '.join(sorted(unknown))}")
 
     def build(name: str) -> None:
-        rows = warehouse.derive(name)
-        if TABLES[name].layout:
-            warehouse.table(name).overwrite(rows)
+        spec, rows = TABLES[name], warehouse.derive(name)
+        if spec.layout:
+            inputs = [warehouse.find_stored(table) for table in spec.partitioned_like]
+            warehouse.table(name).overwrite(rows, shuffle=not (inputs and all(inputs)))
         else:
             rows.createOrReplaceTempView(name)
         log.info("built %s", name)

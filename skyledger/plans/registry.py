@@ -30,13 +30,15 @@ MODEL_LAYERS = ("staging", "intermediate", "marts")
 class TableSpec:
     """``schema`` is declared for tables that come from outside, ``derive`` for those computed.
 
-    Without a ``layout``, the table is a view and is never stored.
+    Without a ``layout``, the table is a view and is never stored. A model that maps the rows of
+    the tables ``partitioned_like`` one by one is written without a shuffle, if those are stored.
     """
 
     layer: str
     layout: Layout | None = None
     schema: StructType | None = None
     derive: Callable[[Reader, datetime], DataFrame] | None = None
+    partitioned_like: tuple[str, ...] = ()
 
     @property
     def namespace(self) -> str:
@@ -63,7 +65,7 @@ TABLES = {
     "station_snapshots": TableSpec("raw", Layout(("station_id",)), schemas.STATION_SNAPSHOT),
     "countries": TableSpec("raw", Layout(("country_code",)), schemas.COUNTRY),
     MESSAGES: TableSpec("raw", _BY_TOPIC_PARTITION, schemas.MESSAGE),
-    "unique_messages": TableSpec("raw", _BY_TOPIC_PARTITION, schemas.MESSAGE),
+    "unique_messages": TableSpec("raw", Layout(("msg_key",)), schemas.MESSAGE),
     "unkeyed_messages": TableSpec("raw", Layout(MESSAGE_ID), schemas.MESSAGE),
     HISTORY: TableSpec("raw", _BY_YEAR, schemas.OBSERVATION),
     LANDED: TableSpec("raw", _BY_YEAR, schemas.LANDED_OBSERVATION),
@@ -90,6 +92,7 @@ TABLES = {
         "intermediate",
         _BY_YEAR,
         derive=lambda read, now: staging.enrich_observations(read("stage_observations")),
+        partitioned_like=(HISTORY, LANDED),
     ),
     "station_yearly": TableSpec(
         "intermediate",

@@ -52,6 +52,13 @@ class Warehouse:
         spec = TABLES.get(name, OPS_TABLE)
         return Table(self.spark, f"{self.root}/{spec.namespace}/{name}", spec.layout)
 
+    def find_stored(self, name: str) -> Table | None:
+        """The table ``name`` if it is stored, in this warehouse or else in the base."""
+        table = self.table(name)
+        if table.exists():
+            return table
+        return self.base.find_stored(name) if self.base else None
+
     def stored_tables(self) -> dict[str, str]:
         """The name and namespace of every stored table."""
         return {
@@ -80,7 +87,7 @@ class Warehouse:
         if not years:
             return self.read(HISTORY)
         span = year_range(min(years), max(years))
-        table = self._find_stored(HISTORY)
+        table = self.find_stored(HISTORY)
         return table.read(span) if table else self.read(HISTORY).where(in_years(span))
 
     def read_or_empty(self, name: str) -> DataFrame:
@@ -118,7 +125,7 @@ class Warehouse:
 
     def copy_into(self, name: str, target: Table) -> None:
         """Make ``target`` a copy of the table ``name``, with its definition if it is stored."""
-        if original := self._find_stored(name):
+        if original := self.find_stored(name):
             target.copy_from(original)
         else:
             target.overwrite(self.read(name))
@@ -138,9 +145,3 @@ class Warehouse:
     def checkpoint_path(self, stream: str) -> str:
         """Where the stream called ``stream`` records its progress."""
         return f"{self.root}/checkpoints/{stream}"
-
-    def _find_stored(self, name: str) -> Table | None:
-        table = self.table(name)
-        if table.exists():
-            return table
-        return self.base._find_stored(name) if self.base else None

@@ -18,9 +18,7 @@ def upsert(table: Table, updates: DataFrame, key: Sequence[str]) -> None:
     """
     table.create(updates.schema)
     table.recover()
-    if partitions := table.partitions_of(updates):
-        kept = lookup_join(table.read(partitions), updates.select(*key), key, "left_anti")
-        table.rewrite_partitions(kept.unionByName(table.definition().conform(updates)), partitions)
+    _merge(table, updates, key, table.partitions_of(updates))
 
 
 def upsert_with_log(table: Table, updates: DataFrame, key: Sequence[str]) -> DataFrame:
@@ -29,13 +27,13 @@ def upsert_with_log(table: Table, updates: DataFrame, key: Sequence[str]) -> Dat
     table.recover()
     updates = checkpoint(updates)
     keys = updates.select(*key)
-    stored_keys = table.read(table.partitions_of(updates)).select(*key)
-    matches = lookup_join(stored_keys, keys, key, "left_semi")
+    partitions = table.partitions_of(updates)
+    matches = lookup_join(table.read(partitions).select(*key), keys, key, "left_semi")
     # Grouping by the join's own columns would tie the two together and keep hot keys in one task.
     replaced = matches.select(F.struct(*key).alias("key")).distinct().select("key.*")
     actions = keys.join(replaced.withColumn("merge_action", F.lit("updated")), list(key), "left")
     log = checkpoint(actions.fillna({"merge_action": "inserted"}))
-    upsert(table, updates, key)
+    _merge(table, updates, key, partitions)
     return log
 
 
@@ -43,3 +41,9 @@ def with_merge_action(rows: DataFrame, log: DataFrame, key: Sequence[str]) -> Da
     """A merged table's rows with what the merge did to each; untouched rows are 'kept'."""
     labelled = lookup_join(rows, log, key).fillna({"merge_action": "kept"})
     return labelled.select(*rows.columns, "merge_action")
+
+
+def _merge(table: Table, updates: DataFrame, key: Sequence[str], partitions: Sequence[int]) -> None:
+    if partitions:
+        kept = lookup_join(table.read(partitions), updates.select(*key), key, "left_anti")
+        table.rewrite_partitions(kept.unionByName(table.definition().conform(updates)), partitions)

@@ -127,8 +127,9 @@ class Table:
         else. The new rows are therefore saved first, and :meth:`recover` finishes the swap from
         that copy. Call it before reading the rows to rewrite.
         """
+        rows = self.definition().conform(rows)
         with self.folder.working_child(_REWRITE) as rewrite:
-            self.definition().conform(rows).write.parquet(f"{rewrite.path}/rows")
+            rows.write.parquet(f"{rewrite.path}/rows")
             counts = list(file_counts.items()) if file_counts else []
             rewrite.write_json(_PENDING, {"partitions": list(partitions), "file_counts": counts})
             self._apply(rewrite)

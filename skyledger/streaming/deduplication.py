@@ -44,8 +44,9 @@ def start_deduplication(
 
     keyed_run = replace(run, checkpoint=f"{run.checkpoint}/keyed")
     unkeyed_run = replace(run, checkpoint=f"{run.checkpoint}/unkeyed")
-    # A repeated batch may choose another copy of a key, so its rows are recognised by the key.
-    append_unique = AppendOnce(unique, keyed_run, key=["msg_key"])
+    # A repeated batch or task may choose another copy of a key. Rows are therefore recognised by
+    # their key, and written by the task that chose them.
+    append_unique = AppendOnce(unique, keyed_run, key=["msg_key"], shuffle=False)
     return [
         keyed_run.start(survivors.select(*messages.columns), append_unique),
         unkeyed_run.start(messages.where(F.isnull("msg_key")), AppendOnce(unkeyed, unkeyed_run)),

@@ -3,7 +3,7 @@
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
-from functools import reduce
+from functools import partial, reduce
 from operator import or_
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -78,14 +78,17 @@ class AppendOnce:
     the table. Unlike Spark's file sink this keeps no list of files, so the table can be compacted.
     """
 
-    def __init__(self, table: Table, run: StreamRun, key: Sequence[str] = MESSAGE_ID) -> None:
+    def __init__(
+        self, table: Table, run: StreamRun, key: Sequence[str] = MESSAGE_ID, *, shuffle: bool = True
+    ) -> None:
         self._table = table
+        self._append = partial(table.append, shuffle=shuffle)
         self._key = tuple(key)
         self._may_repeat = run.was_interrupted(table.spark)
 
     def __call__(self, rows: DataFrame) -> None:
         if not self._may_repeat:
-            self._table.append(rows)
+            self._append(rows)
             return
         self._table.recover()
         with cached(rows):
@@ -93,7 +96,7 @@ class AppendOnce:
             if self._key == MESSAGE_ID:
                 stored = stored.where(within_offsets_of(rows))
             repeats = lookup_join(stored, rows.select(*self._key), self._key, "left_semi")
-            self._table.append(rows.join(repeats, list(self._key), "left_anti"))
+            self._append(rows.join(repeats, list(self._key), "left_anti"))
         self._may_repeat = False
 
 

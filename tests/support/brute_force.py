@@ -1,12 +1,19 @@
 """Slow and obvious answers to what SQL cannot state."""
 
 import itertools
+import json
 import math
 from collections import defaultdict
 from collections.abc import Callable, Hashable, Iterable, Sequence
+from datetime import date
 
 import numpy as np
 
+MESSAGE_FIELDS = (
+    "station_id date tempAvg tempMax tempMin precipitation snowfall snowDepth percentDailySun"
+    " averageWindSpeed maxWindSpeed weatherType lat lon elevation name"
+).split()
+
 
 def components(nodes: Iterable[Hashable], edges: Iterable[tuple]) -> set[frozenset]:
     neighbours = defaultdict(set)
@@ -49,3 +56,36 @@ def haversine_km(a: tuple[float, float], b: tuple[float, float]) -> float:
 def scatter(groups: Iterable[np.ndarray]) -> float:
     """The summed squared distance of points from the means of their groups."""
     return sum(((group - group.mean(axis=0)) ** 2).sum() for group in groups if len(group))
+
+
+def decode_message(text: str) -> tuple | None:
+    """The 16 values that a message lands as, or ``None`` if it must be rejected."""
+
+    def refuse(constant: str) -> None:
+        raise ValueError(constant)
+
+    try:
+        body = json.loads(text, parse_constant=refuse)
+        day = date.fromisoformat(body["date"])
+    except (ValueError, TypeError, KeyError):
+        return None
+    if str(day) != body["date"]:
+        return None
+
+    values = []
+    for name in MESSAGE_FIELDS:
+        value = body.get(name)
+        if name in ("station_id", "date", "name"):
+            fits, default = isinstance(value, str), ""
+        elif name in ("lat", "lon", "elevation"):
+            fits, default = type(value) in (int, float), 0
+        else:
+            limit = 2**7 if name in ("percentDailySun", "weatherType") else 2**31
+            fits, default = type(value) is int and -limit <= value < limit, 0
+        if value is not None and not fits:
+            return None
+        values.append(default if value is None else value)
+    station_id, _, *measures, lat, lon, elevation, name = values
+    with np.errstate(over="ignore"):
+        elevation = float(np.float32(elevation))
+    return station_id, day, *measures, float(lat), float(lon), elevation, name

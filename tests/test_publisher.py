@@ -14,14 +14,10 @@ from skyledger.operators.frames import small_frame
 from skyledger.schemas import MESSAGE, MESSAGE_READING, OBSERVATION
 from skyledger.sources.kafka import from_kafka_records, to_kafka_records
 from tests.support.awkward import MALFORMED_MESSAGES, SOUND_MESSAGES
+from tests.support.brute_force import MESSAGE_FIELDS, decode_message
 from tests.support.compare import assert_same_rows, bag, sql_rows
 from tests.support.rows import NOW, frame, message, observation, payload
 
-MESSAGE_FIELDS = (
-    "station_id date tempAvg tempMax tempMin precipitation snowfall snowDepth percentDailySun"
-    " averageWindSpeed maxWindSpeed weatherType lat lon elevation name"
-).split()
-
 
 def sendable_rows(delivery, rows_sql):
     valid = f"SELECT * FROM ({rows_sql}) WHERE station_id <> '' AND weather_type BETWEEN 0 AND 20"
@@ -92,6 +88,22 @@ def test_only_strict_json_with_fitting_fields_is_sound(spark):
     assert "weatherType" in errors[payload(weatherType=128)]
 
 
+def test_decoding_agrees_with_a_strict_parser_on_every_small_corruption(spark):
+    # Made up for the test: one message, cut off or with a character changed at every position.
+    intact = payload(tempMax=-25, weatherType=12, lat=1.5, elevation=20, name="A", extra=[{"a": 1}])
+    typos = [*'{}[]",:\\-+.0e7 \t\0é', "", "null"]
+    texts = {intact[:place] for place in range(len(intact))} | {
+        intact[:place] + typo + intact[place + replaced :]
+        for place, typo, replaced in itertools.product(range(len(intact) + 1), typos, (0, 1))
+    }
+    messages = frame(spark, [message(0, text) for text in texts], MESSAGE)
+
+    landed = sound_readings(messages).select("msg_value", *MESSAGE_READING.names).collect()
+
+    expected = {text: values for text in texts if (values := decode_message(text))}
+    assert {row[0]: row[1:] for row in landed} == expected
+
+
 def test_years_cover_the_lowest_through_the_highest(source):
     result = dry_run(source, years=[2013, 2011])
     assert (result.sent, result.rejected) == (3, 1)

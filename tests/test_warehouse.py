@@ -2,8 +2,11 @@
 
 import re
 from pathlib import Path
+from unittest.mock import patch
 
+import pyarrow.parquet as pq
 import pytest
+from pyspark.sql.classic.dataframe import DataFrame
 
 from skyledger.analytics import queries as analytics
 from skyledger.analytics import sql as analytics_sql
@@ -13,8 +16,9 @@ from skyledger.plans.adhoc import NotAQueryError, run_sql
 from skyledger.plans.build import build_models, model_row_counts, models_of, run_pipeline
 from skyledger.plans.registry import HISTORY, LANDED
 from skyledger.plans.warehouse import Warehouse
+from skyledger.schemas import STATION_DAY
 from skyledger.sources.tables import Table
-from tests.support.compare import assert_matches_sql, final_plan
+from tests.support.compare import assert_matches_sql, data_files, final_plan
 from tests.support.faults import stopping
 from tests.support.rows import NOW, write_delivery
 
@@ -37,6 +41,14 @@ def test_building_again_replaces_the_tables(built, sample):
     assert_matches_sql(model_row_counts(built), sample, sql.BUILD_WAREHOUSE)
 
 
+def test_enriching_stored_tables_shuffles_nothing_and_still_sorts_each_file(built):
+    with patch.object(DataFrame, "hint", side_effect=AssertionError("shuffled")):
+        build_models(built, ["enrich_observations"])
+    for file in data_files(built.table("enrich_observations")):
+        rows = pq.ParquetFile(file).read(list(STATION_DAY))
+        assert rows == rows.sort_by([(column, "ascending") for column in STATION_DAY])
+
+
 def test_one_layer_can_be_built_alone(spark, sample):
     warehouse = Warehouse.sandbox(spark, sample, NOW)
     build_models(warehouse, models_of("staging"))
