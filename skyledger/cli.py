@@ -199,7 +199,10 @@ def _audit(warehouse: Warehouse, args: Namespace) -> bool:
 def _pipeline(warehouse: Warehouse, args: Namespace) -> bool:
     """Backfill, land the waiting messages and build the marts; fails if any ends up empty."""
     source = _input(warehouse, SOURCE, args.source)
-    stations = _input(warehouse, "stations_source", args.stations)
+    if args.stations:
+        stations = _input(warehouse, "stations_source", args.stations)
+    else:
+        stations = warehouse.read_or_empty("stations_source")
     messages = args.kafka.stream(warehouse.spark) if args.kafka else None
     return not build.run_pipeline(warehouse, source, stations, messages)
 

@@ -100,7 +100,7 @@ TABLES = {
         derive=lambda read, now: station_yearly(read("enrich_observations")),
     ),
     "station_history": TableSpec("intermediate", Layout(("station_id", "valid_from"))),
-    "live_station_yearly": TableSpec("intermediate", _by_decade("station_id", "year")),
+    "live_station_yearly": TableSpec("intermediate", Layout(("station_id",), "year", "year")),
     "global_temperature_yearly": TableSpec(
         "marts",
         Layout(("year",)),

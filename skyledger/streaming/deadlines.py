@@ -35,25 +35,18 @@ class DeadlineWatch:
         self.waiting.create(DEADLINE)
         self.missed.create(DEADLINE)
         self.waiting.recover()
-        if self.waiting.partitions():
-            # Deadlines pass while the stream is down, and no new rows may come to start a batch.
-            self._settle(self.waiting.read())
+        # Deadlines also pass while both sides are silent, so a blank row starts a batch anyway.
+        ticker = reports.sparkSession.readStream.format("rate-micro-batch")
+        ticks = ticker.options(rowsPerBatch=1, numPartitions=1).load().select()
+        arrivals = delivery_facts(reports, landed).unionByName(ticks, allowMissingColumns=True)
+        return self.run.start(arrivals, self._settle)
 
-        arrivals = delivery_facts(reports, landed)
-        if self.run.every:
-            # Blank rows keep batches coming, and so the clock read, while both sides are silent.
-            ticks = reports.sparkSession.readStream.format("rate").load().select()
-            arrivals = arrivals.unionByName(ticks, allowMissingColumns=True)
-        return self.run.start(arrivals, self._take_in)
-
-    def _take_in(self, arrivals: DataFrame) -> None:
-        self._settle(_unmet(arrivals.unionByName(self.waiting.read(), allowMissingColumns=True)))
-
-    def _settle(self, unmet: DataFrame) -> None:
+    def _settle(self, arrivals: DataFrame) -> None:
         """Flag what is overdue and keep the rest waiting. Doing so twice changes nothing."""
         overdue = F.col("deadline") <= instant(self.run.clock())
         ids = list(MESSAGE_ID)
-        with cached(unmet):
+        facts = arrivals.unionByName(self.waiting.read(), allowMissingColumns=True)
+        with cached(_unmet(facts)) as unmet:
             suspects = unmet.where(overdue)
             nearby = within_offsets_of(suspects)
             landings = self.landed_so_far().where(nearby).join(suspects, ids, "left_semi")

@@ -123,7 +123,10 @@ def readings(spark: SparkSession, rows: Iterable[Record]) -> DataFrame:
 
 def write_file(path: Path, rows: Iterable[Mapping], schema: StructType) -> None:
     path.parent.mkdir(parents=True, exist_ok=True)
-    pq.write_table(_arrow(rows, schema), path)
+    # A running stream must never see a half-written file.
+    draft = path.with_name(f".{path.name}")
+    pq.write_table(_arrow(rows, schema), draft)
+    draft.rename(path)
 
 
 def write_delivery(folder: Path, **tables: Iterable[Record]) -> str:

@@ -12,10 +12,11 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql.types import IntegerType, StringType
 
+from skyledger.functions.clock import wall_clock
 from skyledger.ingest.sql import DECODE_MESSAGES
 from skyledger.lifecycle.maintenance import compact
 from skyledger.plans.registry import LANDED, MESSAGES, TABLES
-from skyledger.plans.streams import run_stream
+from skyledger.plans.streams import run_stream, start_stream
 from skyledger.schemas import MESSAGE_ID
 from skyledger.sources.layout import SchemaChangeError
 from skyledger.sources.tables import Table
@@ -115,6 +116,28 @@ def test_keys_are_remembered_across_runs_and_late_ones_kept(warehouse, deliver,
     assert bag(warehouse.read("unique_messages"), "msg_key") == {"hot": 1, "late": 1}
 
 
+@pytest.mark.parametrize(
+    ("stream", "output"),
+    [("landing", LANDED), ("alerts", "extreme_alerts"), ("station_years", "live_station_yearly")],
+)
+def test_a_running_stream_takes_in_todays_readings_as_they_come(warehouse, deliver, stream, output):
+    deliver(MESSAGES)
+    deliver("countries")
+    warehouse.table(LANDED).create(TABLES[LANDED].schema)
+    today = str(wall_clock().date())
+
+    (query,) = start_stream(warehouse, stream, every="100 milliseconds")
+    try:
+        for offset, station_id in enumerate("AB"):
+            reading = payload(station_id=station_id, date=today, tempMax=500)
+            deliver(MESSAGES, message(offset, reading))
+            query.processAllAvailable()
+    finally:
+        query.stop()
+
+    assert bag(warehouse.read(output), "station_id") == {"A": 1, "B": 1}
+
+
 def test_live_station_years_count_nothing_again_after_a_compaction(warehouse, deliver):
     for offset in range(2):
         deliver(MESSAGES, message(offset, payload()))
@@ -177,6 +200,7 @@ def test_a_running_watch_flags_deadlines_while_both_streams_are_silent(warehouse
         wait_until(missed.partitions)
     finally:
         query.stop()
+    run_stream(warehouse, "deadlines")
     assert bag(missed.read(), "topic_offset") == {1: 1}
 
 

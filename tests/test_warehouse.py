@@ -91,6 +91,11 @@ def test_a_sandbox_never_changes_the_folder_that_it_reads(spark, built):
     assert set(Path(built.root).rglob("*")) == files
 
 
+def test_every_named_query_is_documented():
+    listing = (Path(__file__).parents[1] / "docs" / "queries.md").read_text()
+    assert [name for name in named_queries() if f"| `{name}` |" not in listing] == []
+
+
 def test_table_names_cannot_leave_the_warehouse(warehouse):
     with pytest.raises(ValueError, match="not a table name"):
         warehouse.table("../../elsewhere")
