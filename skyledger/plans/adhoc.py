@@ -1,6 +1,7 @@
 """A user's own SQL over the warehouse."""
 
 import re
+from contextlib import suppress
 
 from pyspark.errors import ParseException
 from pyspark.sql import DataFrame
@@ -21,18 +22,25 @@ def run_sql(warehouse: Warehouse, text: str, max_rows: int = MAX_ROWS) -> DataFr
     Statements that change data or settings are refused. That guards against mistakes; it does not
     confine a user to the warehouse, since Spark SQL can read any path that the session can.
     """
-    # Listing a large table takes time, so only those that the text mentions are opened.
-    words = set(re.findall(r"\w+", text.lower()))
-    for name in words.intersection([*TABLES, *warehouse.stored_tables()]):
-        try:
-            warehouse.read(name).createOrReplaceTempView(name)
-        except FileNotFoundError:
-            # The word may be a mere alias. If it is not, Spark reports the table as unknown.
-            warehouse.spark.catalog.dropTempView(name)
-
-    query = text.strip().rstrip(";")
+    # In Spark's grammar only a query can stand in parentheses, so nothing else gets to run.
+    query = f"(\n{text.strip().rstrip(';')}\n)"
+    tables = _mentioned_tables(warehouse, text)
+    if tables:
+        # The names hold for this query only, so users of one session do not disturb each other.
+        names = ", ".join(f"{name} AS (TABLE {{{name}}})" for name in tables)
+        query = f"WITH {names} " + query.replace("{", "{{").replace("}", "}}")
     try:
-        # In Spark's grammar only a query can stand in parentheses, so nothing else gets to run.
-        return warehouse.spark.sql(f"(\n{query}\n)").limit(max_rows)
+        return warehouse.spark.sql(query, **tables).limit(max_rows)
     except ParseException as error:
         raise NotAQueryError(f"only a single, well-formed query can be run: {error}") from None
+
+
+def _mentioned_tables(warehouse: Warehouse, text: str) -> dict[str, DataFrame]:
+    """Listing a large table takes time, so only those whose names occur in the text are opened."""
+    words = set(re.findall(r"\w+", text.lower()))
+    tables = {}
+    for name in sorted(words.intersection([*TABLES, *warehouse.stored_tables()])):
+        # The word may be a mere alias. If it is not, Spark reports the table as unknown.
+        with suppress(FileNotFoundError):
+            tables[name] = warehouse.read(name)
+    return tables

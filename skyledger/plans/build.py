@@ -3,6 +3,7 @@
 import logging
 from collections.abc import Collection
 from datetime import datetime
+from functools import cache
 
 from pyspark.sql import DataFrame
 
@@ -42,13 +43,21 @@ def build_models(warehouse: Warehouse, models: Collection[str] = MODELS) -> None
     if unknown := set(models).difference(MODELS):
         raise ValueError(f"unknown models: {', '.join(sorted(unknown))}")
 
+    # Each input's files are listed once, so all models also see the same raw rows.
+    @cache
+    def read(name: str) -> DataFrame:
+        if name in MODELS and not warehouse.table(name).exists():
+            return TABLES[name].derive(read, warehouse.now)
+        return warehouse.read(name)
+
     def build(name: str) -> None:
-        spec, rows = TABLES[name], warehouse.derive(name)
+        spec = TABLES[name]
         if spec.layout:
             inputs = [warehouse.find_stored(table) for table in spec.partitioned_like]
+            rows = spec.derive(read, warehouse.now)
             warehouse.table(name).overwrite(rows, shuffle=not (inputs and all(inputs)))
         else:
-            rows.createOrReplaceTempView(name)
+            read(name).createOrReplaceTempView(name)
         log.info("built %s", name)
 
     for name in models_of("staging", "intermediate"):

@@ -1,5 +1,6 @@
 """Every named query that SQL can state must return what DuckDB computes from the same files."""
 
+from concurrent.futures import ThreadPoolExecutor
 from importlib import import_module
 
 import pytest
@@ -7,14 +8,28 @@ import pytest
 from skyledger.catalog import AREAS, queries_of
 from tests.support.compare import assert_matches_sql
 
-STATED_IN_SQL = [
-    pytest.param(query, sql, id=name)
+STATED_IN_SQL = {
+    name: (query, sql)
     for area in AREAS
     for name, query in queries_of(area).items()
     if (sql := getattr(import_module(f"skyledger.{area}.sql"), name.upper(), None))
-]
+}
 
 
-@pytest.mark.parametrize(("query", "sql"), STATED_IN_SQL)
-def test_query_matches_its_sql(spark, delivery, query, sql):
-    assert_matches_sql(query(spark, delivery), delivery, sql)
+@pytest.fixture(scope="module")
+def comparisons(request, spark, delivery):
+    """The selected comparisons, running side by side since each leaves most cores idle."""
+
+    def compare(query, sql):
+        assert_matches_sql(query(spark, delivery), delivery, sql)
+
+    tests = [test for test in request.session.items if test.module is request.module]
+    selected = dict.fromkeys(test.callspec.params["name"] for test in tests)
+    pool = ThreadPoolExecutor(4)
+    yield {name: pool.submit(compare, *STATED_IN_SQL[name]) for name in selected}
+    pool.shutdown(cancel_futures=True)
+
+
+@pytest.mark.parametrize("name", STATED_IN_SQL)
+def test_query_matches_its_sql(comparisons, name):
+    comparisons[name].result()

@@ -114,6 +114,13 @@ def test_sql_reaches_every_layer_and_is_cut_at_the_cap(built):
     assert [row.year for row in run_sql(built, text, 3).collect()] == sorted(years)[:-4:-1]
 
 
+def test_sql_keeps_its_braces_and_leaves_no_views_behind(spark, built):
+    views = spark.catalog.listTables()
+    assert run_sql(built, "SELECT '{a}'").first()[0] == "{a}"
+    assert run_sql(built, "SELECT '{a}' FROM station_yearly").first()[0] == "{a}"
+    assert spark.catalog.listTables() == views
+
+
 @pytest.mark.parametrize(
     "text",
     [
