@@ -48,9 +48,9 @@ def highest_temperatures(spark: SparkSession, folder: str) -> DataFrame:
     return temperature.highest_temperatures(Warehouse(spark, folder).read(HISTORY))
 
 
-def hottest_in_country(spark: SparkSession, folder: str) -> DataFrame:
-    """The 20 hottest stations with the country code AS in the raw history."""
-    return temperature.hottest_in_country(Warehouse(spark, folder).read(HISTORY))
+def hottest_in_country(spark: SparkSession, folder: str, country_code: str = "AS") -> DataFrame:
+    """The 20 hottest stations of one country in the raw history, by default of Australia."""
+    return temperature.hottest_in_country(Warehouse(spark, folder).read(HISTORY), country_code)
 
 
 def decade_comparison(spark: SparkSession, folder: str, now: datetime = DEFAULT_NOW) -> DataFrame:
@@ -81,11 +81,11 @@ def approx_temperature_percentiles(
 
 
 def country_precipitation_series(
-    spark: SparkSession, folder: str, now: datetime = DEFAULT_NOW
+    spark: SparkSession, folder: str, now: datetime = DEFAULT_NOW, limit: int | None = None
 ) -> DataFrame:
     """Yearly precipitation and rainy days since 1970 for the twenty charted countries."""
     by_country = Warehouse(spark, folder, now).read("precipitation_by_country")
-    return precipitation.country_precipitation_series(by_country)
+    return precipitation.country_precipitation_series(by_country, limit=limit)
 
 
 def rainiest_stations(spark: SparkSession, folder: str, now: datetime = DEFAULT_NOW) -> DataFrame:
@@ -124,10 +124,10 @@ def weather_type_distribution(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def extreme_event_counts(
-    spark: SparkSession, folder: str, now: datetime = DEFAULT_NOW
+    spark: SparkSession, folder: str, now: datetime = DEFAULT_NOW, limit: int | None = None
 ) -> DataFrame:
     """Extreme events by year and kind."""
-    return events.extreme_event_counts(Warehouse(spark, folder, now).read("extreme_events"))
+    return events.extreme_event_counts(Warehouse(spark, folder, now).read("extreme_events"), limit)
 
 
 def heat_waves(spark: SparkSession, folder: str, now: datetime = DEFAULT_NOW) -> DataFrame:

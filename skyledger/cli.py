@@ -11,6 +11,7 @@ from collections.abc import Callable, Sequence
 from datetime import datetime
 from typing import Any
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import DataType
 
@@ -35,6 +36,7 @@ from skyledger.streaming.landing import add_message_field
 Handler = Callable[[Warehouse, Namespace], bool | None]
 Option = tuple[str, dict[str, Any]]
 
+_REFUSALS = (ValueError, FileExistsError, FileNotFoundError, AnalysisException, BackupError)
 _COMMANDS: dict[str, tuple[Handler, Sequence[Option]]] = {}
 
 
@@ -55,6 +57,12 @@ def _kafka_topic(text: str) -> KafkaTopic:
     return KafkaTopic(servers, topic)
 
 
+def _assignment(text: str) -> tuple[str, str]:
+    name, value = text.split("=", 1)
+    return name, value
+
+
+_ASSIGNMENTS = {"type": _assignment, "action": "append", "default": [], "metavar": "NAME=VALUE"}
 _FILES = _option("--source", "Parquet files to read instead of the delivered ones")
 _FORCE = _option("--force", "replace what is loaded already", action="store_true")
 _KAFKA = _option("--kafka", "use SERVERS/TOPIC instead of the stored log", type=_kafka_topic)
@@ -210,13 +218,19 @@ def _pipeline(warehouse: Warehouse, args: Namespace) -> bool:
 @_command(
     "query",
     _option("name", "one of: %(choices)s", choices=named_queries(), metavar="name"),
+    _option("--set", "a whole-number or text parameter of the query", **_ASSIGNMENTS),
     _option("--output", "write the whole result to this new folder, as Parquet"),
 )
 def _query(warehouse: Warehouse, args: Namespace) -> None:
     """Run a named query."""
     query = named_queries()[args.name]
-    clock = {"now": warehouse.now} if "now" in inspect.signature(query).parameters else {}
-    result = query(warehouse.spark, warehouse.root, **clock)
+    accepted = inspect.signature(query).parameters
+    parameters = {name: int(value) if value.isdigit() else value for name, value in args.set}
+    if unknown := parameters.keys() - accepted.keys():
+        raise ValueError(f"{args.name} has no parameter {', '.join(sorted(unknown))}")
+    if "now" in accepted:
+        parameters["now"] = warehouse.now
+    result = query(warehouse.spark, warehouse.root, **parameters)
     if args.output:
         result.write.parquet(args.output, mode="errorifexists")
     else:
@@ -321,6 +335,7 @@ def _parser() -> ArgumentParser:
     parser.add_argument("--base", help="folder to read the raw tables from that it lacks")
     parser.add_argument("--now", type=datetime.fromisoformat, help="the run's clock, in UTC")
     parser.add_argument("--master", help="Spark master, unless spark-submit sets it")
+    parser.add_argument("--conf", help="a Spark setting that replaces a default", **_ASSIGNMENTS)
     parser.add_argument("--show", type=int, default=500, help="rows of a result to print")
     commands = parser.add_subparsers(required=True, metavar="command")
     for name, (handler, options) in _COMMANDS.items():
@@ -337,11 +352,11 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger("skyledger").setLevel(logging.INFO)
 
-    spark = spark or build_session(args.master)
+    spark = spark or build_session(args.master, dict(args.conf))
     base = Warehouse(spark, args.base, args.now) if args.base else None
     try:
         in_order = args.handler(Warehouse(spark, args.warehouse, args.now, base), args)
-    except (ValueError, FileExistsError, FileNotFoundError, BackupError) as refusal:
+    except _REFUSALS as refusal:
         print(f"skyledger: {refusal}", file=sys.stderr)
         return 2
     return 1 if in_order is False else 0

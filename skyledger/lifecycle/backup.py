@@ -98,7 +98,8 @@ def reconcile(original: Warehouse, restored: Warehouse, tables: Collection[str])
 
 def _copy_tables(source: Warehouse, target: Warehouse, names: Collection[str]) -> dict[str, int]:
     def copy(name: str) -> int:
-        source.table(name).recover()
+        if source.table(name).unfinished_rewrites():
+            raise BackupError(f"{name} is in the middle of a rewrite; let that job finish first")
         source.copy_into(name, target.table(name))
         return target.read(name).count()
 

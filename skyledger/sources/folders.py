@@ -18,6 +18,8 @@ class Folder:
     def __init__(self, spark: SparkSession, path: str) -> None:
         self.spark = spark
         self.path = str(path).rstrip("/")
+        if not self.path:
+            raise ValueError("a folder needs a path below the file system's root")
         self._path_class = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         self._files = self._entry().getFileSystem(spark._jsc.hadoopConfiguration())
 

@@ -136,9 +136,13 @@ class Table:
 
     def recover(self) -> None:
         """Finish a rewrite that was stopped halfway, if there is one."""
-        for name in self.folder.names():
-            if name.startswith(_REWRITE) and self.folder.contains(f"{name}/{_PENDING}"):
-                self._apply(self.folder.child(name))
+        for name in self.unfinished_rewrites():
+            self._apply(self.folder.child(name))
+
+    def unfinished_rewrites(self) -> list[str]:
+        """The folders of rewrites that are running or were stopped; rows may then be missing."""
+        rewrites = (name for name in self.folder.names() if name.startswith(_REWRITE))
+        return [name for name in rewrites if self.folder.contains(f"{name}/{_PENDING}")]
 
     def _claim_folder(self) -> None:
         if not self.folder.contains(_DEFINITIONS) and any(self.folder.names()):

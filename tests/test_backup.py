@@ -71,6 +71,14 @@ def test_a_stopped_snapshot_is_not_listed_until_it_is_taken_again(warehouse, bac
     assert set(listed) == {("monday", 3, 3), ("tuesday", 1, 2)}
 
 
+def test_a_table_in_the_middle_of_a_rewrite_is_not_backed_up(warehouse, backups):
+    history = warehouse.table(HISTORY)
+    with stopping(Table, "_write"):
+        history.rewrite_partitions(history.read(), history.partitions())
+    with pytest.raises(BackupError, match="middle of a rewrite"):
+        backups.create("tuesday", warehouse, [HISTORY])
+
+
 def test_a_damaged_snapshot_replaces_nothing(warehouse, backups):
     for file in data_files(backups.open("monday").table(HISTORY)):
         file.unlink()

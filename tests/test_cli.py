@@ -50,6 +50,9 @@ def test_loading_streaming_building_and_maintaining(run, files, warehouse, tmp_p
     run("stream landing")
     run("build")
     assert "|2011|21.5" in run("query warmest_years")
+    assert "AS001" in run("query hottest_in_country")
+    assert "AS001" not in run("query hottest_in_country --set country_code=PO")
+    assert "2011" not in run("query extreme_event_counts --set limit=1")
     assert "station_yearly" not in run("build --models station_records")
     run(f"query heat_waves --output {tmp_path}/waves")
     assert bag(warehouse.spark.read.parquet(f"{tmp_path}/waves"), "day_count") == {100: 1}
@@ -89,6 +92,8 @@ def test_one_command_fills_an_empty_warehouse_and_a_failed_test_is_an_error(run,
     [
         ("backfill --start-year 2000 --end-year 1999", "after the end year"),
         ("sql 'DROP TABLE stations'", "only a single"),
+        ("query row_counts --set limit=1", "no parameter limit"),
+        ("sql 'SELECT misspelt FROM stations'", "cannot be resolved"),
         ("compact misspelt", "no stored table"),
         ("restore /nowhere monday", "no complete snapshot"),
     ],

@@ -167,6 +167,20 @@ def test_a_hot_key_is_split_when_the_lookup_is_too_large_to_broadcast(spark, how
     assert "Broadcast" not in plan
 
 
+def test_iterative_results_outlive_their_input_and_every_cache(spark, tmp_path):
+    path = str(tmp_path / "edges")
+    spark.range(50).select(F.col("id").alias("a"), (F.col("id") + 1).alias("b")).write.parquet(path)
+    edges = spark.read.parquet(path)
+    components, numbered = connected_components(edges, 10), number_rows(edges, "number", ["a"])
+
+    for file in (tmp_path / "edges").glob("*.parquet"):
+        file.unlink()
+    spark.catalog.clearCache()
+
+    assert list(bag(components, "component").values()) == [51]
+    assert set(bag(numbered, "a", "number")) == {(number, number) for number in range(50)}
+
+
 def test_differences_count_repeats_and_match_nulls(spark):
     left = small_frame(spark, [(1, None), (1, None), (1, None), (2, "x")], "a int, b string")
     right = small_frame(spark, [(1, None), (2, "x"), (None, "1")], "a int, b string")

@@ -96,6 +96,11 @@ def test_every_named_query_is_documented():
     assert [name for name in named_queries() if f"| `{name}` |" not in listing] == []
 
 
+def test_an_empty_root_is_not_taken_for_the_file_systems(spark):
+    with pytest.raises(ValueError, match="needs a path"):
+        Warehouse(spark, "")
+
+
 def test_table_names_cannot_leave_the_warehouse(warehouse):
     with pytest.raises(ValueError, match="not a table name"):
         warehouse.table("../../elsewhere")
