@@ -108,7 +108,7 @@ def slo_report(
     return union_labelled(objectives, "objective")
 
 
-def pipeline_alerts(
+def alert_status(
     messages: DataFrame, landed: DataFrame, metrics: DataFrame, now: datetime
 ) -> DataFrame:
     """One row per alert rule, with its measured value. A rule that cannot be measured fires."""

@@ -111,7 +111,7 @@ def slo_report(spark: SparkSession, folder: str, now: datetime = DEFAULT_NOW) ->
     return objectives.slo_report(*map(Warehouse(spark, folder).read, tables), now)
 
 
-def pipeline_alerts(spark: SparkSession, folder: str, now: datetime = DEFAULT_NOW) -> DataFrame:
+def alert_status(spark: SparkSession, folder: str, now: datetime = DEFAULT_NOW) -> DataFrame:
     """The alert rules for stalled ingestion, consumer lag and stale data, and which are firing."""
     tables = (MESSAGES, LANDED, "ingestion_metrics")
-    return objectives.pipeline_alerts(*map(Warehouse(spark, folder, now).read, tables), now)
+    return objectives.alert_status(*map(Warehouse(spark, folder, now).read, tables), now)

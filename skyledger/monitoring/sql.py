@@ -155,7 +155,7 @@ FROM (
     FROM ({MART_QUERY_DURATIONS}))
 """
 
-PIPELINE_ALERTS = f"""
+ALERT_STATUS = f"""
 SELECT *, coalesce(measured > threshold, true) AS firing
 FROM (
     SELECT 'ingestion_stalled' AS alert, idle::DOUBLE AS measured, 300e0 AS threshold
