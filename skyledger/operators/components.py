@@ -5,38 +5,33 @@ shrinks the graph by a constant factor on average, so the number of steps grows
 of its size and not with the length of its chains.
 """
 
-from collections.abc import Iterator
-
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from skyledger.operators.frames import checkpoint
 from skyledger.operators.joins import lookup_join
 
-TASK_EDGES = 500_000
-
 
-def connected_components(edges: DataFrame, task_edges: int = TASK_EDGES) -> DataFrame:
+def connected_components(edges: DataFrame) -> DataFrame:
     """``node`` and ``component`` for the nodes that edges ``a``-``b`` link to another node.
 
-    A component is named after one of its nodes. The graph is contracted across the cluster until
-    a count shows at most ``task_edges`` edges, and one task then resolves that remainder.
+    A component is named after one of its nodes. A graph of any size is contracted across the
+    cluster until no edge is left.
     """
     merges: list[DataFrame] = []
     edges = checkpoint(_simplified(edges))
-    while edges.count() > task_edges:
-        merge = checkpoint(_merge_with_neighbours(edges, seed=len(merges)))
+    while not merges or not edges.isEmpty():
+        # Each order serves two steps: a hub takes the lowest name around it, then all its spokes.
+        merge = checkpoint(_merge_with_neighbours(edges, seed=len(merges) // 2))
         merges.append(merge)
         for end in ("a", "b"):
             edges = with_component(edges, end, merge, end)
         edges = checkpoint(_simplified(edges))
 
-    components = checkpoint(_resolve_in_one_task(edges))
+    components = merges.pop()
     for merge in reversed(merges):
-        components = checkpoint(with_component(merge, "component", components))
-    return components
+        components = with_component(merge, "component", components)
+    return checkpoint(components) if merges else components
 
 
 def with_component(
@@ -58,23 +53,3 @@ def _merge_with_neighbours(edges: DataFrame, seed: int) -> DataFrame:
     a, b = (F.struct(F.xxhash64(F.lit(seed), end), F.col(end).alias("node")) for end in "ab")
     offers = edges.select(F.explode(F.array("a", "b")).alias("node"), F.least(a, b).alias("offer"))
     return offers.groupBy("node").agg(F.min("offer")["node"].alias("component"))
-
-
-def _resolve_in_one_task(edges: DataFrame) -> DataFrame:
-    # Nested, so that it travels to the executors without the package being installed there.
-    def resolve(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        batches = list(batches)
-        if not batches:
-            return
-        ends = pa.concat_arrays([batch[end] for end in "ab" for batch in batches])
-        coded = ends.dictionary_encode()
-        a, b = np.split(coded.indices.to_numpy(), 2)
-        root = np.arange(len(coded.dictionary))
-        while (root[a] != root[b]).any():
-            np.minimum.at(root, np.maximum(root[a], root[b]), np.minimum(root[a], root[b]))
-            while (root != root[root]).any():
-                root = root[root]
-        yield pa.record_batch({"node": coded.dictionary, "component": coded.dictionary.take(root)})
-
-    kind = edges.schema["a"].dataType.simpleString()
-    return edges.coalesce(1).mapInArrow(resolve, f"node {kind}, component {kind}")

@@ -27,8 +27,7 @@ def task_sizes(rows):
     return list(bag(rows.select(F.spark_partition_id())).values())
 
 
-@pytest.mark.parametrize("task_edges", [0, 100, 10**6])
-def test_components_of_long_chains_hubs_and_random_links(spark, task_edges):
+def test_components_of_long_chains_hubs_and_random_links(spark):
     chance = random.Random(1)
     edges = [
         *itertools.pairwise(range(300)),
@@ -39,7 +38,7 @@ def test_components_of_long_chains_hubs_and_random_links(spark, task_edges):
     ]
     nodes = {node for edge in edges for node in edge}
 
-    found = connected_components(small_frame(spark, edges, "a long, b long"), task_edges)
+    found = connected_components(small_frame(spark, edges, "a long, b long"))
 
     everyone = small_frame(spark, [(node,) for node in nodes], "node long")
     labelled = with_component(everyone, "node", found).collect()
@@ -171,7 +170,7 @@ def test_iterative_results_outlive_their_input_and_every_cache(spark, tmp_path):
     path = str(tmp_path / "edges")
     spark.range(50).select(F.col("id").alias("a"), (F.col("id") + 1).alias("b")).write.parquet(path)
     edges = spark.read.parquet(path)
-    components, numbered = connected_components(edges, 10), number_rows(edges, "number", ["a"])
+    components, numbered = connected_components(edges), number_rows(edges, "number", ["a"])
 
     for file in (tmp_path / "edges").glob("*.parquet"):
         file.unlink()
