@@ -12,6 +12,8 @@ from skyledger.models.marts import mean_precipitation
 from skyledger.models.stations import with_country_name
 from skyledger.operators.frames import top
 
+FIRST_CHARTED_YEAR = 1970
+
 # The twenty countries on the precipitation chart, by ISO-style code.
 CHARTED_COUNTRIES = tuple("UK FR DE IT ES PL NL BE PT SE NO FI DK AT CH CZ HU RO GR TR".split())
 
@@ -25,7 +27,7 @@ EUROPEAN_COUNTRIES = tuple(
 def country_precipitation_series(
     by_country: DataFrame,
     country_codes: Sequence[str] = CHARTED_COUNTRIES,
-    since_year: int = 1970,
+    since_year: int = FIRST_CHARTED_YEAR,
     limit: int | None = None,
 ) -> DataFrame:
     """Yearly precipitation and rainy days of some countries; ``limit`` cuts it for display."""

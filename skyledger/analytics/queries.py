@@ -1,72 +1,98 @@
 """Named climate queries over a warehouse or a folder of delivered files."""
 
-from datetime import datetime
+from datetime import MAXYEAR, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
 from skyledger.analytics import estimation, events, network, precipitation, temperature, trends
 from skyledger.functions.clock import DEFAULT_NOW
-from skyledger.models.marts import station_records
+from skyledger.functions.weather import is_in_countries
+from skyledger.models.marts import precipitation_by_country, station_records
 from skyledger.plans.registry import HISTORY, SOURCE
-from skyledger.plans.warehouse import Warehouse
+from skyledger.plans.warehouse import Location, Warehouse
 
 
 def global_temperature_trend(
-    spark: SparkSession, folder: str, now: datetime = DEFAULT_NOW
+    spark: SparkSession, folder: Location, now: datetime = DEFAULT_NOW
 ) -> DataFrame:
     """Global mean, maximum and minimum temperature by year."""
     yearly = Warehouse(spark, folder, now).read("global_temperature_yearly")
     return temperature.global_temperature_trend(yearly)
 
 
-def warmest_years(spark: SparkSession, folder: str, now: datetime = DEFAULT_NOW) -> DataFrame:
+def warmest_years(spark: SparkSession, folder: Location, now: datetime = DEFAULT_NOW) -> DataFrame:
     """The 20 years with the highest global mean temperature."""
     yearly = Warehouse(spark, folder, now).read("global_temperature_yearly")
     return temperature.warmest_years(yearly)
 
 
-def hottest_stations(spark: SparkSession, folder: str, now: datetime = DEFAULT_NOW) -> DataFrame:
+def hottest_stations(
+    spark: SparkSession, folder: Location, now: datetime = DEFAULT_NOW
+) -> DataFrame:
     """The 20 stations with the highest all-time maximum."""
     return temperature.hottest_stations(Warehouse(spark, folder, now).read("station_records"))
 
 
-def coldest_stations(spark: SparkSession, folder: str, now: datetime = DEFAULT_NOW) -> DataFrame:
+def coldest_stations(
+    spark: SparkSession, folder: Location, now: datetime = DEFAULT_NOW
+) -> DataFrame:
     """The 20 lowest all-time minima among the 500 hottest stations, which the mart holds."""
     return temperature.coldest_stations(Warehouse(spark, folder, now).read("station_records"))
 
 
 def coldest_stations_overall(
-    spark: SparkSession, folder: str, now: datetime = DEFAULT_NOW
+    spark: SparkSession, folder: Location, now: datetime = DEFAULT_NOW
 ) -> DataFrame:
     """The 20 lowest all-time minima among all stations, not only those in the records mart."""
     station_years = Warehouse(spark, folder, now).read("station_yearly")
     return temperature.coldest_stations(station_records(station_years, limit=None))
 
 
-def highest_temperatures(spark: SparkSession, folder: str) -> DataFrame:
+def highest_temperatures(spark: SparkSession, folder: Location) -> DataFrame:
     """The 20 hottest days in the raw history."""
     return temperature.highest_temperatures(Warehouse(spark, folder).read(HISTORY))
 
 
-def hottest_in_country(spark: SparkSession, folder: str, country_code: str = "AS") -> DataFrame:
+def hottest_in_country(
+    spark: SparkSession, folder: Location, country_code: str = "AS"
+) -> DataFrame:
     """The 20 hottest stations of one country in the raw history, by default of Australia."""
     return temperature.hottest_in_country(Warehouse(spark, folder).read(HISTORY), country_code)
 
 
-def decade_comparison(spark: SparkSession, folder: str, now: datetime = DEFAULT_NOW) -> DataFrame:
-    """The 30 countries that warmed most from the 1950s to the 2000s."""
-    return temperature.decade_comparison(Warehouse(spark, folder, now).read("station_yearly"))
+def decade_comparison(
+    spark: SparkSession,
+    folder: Location,
+    now: datetime = DEFAULT_NOW,
+    earlier: int = 1950,
+    later: int = 2000,
+) -> DataFrame:
+    """The 30 countries that warmed most between two decades, by default the 1950s and 2000s."""
+    station_years = Warehouse(spark, folder, now).read("station_yearly", _decades(earlier, later))
+    return temperature.decade_comparison(station_years, earlier, later)
+
+
+def warming_map(
+    spark: SparkSession,
+    folder: Location,
+    now: datetime = DEFAULT_NOW,
+    earlier: int = 1950,
+    later: int = 2010,
+) -> DataFrame:
+    """The warming between two decades on a five-degree grid, from stations that saw both."""
+    readings = Warehouse(spark, folder, now).read("enrich_observations", _decades(earlier, later))
+    return trends.warming_map(readings, earlier, later)
 
 
 def best_holiday_stations(
-    spark: SparkSession, folder: str, now: datetime = DEFAULT_NOW
+    spark: SparkSession, folder: Location, now: datetime = DEFAULT_NOW
 ) -> DataFrame:
     """The ten driest stations with a mean temperature of 15 to 25 degrees."""
     return temperature.best_holiday_stations(Warehouse(spark, folder, now).read("station_yearly"))
 
 
 def hottest_day_by_region(
-    spark: SparkSession, folder: str, now: datetime = DEFAULT_NOW
+    spark: SparkSession, folder: Location, now: datetime = DEFAULT_NOW
 ) -> DataFrame:
     """The record high of every region, with the station and day that set it."""
     read = Warehouse(spark, folder, now).read
@@ -74,124 +100,141 @@ def hottest_day_by_region(
 
 
 def approx_temperature_percentiles(
-    spark: SparkSession, folder: str, now: datetime = DEFAULT_NOW
+    spark: SparkSession, folder: Location, now: datetime = DEFAULT_NOW
 ) -> DataFrame:
     """The 5th, 50th and 95th percentile of the daily maximum per country and calendar month."""
     return temperature.temperature_percentiles(_readings(spark, folder, now))
 
 
 def country_precipitation_series(
-    spark: SparkSession, folder: str, now: datetime = DEFAULT_NOW, limit: int | None = None
+    spark: SparkSession, folder: Location, now: datetime = DEFAULT_NOW, limit: int | None = None
 ) -> DataFrame:
     """Yearly precipitation and rainy days since 1970 for the twenty charted countries."""
-    by_country = Warehouse(spark, folder, now).read("precipitation_by_country")
+    warehouse, years = Warehouse(spark, folder, now), _since(precipitation.FIRST_CHARTED_YEAR)
+    if warehouse.table("precipitation_by_country").exists():
+        by_country = warehouse.read("precipitation_by_country", years)
+    else:
+        charted = is_in_countries("station_id", precipitation.CHARTED_COUNTRIES)
+        by_country = precipitation_by_country(warehouse.read("station_yearly", years).where(charted))
     return precipitation.country_precipitation_series(by_country, limit=limit)
 
 
-def rainiest_stations(spark: SparkSession, folder: str, now: datetime = DEFAULT_NOW) -> DataFrame:
+def rainiest_stations(
+    spark: SparkSession, folder: Location, now: datetime = DEFAULT_NOW
+) -> DataFrame:
     """The 20 stations with the highest mean yearly precipitation."""
     return precipitation.rainiest_stations(Warehouse(spark, folder, now).read("station_yearly"))
 
 
-def wettest_countries(spark: SparkSession, folder: str, now: datetime = DEFAULT_NOW) -> DataFrame:
+def wettest_countries(
+    spark: SparkSession, folder: Location, now: datetime = DEFAULT_NOW
+) -> DataFrame:
     """The 20 countries with the highest yearly precipitation."""
     by_country = Warehouse(spark, folder, now).read("precipitation_by_country")
     return precipitation.wettest_countries(by_country)
 
 
 def precipitation_by_country_name(
-    spark: SparkSession, folder: str, now: datetime = DEFAULT_NOW
+    spark: SparkSession, folder: Location, now: datetime = DEFAULT_NOW
 ) -> DataFrame:
     """Mean daily precipitation per year since 1970 for the European countries, by name."""
     read = Warehouse(spark, folder, now).read
-    readings, countries = read("enrich_observations"), read("countries")
-    return precipitation.precipitation_by_country_name(readings, countries)
+    readings = read("enrich_observations", _since(precipitation.FIRST_CHARTED_YEAR))
+    return precipitation.precipitation_by_country_name(readings, read("countries"))
 
 
-def snow_coverage(spark: SparkSession, folder: str) -> DataFrame:
+def snow_coverage(spark: SparkSession, folder: Location) -> DataFrame:
     """Mean snow depth and snow-covered station days by year."""
     return precipitation.snow_coverage(Warehouse(spark, folder).read(HISTORY)).orderBy("year")
 
 
-def snow_anomaly(spark: SparkSession, folder: str) -> DataFrame:
+def snow_anomaly(spark: SparkSession, folder: Location) -> DataFrame:
     """Each year's mean snow depth against the long-term mean."""
     return precipitation.snow_anomaly(Warehouse(spark, folder).read(HISTORY)).orderBy("year")
 
 
-def weather_type_distribution(spark: SparkSession, folder: str) -> DataFrame:
+def weather_type_distribution(spark: SparkSession, folder: Location) -> DataFrame:
     """How often each weather type occurs in the history."""
     return precipitation.weather_type_distribution(Warehouse(spark, folder).read(HISTORY))
 
 
 def extreme_event_counts(
-    spark: SparkSession, folder: str, now: datetime = DEFAULT_NOW, limit: int | None = None
+    spark: SparkSession, folder: Location, now: datetime = DEFAULT_NOW, limit: int | None = None
 ) -> DataFrame:
     """Extreme events by year and kind."""
     return events.extreme_event_counts(Warehouse(spark, folder, now).read("extreme_events"), limit)
 
 
-def heat_waves(spark: SparkSession, folder: str, now: datetime = DEFAULT_NOW) -> DataFrame:
+def heat_waves(spark: SparkSession, folder: Location, now: datetime = DEFAULT_NOW) -> DataFrame:
     """Each station's runs of three or more days that reach 35 degrees."""
     return events.heat_waves(_readings(spark, folder, now))
 
 
 def extreme_event_episodes(
-    spark: SparkSession, folder: str, now: datetime = DEFAULT_NOW
+    spark: SparkSession, folder: Location, now: datetime = DEFAULT_NOW
 ) -> DataFrame:
     """Extreme events that touch in space and time, joined so that one cold wave counts once."""
     return events.extreme_event_episodes(Warehouse(spark, folder, now).read("extreme_events"))
 
 
 def temperature_anomalies(
-    spark: SparkSession, folder: str, now: datetime = DEFAULT_NOW
+    spark: SparkSession, folder: Location, now: datetime = DEFAULT_NOW
 ) -> DataFrame:
     """Each station's monthly mean temperature against its own normal for that month."""
     return trends.temperature_anomalies(_readings(spark, folder, now))
 
 
 def station_warming_trends(
-    spark: SparkSession, folder: str, now: datetime = DEFAULT_NOW
+    spark: SparkSession, folder: Location, now: datetime = DEFAULT_NOW
 ) -> DataFrame:
     """The warming per decade of every station with at least five years of data."""
     return trends.station_warming_trends(trends.yearly_means(_readings(spark, folder, now)))
 
 
 def adjusted_global_temperature(
-    spark: SparkSession, folder: str, now: datetime = DEFAULT_NOW
+    spark: SparkSession, folder: Location, now: datetime = DEFAULT_NOW
 ) -> DataFrame:
     """The global yearly temperature, corrected for the changing mix of stations."""
     return trends.adjusted_global_temperature(trends.yearly_means(_readings(spark, folder, now)))
 
 
 def stations_per_country(
-    spark: SparkSession, folder: str, now: datetime = DEFAULT_NOW
+    spark: SparkSession, folder: Location, now: datetime = DEFAULT_NOW
 ) -> DataFrame:
     """The number of reporting stations of each country."""
     return network.stations_per_country(Warehouse(spark, folder, now).read("station_yearly"))
 
 
 def approx_station_counts(
-    spark: SparkSession, folder: str, now: datetime = DEFAULT_NOW
+    spark: SparkSession, folder: Location, now: datetime = DEFAULT_NOW
 ) -> DataFrame:
     """Estimated reporting stations by country and decade, with subtotals."""
     return network.approx_station_counts(_readings(spark, folder, now))
 
 
-def station_sites(spark: SparkSession, folder: str) -> DataFrame:
+def station_sites(spark: SparkSession, folder: Location) -> DataFrame:
     """Station ids grouped into sites by shared station numbers and distances of at most 2 km."""
     return network.station_sites(Warehouse(spark, folder).read("stations_source"))
 
 
-def climate_zones(spark: SparkSession, folder: str, now: datetime = DEFAULT_NOW) -> DataFrame:
+def climate_zones(spark: SparkSession, folder: Location, now: datetime = DEFAULT_NOW) -> DataFrame:
     """Stations grouped into five zones of similar temperature."""
     return network.climate_zones(_readings(spark, folder, now))
 
 
-def estimate_missing_temperature(spark: SparkSession, folder: str) -> DataFrame:
+def estimate_missing_temperature(spark: SparkSession, folder: Location) -> DataFrame:
     """A learned estimate of the daily mean for every source row with a maximum and a minimum."""
     source = Warehouse(spark, folder).read(SOURCE)
     return estimation.estimate_missing_temperature(source)
 
 
-def _readings(spark: SparkSession, folder: str, now: datetime) -> DataFrame:
+def _readings(spark: SparkSession, folder: Location, now: datetime) -> DataFrame:
     return Warehouse(spark, folder, now).read("enrich_observations")
+
+
+def _decades(*first_years: int) -> set[int]:
+    return {first + step for first in first_years for step in range(10)}
+
+
+def _since(year: int) -> range:
+    return range(year, MAXYEAR + 1)

@@ -236,3 +236,19 @@ FROM (
 GROUP BY CUBE (country_code, decade)
 HAVING count(*) > 0
 """
+
+WARMING_MAP = f"""
+SELECT cell_lat, cell_lon, count(DISTINCT station_id) AS station_count, count(*) AS pair_count,
+       {half_even("avg(change)", 2)} AS warming_c
+FROM (
+    SELECT station_id, month(obs_date), least(floor(lat / 5) * 5, 85)::INT AS cell_lat,
+           if(lon = 180, -180, floor(lon / 5) * 5)::INT AS cell_lon,
+           (avg(temp_avg) FILTER (year(obs_date) BETWEEN 2010 AND 2019)
+            - avg(temp_avg) FILTER (year(obs_date) BETWEEN 1950 AND 1959)) / 10 AS change
+    FROM ({READINGS})
+    WHERE station_id <> '' AND temp_avg <> 0 AND (lat <> 0 OR lon <> 0)
+      AND abs(lat) <= 90 AND abs(lon) <= 180
+    GROUP BY ALL)
+WHERE change IS NOT NULL
+GROUP BY ALL
+"""

@@ -4,10 +4,12 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from skyledger.analytics.temperature import measured
+from skyledger.functions.geo import is_on_globe
 from skyledger.functions.numbers import constant, from_tenths, round_half_even, to_tenths
 from skyledger.operators.frames import checkpoint
 
 MIN_READINGS_PER_YEAR = 30
+CELL_DEGREES = 5
 
 
 def temperature_anomalies(readings: DataFrame) -> DataFrame:
@@ -24,6 +26,42 @@ def temperature_anomalies(readings: DataFrame) -> DataFrame:
     )
 
 
+def warming_map(readings: DataFrame, earlier: int = 1950, later: int = 2010) -> DataFrame:
+    """The mean change between two decades in each grid cell, named by its south-west corner.
+
+    A station is compared only with itself, in the same cell and calendar month, so neither new
+    stations nor uneven seasons show up as warming. Position (0, 0) stands for a missing one.
+    """
+
+    def during(decade: int) -> Column:
+        return F.col("year").between(decade, decade + 9)
+
+    def mean_in(decade: int) -> Column:
+        return F.avg(F.when(during(decade), to_tenths("temp_avg_c")))
+
+    def corner(degrees: str) -> Column:
+        return (F.floor(F.floor(degrees) / CELL_DEGREES) * CELL_DEGREES).cast("int")
+
+    placed = (F.col("latitude") != 0) | (F.col("longitude") != 0)
+    pairs = (
+        measured(readings, "temp_avg_c")
+        .where((during(earlier) | during(later)) & placed & is_on_globe("latitude", "longitude"))
+        .groupBy(
+            F.least(corner("latitude"), F.lit(90 - CELL_DEGREES)).alias("cell_lat"),
+            (F.pmod(corner("longitude") + 180, 360) - 180).alias("cell_lon"),
+            "station_id",
+            "month",
+        )
+        .agg(from_tenths(mean_in(later) - mean_in(earlier)).alias("change"))
+        .where(F.col("change").isNotNull())
+    )
+    return pairs.groupBy("cell_lat", "cell_lon").agg(
+        F.count_distinct("station_id").alias("station_count"),
+        F.count("*").alias("pair_count"),
+        round_half_even(F.avg("change"), 2).alias("warming_c"),
+    )
+
+
 def yearly_means(readings: DataFrame, min_readings: int = MIN_READINGS_PER_YEAR) -> DataFrame:
     """``mean_temp_c`` per station and year, where at least ``min_readings`` measured it."""
     return (

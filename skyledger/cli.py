@@ -18,14 +18,14 @@ from pyspark.sql.types import DataType
 from skyledger.catalog import named_queries
 from skyledger.ingest import backfill, publisher
 from skyledger.ingest.normalize import read_source_observations
-from skyledger.lifecycle import maintenance, merges, storage
+from skyledger.lifecycle import maintenance, merges, redrive, storage
 from skyledger.lifecycle.backup import BackupError, Backups
-from skyledger.plans import adhoc, build
+from skyledger.plans import adhoc, build, custom
 from skyledger.plans.registry import HISTORY, LANDED, MESSAGES, MODEL_LAYERS, MODELS, SOURCE, TABLES
 from skyledger.plans.streams import STREAMS, run_stream
 from skyledger.plans.warehouse import Warehouse
-from skyledger.quality import audits
-from skyledger.quality.suite import run_checks
+from skyledger.quality import audits, checks, screening
+from skyledger.quality.suite import QualityReport, run_checks
 from skyledger.session import build_session
 from skyledger.sources.files import read_files
 from skyledger.sources.kafka import KafkaTopic
@@ -53,8 +53,8 @@ def _command(name: str, *options: Option) -> Callable[[Handler], Handler]:
 
 
 def _kafka_topic(text: str) -> KafkaTopic:
-    servers, topic = text.split("/")
-    return KafkaTopic(servers, topic)
+    servers, topic, *partitions = text.split("/", 2)
+    return KafkaTopic(servers, topic, *map(int, partitions))
 
 
 def _assignment(text: str) -> tuple[str, str]:
@@ -65,7 +65,7 @@ def _assignment(text: str) -> tuple[str, str]:
 _ASSIGNMENTS = {"type": _assignment, "action": "append", "default": [], "metavar": "NAME=VALUE"}
 _FILES = _option("--source", "Parquet files to read instead of the delivered ones")
 _FORCE = _option("--force", "replace what is loaded already", action="store_true")
-_KAFKA = _option("--kafka", "use SERVERS/TOPIC instead of the stored log", type=_kafka_topic)
+_KAFKA = _option("--kafka", "SERVERS/TOPIC[/PARTITIONS], not the stored log", type=_kafka_topic)
 _LAYERS = _option("--layers", "only these", nargs="+", choices=MODEL_LAYERS, default=MODEL_LAYERS)
 _MODELS = _option("--models", "only these, whatever their layer", nargs="+", choices=MODELS)
 _TABLE = _option("table", "name of a stored table")
@@ -178,17 +178,39 @@ def _add_field(warehouse: Warehouse, args: Namespace) -> None:
 def _build(warehouse: Warehouse, args: Namespace) -> bool:
     """Build the models and test them; fails if a test does."""
     models = args.models or build.models_of(*args.layers)
-    build.build_models(warehouse, models)
-    _show(build.model_row_counts(warehouse, models), args)
-    return _test(warehouse, args)
+    row_counts, report = build.build_and_test(warehouse, models)
+    _show(row_counts, args)
+    return _show_report(report, args)
+
+
+@_command(
+    "model",
+    _option("name", "name of the mart"),
+    _option("text", "its query, over the tables and models"),
+    _option("--not-null", "columns that must not be null", nargs="+", default=()),
+    _option("--unique", "columns whose values must not repeat", nargs="+", default=()),
+    _option("--test", "a test's name, and a query that returns its failures", **_ASSIGNMENTS),
+)
+def _model(warehouse: Warehouse, args: Namespace) -> bool:
+    """Build a mart of your own from SQL and test it; fails if a test does."""
+    tests = [
+        *map(checks.not_null, args.not_null),
+        *map(checks.unique, args.unique),
+        *(custom.sql_check(warehouse, *test) for test in args.test),
+    ]
+    return _show_report(custom.build_custom_model(warehouse, args.name, args.text, tests), args)
 
 
 @_command("test", _LAYERS, _MODELS)
 def _test(warehouse: Warehouse, args: Namespace) -> bool:
     """Run the data tests and store their failures; fails if any test does."""
-    report = run_checks(warehouse, args.models or build.models_of(*args.layers))
-    _show(report.outcomes.orderBy("passed", "model", "check_name", "column_name"), args)
-    return report.passed
+    return _show_report(run_checks(warehouse, args.models or build.models_of(*args.layers)), args)
+
+
+@_command("screen")
+def _screen(warehouse: Warehouse, args: Namespace) -> None:
+    """Split the staged observations into a clean table and a quarantine."""
+    print(screening.screen(warehouse))
 
 
 @_command("audit")
@@ -220,17 +242,20 @@ def _pipeline(warehouse: Warehouse, args: Namespace) -> bool:
     _option("name", "one of: %(choices)s", choices=named_queries(), metavar="name"),
     _option("--set", "a whole-number or text parameter of the query", **_ASSIGNMENTS),
     _option("--output", "write the whole result to this new folder, as Parquet"),
+    _KAFKA,
 )
 def _query(warehouse: Warehouse, args: Namespace) -> None:
     """Run a named query."""
     query = named_queries()[args.name]
     accepted = inspect.signature(query).parameters
     parameters = {name: int(value) if value.isdigit() else value for name, value in args.set}
+    if args.kafka:
+        parameters["end_offsets"] = args.kafka.end_offsets(warehouse.spark)
     if unknown := parameters.keys() - accepted.keys():
         raise ValueError(f"{args.name} has no parameter {', '.join(sorted(unknown))}")
     if "now" in accepted:
         parameters["now"] = warehouse.now
-    result = query(warehouse.spark, warehouse.root, **parameters)
+    result = query(warehouse.spark, warehouse, **parameters)
     if args.output:
         result.write.parquet(args.output, mode="errorifexists")
     else:
@@ -256,7 +281,7 @@ def _upsert(warehouse: Warehouse, args: Namespace) -> None:
 
 @_command("refresh", _option("--landed-before", "leave later rows", type=datetime.fromisoformat))
 def _refresh(warehouse: Warehouse, args: Namespace) -> None:
-    """Merge newly landed rows into the station-years, and rebuild the marts that rest on them."""
+    """Bring every stored model up to date with the newly landed rows."""
     _show(build.refresh_models(warehouse, args.landed_before).groupBy("merge_action").count(), args)
 
 
@@ -273,6 +298,19 @@ def _retention(warehouse: Warehouse, args: Namespace) -> None:
     _show(maintenance.apply_retention(warehouse).orderBy("table_name", "partition_name"), args)
 
 
+@_command("reclaim", _option("capacity", "bytes that the landing table may take", type=int))
+def _reclaim(warehouse: Warehouse, args: Namespace) -> None:
+    """Clean the landing table, then drop its oldest years until a fifth of the room is free."""
+    _show(maintenance.reclaim_space(_stored(warehouse, LANDED), warehouse.now, args.capacity), args)
+
+
+@_command("redrive")
+def _redrive(warehouse: Warehouse, args: Namespace) -> None:
+    """Land the dead letters that can be repaired."""
+    tables = _stored(warehouse, "dead_letters"), _stored(warehouse, LANDED)
+    _show(redrive.redrive(*tables, warehouse.now).groupBy("outcome").count(), args)
+
+
 @_command("compact", _TABLE)
 def _compact(warehouse: Warehouse, args: Namespace) -> None:
     """Merge a table's small files."""
@@ -292,10 +330,10 @@ def _tables(warehouse: Warehouse, args: Namespace) -> None:
         _show(storage.table_inventory(warehouse, stored), args)
 
 
-@_command("backup", _BACKUPS, _SNAPSHOT, _TABLES)
+@_command("backup", _BACKUPS, _SNAPSHOT, _TABLES, _option("--since", "only changes since this one"))
 def _backup(warehouse: Warehouse, args: Namespace) -> None:
     """Copy the stored tables to a new snapshot."""
-    Backups(warehouse.spark, args.backups).create(args.snapshot, warehouse, args.tables)
+    Backups(warehouse.spark, args.backups).create(args.snapshot, warehouse, args.tables, args.since)
 
 
 @_command("snapshots", _BACKUPS)
@@ -329,6 +367,11 @@ def _show(rows: DataFrame, args: Namespace) -> None:
     rows.show(args.show, truncate=False)
 
 
+def _show_report(report: QualityReport, args: Namespace) -> bool:
+    _show(report.outcomes.orderBy("passed", "model", "check_name", "column_name"), args)
+    return report.passed
+
+
 def _parser() -> ArgumentParser:
     parser = ArgumentParser(prog="skyledger", description=__doc__)
     parser.add_argument("--warehouse", required=True, help="root folder of the warehouse")

@@ -10,6 +10,7 @@ Clock = Callable[[], datetime]
 
 # Named queries report as of this instant unless given another, so that their results repeat.
 DEFAULT_NOW = datetime(2025, 1, 1, tzinfo=UTC)
+DEFAULT_LAST_BUILD = datetime(2024, 12, 1, tzinfo=UTC)
 
 SECONDS_PER_DAY = 86_400
 

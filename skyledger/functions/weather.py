@@ -1,6 +1,9 @@
 """The domain's vocabulary: weather codes, plausible values and what counts as extreme."""
 
+from collections.abc import Iterable
 from dataclasses import dataclass
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -77,6 +80,11 @@ def country_code_of(station_id: str) -> Column:
     return F.substring(station_id, 1, 2)
 
 
+def is_in_countries(station_id: str, country_codes: Iterable[str]) -> Column:
+    """Whether an id opens with one of the codes, in a form that reaches the Parquet reader."""
+    return reduce(or_, (F.col(station_id).startswith(code) for code in country_codes), F.lit(False))
+
+
 def event_type(limits: EventLimits = DEFAULT_EVENT_LIMITS) -> Column:
     """The first kind of extreme event that an enriched reading matches, null if there is none."""
     rules = (

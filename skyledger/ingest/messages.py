@@ -31,6 +31,16 @@ _STRICT_JSON = {
 }
 _JSON_OPENERS = tuple('{["-0123456789')
 _ISO_DAY = r"\A(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
+_DAY_FIRST = r"\A([0-9]{2})/([0-9]{2})/([0-9]{4})\z"
+_JSON_STRING = r'"((?:[^"\\]++|\\.)*+)"'
+_TYPE_BY_OPENER = {
+    "s": "string",
+    "n": "null",
+    "t": "boolean",
+    "f": "boolean",
+    "[": "array",
+    "{": "object",
+}
 
 
 def field_name(column: str) -> str:
@@ -80,6 +90,8 @@ def decode_messages(messages: DataFrame) -> DataFrame:
             problems.append(F.when(misfit, f"{name} does not fit {field.dataType.simpleString()}"))
 
     one_object = F.col("_closed") & (F.size("_objects") == 1) & body.isNotNull()
+    # Only a message with a closing bracket can break out of the envelope.
+    one_object &= ~F.col("msg_value").contains("]") | is_one_object("msg_value")
     error = F.coalesce(
         F.when(F.coalesce(F.trim("msg_value"), F.lit("")) == "", "the message is empty"),
         F.when(~one_object.eqNullSafe(True), "the message is not one JSON object"),
@@ -96,6 +108,69 @@ def sound_readings(messages: DataFrame) -> DataFrame:
     return decode_messages(messages).where(F.isnull("error_text")).drop("error_text")
 
 
+def repaired_readings(messages: DataFrame) -> DataFrame:
+    """The messages that can be decoded with some goodwill, and their readings.
+
+    The date may also be written ``dd/MM/yyyy``, and any other field that does not fit its column
+    counts as absent.
+    """
+    body = F.col("_body")
+    day_first = F.regexp_replace(body["date"], _DAY_FIRST, "$3-$2-$1")
+    values = {
+        field.name: or_default(_checked(body, field), field.dataType) for field in MESSAGE_READING
+    }
+    values["obs_date"] = _checked(body.withField("date", day_first), MESSAGE_READING["obs_date"])
+    parsed = F.from_json("msg_value", _parser_schema(MESSAGE_READING.fields), _STRICT_JSON)
+    return (
+        messages.where(is_one_object("msg_value"))
+        .withColumn("_body", F.explode(F.array(parsed)))
+        .withColumns(values)
+        .where(F.col("obs_date").isNotNull())
+        .drop("_body")
+    )
+
+
+def is_one_object(text: str) -> Column:
+    """Whether a column holds exactly one JSON object, with nothing but white space around it.
+
+    Spark ignores what follows a top-level value. The text is therefore parsed as the first of two
+    array elements. The second carries the text's own hash, which the text cannot forge.
+    """
+    seal = F.xxhash64(text).cast("string")
+    pair = F.concat(F.lit("["), text, F.lit(',{"_seal":'), seal, F.lit("}]"))
+    parsed = F.from_json(pair, "array<struct<_seal string>>", _STRICT_JSON)
+    return F.exists(
+        F.array(parsed),
+        lambda both: F.get(both, 0).isNotNull() & F.get(both, 1)["_seal"].eqNullSafe(seal),
+    )
+
+
+def json_types(text: str) -> Column:
+    """``field_name`` and ``json_type`` of each top-level field of a JSON object.
+
+    A name that is repeated counts once, with its last value.
+    """
+    # Spark reads every value as text, so strings get a mark that tells "1" from 1.
+    marked = F.regexp_replace(text, _JSON_STRING, '"s$1"')
+    fields = F.from_json(marked, "map<string, string>", _STRICT_JSON)
+
+    def described(entry: Column) -> Column:
+        opener = F.substring(F.coalesce(entry.value, F.lit("null")), 1, 1)
+        known = (F.when(opener == char, kind) for char, kind in _TYPE_BY_OPENER.items())
+        name = F.substr(entry.key, F.lit(2)).alias("field_name")
+        return F.struct(name, F.coalesce(*known, F.lit("number")).alias("json_type"))
+
+    def without_repeats(latest_first: Column) -> Column:
+        names = latest_first.key
+        firsts = F.transform(F.array_distinct(names), lambda name: F.array_position(names, name))
+        thinned = F.transform(firsts, lambda place: F.element_at(latest_first, place.cast("int")))
+        repeats = F.size(F.array_distinct(names)) < F.size(names)
+        return F.when(repeats, thinned).otherwise(latest_first)
+
+    entries = F.transform(F.array(F.reverse(F.map_entries(fields))), without_repeats)[0]
+    return F.transform(entries, described)
+
+
 def added_field(column: StructField, default: object) -> Column:
     """A field that newer messages carry. It never rejects one: a misfit reads as ``default``."""
     body = F.from_json("msg_value", _parser_schema([column]), _STRICT_JSON)

@@ -38,12 +38,16 @@ def year_range(start_year: int, end_year: int) -> range:
 
 def in_years(years: Collection[int]) -> Column:
     """Whether ``obs_date`` lies in one of ``years``, as date ranges so that it reaches the scan."""
-    firsts = sorted(year for year in years if year - 1 not in years)
-    lasts = sorted(year for year in years if year + 1 not in years)
-    wanted = F.lit(False)
-    for first, last in zip(firsts, lasts, strict=True):
-        wanted |= F.col("obs_date").between(date(first, 1, 1), date(last, 12, 31))
-    return wanted
+    return _in_spans("obs_date", [(date(a, 1, 1), date(b, 12, 31)) for a, b in _spans(years)])
+
+
+def of_years(rows: DataFrame, years: Collection[int]) -> DataFrame:
+    """The rows of ``years``, by filters that skip the folders of other years or else row groups."""
+    if "year" not in rows.columns:
+        return rows.where(in_years(years))
+    if "decade" in rows.columns:
+        rows = rows.where(_in_spans("decade", [(a - a % 10, b) for a, b in _spans(years)]))
+    return rows.where(_in_spans("year", _spans(years)))
 
 
 def scan_years(source: DataFrame, years: Collection[int]) -> DataFrame:
@@ -85,6 +89,20 @@ def normalize_stations(source: DataFrame, now: datetime) -> DataFrame:
     )
 
 
+def _spans(years: Collection[int]) -> list[tuple[int, int]]:
+    """The first and last year of each unbroken run."""
+    firsts = sorted({year for year in years if year - 1 not in years})
+    lasts = sorted({year for year in years if year + 1 not in years})
+    return list(zip(firsts, lasts, strict=True))
+
+
+def _in_spans(column: str, spans: list[tuple]) -> Column:
+    wanted = F.lit(False)
+    for first, last in spans:
+        wanted |= F.col(column).between(first, last)
+    return wanted
+
+
 def _coordinates(kind: DataType) -> tuple[Column, Column]:
     location = F.col("location")
     if isinstance(kind, ArrayType):

@@ -1,11 +1,11 @@
 """Validating observations and publishing them as messages, from source files or the history."""
 
 import logging
-from collections.abc import Collection, Sequence
+from collections.abc import Collection
 from dataclasses import dataclass
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from skyledger.functions.clock import instant
@@ -15,16 +15,18 @@ from skyledger.ingest.messages import encode_messages, message_key
 from skyledger.ingest.normalize import in_years, normalize_observations, year_range
 from skyledger.models.staging import flatten_location
 from skyledger.operators.frames import checkpoint
-from skyledger.operators.numbering import first_rows, number_rows
+from skyledger.operators.numbering import first_rows, number_counted_rows, with_fixed_tasks
 from skyledger.schemas import MESSAGE, MESSAGE_ID
-from skyledger.sources.kafka import KafkaTopic
+from skyledger.sources.kafka import TOPIC_PARTITIONS, KafkaTopic
 from skyledger.sources.tables import Table
 
 log = logging.getLogger(__name__)
 
-TOPIC_PARTITIONS = 12
 SENT = "sent"
 
+# How many rows of a replay go to Kafka in one job, for each topic partition.
+ROWS_PER_ORDERED_TASK = 5_000_000
+
 _DATE_ORDER = ("obs_date", "station_id")
 
 
@@ -44,7 +46,7 @@ def select_for_publishing(
     if years:
         observations = observations.where(in_years(year_range(min(years), max(years))))
     rows = normalize_observations(observations)
-    return first_rows(rows, max_rows, _DATE_ORDER) if max_rows else rows
+    return _earliest(rows, max_rows) if max_rows else rows
 
 
 def validate_records(observations: DataFrame) -> DataFrame:
@@ -67,7 +69,7 @@ def dry_run(
     observations: DataFrame, years: Collection[int] = (), max_rows: int | None = None
 ) -> PublishResult:
     """Count what :func:`publish` would send and reject."""
-    return _tally(validate_records(select_for_publishing(observations, years, max_rows)))
+    return _tally(_counts(validate_records(select_for_publishing(observations, years, max_rows))))
 
 
 def publish(
@@ -81,50 +83,121 @@ def publish(
 ) -> PublishResult:
     """Validate the chosen rows, and send those that pass to a stored log or a Kafka topic.
 
-    Rows go out as they lie in the files, without a shuffle. A replay asks for ``in_date_order``,
-    which a stored log keeps throughout each partition and Kafka only for the rows of one task.
+    Rows go out as they lie in the files, without a shuffle or a stored copy. A replay asks for
+    ``in_date_order``, which then holds within each topic partition. Equal keys share a partition.
     """
     records = validate_records(select_for_publishing(observations, years, max_rows))
-    readings = sendable(records)
-    if isinstance(destination, KafkaTopic):
-        ordered = readings.sortWithinPartitions(*_DATE_ORDER) if in_date_order else readings
-        destination.send(encode_messages(ordered))
-    else:
-        append_to_log(readings, destination, now, _DATE_ORDER if in_date_order else ())
-    return _tally(records)
-
-
-def append_to_log(
-    readings: DataFrame,
-    message_log: Table,
-    now: datetime,
-    order_by: Sequence[str] = (),
-    partitions: int = TOPIC_PARTITIONS,
-) -> None:
-    """Append readings to a stored message log, continuing its offsets without gaps.
+    if isinstance(destination, Table):
+        return _tally(_append_to_log(records, destination, now, in_date_order))
+    readings = sendable(records).withColumn("topic_partition", _route(destination.partitions))
+    for part in _date_ranges(readings, destination.partitions) if in_date_order else [readings]:
+        destination.send(encode_messages(part, ["topic_partition"]))
+    return _tally(_counts(records))
+
+
+def _route(partitions: int) -> Column:
+    return F.pmod(F.xxhash64(message_key()), partitions)
+
+
+def _days(rows: DataFrame) -> DataFrame:
+    """The places, in date order, of each day's ``first`` and ``last`` row, and the ``total``."""
+    # The windows have one row per calendar day.
+    through = F.sum("count").over(Window.orderBy("obs_date"))
+    return (
+        rows.groupBy("obs_date")
+        .count()
+        .select(
+            "obs_date",
+            (through - F.col("count")).alias("first"),
+            (through - 1).alias("last"),
+            F.sum("count").over(Window.partitionBy()).alias("total"),
+        )
+    )
+
+
+def _earliest(rows: DataFrame, count: int) -> DataFrame:
+    """The first rows in date order. Only the day on which they end is sorted."""
+    end = _days(rows).where((F.col("first") < count) & (F.col("last") >= count - 1)).first()
+    if not end:
+        return rows
+    of_last_day = rows.where(F.col("obs_date") == end.obs_date)
+    rest = checkpoint(first_rows(of_last_day, count - end.first, _DATE_ORDER))
+    return rows.where(F.col("obs_date") < end.obs_date).unionByName(rest)
 
-    Equal keys share a partition. Rows are numbered before they are encoded, so any shuffle moves
-    typed values instead of JSON, and all executors take part however few the partitions are.
+
+def _date_ranges(readings: DataFrame, partitions: int) -> list[DataFrame]:
+    """Ascending ranges of days, in each of which one task holds a topic partition's sorted rows.
+
+    A crowded day is a range of its own. It needs no order, so all tasks send it side by side.
     """
+    size = partitions * ROWS_PER_ORDERED_TASK
+    ranges = _days(readings).groupBy(F.floor(F.col("first") / size), F.floor(F.col("last") / size))
+    parts = []
+    for *_, start, end in sorted(ranges.agg(F.min("obs_date"), F.max("obs_date")).collect()):
+        part = readings.where(F.col("obs_date").between(start, end))
+        if start < end:
+            part = part.repartitionById(partitions, F.col("topic_partition").cast("int"))
+            part = part.sortWithinPartitions(*_DATE_ORDER)
+        parts.append(part)
+    return parts
+
+
+def _append_to_log(
+    records: DataFrame, message_log: Table, now: datetime, in_date_order: bool
+) -> DataFrame:
+    """Append the valid records, continuing the log's offsets without gaps; return the counts.
+
+    A pass over three columns counts what each task will send to each partition, so the tasks can
+    number their rows alone. That happens before encoding, so a shuffle moves values and not JSON.
+    """
+    tasks = int(records.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    records = with_fixed_tasks(records)
+    routed = records.withColumns(
+        {"topic_partition": _route(TOPIC_PARTITIONS), "task": F.spark_partition_id()}
+    )
+    if in_date_order:
+        routed = _dealt_by_date(routed, checkpoint(_days(records)), tasks)
+    counts = _counts(routed, "task", "topic_partition")
+    sizes = sendable(counts).groupBy("task", "topic_partition").agg(_total())
+
+    readings = sendable(routed)
+    if in_date_order:
+        readings = readings.repartitionById(tasks, "task")
+    order = _DATE_ORDER if in_date_order else ()
     message_log.create(MESSAGE)
     # One row per topic partition.
     log_ends = (
         message_log.read().groupBy("topic_partition").agg((F.max("topic_offset") + 1).alias("end"))
     )
-    routed = readings.withColumn("topic_partition", F.pmod(F.xxhash64(message_key()), partitions))
     positioned = (
-        number_rows(routed, "place", order_by, within=["topic_partition"])
+        number_counted_rows(readings, sizes, "place", "topic_partition", order)
         .join(F.broadcast(log_ends), "topic_partition", "left")
         .withColumn("topic_offset", F.coalesce("end", F.lit(0)) + F.col("place"))
     )
     messages = encode_messages(positioned, MESSAGE_ID).withColumn("produced_at", instant(now))
     message_log.append(messages, shuffle=False)
+    return counts
+
+
+def _dealt_by_date(rows: DataFrame, days: DataFrame, tasks: int) -> DataFrame:
+    """Replace each row's input ``task`` by one that rises with the date; a crowded day gets many."""
+    lot = F.pmod(F.xxhash64("task", "station_id"), F.col("last") - F.col("first") + 1)
+    task = F.floor((F.col("first") + lot) / F.col("total") * tasks).cast("int")
+    # One row per calendar day.
+    return rows.join(F.broadcast(days), "obs_date").withColumn("task", task).select(*rows.columns)
+
+
+def _counts(records: DataFrame, *also_by: str) -> DataFrame:
+    groups = records.groupBy(*also_by, F.year("obs_date").alias("year"), "outcome")
+    return checkpoint(groups.agg(F.count("*").alias("row_count")))
+
+
+def _total() -> Column:
+    return F.sum("row_count").alias("row_count")
 
 
-def _tally(records: DataFrame) -> PublishResult:
-    groups = records.groupBy(F.year("obs_date").alias("year"), "outcome")
-    outcomes = checkpoint(groups.agg(F.count("*").alias("row_count")))
-    totals = dict(outcomes.groupBy("outcome").sum("row_count").collect())
+def _tally(counts: DataFrame) -> PublishResult:
+    totals = dict(counts.groupBy("outcome").agg(_total()).collect())
     sent, rejected = totals.pop(SENT, 0), sum(totals.values())
     log.info("%d rows passed validation and %d were rejected", sent, rejected)
-    return PublishResult(sent, rejected, outcomes)
+    return PublishResult(sent, rejected, counts.groupBy("year", "outcome").agg(_total()))

@@ -11,7 +11,7 @@ from skyledger.ingest import backfill, messages, normalize, publisher
 from skyledger.ingest.backfill import FIRST_YEAR, LAST_YEAR
 from skyledger.models.staging import flatten_location
 from skyledger.plans.registry import HISTORY, MESSAGES, SOURCE
-from skyledger.plans.warehouse import Warehouse
+from skyledger.plans.warehouse import Location, Warehouse
 from skyledger.schemas import MEASURES, MESSAGE_ID, MESSAGE_READING, STATION_DAY
 
 # The years just after the history, which reach the warehouse as messages.
@@ -21,7 +21,7 @@ _READING = (*STATION_DAY, *MEASURES, "lon", "lat", "elevation", "name")
 
 
 def scan_year_range(
-    spark: SparkSession, folder: str, start_year: int = FIRST_YEAR, end_year: int = LAST_YEAR
+    spark: SparkSession, folder: Location, start_year: int = FIRST_YEAR, end_year: int = LAST_YEAR
 ) -> DataFrame:
     """The source rows that a backfill of the years would consider, as delivered."""
     source = Warehouse(spark, folder).read(SOURCE)
@@ -29,14 +29,14 @@ def scan_year_range(
     return flatten_location(normalize.scan_years(source, years))
 
 
-def normalize_observations(spark: SparkSession, folder: str) -> DataFrame:
+def normalize_observations(spark: SparkSession, folder: Location) -> DataFrame:
     """Every source row with defaults in place of its missing values."""
     source = Warehouse(spark, folder).read(SOURCE)
     return flatten_location(normalize.normalize_observations(source))
 
 
 def backfill_historical(
-    spark: SparkSession, folder: str, start_year: int = FIRST_YEAR, end_year: int = LAST_YEAR
+    spark: SparkSession, folder: Location, start_year: int = FIRST_YEAR, end_year: int = LAST_YEAR
 ) -> DataFrame:
     """The history table that a first backfill of the source files gives."""
     sandbox = Warehouse.sandbox(spark, folder)
@@ -45,7 +45,7 @@ def backfill_historical(
     return flatten_location(history.scan())
 
 
-def resume_backfill(spark: SparkSession, folder: str) -> DataFrame:
+def resume_backfill(spark: SparkSession, folder: Location) -> DataFrame:
     """Each year of the history after a backfill has loaded the years that it lacked."""
     sandbox = Warehouse.sandbox(spark, folder)
     history = sandbox.ensure_stored(HISTORY)
@@ -61,7 +61,7 @@ def resume_backfill(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def reload_year(spark: SparkSession, folder: str, year: int = 1985) -> DataFrame:
+def reload_year(spark: SparkSession, folder: Location, year: int = 1985) -> DataFrame:
     """Each year of the history after one has been replaced from the source files."""
     sandbox = Warehouse.sandbox(spark, folder)
     history = sandbox.ensure_stored(HISTORY)
@@ -73,7 +73,7 @@ def reload_year(spark: SparkSession, folder: str, year: int = 1985) -> DataFrame
     ).select("year", "row_count", "station_count", "first_date", "last_date", "temp_max_sum")
 
 
-def load_stations(spark: SparkSession, folder: str, now: datetime = DEFAULT_NOW) -> DataFrame:
+def load_stations(spark: SparkSession, folder: Location, now: datetime = DEFAULT_NOW) -> DataFrame:
     """The station table that a first load of the station list gives."""
     sandbox = Warehouse.sandbox(spark, folder)
     stations = sandbox.table("stations")
@@ -81,29 +81,29 @@ def load_stations(spark: SparkSession, folder: str, now: datetime = DEFAULT_NOW)
     return stations.read()
 
 
-def verify_backfill(spark: SparkSession, folder: str) -> DataFrame:
+def verify_backfill(spark: SparkSession, folder: Location) -> DataFrame:
     """Whether history and stations are present, and their extent."""
     read = Warehouse(spark, folder).read
     return backfill.verify_backfill(read(HISTORY), read("stations"))
 
 
-def rows_per_year(spark: SparkSession, folder: str) -> DataFrame:
+def rows_per_year(spark: SparkSession, folder: Location) -> DataFrame:
     """Row count, first and last day of each year of the history."""
     return backfill.rows_per_year(Warehouse(spark, folder).read(HISTORY))
 
 
-def validate_records(spark: SparkSession, folder: str) -> DataFrame:
+def validate_records(spark: SparkSession, folder: Location) -> DataFrame:
     """What the publisher would send or reject, by year and reason. Nothing is published."""
     return publisher.dry_run(Warehouse(spark, folder).read(SOURCE)).outcomes
 
 
-def encode_messages(spark: SparkSession, folder: str) -> DataFrame:
+def encode_messages(spark: SparkSession, folder: Location) -> DataFrame:
     """The key and JSON value of every source row that passes validation."""
     source = normalize.normalize_observations(Warehouse(spark, folder).read(SOURCE))
     return messages.encode_messages(publisher.sendable(publisher.validate_records(source)))
 
 
-def decode_messages(spark: SparkSession, folder: str) -> DataFrame:
+def decode_messages(spark: SparkSession, folder: Location) -> DataFrame:
     """The readings that are waiting in the message log, decoded without landing them."""
     waiting = Warehouse(spark, folder).read(MESSAGES)
     return messages.sound_readings(waiting).select(*MESSAGE_ID, *MESSAGE_READING.names)
@@ -111,7 +111,7 @@ def decode_messages(spark: SparkSession, folder: str) -> DataFrame:
 
 def publish_observations(
     spark: SparkSession,
-    folder: str,
+    folder: Location,
     now: datetime = DEFAULT_NOW,
     years: Collection[int] = STREAMED_YEARS,
 ) -> DataFrame:
@@ -123,7 +123,7 @@ def publish_observations(
 
 
 def replay_history(
-    spark: SparkSession, folder: str, now: datetime = DEFAULT_NOW, years: Collection[int] = ()
+    spark: SparkSession, folder: Location, now: datetime = DEFAULT_NOW, years: Collection[int] = ()
 ) -> DataFrame:
     """The message log that replaying the history in date order gives."""
     sandbox = Warehouse.sandbox(spark, folder)

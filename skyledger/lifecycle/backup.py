@@ -1,7 +1,13 @@
-"""Named snapshots of warehouse tables, copied by the executors."""
+"""Named snapshots of warehouse tables, full or incremental, copied by the executors.
+
+Stored files never change, so a snapshot's manifest lists them by partition. An increment copies only
+the files that have been added since, or the whole partition if it has lost any, and records which
+snapshots together hold each partition.
+"""
 
 import logging
 import re
+from collections import defaultdict
 from collections.abc import Collection
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,9 +15,10 @@ from pyspark.sql import functions as F
 
 from skyledger.functions.clock import as_utc
 from skyledger.operators.differences import count_differences
-from skyledger.operators.frames import map_concurrently, small_frame
+from skyledger.operators.frames import map_concurrently, small_frame, union_all
 from skyledger.plans.warehouse import Warehouse
 from skyledger.sources.folders import Folder
+from skyledger.sources.tables import Table
 
 log = logging.getLogger(__name__)
 
@@ -29,15 +36,39 @@ class Backups:
         self.spark = spark
         self.folder = Folder(spark, path)
 
-    def create(self, name: str, warehouse: Warehouse, tables: Collection[str] = ()) -> None:
-        """Copy ``tables``, by default all stored ones, with their schemas into a new snapshot."""
+    def create(
+        self, name: str, warehouse: Warehouse, tables: Collection[str] = (), since: str | None = None
+    ) -> None:
+        """Copy ``tables``, by default all stored ones, with their schemas into a new snapshot.
+
+        With ``since``, it stores only what has changed after the snapshot of that name. It becomes
+        complete only if it gives as many rows as the tables have.
+        """
         folder = self._folder_of(name)
         if folder.contains(_MANIFEST):
             raise BackupError(f"the snapshot {name} already exists")
-        snapshot = Warehouse(self.spark, folder.path)
-        row_counts = _copy_tables(warehouse, snapshot, tables or warehouse.stored_tables())
-        created_at = as_utc(warehouse.now).isoformat()
-        folder.write_json(_MANIFEST, {"created_at": created_at, "row_counts": row_counts})
+        known = self._manifest(since).get("partitions", {}) if since else {}
+        row_counts, partitions = {}, {}
+
+        def back_up(table: str) -> None:
+            original, copy = warehouse.find_stored(table), self._table(name, table)
+            if original and original.unfinished_rewrites():
+                raise BackupError(f"{table} is in the middle of a rewrite; let that job finish first")
+            if original:
+                files = original.files()
+                live = original.read_files([file for each in files.values() for file in each])
+                partitions[table], added = _changes(files, known.get(table, {}), name)
+                copy.copy_from(original, original.read_files(added))
+            else:
+                live = warehouse.read(table)
+                copy.overwrite(live)
+            row_counts[table] = live.count()
+            held = self._assemble(name, table, partitions.get(table)).count()
+            _verify({table: held}, {table: row_counts[table]}, f"in the snapshot {name}")
+
+        map_concurrently(self.spark, back_up, tables or warehouse.stored_tables())
+        manifest = {"created_at": as_utc(warehouse.now).isoformat(), "since": since}
+        folder.write_json(_MANIFEST, manifest | {"row_counts": row_counts, "partitions": partitions})
         log.info("snapshot %s holds %s", name, row_counts)
 
     def snapshots(self) -> DataFrame:
@@ -47,33 +78,57 @@ class Backups:
             if self.folder.contains(f"{name}/{_MANIFEST}"):
                 manifest = self._manifest(name)
                 counts = manifest["row_counts"]
-                rows.append((name, manifest["created_at"], len(counts), sum(counts.values())))
-        columns = "snapshot string, created_at string, table_count int, row_count bigint"
+                sizes = len(counts), sum(counts.values())
+                rows.append((name, manifest["created_at"], manifest.get("since"), *sizes))
+        columns = "snapshot string, created_at string, since string, table_count int, row_count long"
         listed = small_frame(self.spark, rows, columns)
         return listed.withColumn("created_at", F.to_timestamp("created_at")).orderBy("created_at")
 
     def open(self, name: str) -> Warehouse:
-        """A complete snapshot, for reading."""
+        """What a complete snapshot stores itself: all rows if it is full, else the changes."""
         self._manifest(name)
         return Warehouse(self.spark, self._folder_of(name).path)
 
+    def read(self, name: str, table: str) -> DataFrame:
+        """The rows that a table had when a snapshot was taken."""
+        return self._assemble(name, table, self._manifest(name).get("partitions", {}).get(table))
+
+    def row_counts(self, name: str) -> dict[str, int]:
+        """The number of rows that a snapshot gave for each table when it was taken."""
+        return self._manifest(name)["row_counts"]
+
     def restore(
         self, name: str, warehouse: Warehouse, tables: Collection[str] = ()
     ) -> dict[str, int]:
         """Replace ``tables``, by default all in the snapshot; return their verified row counts."""
-        expected = self._manifest(name)["row_counts"]
+        expected = self.row_counts(name)
         if absent := set(tables).difference(expected):
             raise BackupError(f"the snapshot {name} does not hold {', '.join(sorted(absent))}")
         wanted = {table: expected[table] for table in tables or expected}
-        snapshot = self.open(name)
+
+        def copy_back(table: str) -> int:
+            warehouse.table(table).copy_from(self._table(name, table), self.read(name, table))
+            return warehouse.read(table).count()
 
         # A damaged snapshot must be noticed before it replaces anything.
-        held = map_concurrently(self.spark, lambda table: snapshot.read(table).count(), wanted)
+        held = map_concurrently(self.spark, lambda table: self.read(name, table).count(), wanted)
         _verify(dict(zip(wanted, held, strict=True)), wanted, f"in the snapshot {name}")
-        restored = _copy_tables(snapshot, warehouse, wanted)
+        restored = dict(zip(wanted, map_concurrently(self.spark, copy_back, wanted), strict=True))
         _verify(restored, wanted, "after the restore")
         return restored
 
+    def _table(self, name: str, table: str) -> Table:
+        return Warehouse(self.spark, self._folder_of(name).path).table(table)
+
+    def _assemble(self, name: str, table: str, partitions: dict | None) -> DataFrame:
+        """A snapshot's own rows, and those of the partitions that it leaves to earlier ones."""
+        own, inherited = self._table(name, table), defaultdict(list)
+        for partition, entry in (partitions or {}).items():
+            for holder in set(entry["held_by"]) - {name}:
+                inherited[holder].append(int(partition))
+        earlier = (self._table(holder, table).read(held) for holder, held in inherited.items())
+        return union_all([own.read(), *map(own.definition().conform, earlier)])
+
     def _folder_of(self, name: str) -> Folder:
         if not re.fullmatch(r"[A-Za-z0-9][\w.-]*", name):
             raise BackupError(f"{name!r} is not a snapshot name")
@@ -92,18 +147,22 @@ def reconcile(original: Warehouse, restored: Warehouse, tables: Collection[str])
     def compare(name: str) -> tuple:
         return name, *count_differences(original.read(name), restored.read(name))
 
-    columns = "table_name string, rows_backed_up long, rows_restored long, mismatched_rows long"
+    columns = "table_name string, original_rows long, rows_restored long, mismatched_rows long"
     return small_frame(original.spark, map_concurrently(original.spark, compare, tables), columns)
 
 
-def _copy_tables(source: Warehouse, target: Warehouse, names: Collection[str]) -> dict[str, int]:
-    def copy(name: str) -> int:
-        if source.table(name).unfinished_rewrites():
-            raise BackupError(f"{name} is in the middle of a rewrite; let that job finish first")
-        source.copy_into(name, target.table(name))
-        return target.read(name).count()
-
-    return dict(zip(names, map_concurrently(source.spark, copy, names), strict=True))
+def _changes(files: dict[int, list[str]], known: dict, snapshot: str) -> tuple[dict, list[str]]:
+    """The manifest's entry for each partition, and the files that ``snapshot`` has to copy."""
+    entries, added = {}, []
+    for partition, present in files.items():
+        before = known.get(str(partition))
+        if not before or not set(before["files"]).issubset(present):
+            before = {"files": [], "held_by": []}
+        new = sorted(set(present).difference(before["files"]))
+        holders = [*before["held_by"], snapshot] if new else before["held_by"]
+        entries[str(partition)] = {"files": present, "held_by": holders}
+        added += new
+    return entries, added
 
 
 def _verify(found: dict[str, int], expected: dict[str, int], where: str) -> None:

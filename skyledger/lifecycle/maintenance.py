@@ -4,12 +4,13 @@ import logging
 import math
 from collections.abc import Sequence
 from datetime import datetime, timedelta
+from fractions import Fraction
 
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from skyledger.functions.clock import within_last
-from skyledger.lifecycle.storage import partition_files, partition_rows
+from skyledger.lifecycle.storage import partition_files, partition_rows, partition_stats
 from skyledger.operators.frames import map_concurrently, small_frame, union_labelled
 from skyledger.plans.registry import LANDED
 from skyledger.plans.warehouse import Warehouse
@@ -24,12 +25,23 @@ TARGET_FILE_ROWS = 30_000_000
 # How long rows are kept, counted from when they landed and not from the day observed.
 RETENTION = {LANDED: timedelta(days=90), "dead_letters": timedelta(days=30)}
 
+# A table that takes more than this share of its capacity is too full.
+FULL_SHARE = Fraction(4, 5)
+
+_RECLAIMED = (
+    "year int, rows_before long, rows_cleaned long, rows_after long, bytes_before long,"
+    " bytes_cleaned long, bytes_after long, capacity_bytes long, outcome string"
+)
+
 
 def compact(table: Table, target_file_bytes: int = TARGET_FILE_BYTES) -> DataFrame:
     """Merge each partition's small files into sorted ones of about ``target_file_bytes``.
 
-    Returns ``files_before``, ``files_after`` and ``bytes_after`` for each ``partition``.
+    Returns ``files_before``, ``files_after`` and ``bytes_after`` for each ``partition``. A stored
+    log is refused, since the streams that follow its files would read all of it again.
     """
+    if table.definition().layout.partition_column == "topic_partition":
+        raise ValueError(f"{table.folder.path} is a log that streams follow, and is not rewritten")
     before = _keep_and_compact(table, F.lit(True), target_file_bytes)
     after = partition_files(table).toDF("partition", "files_after", "bytes_after")
     counts = [(row.partition, row.file_count) for row in before]
@@ -77,6 +89,36 @@ def drop_year(table: Table, year: int) -> None:
     table.clear_partitions([year])
 
 
+def reclaim_space(landed: Table, now: datetime, capacity_bytes: int | None = None) -> DataFrame:
+    """Expire and compact the landing table, then drop its oldest years until it fits.
+
+    It fits in four fifths of ``capacity_bytes``, which by default is its size after the cleaning.
+    Returns each year's rows and bytes before, after the cleaning and at the end, and its ``outcome``.
+    """
+    landed.recover()
+    before = partition_stats(landed).select("year", "row_count", "total_bytes").collect()
+    log.info("%s holds (year, rows, bytes) %s", landed.data_path, sorted(map(tuple, before)))
+    report = expire_rows(landed, RETENTION[LANDED], now).collect()
+    cleaned = {row.partition: (row.rows_kept, row.total_bytes) for row in report}
+
+    size = sum(year_bytes for _, year_bytes in cleaned.values())
+    capacity = size if capacity_bytes is None else capacity_bytes
+    years, dropped = [], []
+    for year, rows_before, bytes_before in sorted(before):
+        rows, year_bytes = cleaned[year]
+        kept = size <= FULL_SHARE * capacity
+        if rows and not kept:
+            dropped.append(year)
+            size -= year_bytes
+        outcome = "expired" if not rows else "kept" if kept else "dropped"
+        sizes = bytes_before, year_bytes, year_bytes * kept, capacity
+        years.append((year, rows_before, rows, rows * kept, *sizes, outcome))
+    if dropped:
+        # As a rewrite, a stopped drop is finished, and a rerun cannot choose other years.
+        landed.rewrite_partitions(landed.read().limit(0), dropped)
+    return small_frame(landed.spark, years, _RECLAIMED)
+
+
 def _keep_and_compact(table: Table, keep: Column, target_file_bytes: int) -> Sequence[Row]:
     """Rewrite the partitions that lose rows or have too many files; return all as they were."""
     table.recover()

@@ -4,9 +4,11 @@ from datetime import date, datetime
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import LongType, StructField, StructType
 
 from skyledger.functions.clock import instant
+from skyledger.ingest.normalize import in_years
+from skyledger.models.marts import extreme_events
 from skyledger.models.staging import (
     enrich_observations,
     in_history_shape,
@@ -15,13 +17,18 @@ from skyledger.models.staging import (
 )
 from skyledger.models.station_years import STATION_YEAR_KEY, combine_station_years, station_yearly
 from skyledger.models.stations import ATTRIBUTES, one_row_per_dump, station_versions
+from skyledger.operators.differences import missing_rows
 from skyledger.operators.frames import checkpoint
+from skyledger.operators.joins import lookup_join
 from skyledger.schemas import MESSAGE_ID, MESSAGE_READING, STATION_DAY
 from skyledger.sources.merge import upsert_with_log
 from skyledger.sources.tables import Table
 
 # A station-year's latest merged landing time, in microseconds since the epoch.
 MERGED_THROUGH = "merged_through"
+# How many of its readings came from the landing table.
+LANDED_DAYS = "landed_days"
+MARKS = (MERGED_THROUGH, LANDED_DAYS)
 _ONLY_HISTORY = 0
 _UNKNOWN = -1
 
@@ -66,22 +73,24 @@ def refresh_station_years(
     as_of: date,
     landed_before: datetime | None = None,
 ) -> DataFrame:
-    """Bring the stored station-years up to date, reading only rows landed since the last refresh.
+    """Bring the stored station-years up to date, adding the rows landed since the last refresh.
 
-    Each station-year records the latest landing time that it includes, and that mark is stored
-    together with the figures, so no row counts twice. A table without marks is first built in full.
-    While rows are still landing, ``landed_before`` must lie before the batch being written. Rows
-    that were dated after ``as_of`` when they landed count only after the next full build.
+    Each station-year records, together with its figures, the latest landing time and the number of
+    landed readings that it includes, so no row counts twice. If more readings than that turn up at
+    or before the latest time, because a batch was still being written or their day has only now
+    come, the station-year is computed anew. A table without such marks is first built in full.
 
     Returns the merged keys with their ``merge_action``.
     """
     if landed_before:
         landed = landed.where(F.col("ingested_at") < instant(landed_before))
     landed = landed.withColumn(MERGED_THROUGH, F.unix_micros("ingested_at"))
-    latest = [F.max(MERGED_THROUGH).alias(MERGED_THROUGH)]
+    history = history.withColumn(MERGED_THROUGH, F.lit(_ONLY_HISTORY).cast("long"))
+    latest, key = F.max(MERGED_THROUGH).alias(MERGED_THROUGH), list(STATION_YEAR_KEY)
 
     def summarise(staged: DataFrame) -> DataFrame:
-        return station_yearly(enrich_observations(staged, [MERGED_THROUGH]), latest)
+        landed_days = F.count_if(F.col("source_type") == "streaming").alias(LANDED_DAYS)
+        return station_yearly(enrich_observations(staged, [MERGED_THROUGH]), [latest, landed_days])
 
     merged_through = _merged_through(table)
     if merged_through is None:
@@ -89,11 +98,38 @@ def refresh_station_years(
         _rebuild(table, summarise(stage_observations(history, landed, as_of, [MERGED_THROUGH])))
         return table.read().select(*STATION_YEAR_KEY, F.lit("inserted").alias("merge_action"))
 
-    new_rows = landed.where(F.col("ingested_at") > F.timestamp_micros(F.lit(merged_through)))
-    new = checkpoint(summarise(stage_landed(new_rows, as_of, [MERGED_THROUGH])))
-    stored = table.read(table.partitions_of(new)).join(new, list(STATION_YEAR_KEY), "left_semi")
-    merged = combine_station_years(new.unionByName(stored), latest)
-    return upsert_with_log(table, merged, STATION_YEAR_KEY)
+    is_new = F.col("ingested_at") > F.timestamp_micros(F.lit(merged_through))
+    changed = checkpoint(summarise(stage_landed(landed.where(is_new), as_of, [MERGED_THROUGH])))
+    stored = table.read(table.partitions_of(changed)).join(changed, key, "left_semi")
+    landed_days = F.sum(LANDED_DAYS).alias(LANDED_DAYS)
+    changed = combine_station_years(changed.unionByName(stored), [latest, landed_days])
+
+    earlier = summarise(stage_landed(landed.where(~is_new), as_of, [MERGED_THROUGH]))
+    short = checkpoint(_short_of(table, earlier))
+    if years := {row.year for row in short.select("year").distinct().collect()}:
+        staged = stage_observations(history, landed, as_of, [MERGED_THROUGH]).where(in_years(years))
+        staged = lookup_join(staged, short.select("station_id"), ["station_id"], "left_semi")
+        anew = summarise(staged).join(short, key, "left_semi")
+        changed = changed.join(short, key, "left_anti").unionByName(anew)
+    return upsert_with_log(table, changed, key)
+
+
+def refresh_readings(enriched: Table, events: Table, landed: DataFrame, as_of: date) -> None:
+    """Add the landed readings that the stored readings lack, and the extreme events among them.
+
+    The rows themselves are compared, so no order of arrival can lose one. The events go first and
+    are compared too, so a rerun after a stop between the two tables doubles none.
+    """
+    enriched.recover()
+    events.recover()
+    held = enriched.read().where(F.col("source_type") == "streaming")
+    new = checkpoint(missing_rows(enrich_observations(stage_landed(landed, as_of)), held, "obs_date"))
+
+    if days := [row[0] for row in extreme_events(new).select("obs_date").distinct().collect()]:
+        on_those_days, years = F.col("obs_date").isin(days), {day.year for day in days}
+        due = extreme_events(enriched.read(years).where(on_those_days).unionByName(new))
+        events.append(due.exceptAll(events.read().where(on_those_days)))
+    enriched.append(new)
 
 
 def merge_station_dumps(versions: Table, snapshots: DataFrame) -> None:
@@ -118,20 +154,26 @@ def _by_arrival(landed: DataFrame) -> Column:
     return F.struct(*_ARRIVAL_ORDER, *values)
 
 
+def _short_of(table: Table, earlier: DataFrame) -> DataFrame:
+    """The keys that include fewer landed readings than the station-years ``earlier`` have."""
+    included = table.read().select(*STATION_YEAR_KEY, F.col(LANDED_DAYS).alias("included"))
+    compared = earlier.join(included.where(F.col("included") > 0), list(STATION_YEAR_KEY), "left")
+    return compared.where(F.col(LANDED_DAYS) > F.zeroifnull("included")).select(*STATION_YEAR_KEY)
+
+
 def _merged_through(table: Table) -> int | None:
     """The table's latest mark, or ``None`` if it cannot be refreshed and has to be built."""
     table.recover()
-    if not table.partitions() or MERGED_THROUGH not in table.definition().schema.names:
+    if not table.partitions() or LANDED_DAYS not in table.definition().schema.names:
         return None
-    earliest, latest = table.read().agg(F.min(MERGED_THROUGH), F.max(MERGED_THROUGH)).first()
-    return None if earliest == _UNKNOWN else latest
+    fewest, latest = table.read().agg(F.min(LANDED_DAYS), F.max(MERGED_THROUGH)).first()
+    return None if fewest == _UNKNOWN else latest
 
 
 def _rebuild(table: Table, station_years: DataFrame) -> None:
     schema = table.create(station_years.schema).schema
-    if MERGED_THROUGH not in schema.names:
-        marked = StructType(list(schema)).add(MERGED_THROUGH, "long")
-        table.evolve(marked, {MERGED_THROUGH: _UNKNOWN})
+    marks = [StructField(mark, LongType()) for mark in MARKS if mark not in schema.names]
+    table.evolve(StructType([*schema, *marks]), dict.fromkeys(MARKS, _UNKNOWN))
     # A table left half built would pass for a whole one, so this write must be recoverable.
     table.rewrite_partitions(station_years, table.partitions())
 

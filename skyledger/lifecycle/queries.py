@@ -1,44 +1,73 @@
 """Named maintenance jobs. They run on copies in a sandbox, and ``folder`` is only read."""
 
-from datetime import UTC, datetime
+from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from skyledger.functions.clock import DEFAULT_NOW, run_date
+from skyledger.functions.clock import DEFAULT_LAST_BUILD, DEFAULT_NOW, instant, run_date
 from skyledger.ingest.backfill import rows_per_year
-from skyledger.lifecycle import backup, maintenance, merges, storage
+from skyledger.lifecycle import backup, maintenance, merges, redrive, storage
 from skyledger.models.staging import flatten_location
 from skyledger.models.station_years import STATION_YEAR_KEY
+from skyledger.operators.frames import small_frame, union_all
 from skyledger.plans.build import build_models
 from skyledger.plans.registry import HISTORY, LANDED, TABLES
-from skyledger.plans.warehouse import Warehouse
-from skyledger.schemas import OBSERVATION, STATION_DAY
+from skyledger.plans.warehouse import Location, Warehouse
+from skyledger.schemas import MESSAGE_ID, MESSAGE_READING, STATION_DAY
+from skyledger.sources.files import list_files
 from skyledger.sources.merge import with_merge_action
 
 _RAW_TABLES = (HISTORY, LANDED, "dead_letters", "stations_source")
 _KEY_MODELS = ("station_yearly", "global_temperature_yearly")
-_LAST_FULL_BUILD = datetime(2024, 12, 1, tzinfo=UTC)
 
+# A day's backups, the first of them full, and the dropping of a year, in hours before its end.
+_BACKUP_HOURS = (21, 18, 12, 6, 0)
+_DROP_HOUR = 9
 
-def retention_cleanup(spark: SparkSession, folder: str, now: datetime = DEFAULT_NOW) -> DataFrame:
+
+def retention_cleanup(
+    spark: SparkSession, folder: Location, now: datetime = DEFAULT_NOW
+) -> DataFrame:
     """What is left when landed rows expire after 90 days and dead letters after 30."""
     return maintenance.apply_retention(Warehouse.sandbox(spark, folder, now))
 
 
-def drop_partition(spark: SparkSession, folder: str, year: int = 2011) -> DataFrame:
+def drop_partition(spark: SparkSession, folder: Location, year: int = 2011) -> DataFrame:
     """The years that are left in the landing table when one is dropped."""
     landed = Warehouse.sandbox(spark, folder).ensure_stored(LANDED)
     maintenance.drop_year(landed, year)
     return rows_per_year(landed.read())
 
 
-def deduplicate_observations(spark: SparkSession, folder: str) -> DataFrame:
+def reclaim_disk_space(
+    spark: SparkSession, folder: Location, now: datetime = DEFAULT_NOW, capacity: int | None = None
+) -> DataFrame:
+    """What cleaning the landing table, and then dropping its oldest years until it fits, frees."""
+    landed = Warehouse.sandbox(spark, folder).ensure_stored(LANDED)
+    return maintenance.reclaim_space(landed, now, capacity)
+
+
+def redrive_dead_letters(
+    spark: SparkSession, folder: Location, now: datetime = DEFAULT_NOW
+) -> DataFrame:
+    """What becomes of each dead letter on a second, more lenient try, and the row that it lands."""
+    sandbox, ids = Warehouse.sandbox(spark, folder), list(MESSAGE_ID)
+    landed = sandbox.ensure_stored(LANDED)
+    outcomes = redrive.redrive(sandbox.ensure_stored("dead_letters"), landed, now)
+    just_landed = landed.read().where(F.col("ingested_at") == instant(now))
+    just_landed = just_landed.withColumn("outcome", F.lit(redrive.RECOVERED))
+    return outcomes.join(just_landed, [*ids, "outcome"], "left").select(
+        *ids, "outcome", *MESSAGE_READING.names, "ingested_at"
+    )
+
+
+def deduplicate_observations(spark: SparkSession, folder: Location) -> DataFrame:
     """The first landed row of each station and day."""
     return merges.first_arrivals(Warehouse(spark, folder).read(LANDED))
 
 
-def upsert_observations(spark: SparkSession, folder: str) -> DataFrame:
+def upsert_observations(spark: SparkSession, folder: Location) -> DataFrame:
     """The history after the landed readings have been merged in by station and day."""
     sandbox = Warehouse.sandbox(spark, folder)
     history = sandbox.ensure_stored(HISTORY)
@@ -48,9 +77,9 @@ def upsert_observations(spark: SparkSession, folder: str) -> DataFrame:
 
 def incremental_refresh(
     spark: SparkSession,
-    folder: str,
+    folder: Location,
     now: datetime = DEFAULT_NOW,
-    built_at: datetime = _LAST_FULL_BUILD,
+    built_at: datetime = DEFAULT_LAST_BUILD,
 ) -> DataFrame:
     """The station-years as of an earlier build, refreshed with the rows landed since."""
     sandbox = Warehouse.sandbox(spark, folder, now)
@@ -58,10 +87,10 @@ def incremental_refresh(
     history, landed = sandbox.read(HISTORY), sandbox.read(LANDED)
     merges.refresh_station_years(table, history, landed, run_date(now), landed_before=built_at)
     merged = merges.refresh_station_years(table, history, landed, run_date(now))
-    return with_merge_action(table.read().drop(merges.MERGED_THROUGH), merged, STATION_YEAR_KEY)
+    return with_merge_action(table.read().drop(*merges.MARKS), merged, STATION_YEAR_KEY)
 
 
-def station_history(spark: SparkSession, folder: str) -> DataFrame:
+def station_history(spark: SparkSession, folder: Location) -> DataFrame:
     """Every version of each station's attributes, from the dumps of the station list."""
     sandbox = Warehouse.sandbox(spark, folder)
     versions = sandbox.table("station_history")
@@ -69,7 +98,9 @@ def station_history(spark: SparkSession, folder: str) -> DataFrame:
     return versions.read().drop("last_seen")
 
 
-def backup_and_restore(spark: SparkSession, folder: str, now: datetime = DEFAULT_NOW) -> DataFrame:
+def backup_and_restore(
+    spark: SparkSession, folder: Location, now: datetime = DEFAULT_NOW
+) -> DataFrame:
     """A restore drill: back up six tables, restore them elsewhere and compare every row."""
     sandbox = Warehouse.sandbox(spark, folder, now)
     build_models(sandbox, _KEY_MODELS)
@@ -78,18 +109,61 @@ def backup_and_restore(spark: SparkSession, folder: str, now: datetime = DEFAULT
     backups.create("drill", sandbox, tables)
     restored = Warehouse(spark, f"{sandbox.root}/restored")
     backups.restore("drill", restored)
-    return backup.reconcile(sandbox, restored, tables)
-
+    counts = list(backups.row_counts("drill").items())
+    backed_up = small_frame(spark, counts, "table_name string, rows_backed_up long")
+    compared = backup.reconcile(sandbox, restored, tables).drop("original_rows")
+    return backed_up.join(compared, "table_name")
 
-def partition_stats(spark: SparkSession, folder: str) -> DataFrame:
-    """Rows, files and size of each year of the history, stored first if it was only delivered."""
-    history = Warehouse(spark, folder).table(HISTORY)
-    if not history.exists():
-        history = Warehouse.sandbox(spark, folder).ensure_stored(HISTORY)
-    return storage.partition_stats(history)
 
-
-def table_inventory(spark: SparkSession, folder: str, now: datetime = DEFAULT_NOW) -> DataFrame:
+def incremental_backup(
+    spark: SparkSession, folder: Location, now: datetime = DEFAULT_NOW, dropped_year: int = 2011
+) -> DataFrame:
+    """A day of backups replayed: one full and four increments, while rows land and a year goes."""
+    live, arriving = Warehouse.sandbox(spark, folder), (LANDED, "dead_letters")
+    backups = backup.Backups(spark, f"{live.root}/backups")
+    live.ensure_stored(HISTORY)
+    taken, landed_already = {}, F.lit(False)
+    for hours in sorted({*_BACKUP_HOURS, _DROP_HOUR}, reverse=True):
+        live.now = now - timedelta(hours=hours)
+        landed_by_now = F.col("ingested_at") <= instant(live.now)
+        for table in arriving:
+            live.table(table).append(live.base.read(table).where(landed_by_now & ~landed_already))
+        landed_already = landed_by_now
+        if hours == _DROP_HOUR:
+            maintenance.drop_year(live.table(LANDED), dropped_year)
+        else:
+            name = f"{live.now:%Y%m%dT%H%M}"
+            backups.create(name, live, since=max(taken, default=None))
+            taken[name] = live.now
+    restored = Warehouse(spark, f"{live.root}/restored")
+    backups.restore(max(taken), restored)
+
+    def describe(name: str, table: str) -> DataFrame:
+        rows = restored.read(table) if name == max(taken) else backups.read(name, table)
+        landed_at = F.col("ingested_at") if table in arriving else F.lit(None).cast("timestamp")
+        files = list_files(spark, backups.open(name).data_path(table))
+        return rows.agg(F.count("*"), F.max(landed_at)).select(
+            instant(taken[name]),
+            F.lit(table),
+            F.lit("full" if name == min(taken) else "incremental"),
+            "*",
+            files.agg(F.zeroifnull(F.sum("length"))).scalar(),
+        )
+
+    columns = "backup_time table_name backup_kind rows_restored last_ingested_at bytes_added".split()
+    tables = (HISTORY, *arriving)
+    return union_all(describe(name, table).toDF(*columns) for name in taken for table in tables)
+
+
+def partition_stats(spark: SparkSession, folder: Location, table: str = HISTORY) -> DataFrame:
+    """Rows, files and size of each partition of a table, stored first if it was only delivered."""
+    stored = Warehouse(spark, folder).find_stored(table)
+    return storage.partition_stats(stored or Warehouse.sandbox(spark, folder).ensure_stored(table))
+
+
+def table_inventory(
+    spark: SparkSession, folder: Location, now: datetime = DEFAULT_NOW
+) -> DataFrame:
     """Rows and bytes of the raw tables, the station-years and the global mart."""
     sandbox = Warehouse.sandbox(spark, folder, now)
     build_models(sandbox, _KEY_MODELS)
@@ -97,18 +171,19 @@ def table_inventory(spark: SparkSession, folder: str, now: datetime = DEFAULT_NO
     return storage.table_inventory(sandbox, layers)
 
 
-def column_compression(spark: SparkSession, folder: str) -> DataFrame:
-    """The size and compression of each column of the history."""
-    path = Warehouse(spark, folder).data_path(HISTORY)
-    return storage.column_compression(spark, path, OBSERVATION)
+def column_compression(spark: SparkSession, folder: Location, table: str = HISTORY) -> DataFrame:
+    """The size and compression of each column of a table, by default the history."""
+    warehouse = Warehouse(spark, folder)
+    path = warehouse.data_path(table)
+    return storage.column_compression(spark, path, warehouse.read(table).schema)
 
 
-def table_compression(spark: SparkSession, folder: str) -> DataFrame:
-    """The history's row count and its compressed and uncompressed size."""
-    totals = storage.table_compression(column_compression(spark, folder))
-    return totals.select(F.lit(HISTORY).alias("table_name"), "*")
+def table_compression(spark: SparkSession, folder: Location, table: str = HISTORY) -> DataFrame:
+    """A table's row count and its compressed and uncompressed size."""
+    totals = storage.table_compression(column_compression(spark, folder, table))
+    return totals.select(F.lit(table).alias("table_name"), "*")
 
 
-def codec_comparison(spark: SparkSession, folder: str) -> DataFrame:
+def codec_comparison(spark: SparkSession, folder: Location) -> DataFrame:
     """The size of each history column under four compression settings, with the smallest marked."""
     return storage.codec_comparison(Warehouse(spark, folder).read(HISTORY), TABLES[HISTORY].layout)

@@ -77,3 +77,32 @@ FROM (
             lag(attributes) OVER (PARTITION BY station_id ORDER BY snapshot_date))
 WINDOW timeline AS (PARTITION BY station_id ORDER BY snapshot_date)
 """
+
+INCREMENTAL_BACKUP_ROWS = f"""
+WITH arrived AS (
+    SELECT 'observations_historical' AS name, NULL::TIMESTAMP AS ingested_at, false AS dropped
+    FROM observations_historical
+    UNION ALL
+    SELECT 'observations_streaming', ingested_at,
+           year(obs_date) = 2011 AND ingested_at <= {NOW} - to_hours(9)
+    FROM ({LANDED_ROWS})
+    UNION ALL
+    SELECT 'dead_letters', make_timestamp(epoch_us(ingested_at)), false FROM dead_letters
+)
+SELECT {NOW} - to_hours(age) AS backup_time, table_name,
+       if(age = 21, 'full', 'incremental') AS backup_kind, count(name) AS rows_restored,
+       max(ingested_at) AS last_ingested_at
+FROM unnest([21, 18, 12, 6, 0]) AS ages(age)
+CROSS JOIN unnest(['observations_historical', 'observations_streaming', 'dead_letters'])
+    AS names(table_name)
+LEFT JOIN arrived
+    ON name = table_name AND coalesce(ingested_at <= {NOW} - to_hours(age), true)
+    AND NOT (dropped AND age < 9)
+GROUP BY age, table_name
+"""
+
+RECLAIM_DISK_SPACE_ROWS = f"""
+SELECT partition_name::INT AS year, rows_before, rows_kept AS rows_cleaned
+FROM ({RETENTION_CLEANUP_ROWS})
+WHERE table_name = 'observations_streaming'
+"""

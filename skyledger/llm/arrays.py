@@ -10,6 +10,9 @@ import xxhash
 
 BLOCK_BYTES = 2 * 1024**2
 
+# 2^64 divided by the golden ratio: the usual odd multiplier for spreading 64-bit values.
+GOLDEN_RATIO = np.uint64(0x9E3779B97F4A7C15)
+
 # What a row counts for beside its text, so that a block of tiny texts stays small too.
 _ROW_BYTES = 256
 

@@ -5,12 +5,15 @@ program has one row per distinct length, so its size follows the capacity and ne
 A pattern is a vector that says how many pieces of each length share one sequence.
 """
 
+from collections import deque
+
 import numpy as np
 
-TOLERANCE = 1e-3
+TOLERANCE = 1e-4
 MAX_COLUMNS = 3000
 
 _EPSILON = 1e-9
+_PATIENCE = 200
 
 
 def plan_patterns(
@@ -47,13 +50,16 @@ def solve_relaxation(
     """One pattern per row and its fractional use, by the revised simplex method.
 
     Each step prices the lengths by the current duals, lets a knapsack find the most valuable
-    pattern, and pivots it in. It stops within ``tolerance`` of a proven lower bound.
+    pattern, and pivots it in. It stops within ``tolerance`` of a proven lower bound, or when the
+    last 200 columns together have saved less than that. Under one sequence never counts.
     """
     basis, uses = _greedy_basis(lengths, demand, capacity)
     inverse = np.linalg.inv(basis.T)
     lower_bound = (lengths / capacity) @ demand
+    negligible, totals = max(tolerance * lower_bound, 1), deque([np.inf], _PATIENCE)
     for _ in range(max_columns):
-        if uses.sum() <= lower_bound * (1 + tolerance):
+        totals.append(uses.sum())
+        if min(totals[-1] - lower_bound, totals[0] - totals[-1]) < negligible:
             break
         prices = inverse.sum(axis=0)
         pattern = most_valuable_pattern(lengths, prices, capacity)

@@ -15,9 +15,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from skyledger.llm.arrays import split_bytes
-from skyledger.llm.frames import broadcast_if_small, content_key, stored, with_classes
+from skyledger.llm.frames import content_key, stored, with_classes
 from skyledger.llm.quantizer import Quantizer, chord, fit_quantizer, unit_vectors
-from skyledger.operators.frames import checkpoint, small_frame
+from skyledger.operators.frames import broadcast_if_small, checkpoint, small_frame
 from skyledger.operators.joins import lookup_join
 
 MIN_COSINE = 0.95

@@ -9,19 +9,20 @@ from collections.abc import Callable, Iterator, Mapping
 from typing import NamedTuple
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
-from skyledger.llm.arrays import text_blocks
+from skyledger.llm.arrays import GOLDEN_RATIO, text_blocks
 from skyledger.llm.frames import stored
 
 HEAD_EVENTS = 1_000_000
 
 _SCORING_BYTES = 512 * 1024
+_TALLY_EVENTS = 1_000_000
+_SLOT_BITS = 22
 _TALLIES = "key long, frequency long, count long"
 _PARTIAL_SUMS = "events long, known long, log10_p double, rare array<long>"
 
@@ -43,9 +44,8 @@ def count_events(docs: DataFrame, events: Events) -> DataFrame:
         for batch in batches:
             for training in (True, False):
                 chosen = batch["text"].filter(pc.equal(batch["training"], training))
-                for texts in text_blocks(chosen) if len(chosen) else ():
-                    keys, times = pc.value_counts(events(texts)[0]).flatten()
-                    counts = pc.multiply(times, int(training))
+                for keys, times in _tallies(chosen, events) if len(chosen) else ():
+                    counts = times * training
                     yield pa.record_batch({"key": keys, "frequency": times, "count": counts})
 
     tallies = docs.select("text", "training").mapInArrow(tally, _TALLIES)
@@ -64,14 +64,17 @@ def sum_events(
     carried = docs.drop("text")
     context = docs.sparkSession.sparkContext
     finders = {name: model.events for name, model in models.items()}
-    heads = {name: context.broadcast(_head(m.table, head_events)) for name, m in models.items()}
+    heads = {
+        name: context.broadcast(tuple(_head(model.table, head_events)))
+        for name, model in models.items()
+    }
 
     def sum_heads(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             result = batch.drop_columns("text")
             for name, events in finders.items():
-                blocks = text_blocks(batch["text"], _SCORING_BYTES)
-                sums = [_partial_sums(*events(texts), heads[name].value) for texts in blocks]
+                head, blocks = _Head(*heads[name].value), text_blocks(batch["text"], _SCORING_BYTES)
+                sums = [_partial_sums(*events(texts), head) for texts in blocks]
                 result = result.append_column(name, pa.concat_arrays(sums))
             yield result
 
@@ -94,30 +97,73 @@ def sum_events(
     return summed.drop("_row")
 
 
-def _head(table: DataFrame, limit: int) -> pd.DataFrame:
-    """The most frequent events, by key. A histogram finds the cut, so nothing is sorted."""
+def _tallies(texts: pa.Array, events: Events) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Distinct keys and their numbers, gathered over the blocks until they reach a fixed size."""
+    keys = times = nothing = np.zeros(0, np.int64)
+    for block in text_blocks(texts):
+        more_keys, more_times = np.unique(events(block)[0], return_counts=True)
+        keys, times = np.concatenate([keys, more_keys]), np.concatenate([times, more_times])
+        # A stable sort merges the two sorted runs in linear time.
+        order = keys.argsort(kind="stable")
+        keys = keys[order]
+        firsts = np.flatnonzero(np.concatenate([[True], keys[1:] != keys[:-1]]))
+        keys, times = keys[firsts], np.add.reduceat(times[order], firsts)
+        if len(keys) >= _TALLY_EVENTS:
+            yield keys, times
+            keys = times = nothing
+    yield keys, times
+
+
+class _Head(NamedTuple):
+    """The frequent events by ascending key. ``slots`` guesses a key's place from its hash."""
+
+    keys: np.ndarray
+    log10_p: np.ndarray
+    known: np.ndarray
+    slots: np.ndarray
+
+    def find(self, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The place of each key, and which of the keys have none."""
+        places = self.slots.take(_slot(keys)).astype(np.int64)
+        if not len(self.keys):
+            return places, np.arange(len(keys))
+        unsure = np.flatnonzero(self.keys.take(places) != keys)
+        places[unsure] = np.searchsorted(self.keys[:-1], keys[unsure])
+        return places, unsure[self.keys[places[unsure]] != keys[unsure]]
+
+
+def _slot(keys: np.ndarray) -> np.ndarray:
+    return (keys.view(np.uint64) * GOLDEN_RATIO >> 64 - _SLOT_BITS).view(np.int64)
+
+
+def _head(table: DataFrame, limit: int) -> _Head:
+    """At most ``limit`` frequent events. A histogram finds the cut, so the table is not sorted."""
     grade = F.floor(8 * F.log2("frequency"))
     lowest, room = float("inf"), limit
     for value, size in sorted(table.groupBy(grade).count().collect(), reverse=True):
         if size > room:
             break
         lowest, room = value, room - size
-    head = table.where(grade >= lowest).selectExpr("key", "log10_p", "count > 0 AS known")
-    return head.toArrow().to_pandas().set_index("key")
+    rows = table.where(grade >= lowest).select("key", "log10_p", F.col("count") > 0, "frequency")
+    keys, log10_p, known, frequency = (each.to_numpy() for each in rows.toArrow().sort_by("key"))
+
+    # Of the keys that share a slot, the most frequent is written last.
+    slots, rarest_first = np.zeros(2**_SLOT_BITS, np.int32), frequency.argsort()
+    slots[_slot(keys[rarest_first])] = rarest_first
+    return _Head(keys, log10_p, known, slots)
 
 
-def _partial_sums(keys: np.ndarray, offsets: np.ndarray, head: pd.DataFrame) -> pa.StructArray:
+def _partial_sums(keys: np.ndarray, offsets: np.ndarray, head: _Head) -> pa.StructArray:
     """Each text's sums over the events in ``head``, and the keys of its other events."""
-    places = head.index.get_indexer(keys)
-    rare = np.flatnonzero(places < 0)
+    places, rare = head.find(keys)
 
-    def per_text(column: str, kind: type) -> np.ndarray:
-        values = head[column].to_numpy()[places] if len(head) else np.zeros(len(keys), kind)
+    def per_text(column: np.ndarray, kind: type) -> np.ndarray:
+        values = column.take(places) if len(column) else np.zeros(len(keys), kind)
         values[rare] = 0
         return np.add.reduceat(values, offsets[:-1], dtype=kind)
 
     rare_keys = pa.ListArray.from_arrays(np.searchsorted(rare, offsets), keys[rare])
+    sums = per_text(head.known, np.int64), per_text(head.log10_p, float)
     return pa.StructArray.from_arrays(
-        [np.diff(offsets), per_text("known", np.int64), per_text("log10_p", float), rare_keys],
-        ["events", "known", "log10_p", "rare"],
+        [np.diff(offsets), *sums, rare_keys], ["events", "known", "log10_p", "rare"]
     )

@@ -9,8 +9,6 @@ from skyledger.operators.components import connected_components
 from skyledger.operators.joins import lookup_join
 from skyledger.sources.folders import shared_folder
 
-MAX_BROADCAST_ROWS = 1_000_000
-
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """The Parquet table ``name`` of a corpus folder."""
@@ -28,11 +26,6 @@ def stored(rows: DataFrame) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(path)
 
 
-def broadcast_if_small(narrow_rows: DataFrame) -> DataFrame:
-    """Mark rows of a few numbers for broadcast if a count allows it; else a join shuffles them."""
-    return F.broadcast(narrow_rows) if narrow_rows.count() <= MAX_BROADCAST_ROWS else narrow_rows
-
-
 def content_key(*values: Column | str) -> Column:
     """A 128-bit hash that stands in for large values in joins and groupings."""
     high, low = (F.xxhash64(F.lit(seed), *values) for seed in (1, 2))

@@ -12,8 +12,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from skyledger.llm.expressions import or_empty
-from skyledger.llm.frames import broadcast_if_small, content_key, running_total, stored
-from skyledger.operators.frames import checkpoint
+from skyledger.llm.frames import content_key, running_total, stored
+from skyledger.operators.frames import broadcast_if_small, checkpoint
 from skyledger.operators.joins import lookup_join
 from skyledger.operators.numbering import number_rows
 

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from skyledger.llm.arrays import split_bytes, text_blocks
 from skyledger.llm.expressions import or_empty
-from skyledger.llm.frames import broadcast_if_small, content_key, stored, with_classes
+from skyledger.llm.frames import content_key, stored, with_classes
 from skyledger.llm.probminhash import (
     probability_jaccard,
     signatures,
@@ -28,6 +28,7 @@ from skyledger.llm.probminhash import (
 )
 from skyledger.llm.tiles import BLOCK_ROWS, Comparison, link_within_groups
 from skyledger.operators.components import connected_components
+from skyledger.operators.frames import broadcast_if_small
 from skyledger.operators.joins import lookup_join
 
 _SIGNING_BYTES = 512 * 1024

@@ -42,12 +42,14 @@ def cut_documents(
     end. Every row is cut, also with a null or repeated id. Other columns are ignored.
     """
     definition = Path(tokenizer_file or default_tokenizer_file()).read_text(encoding="utf-8")
-    shared = docs.sparkSession.sparkContext.broadcast(definition)
+    # A worker process keeps a broadcast value between its tasks, and with it the encoder's cache.
+    per_worker = docs.sparkSession.sparkContext.broadcast({"definition": definition})
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = None
         for batch in batches:
-            encoder, doc_ids = encoder or CachingEncoder(shared.value), batch["doc_id"]
+            if "encoder" not in per_worker.value:
+                per_worker.value["encoder"] = CachingEncoder(per_worker.value["definition"])
+            encoder, doc_ids = per_worker.value["encoder"], batch["doc_id"]
             for texts in text_blocks(batch["text"]):
                 ids, offsets = encoder.encode(texts)
                 ended = np.insert(ids, offsets[1:], end_id)

@@ -12,9 +12,8 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from skyledger.llm.arrays import offsets_of, owners_of, scramble, word_hashes
+from skyledger.llm.arrays import GOLDEN_RATIO, offsets_of, owners_of, scramble, word_hashes
 
-_STRIDE = np.uint64(0x9E3779B97F4A7C15)
 _TAG = np.uint64(0xFF)
 _ARRIVALS_AT_ONCE = 65_536
 _CELLS_AT_ONCE = 2_000_000
@@ -45,7 +44,7 @@ def weighted_shingles(texts: pa.Array, width: int) -> Shingles:
 
     runs = np.zeros(max(len(words) - width + 1, 0), np.uint64)
     for place in range(width):
-        runs = (runs ^ runs >> 29) * _STRIDE + words[place : place + len(runs)]
+        runs = (runs ^ runs >> 29) * GOLDEN_RATIO + words[place : place + len(runs)]
     straddling = offsets_of(sizes)[1:-1, None] - np.arange(1, width)
     hashes, offsets = scramble(np.delete(runs, straddling.ravel())), offsets_of(sizes - width + 1)
 
@@ -90,7 +89,7 @@ def arrivals(
     seeds: np.ndarray, drawn: int, count: int, registers: int
 ) -> tuple[np.ndarray, np.ndarray]:
     """The next ``count`` exponential gaps and registers of each seed, one row per draw."""
-    steps = np.arange(drawn + 1, drawn + count + 1, dtype=np.uint64) * _STRIDE
+    steps = np.arange(drawn + 1, drawn + count + 1, dtype=np.uint64) * GOLDEN_RATIO
     bits = scramble(steps[:, None] + seeds)
     uniform = ((bits >> 24).view(np.int64) + 0.5) * 2.0**-40
     return -np.log(uniform), (bits.view(np.int64) & 0xFFFFFF) * registers >> 24

@@ -1,6 +1,8 @@
 """Token ids for batches of texts, with each distinct word encoded only once."""
 
 import os
+import string
+import struct
 
 import numpy as np
 import pyarrow as pa
@@ -10,13 +12,24 @@ from skyledger.llm.arrays import flat_bytes, split_bytes
 
 ID_TYPE = np.dtype("<u4")
 
-_CACHE_BYTES = 96 * 1024**2
+_CACHE_BYTES = 160 * 1024**2
 _ENTRY_BYTES = 130
-_WORDS_PER_CALL = 4096
 
+_BEFORE, _BETWEEN = 1, 2
+_ASCII_LETTERS = list(string.ascii_letters.encode())
 # Visible ASCII, and the first UTF-8 bytes that no white-space character has.
 _NEVER_SPACE = [*range(0x21, 0x7F), *range(0xC3, 0xE1), *range(0xE4, 0xF5)]
 
+# Byte-level vocabularies spell visible bytes as themselves, and the others from U+0100 on.
+_INVISIBLE_BYTES = [*range(0x21), *range(0x7F, 0xA1), 0xAD]
+_SPELLING = "".join(
+    chr(256 + _INVISIBLE_BYTES.index(byte) if byte in _INVISIBLE_BYTES else byte)
+    for byte in range(256)
+)
+
+# Up to the end of Cyrillic, all versions of Unicode in use agree on what a letter is.
+_LAST_SURE = chr(0x4FF)
+
 
 def default_tokenizer_file() -> str:
     """The byte-level BPE vocabulary in the folder that ``TOKENIZER_DIR`` names."""
@@ -26,17 +39,17 @@ def default_tokenizer_file() -> str:
 class CachingEncoder:
     """Gives the ids of ``Tokenizer.encode`` without special tokens, several times faster.
 
-    Byte-level BPE never merges across the space before a word, so a text can be cut there and its
-    words looked up in a cache of bounded size. Other kinds of tokenizer get their texts whole.
+    Byte-level BPE never merges across the start or the end of a word, so a text can be cut there
+    and its parts looked up in a cache of bounded size. Other tokenizers get their texts whole.
     """
 
     def __init__(self, definition: str) -> None:
-        # Spark already runs one task per core.
-        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._starts_word = _word_starts(self._tokenizer)
+        self._merge = self._tokenizer.model.tokenize
+        self._cuts = _safe_cuts(self._tokenizer)
+        self._is_byte_level = bool(self._cuts.any())
         self._cache: dict[bytes, bytes] = {}
         self._cached_bytes = 0
 
@@ -44,43 +57,56 @@ class CachingEncoder:
         """The ids of all texts end to end, and the offsets between the texts."""
         data, text_offsets = flat_bytes(texts)
         is_cut = np.zeros(len(data) + 1, bool)
-        spaces = np.flatnonzero(data[:-1] == ord(" "))
-        is_cut[spaces] = self._starts_word[data[spaces + 1]]
+        places = self._cuts.take(data[:-1].astype(np.uint16) << 8 | data[1:])
+        is_cut[:-2] = places == _BEFORE
+        is_cut[1:-1] |= places == _BETWEEN
+        # The last byte of a text has been judged by the first of the next.
+        is_cut[text_offsets - 1] = False
         is_cut[text_offsets] = True
         cuts = np.flatnonzero(is_cut)
 
-        words = split_bytes(data, cuts).dictionary_encode()
-        vocabulary = words.dictionary.to_numpy(zero_copy_only=False).tolist()
-        ids, word_offsets = flat_bytes(self._look_up(vocabulary).take(words.indices))
-        offsets = word_offsets[np.searchsorted(cuts, text_offsets)] // ID_TYPE.itemsize
+        self._make_room()
+        parts, cached = split_bytes(data, cuts).dictionary_encode(), self._cache.get
+        distinct = parts.dictionary.to_numpy(zero_copy_only=False)
+        packed = pa.array([cached(part) or self._add(part) for part in distinct], pa.large_binary())
+
+        ids, part_offsets = flat_bytes(packed.take(parts.indices))
+        offsets = part_offsets[np.searchsorted(cuts, text_offsets)] // ID_TYPE.itemsize
         return ids.view(ID_TYPE), offsets
 
-    def _look_up(self, words: list[bytes]) -> pa.Array:
+    def _make_room(self) -> None:
+        """Forget the newer half of a full cache; the frequent words came early."""
         if self._cached_bytes > _CACHE_BYTES:
-            self._cache, self._cached_bytes = {}, 0
-        cache = self._cache
-        unknown = [word for word in words if word not in cache]
-        for start in range(0, len(unknown), _WORDS_PER_CALL):
-            batch = unknown[start : start + _WORDS_PER_CALL]
-            strings = [word.decode(errors="replace") for word in batch]
-            encodings = self._tokenizer.encode_batch_fast(strings, add_special_tokens=False)
-            packed = [np.array(encoding.ids, ID_TYPE).tobytes() for encoding in encodings]
-            cache.update(zip(batch, packed, strict=True))
-            self._cached_bytes += sum(map(len, batch + packed)) + _ENTRY_BYTES * len(batch)
-        return pa.array([cache[word] for word in words], pa.large_binary())
-
-
-def _word_starts(tokenizer: Tokenizer) -> np.ndarray:
-    """For each byte, whether a text may be cut before a space that this byte follows."""
-    starts = np.zeros(256, bool)
+            while self._cached_bytes > _CACHE_BYTES // 2:
+                part, packed = self._cache.popitem()
+                self._cached_bytes -= len(part) + len(packed) + _ENTRY_BYTES
+
+    def _add(self, part: bytes) -> bytes:
+        text = part.decode(errors="replace")
+        is_word = text.removeprefix(" ").isalpha() and (text.isascii() or max(text) <= _LAST_SURE)
+        if is_word and self._is_byte_level:
+            # Splitting is the slowest step of the tokenizer, and one word needs none.
+            ids = [token.id for token in self._merge(part.decode("latin-1").translate(_SPELLING))]
+        else:
+            ids = self._tokenizer.encode(text, add_special_tokens=False).ids
+        packed = self._cache[part] = struct.pack(f"<{len(ids)}I", *ids)
+        self._cached_bytes += len(part) + len(packed) + _ENTRY_BYTES
+        return packed
+
+
+def _safe_cuts(tokenizer: Tokenizer) -> np.ndarray:
+    """For every two bytes, whether a cut before or between them leaves a text's ids as they are."""
+    safe = np.zeros((256, 256), np.uint8)
     splitter, added = tokenizer.pre_tokenizer, tokenizer.get_added_tokens_decoder().values()
     if (
         tokenizer.normalizer is None
         and isinstance(splitter, pre_tokenizers.ByteLevel)
         and splitter.use_regex
         and not splitter.add_prefix_space
-        and not any(token.rstrip or " " in token.content for token in added)
+        and all(token.content[0] in string.punctuation and not token.rstrip for token in added)
     ):
-        starts[_NEVER_SPACE] = True
-        starts[[token.content.encode()[0] for token in added]] = False
-    return starts
+        safe[np.ix_(list(b" \n"), _NEVER_SPACE)] = _BEFORE
+        safe[np.ix_(_ASCII_LETTERS, list(string.punctuation.encode()))] = _BETWEEN
+        for token in (list(token.content.encode()) for token in added):
+            safe[:, token[0]] = safe[token[:-1], token[1:]] = 0
+    return safe

@@ -91,10 +91,13 @@ def station_records(
 
 def ingestion_metrics(history: DataFrame, landed: DataFrame, now: datetime) -> DataFrame:
     """Size, date range and update time of both raw tables; the history counts as updated now."""
-    extents = {
-        "historical": table_extent(history).withColumn("updated_at", instant(now)),
-        "streaming": table_extent(landed, F.max("ingested_at").alias("updated_at")),
-    }
+    landed_extent = table_extent(landed, F.max("ingested_at").alias("updated_at"))
+    return metrics_of_extents(table_extent(history), landed_extent, now)
+
+
+def metrics_of_extents(history: DataFrame, landed: DataFrame, now: datetime) -> DataFrame:
+    """One row of figures about each raw table as metrics; ``landed`` brings its ``updated_at``."""
+    extents = {"historical": history.withColumn("updated_at", instant(now)), "streaming": landed}
     return union_labelled(extents, "source_type").select(instant(now).alias("metric_time"), "*")
 
 

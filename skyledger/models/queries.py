@@ -10,67 +10,75 @@ from skyledger.models.staging import flatten_location
 from skyledger.models.stations import with_listing_as_of, with_region
 from skyledger.plans.build import build_models
 from skyledger.plans.registry import LANDED
-from skyledger.plans.warehouse import Warehouse
+from skyledger.plans.warehouse import Location, Warehouse
 from skyledger.schemas import MESSAGE_ID, STATION_DAY
 
 
-def observations_all(spark: SparkSession, folder: str) -> DataFrame:
+def observations_all(spark: SparkSession, folder: Location) -> DataFrame:
     """History and landed rows, unfiltered; the session also gains the view of the same name."""
     Warehouse(spark, folder).read("observations_all").createOrReplaceTempView("observations_all")
     return flatten_location(spark.table("observations_all"))
 
 
-def stage_observations(spark: SparkSession, folder: str, now: datetime = DEFAULT_NOW) -> DataFrame:
+def stage_observations(
+    spark: SparkSession, folder: Location, now: datetime = DEFAULT_NOW
+) -> DataFrame:
     """History and landed rows in one schema, tagged by source and limited to valid dates."""
     return Warehouse(spark, folder, now).read("stage_observations")
 
 
-def stage_stations(spark: SparkSession, folder: str, now: datetime = DEFAULT_NOW) -> DataFrame:
+def stage_stations(spark: SparkSession, folder: Location, now: datetime = DEFAULT_NOW) -> DataFrame:
     """The station list with trimmed names and without empty ids."""
     return Warehouse(spark, folder, now).read("stage_stations")
 
 
-def enrich_observations(spark: SparkSession, folder: str, now: datetime = DEFAULT_NOW) -> DataFrame:
+def enrich_observations(
+    spark: SparkSession, folder: Location, now: datetime = DEFAULT_NOW
+) -> DataFrame:
     """Plausible observations in everyday units, with calendar and country columns."""
     return _build("enrich_observations", Warehouse.sandbox(spark, folder, now))
 
 
-def station_yearly(spark: SparkSession, folder: str, now: datetime = DEFAULT_NOW) -> DataFrame:
+def station_yearly(spark: SparkSession, folder: Location, now: datetime = DEFAULT_NOW) -> DataFrame:
     """Each station's year: temperatures, rain, wind and counts of notable days."""
     return _build("station_yearly", Warehouse.sandbox(spark, folder, now))
 
 
 def global_temperature_yearly(
-    spark: SparkSession, folder: str, now: datetime = DEFAULT_NOW
+    spark: SparkSession, folder: Location, now: datetime = DEFAULT_NOW
 ) -> DataFrame:
     """The mart of global temperature and precipitation per year."""
     return _build("global_temperature_yearly", Warehouse.sandbox(spark, folder, now))
 
 
-def extreme_events(spark: SparkSession, folder: str, now: datetime = DEFAULT_NOW) -> DataFrame:
+def extreme_events(spark: SparkSession, folder: Location, now: datetime = DEFAULT_NOW) -> DataFrame:
     """The mart of readings with extreme heat, cold, rain or snow, or a tornado."""
     return _build("extreme_events", Warehouse.sandbox(spark, folder, now))
 
 
 def precipitation_by_country(
-    spark: SparkSession, folder: str, now: datetime = DEFAULT_NOW
+    spark: SparkSession, folder: Location, now: datetime = DEFAULT_NOW
 ) -> DataFrame:
     """The mart of yearly precipitation per country."""
     return _build("precipitation_by_country", Warehouse.sandbox(spark, folder, now))
 
 
-def station_records(spark: SparkSession, folder: str, now: datetime = DEFAULT_NOW) -> DataFrame:
+def station_records(
+    spark: SparkSession, folder: Location, now: datetime = DEFAULT_NOW
+) -> DataFrame:
     """The mart of the 500 stations with the highest all-time maximum."""
     return _build("station_records", Warehouse.sandbox(spark, folder, now))
 
 
-def ingestion_metrics(spark: SparkSession, folder: str, now: datetime = DEFAULT_NOW) -> DataFrame:
+def ingestion_metrics(
+    spark: SparkSession, folder: Location, now: datetime = DEFAULT_NOW
+) -> DataFrame:
     """The mart with size, date range and update time of both raw observation tables."""
     return _build("ingestion_metrics", Warehouse.sandbox(spark, folder, now))
 
 
 def enrich_with_stations(
-    spark: SparkSession, folder: str, now: datetime = DEFAULT_NOW
+    spark: SparkSession, folder: Location, now: datetime = DEFAULT_NOW
 ) -> DataFrame:
     """Every reading with its station's country and region from the station list."""
     read = Warehouse(spark, folder, now).read
@@ -80,7 +88,7 @@ def enrich_with_stations(
     return with_region(readings, read("stage_stations"))
 
 
-def readings_with_station_version(spark: SparkSession, folder: str) -> DataFrame:
+def readings_with_station_version(spark: SparkSession, folder: Location) -> DataFrame:
     """Every landed row with the station attributes that were on record on its observation day."""
     read = Warehouse(spark, folder).read
     return with_listing_as_of(read(LANDED), read("station_snapshots")).select(

@@ -40,14 +40,25 @@ def observations_all(history: DataFrame, landed: DataFrame) -> DataFrame:
 
 def stage_landed(landed: DataFrame, as_of: date | Column, keep: Sequence[str] = ()) -> DataFrame:
     """The landed stream's part of :func:`stage_observations`."""
-    return _stage(in_history_shape(landed, keep), "streaming", as_of, keep)
+    return _tag(in_history_shape(landed, keep), "streaming", keep).where(is_staged(as_of))
 
 
 def stage_observations(
     history: DataFrame, landed: DataFrame, as_of: date, keep: Sequence[str] = ()
 ) -> DataFrame:
     """Both raw tables from 1900 up to ``as_of``, tagged by source. Repeated rows stay."""
-    return _stage(history, "historical", as_of, keep).unionByName(stage_landed(landed, as_of, keep))
+    return tag_observations(history, landed, keep).where(is_staged(as_of))
+
+
+def tag_observations(history: DataFrame, landed: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """The columns of :func:`stage_observations`, for the rows of any date."""
+    streamed = _tag(in_history_shape(landed, keep), "streaming", keep)
+    return _tag(history, "historical", keep).unionByName(streamed)
+
+
+def is_staged(as_of: date | Column) -> Column:
+    """Whether a row is dated from 1900 up to ``as_of``."""
+    return F.col("obs_date").between(FIRST_STAGED_DAY, as_of)
 
 
 def stage_stations(stations: DataFrame) -> DataFrame:
@@ -61,7 +72,12 @@ def stage_stations(stations: DataFrame) -> DataFrame:
 
 def enrich_observations(staged: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """Readings: staged rows with a possible maximum temperature, in everyday units."""
-    return staged.where(is_plausible_temperature("temp_max")).select(
+    return in_everyday_units(staged.where(is_plausible_temperature("temp_max")), keep)
+
+
+def in_everyday_units(staged: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """The columns of :func:`enrich_observations`, for every row."""
+    return staged.select(
         *STATION_DAY,
         F.year("obs_date").alias("year"),
         F.month("obs_date").alias("month"),
@@ -85,8 +101,8 @@ def enrich_observations(staged: DataFrame, keep: Sequence[str] = ()) -> DataFram
     )
 
 
-def _stage(rows: DataFrame, source: str, as_of: date | Column, keep: Sequence[str]) -> DataFrame:
-    return rows.where(F.col("obs_date").between(FIRST_STAGED_DAY, as_of)).select(
+def _tag(rows: DataFrame, source: str, keep: Sequence[str]) -> DataFrame:
+    return rows.select(
         *STATION_DAY,
         *MEASURES,
         F.col("location.lon").alias("longitude"),

@@ -1,18 +1,23 @@
 """What became of the messages in the log: landed in time, late, dead-lettered, waiting or lost."""
 
+from collections.abc import Mapping
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import NumericType
 
 from skyledger.functions.clock import utc_day
+from skyledger.ingest.messages import field_name, is_one_object, json_types
+from skyledger.operators.frames import small_frame
 from skyledger.operators.gaps import gaps_between, unbroken_spans
-from skyledger.schemas import MESSAGE_ID
+from skyledger.schemas import MESSAGE_ID, MESSAGE_READING
 
 LANDING_DEADLINE = timedelta(minutes=5)
 LAG_ALERT_MESSAGES = 1_000_000
 
 _OFFSETS_PER_BLOCK = 1 << 22
+_MICROS_PER_MINUTE = 60_000_000
 
 
 def partition_offsets(landed: DataFrame) -> DataFrame:
@@ -41,6 +46,78 @@ def consumer_lag(
     )
 
 
+def last_messages(spark: SparkSession, end_offsets: Mapping[int, int]) -> DataFrame:
+    """A broker's end offsets by partition, as a stand-in for the log when measuring the lag."""
+    last = [(int(partition), end - 1) for partition, end in end_offsets.items()]
+    return small_frame(spark, last, "topic_partition long, topic_offset long")
+
+
+def lag_timeline(
+    reports: DataFrame, landed: DataFrame, alert_above: int = LAG_ALERT_MESSAGES
+) -> DataFrame:
+    """The backlog at the end of every minute in which a message was sent or landed.
+
+    Each partition adds only the changes of its lag, so quiet ones need no rows.
+    """
+
+    def by_minute(rows: DataFrame, time: str, offset: str) -> DataFrame:
+        micros = F.unix_micros(time)
+        minute = F.timestamp_micros(micros + F.pmod(-micros, _MICROS_PER_MINUTE)).alias("check_time")
+        return rows.select("topic_partition", minute, F.col("topic_offset").alias(offset))
+
+    # Both windows have one row per minute of the calendar.
+    of_partition = Window.partitionBy("topic_partition").orderBy("check_time")
+    of_topic = Window.orderBy("check_time")
+
+    def change_of(value: Column) -> Column:
+        return value - F.lag(value, default=0).over(of_partition)
+
+    backlog = F.max("sent").over(of_partition) - F.max("landed").over(of_partition)
+    return (
+        by_minute(reports, "produced_at", "sent")
+        .unionByName(by_minute(landed, "ingested_at", "landed"), allowMissingColumns=True)
+        .groupBy("topic_partition", "check_time")
+        .agg(F.max("sent").alias("sent"), F.max("landed").alias("landed"))
+        .withColumn("lag", F.greatest(backlog, F.lit(0)))
+        .withColumn("growth", change_of(F.col("lag")))
+        .withColumn("fell_behind", change_of((F.col("lag") > 0).cast("long")))
+        .groupBy("check_time")
+        .agg(F.sum("growth").alias("growth"), F.sum("fell_behind").alias("fell_behind"))
+        .select(
+            "check_time",
+            F.sum("growth").over(of_topic).alias("total_lag"),
+            F.sum("fell_behind").over(of_topic).alias("lagging_partitions"),
+        )
+        .withColumn("alert", F.col("total_lag") > alert_above)
+    )
+
+
+def schema_drift(messages: DataFrame) -> DataFrame:
+    """Each field and JSON type in use, since when, and whether the message format expects it."""
+    declared = {
+        field_name(field.name): "number" if isinstance(field.dataType, NumericType) else "string"
+        for field in MESSAGE_READING
+    }
+    expected = F.map_from_arrays(F.lit(list(declared)), F.lit(list(declared.values())))
+    expected = expected[F.col("field_name")]
+    status = (
+        F.when(expected.isNull(), "unknown")
+        .when(F.col("json_type").isin(expected, "null"), "expected")
+        .otherwise("wrong_type")
+    )
+    return (
+        messages.where(is_one_object("msg_value"))
+        .select(F.inline(json_types("msg_value")), "produced_at")
+        .groupBy("field_name", "json_type")
+        .agg(
+            status.alias("status"),
+            F.count("*").alias("message_count"),
+            F.min("produced_at").alias("first_seen_at"),
+            F.max("produced_at").alias("last_seen_at"),
+        )
+    )
+
+
 def lost_offset_ranges(landed: DataFrame, dead_letters: DataFrame) -> DataFrame:
     """The ranges of offsets, between two that were seen, that are in neither table."""
     seen = landed.select(*MESSAGE_ID).union(dead_letters.select(*MESSAGE_ID))

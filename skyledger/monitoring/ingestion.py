@@ -71,23 +71,28 @@ def ingestion_stalls(
 
 def data_freshness(metrics: DataFrame, now: datetime) -> DataFrame:
     """The staleness of each source in the ingestion metrics. Never updated counts as too stale."""
-    staleness = seconds_between(F.col("updated_at"), instant(now))
-    return metrics.select(
-        "source_type",
-        "total_rows",
-        "updated_at",
-        staleness.alias("staleness_sec"),
-        F.coalesce(staleness > FRESHNESS_OBJECTIVE_SEC, F.lit(True)).alias("violates_slo"),
-    )
+    return _with_staleness(metrics.select("source_type", "total_rows", "updated_at"), now)
+
+
+def update_times(landed: DataFrame, built_at: datetime) -> DataFrame:
+    """The ``updated_at`` that ingestion metrics would give each source, without the history."""
+    times = landed.agg(F.array(instant(built_at), F.max("ingested_at")).alias("times"))
+    return times.select(F.explode("times").alias("updated_at"))
 
 
 def freshness_alert(metrics: DataFrame, now: datetime) -> DataFrame:
     """One row. The stalest source decides the alert, and the freshest the objective."""
     staleness = F.col("staleness_sec")
     stalest = F.when(F.bool_and(staleness.isNotNull()), F.greatest(F.max(staleness), F.lit(0)))
-    return data_freshness(metrics, now).agg(
+    return _with_staleness(metrics, now).agg(
         stalest.alias("stalest_seconds"),
         F.when(stalest <= FRESHNESS_ALERT_SEC, "OK").otherwise("ALERT").alias("status"),
         F.min(staleness).alias("freshest_seconds"),
         F.bool_and("violates_slo").alias("violates_slo"),
     )
+
+
+def _with_staleness(metrics: DataFrame, now: datetime) -> DataFrame:
+    staleness = seconds_between(F.col("updated_at"), instant(now))
+    violates = F.coalesce(staleness > FRESHNESS_OBJECTIVE_SEC, F.lit(True))
+    return metrics.withColumns({"staleness_sec": staleness, "violates_slo": violates})

@@ -1,5 +1,6 @@
 """Named monitoring queries over a warehouse or a folder of delivered files."""
 
+from collections.abc import Mapping
 from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
@@ -7,36 +8,40 @@ from pyspark.sql import DataFrame, SparkSession
 from skyledger.functions.clock import DEFAULT_NOW
 from skyledger.monitoring import deliveries, ingestion, objectives
 from skyledger.plans.registry import HISTORY, LANDED, MESSAGES
-from skyledger.plans.warehouse import Warehouse
+from skyledger.plans.warehouse import Location, Warehouse
 
 _ONE_HOUR_LATER = DEFAULT_NOW + timedelta(hours=1)
 _TWO_HOURS_LATER = DEFAULT_NOW + timedelta(hours=2)
 
 
-def health_check(spark: SparkSession, folder: str) -> DataFrame:
+def health_check(spark: SparkSession, folder: Location) -> DataFrame:
     """The size of both raw observation tables and the last landing time."""
     read = Warehouse(spark, folder).read
     return ingestion.health_check(read(HISTORY), read(LANDED))
 
 
-def ingestion_rate(spark: SparkSession, folder: str, now: datetime = DEFAULT_NOW) -> DataFrame:
+def ingestion_rate(spark: SparkSession, folder: Location, now: datetime = DEFAULT_NOW) -> DataFrame:
     """The rows landed per second over the last minute."""
     return ingestion.ingestion_rate(Warehouse(spark, folder).read(LANDED), now)
 
 
-def ingestion_timeline(spark: SparkSession, folder: str, now: datetime = DEFAULT_NOW) -> DataFrame:
+def ingestion_timeline(
+    spark: SparkSession, folder: Location, now: datetime = DEFAULT_NOW
+) -> DataFrame:
     """The rows landed per minute over ten minutes, and per second over five."""
     return ingestion.ingestion_timeline(Warehouse(spark, folder).read(LANDED), now)
 
 
-def ingestion_stalls(spark: SparkSession, folder: str, now: datetime = DEFAULT_NOW) -> DataFrame:
+def ingestion_stalls(
+    spark: SparkSession, folder: Location, now: datetime = DEFAULT_NOW
+) -> DataFrame:
     """Every period of more than five minutes in which nothing landed."""
     return ingestion.ingestion_stalls(Warehouse(spark, folder).read(LANDED), now)
 
 
 def data_freshness(
     spark: SparkSession,
-    folder: str,
+    folder: Location,
     now: datetime = _ONE_HOUR_LATER,
     built_at: datetime = DEFAULT_NOW,
 ) -> DataFrame:
@@ -50,7 +55,7 @@ def data_freshness(
 
 def freshness_alert(
     spark: SparkSession,
-    folder: str,
+    folder: Location,
     now: datetime = _TWO_HOURS_LATER,
     built_at: datetime = DEFAULT_NOW,
 ) -> DataFrame:
@@ -58,60 +63,92 @@ def freshness_alert(
 
     ``built_at`` dates the ingestion metrics if ``folder`` does not hold them already.
     """
-    metrics = Warehouse(spark, folder, built_at).read("ingestion_metrics")
-    return ingestion.freshness_alert(metrics, now)
+    return ingestion.freshness_alert(_update_times(Warehouse(spark, folder, built_at)), now)
 
 
-def partition_offsets(spark: SparkSession, folder: str) -> DataFrame:
+def partition_offsets(spark: SparkSession, folder: Location) -> DataFrame:
     """The latest landed offset and the row count of each topic partition."""
     return deliveries.partition_offsets(Warehouse(spark, folder).read(LANDED))
 
 
-def consumer_lag(spark: SparkSession, folder: str) -> DataFrame:
-    """How far the landing table is behind the message log; alerts above a million messages."""
+def consumer_lag(
+    spark: SparkSession, folder: Location, end_offsets: Mapping[int, int] | None = None
+) -> DataFrame:
+    """How far the landing table is behind the stored log, or a topic's ``end_offsets``."""
+    warehouse = Warehouse(spark, folder)
+    return deliveries.consumer_lag(_log(warehouse, end_offsets), warehouse.read(LANDED))
+
+
+def lag_timeline(spark: SparkSession, folder: Location) -> DataFrame:
+    """How the backlog built up and drained, minute by minute, by the sender's reports."""
     read = Warehouse(spark, folder).read
-    return deliveries.consumer_lag(read(MESSAGES), read(LANDED))
+    return deliveries.lag_timeline(read("delivery_reports"), read(LANDED))
+
+
+def message_schema_drift(spark: SparkSession, folder: Location) -> DataFrame:
+    """The fields and JSON types that senders really use, against the declared message format."""
+    return deliveries.schema_drift(Warehouse(spark, folder).read(MESSAGES))
 
 
-def lost_offset_ranges(spark: SparkSession, folder: str) -> DataFrame:
+def lost_offset_ranges(spark: SparkSession, folder: Location) -> DataFrame:
     """The offset ranges that neither landed nor became dead letters."""
     read = Warehouse(spark, folder).read
     return deliveries.lost_offset_ranges(read(LANDED), read("dead_letters"))
 
 
-def dead_letter_summary(spark: SparkSession, folder: str) -> DataFrame:
+def dead_letter_summary(spark: SparkSession, folder: Location) -> DataFrame:
     """Rejected messages per day and error, to show when a sender began to misbehave."""
     return deliveries.dead_letter_summary(Warehouse(spark, folder).read("dead_letters"))
 
 
-def latency_p95(spark: SparkSession, folder: str, now: datetime = DEFAULT_NOW) -> DataFrame:
+def latency_p95(spark: SparkSession, folder: Location, now: datetime = DEFAULT_NOW) -> DataFrame:
     """The 95th percentile duration of the last day's mart queries, against five seconds."""
     return objectives.latency_p95(Warehouse(spark, folder).read("request_log"), now)
 
 
-def insert_activity(spark: SparkSession, folder: str, now: datetime = DEFAULT_NOW) -> DataFrame:
+def insert_activity(
+    spark: SparkSession, folder: Location, now: datetime = DEFAULT_NOW
+) -> DataFrame:
     """The number and mean duration of insert log entries in the last five minutes."""
     return objectives.insert_activity(Warehouse(spark, folder).read("request_log"), now)
 
 
-def message_completeness(spark: SparkSession, folder: str) -> DataFrame:
+def message_completeness(spark: SparkSession, folder: Location) -> DataFrame:
     """The daily share of messages that landed within five minutes, against 99 percent."""
     read = Warehouse(spark, folder).read
     return objectives.message_completeness(read("delivery_reports"), read(LANDED))
 
 
-def run_availability(spark: SparkSession, folder: str) -> DataFrame:
+def run_availability(spark: SparkSession, folder: Location) -> DataFrame:
     """The share of successful runs over a rolling seven days, against 99 percent."""
     return objectives.run_availability(Warehouse(spark, folder).read("job_runs"))
 
 
-def slo_report(spark: SparkSession, folder: str, now: datetime = DEFAULT_NOW) -> DataFrame:
+def slo_report(spark: SparkSession, folder: Location, now: datetime = DEFAULT_NOW) -> DataFrame:
     """Freshness, availability, completeness and query speed against their objectives."""
     tables = (LANDED, "job_runs", "delivery_reports", "request_log")
     return objectives.slo_report(*map(Warehouse(spark, folder).read, tables), now)
 
 
-def alert_status(spark: SparkSession, folder: str, now: datetime = DEFAULT_NOW) -> DataFrame:
+def alert_status(
+    spark: SparkSession,
+    folder: Location,
+    now: datetime = DEFAULT_NOW,
+    end_offsets: Mapping[int, int] | None = None,
+) -> DataFrame:
     """The alert rules for stalled ingestion, consumer lag and stale data, and which are firing."""
-    tables = (MESSAGES, LANDED, "ingestion_metrics")
-    return objectives.alert_status(*map(Warehouse(spark, folder, now).read, tables), now)
+    warehouse = Warehouse(spark, folder, now)
+    log, landed = _log(warehouse, end_offsets), warehouse.read(LANDED)
+    return objectives.alert_status(log, landed, _update_times(warehouse), now)
+
+
+def _log(warehouse: Warehouse, end_offsets: Mapping[int, int] | None) -> DataFrame:
+    if end_offsets is None:
+        return warehouse.read(MESSAGES)
+    return deliveries.last_messages(warehouse.spark, end_offsets)
+
+
+def _update_times(warehouse: Warehouse) -> DataFrame:
+    if warehouse.table("ingestion_metrics").exists():
+        return warehouse.read("ingestion_metrics")
+    return ingestion.update_times(warehouse.read(LANDED), warehouse.now)

@@ -166,3 +166,25 @@ FROM (
     SELECT 'data_stale', CASE WHEN idle IS NOT NULL THEN greatest(idle, 0) END, 7200e0
     FROM ({_IDLE_SECONDS}))
 """
+
+LAG_TIMELINE = """
+WITH facts AS (
+    SELECT topic_partition, (micros + 59999999) // 60000000 AS minute, max(sent) AS sent,
+           max(landed) AS landed
+    FROM (
+        SELECT topic_partition, epoch_us(produced_at) AS micros, topic_offset AS sent
+        FROM delivery_reports
+        UNION ALL BY NAME
+        SELECT topic_partition, epoch_us(ingested_at) AS micros, topic_offset AS landed
+        FROM observations_streaming)
+    GROUP BY ALL
+)
+SELECT make_timestamp(minute * 60000000) AS check_time, sum(lag)::BIGINT AS total_lag,
+       count(*) FILTER (lag > 0) AS lagging_partitions, total_lag > 1000000 AS alert
+FROM (
+    SELECT minute, greatest(max(sent) OVER so_far - max(landed) OVER so_far, 0) AS lag
+    FROM (SELECT DISTINCT minute FROM facts) CROSS JOIN (SELECT DISTINCT topic_partition FROM facts)
+    LEFT JOIN facts USING (minute, topic_partition)
+    WINDOW so_far AS (PARTITION BY topic_partition ORDER BY minute))
+GROUP BY minute
+"""

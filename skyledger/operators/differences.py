@@ -7,6 +7,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, StructType
 
+from skyledger.operators.frames import broadcast_if_small, checkpoint
+
 _BUCKETS = 1024
 
 
@@ -26,20 +28,14 @@ def count_differences(left: DataFrame, right: DataFrame) -> Difference:
     Only the rows of the other buckets are shuffled and matched value by value.
     """
     columns = left.columns
-    row_hash = F.xxhash64(*_with_null_marks(F.struct(*columns), left.schema))
     sign = F.col("_sign")
-    rows = (
-        left.withColumn("_sign", F.lit(1))
-        .unionByName(right.withColumn("_sign", F.lit(-1)))
-        .withColumn("_hash", row_hash)
-        .withColumn("_bucket", F.pmod("_hash", F.lit(_BUCKETS)))
-    )
+    rows = _signed(left, right).withColumn("_bucket", F.pmod("_hash", F.lit(_BUCKETS)))
     buckets = (
         rows.groupBy("_bucket")
         .agg(
             F.count_if(sign > 0).alias("left"),
             F.count_if(sign < 0).alias("right"),
-            F.sum(F.col("_hash").cast("decimal(20)") * sign).alias("balance"),
+            _balance(),
         )
         .collect()
     )
@@ -51,6 +47,31 @@ def count_differences(left: DataFrame, right: DataFrame) -> Difference:
     return Difference(sum(b.left for b in buckets), sum(b.right for b in buckets), mismatched)
 
 
+def missing_rows(wanted: DataFrame, held: DataFrame, by: str) -> DataFrame:
+    """``wanted.exceptAll(held)`` for large tables that differ in few values of the column ``by``.
+
+    Only the rows of those values are shuffled. The column must not be null.
+    """
+    sums = _signed(wanted, held).groupBy(by).agg(_balance(), F.max("_sign").alias("_sign"))
+    unequal = checkpoint(sums.where((F.col("balance") != 0) & (F.col("_sign") > 0)).select(by))
+    unequal = broadcast_if_small(unequal)
+    left, right = (rows.join(unequal, by, "left_semi") for rows in (wanted, held))
+    return left.select(*wanted.columns).exceptAll(right.select(*wanted.columns))
+
+
+def _signed(left: DataFrame, right: DataFrame) -> DataFrame:
+    """The rows of both sides, each with its ``_hash`` and a ``_sign`` of 1 or -1."""
+    return (
+        left.withColumn("_sign", F.lit(1))
+        .unionByName(right.withColumn("_sign", F.lit(-1)))
+        .withColumn("_hash", F.xxhash64(*_with_null_marks(F.struct(*left.columns), left.schema)))
+    )
+
+
+def _balance() -> Column:
+    return F.sum(F.col("_hash").cast("decimal(20)") * F.col("_sign")).alias("balance")
+
+
 def _with_null_marks(value: Column, kind: DataType) -> Iterator[Column]:
     """The parts of a value, and whether each is null, since Spark's hash passes over nulls."""
     yield value.isNull()

@@ -1,13 +1,15 @@
 """Consecutive numbers for groups that are too large for one task."""
 
+import re
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from skyledger.operators.frames import checkpoint
+from skyledger.operators.frames import broadcast_if_small, checkpoint
 
-_MAX_BROADCAST_SHIFTS = 1_000_000
+_IDS_PER_TASK = 2**33
+_DEALS_ROWS_ANEW = re.compile("Exchange|Limit|TakeOrdered|Coalesce|LocalTableScan")
 
 
 def number_rows(
@@ -33,14 +35,50 @@ def number_rows(
             F.monotonically_increasing_id().alias("_id"),
         )
     )
-    shifts = checkpoint(_shifts(numbered, within))
-    if shifts.count() <= _MAX_BROADCAST_SHIFTS:
-        shifts = F.broadcast(shifts)
+    shifts = broadcast_if_small(checkpoint(_shifts(numbered, within)))
     return numbered.join(shifts, [*within, "_range"]).select(
         *rows.columns, (F.col("_id") + F.col("_shift")).alias(name)
     )
 
 
+def with_fixed_tasks(rows: DataFrame) -> DataFrame:
+    """``rows`` in a form that gives each task the same rows on every pass, as a plain scan does."""
+    plan = rows._jdf.queryExecution().executedPlan().toString()
+    return checkpoint(rows) if _DEALS_ROWS_ANEW.search(plan) else rows
+
+
+def number_counted_rows(
+    rows: DataFrame, sizes: DataFrame, name: str, group: str, order_by: Sequence[str] = ()
+) -> DataFrame:
+    """Number the rows of each ``group`` from 0, task by task, without storing or shuffling them.
+
+    ``sizes`` has the ``row_count`` of each group in each ``task``, from an earlier and narrower
+    pass. If the rows are not spread over the tasks as counted, the job fails and numbers nothing.
+    """
+
+    def rows_before(within: str, by: str) -> Column:
+        return F.sum("row_count").over(Window.partitionBy(within).orderBy(by)) - F.col("row_count")
+
+    shifts = checkpoint(
+        sizes.select(
+            F.col("task").alias("_task"),
+            group,
+            F.col("row_count").alias("_size"),
+            rows_before("task", group).alias("_in_task"),
+            rows_before(group, "task").alias("_in_group"),
+        )
+    )
+    shifts = broadcast_if_small(shifts)
+    placed = rows.sortWithinPartitions(group, *order_by).withColumns(
+        {"_task": F.spark_partition_id(), "_row": F.monotonically_increasing_id() % _IDS_PER_TASK}
+    )
+    rank = F.col("_row") - F.col("_in_task")
+    number = F.when(rank.between(0, F.col("_size") - 1), F.col("_in_group") + rank).otherwise(
+        F.raise_error("the rows changed their tasks between two passes; checkpoint them first")
+    )
+    return placed.join(shifts, ["_task", group], "left").select(*rows.columns, number.alias(name))
+
+
 def first_rows(rows: DataFrame, count: int, order_by: Sequence[str]) -> DataFrame:
     """The first ``count`` rows, still distributed; ``limit`` would gather them in one task."""
     return number_rows(rows, "_place", order_by).where(F.col("_place") < count).drop("_place")

@@ -1,46 +1,148 @@
 """A user's own SQL over the warehouse."""
 
 import re
+from collections import defaultdict
+from collections.abc import Collection, Iterator, Mapping
 from contextlib import suppress
+from datetime import date
+from typing import Any
 
-from pyspark.errors import ParseException
+from pyspark.errors import ParseException, PySparkException
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from skyledger.plans.registry import TABLES
-from skyledger.plans.warehouse import Warehouse
+from skyledger.plans.registry import NAMESPACES, TABLES
+from skyledger.plans.warehouse import Warehouse, common_years
+from skyledger.sources.tables import Table
 
 MAX_ROWS = 10_000
 
+# Plan nodes through which a query runs a shell command or calls a Java method.
+_RUNS_CODE = re.compile(
+    r'"class":"org\.apache\.spark\.sql\.catalyst\.[\w.]+'
+    r'\.(ScriptTransformation|CallMethodViaReflection|TryReflect)"'
+)
+
+# Strings and comments come first, so that what looks like a name inside them is passed over.
+_QUALIFIED_NAME = re.compile(
+    r"""'(?:[^'\\]|\\.)*'|"(?:[^"\\]|\\.)*"|--[^\n]*|/\*.*?\*/"""
+    rf"|(?<![\w.`])(`?)(?P<layer>{'|'.join(NAMESPACES)})\1\s*\.\s*(`?)(?P<table>\w+)\3",
+    re.IGNORECASE | re.DOTALL,
+)
+
 
 class NotAQueryError(ValueError):
     """The text is not a single query that only reads."""
 
 
-def run_sql(warehouse: Warehouse, text: str, max_rows: int = MAX_ROWS) -> DataFrame:
-    """The first ``max_rows`` rows of a query, in which every table and model goes by its name.
+def run_sql(warehouse: Warehouse, text: str, max_rows: int | None = MAX_ROWS) -> DataFrame:
+    """The first ``max_rows`` rows of a query, or all of them for ``None``.
 
-    Statements that change data or settings are refused. That guards against mistakes; it does not
-    confine a user to the warehouse, since Spark SQL can read any path that the session can.
+    Every table and model goes by its name, with or without its layer, as in ``marts.extreme_events``.
+    Filters on ``obs_date`` leave the other years of stored tables unread.
+
+    Statements that change data or settings, and queries that run scripts or Java methods, are
+    refused. That does not confine a user to the warehouse, since Spark SQL can read any path that
+    the session can.
     """
+    layers = {name: spec.namespace for name, spec in TABLES.items()} | _stored_layers(warehouse)
+
+    def unqualified(name: re.Match) -> str:
+        known = name["table"] and layers.get(name["table"].lower()) == name["layer"].lower()
+        return name["table"] if known else name[0]
+
+    text = _QUALIFIED_NAME.sub(unqualified, text)
+    # Listing a large table takes time, so only those whose names occur in the text are opened.
+    mentioned = sorted(layers.keys() & set(re.findall(r"\w+", text.lower())))
+    rows = _plan(warehouse, text, mentioned)
+    if _RUNS_CODE.search(rows._jdf.queryExecution().analyzed().toJSON()):
+        raise NotAQueryError("a query may not run scripts or call Java methods")
+    if years := _years_needed(warehouse, rows):
+        rows = _plan(_Narrowed(warehouse, years), text, mentioned)
+    return rows if max_rows is None else rows.limit(max_rows)
+
+
+class _Narrowed(Warehouse):
+    """A warehouse that reads only the given years of some of its tables."""
+
+    def __init__(self, whole: Warehouse, years: Mapping[str, Collection[int]]) -> None:
+        super().__init__(whole.spark, whole, whole.now)
+        self._years = years
+
+    def read(self, name: str, years: Collection[int] | None = None) -> DataFrame:
+        return super().read(name, common_years(years, self._years.get(name)))
+
+
+def _stored_layers(warehouse: Warehouse | None) -> dict[str, str]:
+    return _stored_layers(warehouse.base) | warehouse.stored_tables() if warehouse else {}
+
+
+def _plan(warehouse: Warehouse, text: str, names: Collection[str]) -> DataFrame:
+    tables = {}
+    for name in names:
+        # The word may be a mere alias. If it is not, Spark reports the table as unknown.
+        with suppress(FileNotFoundError):
+            tables[name] = warehouse.read(name)
     # In Spark's grammar only a query can stand in parentheses, so nothing else gets to run.
     query = f"(\n{text.strip().rstrip(';')}\n)"
-    tables = _mentioned_tables(warehouse, text)
     if tables:
         # The names hold for this query only, so users of one session do not disturb each other.
-        names = ", ".join(f"{name} AS (TABLE {{{name}}})" for name in tables)
-        query = f"WITH {names} " + query.replace("{", "{{").replace("}", "}}")
+        views = ", ".join(f"{name} AS (TABLE {{{name}}})" for name in tables)
+        query = f"WITH {views} " + query.replace("{", "{{").replace("}", "}}")
     try:
-        return warehouse.spark.sql(query, **tables).limit(max_rows)
+        return warehouse.spark.sql(query, **tables)
     except ParseException as error:
         raise NotAQueryError(f"only a single, well-formed query can be run: {error}") from None
 
 
-def _mentioned_tables(warehouse: Warehouse, text: str) -> dict[str, DataFrame]:
-    """Listing a large table takes time, so only those whose names occur in the text are opened."""
-    words = set(re.findall(r"\w+", text.lower()))
-    tables = {}
-    for name in sorted(words.intersection([*TABLES, *warehouse.stored_tables()])):
-        # The word may be a mere alias. If it is not, Spark reports the table as unknown.
-        with suppress(FileNotFoundError):
-            tables[name] = warehouse.read(name)
-    return tables
+def _years_needed(warehouse: Warehouse, rows: DataFrame) -> dict[str, set[int]]:
+    """For the tables stored by year of which a query needs only some years, those years.
+
+    Spark pushes date filters down to the scans, but does not know that the folders follow the date.
+    """
+    filters = defaultdict(list)
+    for path, condition in _date_filters(rows._jdf.queryExecution().optimizedPlan()):
+        filters[path.removesuffix("/data").rpartition("/")[2]].append(condition)
+
+    needed = {}
+    for name in filters.keys() & TABLES.keys():
+        table = warehouse.find_stored(name) if all(filters[name]) else None
+        if table and table.definition().layout.partition_value == "year(obs_date)":
+            # A condition that cannot be tried on its own simply prunes nothing.
+            with suppress(PySparkException, ValueError):
+                needed[name] = _years_passing(table, " OR ".join(filters[name]))
+    return needed
+
+
+def _date_filters(node: Any, condition: Any = None) -> Iterator[tuple[str, str]]:
+    """The folder of each scan in a plan, and as SQL what its filter demands of ``obs_date`` alone."""
+    if node.nodeName() == "LogicalRelation":
+        on_date = _date_terms(condition) if condition else ()
+        yield node.relation().location().rootPaths().head().toString(), " AND ".join(on_date)
+    for child in _each(node.children()):
+        yield from _date_filters(child, node.condition() if node.nodeName() == "Filter" else None)
+    for subquery in _each(node.subqueries()):
+        yield from _date_filters(subquery)
+
+
+def _date_terms(condition: Any) -> Iterator[str]:
+    columns = {column.name() for column in _each(condition.references())}
+    if condition.nodeName() == "And":
+        for side in _each(condition.children()):
+            yield from _date_terms(side)
+    elif columns == {"obs_date"} and condition.deterministic():
+        yield re.sub(r"(?:\w+\.)+obs_date\b", "obs_date", condition.sql())
+
+
+def _each(collection: Any) -> Iterator[Any]:
+    members = collection.iterator()
+    while members.hasNext():
+        yield members.next()
+
+
+def _years_passing(table: Table, condition: str) -> set[int]:
+    """Try a condition on ``obs_date`` on every day of the calendar that the table spans."""
+    stored = table.partitions()
+    days = F.sequence(F.lit(date(min(stored), 1, 1)), F.lit(date(max(stored), 12, 31)))
+    calendar = table.spark.range(1, numPartitions=1).select(F.explode(days).alias("obs_date"))
+    return set(calendar.where(condition).agg(F.collect_set(F.year("obs_date"))).first()[0])

@@ -6,19 +6,24 @@ from datetime import datetime
 from functools import cache
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from skyledger.functions.clock import run_date
+from skyledger.functions.clock import instant, run_date
+from skyledger.functions.numbers import to_tenths
 from skyledger.ingest.backfill import backfill, load_stations, verify_backfill
-from skyledger.lifecycle.merges import refresh_station_years
+from skyledger.lifecycle.merges import refresh_readings, refresh_station_years
+from skyledger.models.marts import ingestion_metrics
 from skyledger.operators.frames import map_concurrently, union_labelled
 from skyledger.plans.registry import HISTORY, LANDED, MODELS, MODEL_LAYERS, TABLES
 from skyledger.plans.streams import run_stream
 from skyledger.plans.warehouse import Warehouse
-from skyledger.quality.profiling import row_counts
+from skyledger.quality.census import Census
+from skyledger.quality.suite import QualityReport, model_checks, run_checks
 
 log = logging.getLogger(__name__)
 
 RAW_TABLES = (HISTORY, LANDED, "dead_letters", "stations")
+READING_MODELS = ("enrich_observations", "extreme_events")
 STATION_YEAR_MARTS = ("global_temperature_yearly", "precipitation_by_country", "station_records")
 
 
@@ -45,11 +50,14 @@ def build_models(warehouse: Warehouse, models: Collection[str] = MODELS) -> None
 
     # Each input's files are listed once, so all models also see the same raw rows.
     @cache
-    def read(name: str) -> DataFrame:
+    def read_whole(name: str) -> DataFrame:
         if name in MODELS and not warehouse.table(name).exists():
             return TABLES[name].derive(read, warehouse.now)
         return warehouse.read(name)
 
+    def read(name: str, _years: Collection[int] | None = None) -> DataFrame:
+        return read_whole(name)
+
     def build(name: str) -> None:
         spec = TABLES[name]
         if spec.layout:
@@ -67,30 +75,85 @@ def build_models(warehouse: Warehouse, models: Collection[str] = MODELS) -> None
     map_concurrently(warehouse.spark, build, set(models_of("marts")).intersection(models))
 
 
+def build_and_test(
+    warehouse: Warehouse, models: Collection[str] = MODELS
+) -> tuple[DataFrame, QualityReport]:
+    """Build and test ``models``, and return their row counts and the report.
+
+    The raw observations are read twice: to enrich them, and for a census that serves all else.
+    """
+    build_models(warehouse, set(models) - {"ingestion_metrics"})
+    census = None
+    if {"stage_observations", "ingestion_metrics"}.intersection(models):
+        census = Census(warehouse, model_checks(warehouse))
+    if "ingestion_metrics" in models:
+        warehouse.store("ingestion_metrics", census.ingestion_metrics())
+    return model_row_counts(warehouse, models, census), run_checks(warehouse, models, census)
+
+
 def refresh_models(warehouse: Warehouse, landed_before: datetime | None = None) -> DataFrame:
-    """Merge newly landed rows into the station-years, and rebuild the marts that rest on them.
+    """Bring every stored model up to date with the landed rows; a missing one is built in full.
 
-    The ingestion metrics are rebuilt too. Returns the merged keys with their ``merge_action``.
+    The large models take in only what they lack, and the small marts are rebuilt from the
+    station-years. The ingestion metrics come last, so they never vouch for a stale model. Rows that
+    have left the landing table stay in the models until the next build. Returns the merged
+    station-years' keys with their ``merge_action``.
     """
-    merged = refresh_station_years(
-        warehouse.table("station_yearly"),
-        warehouse.read(HISTORY),
-        warehouse.read(LANDED),
-        run_date(warehouse.now),
-        landed_before,
-    )
-    build_models(warehouse, [*STATION_YEAR_MARTS, "ingestion_metrics"])
+    history, landed, as_of = warehouse.read(HISTORY), warehouse.read(LANDED), run_date(warehouse.now)
+    if landed_before:
+        landed = landed.where(F.col("ingested_at") < instant(landed_before))
+    enriched, events = map(warehouse.table, READING_MODELS)
+    up_to_date = not enriched.exists()
+    build_models(warehouse, [name for name in READING_MODELS if not warehouse.table(name).exists()])
+    if not up_to_date:
+        refresh_readings(enriched, events, landed, as_of)
+
+    merged = refresh_station_years(warehouse.table("station_yearly"), history, landed, as_of)
+    build_models(warehouse, STATION_YEAR_MARTS)
+    warehouse.store("ingestion_metrics", ingestion_metrics(history, landed, warehouse.now))
     return merged
 
 
-def model_row_counts(warehouse: Warehouse, models: Collection[str] = MODELS) -> DataFrame:
+def model_row_counts(
+    warehouse: Warehouse, models: Collection[str] = MODELS, census: Census | None = None
+) -> DataFrame:
     """``model``, ``layer`` and ``row_count``, as read back from the warehouse."""
-    layers = {
-        layer: row_counts({name: warehouse.read(name) for name in names}, "model")
-        for layer in MODEL_LAYERS
-        if (names := [name for name in models_of(layer) if name in models])
+
+    def count(name: str) -> DataFrame:
+        if census and name == "stage_observations":
+            return census.staged_stations().agg(F.zeroifnull(F.sum("row_count")).alias("row_count"))
+        return warehouse.read(name).agg(F.count("*").alias("row_count"))
+
+    counts = {
+        name: count(name).select(F.lit(TABLES[name].layer).alias("layer"), "row_count")
+        for name in MODELS
+        if name in models
+    }
+    return union_labelled(counts, "model")
+
+
+def control_totals(warehouse: Warehouse) -> DataFrame:
+    """Per stored model and year, 0 if it has none: rows and one sum, to compare two builds by."""
+    figures = {
+        "enrich_observations": to_tenths("temp_max_c"),
+        "extreme_events": to_tenths("temp_max_c"),
+        "station_yearly": "observation_days",
+        "global_temperature_yearly": "total_observations",
+        "precipitation_by_country": "country_total_precipitation_mm",
+        "station_records": "years_of_data",
+        "ingestion_metrics": "total_rows",
     }
-    return union_labelled(layers, "layer").select("model", "layer", "row_count")
+
+    def totals(name: str) -> DataFrame:
+        rows = warehouse.read(name)
+        year = F.col("year") if "year" in rows.columns else F.lit(0)
+        return rows.select(year.alias("year"), figures[name]).toDF("year", "figure")
+
+    return (
+        union_labelled({name: totals(name) for name in figures}, "model")
+        .groupBy("model", "year")
+        .agg(F.count("*").alias("row_count"), F.sum("figure").alias("control_total"))
+    )
 
 
 def smoke_test(warehouse: Warehouse) -> list[str]:

@@ -3,13 +3,21 @@
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from skyledger.functions.clock import DEFAULT_NOW
+from skyledger.functions.clock import DEFAULT_LAST_BUILD, DEFAULT_NOW, instant
+from skyledger.plans import custom
 from skyledger.plans.adhoc import MAX_ROWS, run_sql
-from skyledger.plans.build import build_models, model_row_counts, run_pipeline
-from skyledger.plans.registry import SOURCE
-from skyledger.plans.warehouse import Warehouse
-from skyledger.quality.suite import run_checks
+from skyledger.plans.build import (
+    build_and_test,
+    build_models,
+    control_totals,
+    refresh_models,
+    run_pipeline,
+)
+from skyledger.plans.registry import LANDED, SOURCE
+from skyledger.plans.warehouse import Location, Warehouse
+from skyledger.quality.checks import not_null
 
 BUSIEST_STATION_MONTHS = """
 SELECT station_id, year(obs_date) AS year, month(obs_date) AS month,
@@ -19,16 +27,59 @@ GROUP BY ALL
 ORDER BY row_count DESC, station_id, year, month
 """
 
+# The inner rounding takes out the noise of summation order, so that exact halves are seen as such.
+COUNTRY_TEMPERATURE_YEARLY = """
+SELECT country_code, year, countries.station_count, avg_temp_c, global_avg_temp_c,
+       round(avg_temp_c - global_avg_temp_c, 2) AS difference_c
+FROM (
+    SELECT country_code, year, count(DISTINCT station_id) AS station_count,
+           bround(round(avg(avg_temp_c), 11), 2) AS avg_temp_c
+    FROM staging.station_yearly
+    GROUP BY country_code, year
+) AS countries
+JOIN marts.global_temperature_yearly USING (year)
+"""
+
 
-def build_warehouse(spark: SparkSession, folder: str, now: datetime = DEFAULT_NOW) -> DataFrame:
+def build_warehouse(
+    spark: SparkSession, folder: Location, now: datetime = DEFAULT_NOW
+) -> DataFrame:
     """The size of all nine models, after building them from the raw tables and testing them."""
     sandbox = Warehouse.sandbox(spark, folder, now)
-    build_models(sandbox)
-    run_checks(sandbox)
-    return model_row_counts(sandbox)
+    row_counts, _ = build_and_test(sandbox)
+    return row_counts
 
 
-def source_to_marts(spark: SparkSession, folder: str, now: datetime = DEFAULT_NOW) -> DataFrame:
+def refresh_warehouse(
+    spark: SparkSession,
+    folder: Location,
+    now: datetime = DEFAULT_NOW,
+    built_at: datetime = DEFAULT_LAST_BUILD,
+) -> DataFrame:
+    """Control totals of the stored models, built earlier and refreshed with what landed since."""
+    sandbox = Warehouse.sandbox(spark, folder, now)
+    arrivals, is_new = sandbox.read(LANDED), F.col("ingested_at") >= instant(built_at)
+    for rows in (arrivals.where(~is_new), arrivals.where(is_new)):
+        sandbox.table(LANDED).append(rows)
+        refresh_models(sandbox)
+    return control_totals(sandbox)
+
+
+def build_custom_model(
+    spark: SparkSession, folder: Location, now: datetime = DEFAULT_NOW
+) -> DataFrame:
+    """A mart defined and tested in SQL: each country's yearly temperature against the world's."""
+    sandbox, name = Warehouse.sandbox(spark, folder, now), "country_temperature_yearly"
+    build_models(sandbox, ["station_yearly"])
+    no_country = f"SELECT * FROM marts.{name} WHERE country_code = ''"
+    checks = [not_null("year"), custom.sql_check(sandbox, "has_country", no_country)]
+    custom.build_custom_model(sandbox, name, COUNTRY_TEMPERATURE_YEARLY, checks)
+    return sandbox.read(name)
+
+
+def source_to_marts(
+    spark: SparkSession, folder: Location, now: datetime = DEFAULT_NOW
+) -> DataFrame:
     """The global mart of a new warehouse, filled from the source files and the message log."""
     sandbox = Warehouse.sandbox(spark, folder, now)
     run_pipeline(sandbox, sandbox.read(SOURCE))
@@ -37,7 +88,7 @@ def source_to_marts(spark: SparkSession, folder: str, now: datetime = DEFAULT_NO
 
 def sql_over_views(
     spark: SparkSession,
-    folder: str,
+    folder: Location,
     now: datetime = DEFAULT_NOW,
     text: str = BUSIEST_STATION_MONTHS,
     max_rows: int = MAX_ROWS,

@@ -15,7 +15,8 @@ from skyledger.models.station_years import station_yearly
 from skyledger.schemas import MESSAGE_ID, STATION_DAY
 from skyledger.sources.layout import Layout
 
-Reader = Callable[[str], DataFrame]
+# Takes the name of a table and, optionally, the only years that are needed of it.
+Reader = Callable[..., DataFrame]
 
 SOURCE = "observations_source"
 MESSAGES = "observation_messages"
@@ -32,6 +33,7 @@ class TableSpec:
 
     Without a ``layout``, the table is a view and is never stored. A model that maps the rows of
     the tables ``partitioned_like`` one by one is written without a shuffle, if those are stored.
+    Streams keep totals over the tables that are ``followed``.
     """
 
     layer: str
@@ -39,6 +41,7 @@ class TableSpec:
     schema: StructType | None = None
     derive: Callable[[Reader, datetime], DataFrame] | None = None
     partitioned_like: tuple[str, ...] = ()
+    followed: bool = False
 
     @property
     def namespace(self) -> str:
@@ -55,6 +58,11 @@ def _by_days(timestamp: str, days: int, *sort_by: str) -> Layout:
     return Layout(sort_by, "period", period)
 
 
+def _staged(read: Reader, now: datetime) -> DataFrame:
+    years = range(staging.FIRST_STAGED_DAY.year, run_date(now).year + 1)
+    return staging.stage_observations(read(HISTORY, years), read(LANDED, years), run_date(now))
+
+
 _BY_YEAR = Layout(STATION_DAY, "year", "year(obs_date)")
 _BY_TOPIC_PARTITION = Layout(("topic_offset",), "topic_partition", "topic_partition")
 
@@ -64,11 +72,11 @@ TABLES = {
     "stations_source": TableSpec("raw", Layout(("station_id",)), schemas.LISTED_STATION),
     "station_snapshots": TableSpec("raw", Layout(("station_id",)), schemas.STATION_SNAPSHOT),
     "countries": TableSpec("raw", Layout(("country_code",)), schemas.COUNTRY),
-    MESSAGES: TableSpec("raw", _BY_TOPIC_PARTITION, schemas.MESSAGE),
+    MESSAGES: TableSpec("raw", _BY_TOPIC_PARTITION, schemas.MESSAGE, followed=True),
     "unique_messages": TableSpec("raw", Layout(("msg_key",)), schemas.MESSAGE),
     "unkeyed_messages": TableSpec("raw", Layout(MESSAGE_ID), schemas.MESSAGE),
     HISTORY: TableSpec("raw", _BY_YEAR, schemas.OBSERVATION),
-    LANDED: TableSpec("raw", _BY_YEAR, schemas.LANDED_OBSERVATION),
+    LANDED: TableSpec("raw", _BY_YEAR, schemas.LANDED_OBSERVATION, followed=True),
     "dead_letters": TableSpec("raw", Layout(("ingested_at", *MESSAGE_ID)), schemas.DEAD_LETTER),
     "stations": TableSpec(
         "raw",
@@ -79,12 +87,7 @@ TABLES = {
     "observations_all": TableSpec(
         "raw", derive=lambda read, now: staging.observations_all(read(HISTORY), read(LANDED))
     ),
-    "stage_observations": TableSpec(
-        "staging",
-        derive=lambda read, now: staging.stage_observations(
-            read(HISTORY), read(LANDED), run_date(now)
-        ),
-    ),
+    "stage_observations": TableSpec("staging", derive=_staged),
     "stage_stations": TableSpec(
         "staging", derive=lambda read, now: staging.stage_stations(read("stations"))
     ),
@@ -99,6 +102,8 @@ TABLES = {
         _by_decade("station_id", "year"),
         derive=lambda read, now: station_yearly(read("enrich_observations")),
     ),
+    "clean_observations": TableSpec("intermediate", _BY_YEAR),
+    "quarantined_observations": TableSpec("intermediate", Layout(STATION_DAY)),
     "station_history": TableSpec("intermediate", Layout(("station_id", "valid_from"))),
     "live_station_yearly": TableSpec("intermediate", Layout(("station_id",), "year", "year")),
     "global_temperature_yearly": TableSpec(

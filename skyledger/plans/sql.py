@@ -36,3 +36,28 @@ GROUP BY ALL
 ORDER BY row_count DESC, station_id, year, month
 LIMIT 10000
 """
+
+REFRESH_WAREHOUSE = "\nUNION ALL\n".join(
+    f"""SELECT '{model}' AS model, year, count(*) AS row_count, sum(figure)::BIGINT AS control_total
+        FROM (SELECT {year} AS year, {figure} AS figure FROM ({getattr(models, model.upper())}))
+        GROUP BY year"""
+    for model, year, figure in (
+        ("enrich_observations", "year", "round(temp_max_c * 10)"),
+        ("extreme_events", "year", "round(temp_max_c * 10)"),
+        ("station_yearly", "year", "observation_days"),
+        ("global_temperature_yearly", "year", "total_observations"),
+        ("precipitation_by_country", "year", "country_total_precipitation_mm"),
+        ("station_records", "0", "years_of_data"),
+        ("ingestion_metrics", "0", "total_rows"),
+    )
+)
+
+BUILD_CUSTOM_MODEL = f"""
+SELECT countries.*, global_avg_temp_c, round(avg_temp_c - global_avg_temp_c, 2) AS difference_c
+FROM (
+    SELECT country_code, year, count(DISTINCT station_id) AS station_count,
+           {models.half_even("avg(avg_temp_c)", 2)} AS avg_temp_c
+    FROM ({models.STATION_YEARLY}) GROUP BY 1, 2
+) AS countries
+JOIN ({models.GLOBAL_TEMPERATURE_YEARLY}) USING (year)
+"""

@@ -4,7 +4,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from skyledger.functions.clock import wall_clock
-from skyledger.ingest.messages import sound_readings
 from skyledger.plans.registry import LANDED, MESSAGES
 from skyledger.plans.warehouse import Warehouse
 from skyledger.streaming.aggregates import start_station_years, start_throughput
@@ -41,6 +40,10 @@ def start_stream(
             return messages
         return warehouse.stream(source, files_per_batch)
 
+    def counting(source: str) -> StreamRun:
+        stored = warehouse.find_stored(source)
+        return run.counting(stored) if stored else run
+
     match name:
         case "landing":
             return [start_landing(follow(MESSAGES), table(LANDED), table("dead_letters"), run)]
@@ -48,15 +51,14 @@ def start_stream(
             unique, unkeyed = table("unique_messages"), table("unkeyed_messages")
             return start_deduplication(follow(MESSAGES), unique, unkeyed, run, remember_for)
         case "throughput":
-            return [start_throughput(follow(MESSAGES), table("message_throughput"), run)]
+            once = counting(MESSAGES) if messages is None else run
+            return [start_throughput(follow(MESSAGES), table("message_throughput"), once)]
         case "alerts":
             countries = warehouse.read("countries")
             return [start_alerts(follow(MESSAGES), countries, table("extreme_alerts"), run)]
         case "station_years":
-            # Compaction would make the warehouse's own landing table deliver its rows again, so
-            # they are taken from the log that feeds it.
-            landed = sound_readings(follow(MESSAGES)) if table(LANDED).exists() else follow(LANDED)
-            return [start_station_years(landed, table("live_station_yearly"), run)]
+            once = counting(LANDED)
+            return [start_station_years(follow(LANDED), table("live_station_yearly"), once)]
         case "deadlines":
             waiting, missed = table("open_deadlines"), table("missed_deadlines")
             watch = DeadlineWatch(lambda: warehouse.read(LANDED), waiting, missed, run)

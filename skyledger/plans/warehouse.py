@@ -7,7 +7,7 @@ from typing import Self
 from pyspark.sql import DataFrame, SparkSession
 
 from skyledger.functions.clock import wall_clock
-from skyledger.ingest.normalize import in_years, read_source_observations, year_range
+from skyledger.ingest.normalize import of_years, read_source_observations, year_range
 from skyledger.plans.registry import HISTORY, NAMESPACES, OPS_TABLE, SOURCE, TABLES
 from skyledger.sources.files import read_files, stream_files
 from skyledger.sources.folders import Folder, shared_folder
@@ -24,12 +24,19 @@ class Warehouse:
     3. the ``base`` warehouse, which is only ever read;
     4. the delivered Parquet file or folder ``<root>/<name>.parquet``.
 
-    The same query therefore runs on built marts and on a bare folder of delivered files.
+    The same query therefore runs on built marts and on a bare folder of delivered files. Given
+    another warehouse as its ``root``, it stands for the same tables under its own clock.
     """
 
     def __init__(
-        self, spark: SparkSession, root: str, now: datetime | None = None, base: Self | None = None
+        self,
+        spark: SparkSession,
+        root: str | Self,
+        now: datetime | None = None,
+        base: Self | None = None,
     ) -> None:
+        if isinstance(root, Warehouse):
+            root, base = root.root, base or root.base
         self.spark = spark
         self._folder = Folder(spark, root)
         self.root = self._folder.path
@@ -37,7 +44,7 @@ class Warehouse:
         self.base = base
 
     @classmethod
-    def sandbox(cls, spark: SparkSession, folder: str, now: datetime | None = None) -> Self:
+    def sandbox(cls, spark: SparkSession, folder: str | Self, now: datetime | None = None) -> Self:
         """A new warehouse that reads ``folder`` and keeps its own writes apart.
 
         It lives in the cluster's shared folder for as long as the application runs.
@@ -45,12 +52,18 @@ class Warehouse:
         root = shared_folder(spark).application_child("sandbox")
         return cls(spark, root.path, now, base=cls(spark, folder, now))
 
-    def table(self, name: str) -> Table:
-        """The stored table called ``name``, which need not exist yet."""
+    def table(self, name: str, *, custom_mart: bool = False) -> Table:
+        """The stored table called ``name``, which need not exist yet.
+
+        A name that the registry lacks is a report, unless it was or is to be made a ``custom_mart``.
+        """
         if not name.isidentifier():
             raise ValueError(f"{name!r} is not a table name")
         spec = TABLES.get(name, OPS_TABLE)
-        return Table(self.spark, f"{self.root}/{spec.namespace}/{name}", spec.layout)
+        namespace = spec.namespace
+        if name not in TABLES and (custom_mart or self._folder.contains(f"marts/{name}")):
+            namespace = "marts"
+        return Table(self.spark, f"{self.root}/{namespace}/{name}", spec.layout, spec.followed)
 
     def find_stored(self, name: str) -> Table | None:
         """The table ``name`` if it is stored, in this warehouse or else in the base."""
@@ -68,27 +81,30 @@ class Warehouse:
             if name.isidentifier() and self.table(name).exists()
         }
 
-    def read(self, name: str) -> DataFrame:
-        """The rows of a table or model."""
-        table = self.table(name)
+    def read(self, name: str, years: Collection[int] | None = None) -> DataFrame:
+        """The rows of a table or model.
+
+        If each of its rows belongs to one year, ``years`` leaves the others unread, all the way down
+        to the stored folders or delivered files from which it is derived.
+        """
+        table, spec = self.table(name), TABLES.get(name, OPS_TABLE)
         if table.exists():
-            return table.read()
-        spec = TABLES.get(name, OPS_TABLE)
+            if years is None:
+                return table.read()
+            return of_years(table.scan(), years).select(*table.definition().schema.names)
         if self.base and (spec.schema or not spec.derive):
-            return self.base.read(name)
+            return self.base.read(name, years)
         if spec.derive:
-            return self.derive(name)
+            return self.derive(name, years)
         if name == SOURCE:
-            return read_source_observations(self.spark, self.data_path(name))
-        return read_files(self.spark, self.data_path(name), spec.schema)
+            rows = read_source_observations(self.spark, self.data_path(name))
+        else:
+            rows = read_files(self.spark, self.data_path(name), spec.schema)
+        return rows if years is None else of_years(rows, years)
 
     def read_history(self, years: Collection[int] = ()) -> DataFrame:
         """The history from the lowest through the highest of ``years``, by default all of it."""
-        if not years:
-            return self.read(HISTORY)
-        span = year_range(min(years), max(years))
-        table = self.find_stored(HISTORY)
-        return table.read(span) if table else self.read(HISTORY).where(in_years(span))
+        return self.read(HISTORY, year_range(min(years), max(years)) if years else None)
 
     def read_or_empty(self, name: str) -> DataFrame:
         """The rows of a raw table, or none if it has been neither stored nor delivered."""
@@ -106,9 +122,13 @@ class Warehouse:
             return self.base.stream(name, files_per_batch)
         return stream_files(self.spark, self.data_path(name), TABLES[name].schema, files_per_batch)
 
-    def derive(self, name: str) -> DataFrame:
-        """A model computed afresh from the tables that it reads, even if it is stored."""
-        return TABLES[name].derive(self.read, self.now)
+    def derive(self, name: str, years: Collection[int] | None = None) -> DataFrame:
+        """A model computed afresh from (the ``years`` of) what it reads, even if it is stored."""
+
+        def read(source: str, needed: Collection[int] | None = None) -> DataFrame:
+            return self.read(source, common_years(years, needed))
+
+        return TABLES[name].derive(read, self.now)
 
     def store(self, name: str, rows: DataFrame, *, shuffle: bool = True) -> DataFrame:
         """Replace the table ``name`` by ``rows``, and return them as stored."""
@@ -145,3 +165,13 @@ class Warehouse:
     def checkpoint_path(self, stream: str) -> str:
         """Where the stream called ``stream`` records its progress."""
         return f"{self.root}/checkpoints/{stream}"
+
+
+# Where a named query finds its tables.
+Location = str | Warehouse
+
+
+def common_years(*limits: Collection[int] | None) -> set[int] | None:
+    """The years that all limits allow, where ``None`` allows every year."""
+    given = [set(years) for years in limits if years is not None]
+    return set.intersection(*given) if given else None

@@ -7,6 +7,7 @@ from datetime import date
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+ORPHANS = "orphan_stations"
 ORPHAN_THRESHOLD = 1_000_000
 
 
@@ -25,6 +26,10 @@ class Check:
     suspect: Column | None = None
     tolerates: Callable[[int], bool] = lambda count: count == 0
 
+    def may_fail(self, among: Column | bool = True) -> Column:
+        """An aggregate that is true unless it clears the rows that ``among`` marks."""
+        return F.lit(True) if self.suspect is None else F.bool_or(self.suspect & among)
+
 
 def not_null(column: str) -> Check:
     """Fails for each row in which the column is null."""
@@ -63,15 +68,17 @@ def orphan_stations(stations: DataFrame, threshold: int = ORPHAN_THRESHOLD) -> C
     """Fails for each station id that ``stations`` lacks.
 
     Up to ``threshold`` such ids are tolerated, and any number while no station list is loaded. A
-    threshold of 0 makes it a strict relationship test.
+    threshold of 0 makes it a strict relationship test. Rows that have a ``row_count`` stand for so
+    many observations each.
     """
 
     def unlisted_ids(rows: DataFrame) -> DataFrame:
-        observed = rows.groupBy("station_id").agg(F.count("*").alias("row_count"))
+        count = F.sum("row_count") if "row_count" in rows.columns else F.count("*")
+        observed = rows.groupBy("station_id").agg(count.alias("row_count"))
         return observed.join(stations.select("station_id").distinct(), "station_id", "left_anti")
 
     return Check(
-        "orphan_stations",
+        ORPHANS,
         "station_id",
         unlisted_ids,
         tolerates=lambda count: count <= threshold or stations.isEmpty(),

@@ -2,13 +2,13 @@
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from skyledger.functions.numbers import from_tenths
 from skyledger.operators.frames import top, union_labelled
 from skyledger.operators.joins import lookup_join
-from skyledger.schemas import STATION_DAY
+from skyledger.schemas import MEASURES, STATION_DAY
 
 CORE_MEASURES = ("temp_avg", "temp_max", "temp_min", "precipitation")
 
@@ -108,3 +108,44 @@ def reconcile_replay(history: DataFrame, landed: DataFrame) -> DataFrame:
         .where(F.col("historical_rows") > 0)
         .withColumn("agrees", F.col("version_count") == 1)
     )
+
+
+def station_coverage(source: DataFrame) -> DataFrame:
+    """Per station and measure: the period in which it has values, and the gaps in that period."""
+    days = (
+        source.where(F.col("obs_date").isNotNull() & (F.col("station_id") != ""))
+        .groupBy(*STATION_DAY)
+        .agg(*(F.bool_or(F.col(name).isNotNull()).alias(name) for name in MEASURES))
+    )
+    # One row per calendar day, sorted once for all ten measures.
+    before = (
+        Window.partitionBy("station_id")
+        .orderBy("obs_date")
+        .rowsBetween(Window.unboundedPreceding, -1)
+    )
+
+    def day_with(measure: str) -> Column:
+        return F.when(F.col(measure), F.col("obs_date"))
+
+    def gap_before(measure: str) -> Column:
+        return F.datediff(day_with(measure), F.max(day_with(measure)).over(before)) - 1
+
+    def figures(measure: str) -> Column:
+        first, last, gap = F.min(day_with(measure)), F.max(day_with(measure)), f"{measure}_gap"
+        return F.struct(
+            F.lit(measure).alias("measure_name"),
+            first.alias("first_date"),
+            last.alias("last_date"),
+            F.count_if(measure).alias("covered_days"),
+            (F.count_if(measure) / (F.datediff(last, first) + 1)).alias("coverage_share"),
+            F.count_if(F.col(gap) > 0).alias("gap_count"),
+            F.zeroifnull(F.max(gap)).cast("long").alias("longest_gap_days"),
+        )
+
+    return (
+        days.withColumns({f"{name}_gap": gap_before(name) for name in MEASURES})
+        .groupBy("station_id")
+        .agg(F.array(*map(figures, MEASURES)).alias("measures"))
+        .select("station_id", F.inline("measures"))
+        .where(F.col("covered_days") > 0)
+    )

@@ -7,13 +7,14 @@ from pyspark.sql import DataFrame, SparkSession
 from skyledger.functions.clock import DEFAULT_NOW
 from skyledger.plans.build import build_models
 from skyledger.plans.registry import HISTORY, LANDED, SOURCE
-from skyledger.plans.warehouse import Warehouse
-from skyledger.quality import audits, profiling
+from skyledger.plans.warehouse import Location, Warehouse
+from skyledger.quality import audits, profiling, screening
 from skyledger.quality.checks import ORPHAN_THRESHOLD
 from skyledger.quality.suite import run_checks
+from skyledger.schemas import STATION_DAY
 
 
-def quality_report(spark: SparkSession, folder: str, now: datetime = DEFAULT_NOW) -> DataFrame:
+def quality_report(spark: SparkSession, folder: Location, now: datetime = DEFAULT_NOW) -> DataFrame:
     """The outcome of the 27 daily tests on freshly derived models."""
     sandbox = Warehouse.sandbox(spark, folder, now)
     # Four of the models rest on this aggregation, so it is computed only once.
@@ -21,63 +22,81 @@ def quality_report(spark: SparkSession, folder: str, now: datetime = DEFAULT_NOW
     return run_checks(sandbox).outcomes
 
 
-def check_not_null(spark: SparkSession, folder: str) -> DataFrame:
+def check_not_null(spark: SparkSession, folder: Location) -> DataFrame:
     """The nulls in each column of the delivered files, before load defaults hide them."""
     return audits.nulls(Warehouse.sandbox(spark, folder))
 
 
-def check_unique(spark: SparkSession, folder: str) -> DataFrame:
+def check_unique(spark: SparkSession, folder: Location) -> DataFrame:
     """The station ids and message keys that occur more than once."""
     return audits.repeated_keys(Warehouse.sandbox(spark, folder))
 
 
-def check_accepted_values(spark: SparkSession, folder: str) -> DataFrame:
+def check_accepted_values(spark: SparkSession, folder: Location) -> DataFrame:
     """The unknown weather codes in each raw observation table."""
     return audits.unknown_weather_codes(Warehouse.sandbox(spark, folder))
 
 
 def check_no_future_dates(
-    spark: SparkSession, folder: str, now: datetime = DEFAULT_NOW
+    spark: SparkSession, folder: Location, now: datetime = DEFAULT_NOW
 ) -> DataFrame:
     """The number of raw observations dated after the run date, which staging drops silently."""
     return audits.future_dates(Warehouse.sandbox(spark, folder, now))
 
 
-def check_temperature_range(spark: SparkSession, folder: str) -> DataFrame:
+def check_temperature_range(spark: SparkSession, folder: Location) -> DataFrame:
     """The number of raw observations with an impossible maximum, which the models drop silently."""
     return audits.impossible_temperatures(Warehouse.sandbox(spark, folder))
 
 
 def check_orphan_stations(
-    spark: SparkSession, folder: str, now: datetime = DEFAULT_NOW, threshold: int = ORPHAN_THRESHOLD
+    spark: SparkSession,
+    folder: Location,
+    now: datetime = DEFAULT_NOW,
+    threshold: int = ORPHAN_THRESHOLD,
 ) -> DataFrame:
     """The observed stations that the station list does not know."""
     return audits.orphan_stations(Warehouse.sandbox(spark, folder, now), threshold)
 
 
-def row_counts(spark: SparkSession, folder: str) -> DataFrame:
+def row_counts(spark: SparkSession, folder: Location) -> DataFrame:
     """The number of rows in each raw table."""
     warehouse = Warehouse(spark, folder)
     names = (HISTORY, LANDED, "dead_letters", "stations_source")
     return profiling.row_counts({name: warehouse.read(name) for name in names})
 
 
-def data_boundaries(spark: SparkSession, folder: str) -> DataFrame:
+def data_boundaries(spark: SparkSession, folder: Location) -> DataFrame:
     """Date range, temperature extremes and number of stations of the raw history."""
     return profiling.data_boundaries(Warehouse(spark, folder).read(HISTORY))
 
 
-def stations_without_precipitation(spark: SparkSession, folder: str) -> DataFrame:
+def stations_without_precipitation(spark: SparkSession, folder: Location) -> DataFrame:
     """The 20 longest station records that never report any rain."""
     return profiling.stations_without_precipitation(Warehouse(spark, folder).read(HISTORY))
 
 
-def missing_value_bias(spark: SparkSession, folder: str) -> DataFrame:
+def missing_value_bias(spark: SparkSession, folder: Location) -> DataFrame:
     """How far storing missing measures as zero shifts the yearly means."""
     return profiling.missing_value_bias(Warehouse(spark, folder).read(SOURCE))
 
 
-def reconcile_replay(spark: SparkSession, folder: str) -> DataFrame:
+def reconcile_replay(spark: SparkSession, folder: Location) -> DataFrame:
     """The station-days in both the history and the landing table, and whether they agree."""
     read = Warehouse(spark, folder).read
     return profiling.reconcile_replay(read(HISTORY), read(LANDED))
+
+
+def station_coverage(spark: SparkSession, folder: Location) -> DataFrame:
+    """Which station measured what, over which period and with what gaps, before load defaults."""
+    return profiling.station_coverage(Warehouse(spark, folder).read(SOURCE))
+
+
+def screen_readings(
+    spark: SparkSession, folder: Location, now: datetime = DEFAULT_NOW
+) -> DataFrame:
+    """The impossible, contradictory and spiking readings that screening puts in quarantine."""
+    sandbox = Warehouse.sandbox(spark, folder, now)
+    screening.screen(sandbox)
+    screened = (*profiling.CORE_MEASURES, "snowfall", "snow_depth")
+    return sandbox.read(screening.QUARANTINE).select(*STATION_DAY, "source_type", *screened, "reason")

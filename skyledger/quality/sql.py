@@ -1,7 +1,7 @@
 """What the data tests and profiles return, stated in DuckDB SQL; tests compare the two."""
 
 from skyledger.models import sql as models
-from skyledger.schemas import LISTED_STATION, OBSERVATION
+from skyledger.schemas import LISTED_STATION, MEASURES, OBSERVATION
 
 _RAW_OBSERVATIONS = "\nUNION ALL\n".join(
     f"SELECT '{table}' AS table_name, obs_date, temp_max, weather_type FROM {table}"
@@ -173,3 +173,39 @@ FROM ({models.TAGGED_OBSERVATIONS})
 GROUP BY 1, 2
 HAVING historical_rows > 0 AND streaming_rows > 0
 """
+
+_COVERED_DAYS = "\nUNION\n".join(
+    f"""SELECT station_id, '{measure}' AS measure_name, obs_date FROM observations_source
+        WHERE station_id <> '' AND obs_date IS NOT NULL AND {measure} IS NOT NULL"""
+    for measure in MEASURES
+)
+
+STATION_COVERAGE = f"""
+SELECT station_id, measure_name, min(obs_date) AS first_date, max(obs_date) AS last_date,
+       count(*) AS covered_days, covered_days / (last_date - first_date + 1) AS coverage_share,
+       count(*) FILTER (gap > 0) AS gap_count, coalesce(max(gap), 0) AS longest_gap_days
+FROM (
+    SELECT *, obs_date - 1 - lag(obs_date) OVER series AS gap FROM ({_COVERED_DAYS})
+    WINDOW series AS (PARTITION BY station_id, measure_name ORDER BY obs_date))
+GROUP BY 1, 2
+"""
+
+SCREEN_READINGS = f"""
+WITH taken AS ({models.STAGE_OBSERVATIONS}),
+neighbours AS (
+    SELECT station_id, obs_date + step AS obs_date, min(temp_max) AS low, max(temp_max) AS high
+    FROM taken, (VALUES (-1), (1)) AS steps(step)
+    WHERE station_id <> '' AND temp_max <> 0 AND temp_max BETWEEN -900 AND 600
+    GROUP BY 1, 2 HAVING count(DISTINCT step) = 2
+)
+SELECT station_id, obs_date, source_type, temp_avg, temp_max, temp_min, precipitation, snowfall,
+       snow_depth,
+       CASE WHEN least(temp_avg, temp_max, temp_min) < -900
+                 OR greatest(temp_avg, temp_max, temp_min) > 600 THEN 'out_of_range'
+            WHEN nullif(temp_min, 0) > nullif(temp_max, 0) THEN 'min_above_max'
+            WHEN precipitation < 0 OR snowfall < 0 OR snow_depth < 0 THEN 'negative_amount'
+            WHEN temp_max <> 0 AND (temp_max - high > 250 OR low - temp_max > 250) THEN 'spike'
+       END AS reason
+FROM taken LEFT JOIN neighbours USING (station_id, obs_date)
+WHERE reason IS NOT NULL
+"""

@@ -1,19 +1,20 @@
 """The daily tests of the warehouse's models."""
 
 import logging
-from collections.abc import Collection, Sequence
+from collections.abc import Collection, Mapping, Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from skyledger.functions.clock import run_date
 from skyledger.functions.weather import EVENT_TYPES, PLAUSIBLE_TENTHS
 from skyledger.operators.frames import map_concurrently, small_frame
 from skyledger.plans.registry import MODELS
 from skyledger.plans.warehouse import Warehouse
+from skyledger.quality.census import Census, unstored_row_models
 from skyledger.quality.checks import (
+    ORPHANS,
     Check,
     accepted_values,
     no_future_dates,
@@ -80,31 +81,52 @@ def failures_table(model: str, check_name: str, column: str) -> str:
     return f"failures_{model}_{check_name}_{column}"
 
 
-def run_checks(warehouse: Warehouse, models: Collection[str] = MODELS) -> QualityReport:
+def run_checks(
+    warehouse: Warehouse, models: Collection[str] = MODELS, census: Census | None = None
+) -> QualityReport:
     """Run every test of ``models``, and store the failures of each and the report as tables."""
-    spark = warehouse.spark
     checks = {model: tests for model, tests in model_checks(warehouse).items() if model in models}
-    by_model = map_concurrently(spark, lambda model: _test(warehouse, model, checks[model]), checks)
+    if not census and checks.keys() & unstored_row_models(warehouse):
+        census = Census(warehouse, checks)
+    return run_model_checks(warehouse, checks, "quality_report", census)
+
+
+def run_model_checks(
+    warehouse: Warehouse,
+    checks: Mapping[str, Sequence[Check]],
+    report_name: str,
+    census: Census | None = None,
+) -> QualityReport:
+    """Run the given tests of each model, and store their outcomes as the table ``report_name``."""
+    spark = warehouse.spark
+    by_model = map_concurrently(spark, lambda item: _test(warehouse, *item, census), checks.items())
     outcomes = [outcome for of_model in by_model for outcome in of_model]
 
     failed = [outcome for outcome in outcomes if not outcome.passed]
     for outcome in failed:
         log.error("%s.%s fails %s", outcome.model, outcome.column_name, outcome.check_name)
-    stored = warehouse.store("quality_report", small_frame(spark, outcomes, _REPORT))
+    stored = warehouse.store(report_name, small_frame(spark, outcomes, _REPORT))
     return QualityReport(stored, passed=not failed)
 
 
-def _test(warehouse: Warehouse, model: str, checks: Sequence[Check]) -> list[Outcome]:
-    rows = warehouse.read(model)
+def _test(
+    warehouse: Warehouse, model: str, checks: Sequence[Check], census: Census | None
+) -> list[Outcome]:
+    if census and model == "ingestion_metrics" and not warehouse.table(model).exists():
+        rows = census.ingestion_metrics()
+    else:
+        rows = warehouse.read(model)
     # One scan tells which of the row-by-row tests can fail at all.
-    may_fail = rows.agg(
-        *(F.lit(True) if check.suspect is None else F.bool_or(check.suspect) for check in checks)
-    ).first()
+    if covered := census and model in census.covers:
+        may_fail = census.may_fail(model, len(checks))
+    else:
+        may_fail = rows.agg(*(check.may_fail() for check in checks)).first() if checks else ()
 
     outcomes = []
     for check, in_doubt in zip(checks, may_fail, strict=True):
         table = warehouse.table(failures_table(model, check.name, check.column))
-        failures = check.failures(rows)
+        by_station = covered and check.name == ORPHANS
+        failures = check.failures(census.staged_stations() if by_station else rows)
         table.create(failures.schema)
         if in_doubt or table.partitions():
             table.overwrite(failures)

@@ -5,6 +5,9 @@ from pyspark.sql.types import StructType
 
 _BATCH_BYTES_PER_CORE = 128 * 1024**2
 
+# By default Spark passes over a new file that is dated a week before the newest one that it knows.
+_ANY_FILE_AGE = "365000d"
+
 
 def read_files(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """Read the files with a declared schema; a column that they lack is null."""
@@ -15,7 +18,7 @@ def stream_files(
     spark: SparkSession, path: str, schema: StructType, files_per_batch: int | None = None
 ) -> DataFrame:
     """Follow the files as a stream, in batches of ``files_per_batch`` or sized to the cluster."""
-    reader = spark.readStream.schema(schema)
+    reader = spark.readStream.schema(schema).option("maxFileAge", _ANY_FILE_AGE)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     else:

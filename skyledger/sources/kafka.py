@@ -5,6 +5,8 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+TOPIC_PARTITIONS = 12
+
 _BATCH_MESSAGES_PER_CORE = 500_000
 
 
@@ -20,8 +22,12 @@ def from_kafka_records(records: DataFrame) -> DataFrame:
 
 
 def to_kafka_records(messages: DataFrame) -> DataFrame:
-    """Encoded messages as records for Spark's Kafka sink; the broker assigns their positions."""
-    return messages.select(F.col("msg_key").alias("key"), F.col("msg_value").alias("value"))
+    """Encoded messages as records for Spark's Kafka sink; the broker assigns their offsets."""
+    return messages.select(
+        F.col("msg_key").alias("key"),
+        F.col("msg_value").alias("value"),
+        F.col("topic_partition").cast("int").alias("partition"),
+    )
 
 
 @dataclass(frozen=True)
@@ -30,6 +36,20 @@ class KafkaTopic:
 
     servers: str
     name: str
+    partitions: int = TOPIC_PARTITIONS
+
+    def end_offsets(self, spark: SparkSession) -> dict[int, int]:
+        """The offset that each partition's next message will get, without reading any message."""
+        kafka = spark._jvm.org.apache.kafka
+        raw = kafka.common.serialization.ByteArrayDeserializer()
+        settings = {"bootstrap.servers": self.servers}
+        consumer = kafka.clients.consumer.KafkaConsumer(settings, raw, raw)
+        try:
+            numbers = [each.partition() for each in consumer.partitionsFor(self.name)]
+            ends = consumer.endOffsets([kafka.common.TopicPartition(self.name, n) for n in numbers])
+            return {each.partition(): end for each, end in ends.items()}
+        finally:
+            consumer.close()
 
     def stream(self, spark: SparkSession, messages_per_batch: int | None = None) -> DataFrame:
         """Follow the topic from its earliest offset, or from where the stream's checkpoint is."""

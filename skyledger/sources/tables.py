@@ -6,7 +6,7 @@ in place. A table has one writer at a time.
 """
 
 import secrets
-from collections.abc import Collection, Mapping
+from collections.abc import Collection, Iterator, Mapping
 from typing import Any, Self
 
 from pyspark.sql import DataFrame, SparkSession
@@ -23,17 +23,26 @@ _DATA = "data"
 _DEFINITIONS = "definitions"
 _REWRITE = "rewrite"
 _PENDING = "pending.json"
+_CLEARED = "cleared.json"
 _APPLIED = "applied.json"
+_STAGED = "rows"
+_GENERATIONS = "generations"
 
 
 class Table:
-    """A table at ``path``. ``layout`` applies when it is created; later its definition decides."""
+    """A table at ``path``. ``layout`` applies when it is created; later its definition decides.
 
-    def __init__(self, spark: SparkSession, path: str, layout: Layout | None = None) -> None:
+    A table that is ``followed`` by streams also keeps count of its :meth:`generation`.
+    """
+
+    def __init__(
+        self, spark: SparkSession, path: str, layout: Layout | None = None, followed: bool = False
+    ) -> None:
         self.spark = spark
         self.folder = Folder(spark, path)
         self.data_path = f"{self.folder.path}/{_DATA}"
         self._initial_layout = layout or Layout()
+        self._followed = followed
 
     def exists(self) -> bool:
         """Whether the table has been created; it may still be empty."""
@@ -61,6 +70,15 @@ class Table:
         """The partitions that hold rows."""
         return sorted(self._first_files())
 
+    def files(self) -> dict[int, list[str]]:
+        """The data files of each partition that has any, by their paths below ``data_path``."""
+        listed = {partition: sorted(files) for partition, files in self._file_listings()}
+        return {partition: files for partition, files in listed.items() if files}
+
+    def generation(self) -> int:
+        """How often stored files have been replaced or dropped. Appends leave it as it is."""
+        return len(list(self.folder.names(_GENERATIONS)))
+
     def partitions_of(self, rows: DataFrame) -> list[int]:
         """The partitions into which ``rows`` would go."""
         layout = self.definition().layout
@@ -80,8 +98,17 @@ class Table:
             rows = rows.where(F.col(definition.layout.partition_column).isin(*partitions))
         return rows.select(*definition.schema.names)
 
+    def read_files(self, files: Collection[str]) -> DataFrame:
+        """The rows in some of the table's :meth:`files`."""
+        definition = self.definition()
+        if not files:
+            return self.spark.createDataFrame([], definition.schema).limit(0)
+        reader = self.spark.read.schema(definition.stored_schema).option("basePath", self.data_path)
+        rows = reader.parquet(*(f"{self.data_path}/{file}" for file in files))
+        return definition.filled(rows).select(*definition.schema.names)
+
     def stream(self, files_per_batch: int | None = None) -> DataFrame:
-        """Follow an append-only table. Rewritten partitions would be delivered a second time."""
+        """Follow the table. A new :meth:`generation` delivers rewritten rows a second time."""
         definition = self.definition()
         rows = stream_files(self.spark, self.data_path, definition.stored_schema, files_per_batch)
         return definition.filled(rows).select(*definition.schema.names)
@@ -96,12 +123,15 @@ class Table:
         layout = self.definition().layout if self.exists() else self._initial_layout
         self._become(Definition(rows.schema.toNullable(), layout), rows, shuffle=shuffle)
 
-    def copy_from(self, original: Self) -> None:
-        """Become a copy of another table. Its rows are already in place, so nothing is shuffled."""
+    def copy_from(self, original: Self, rows: DataFrame | None = None) -> None:
+        """Take on another table's definition, and its rows or the given ones of that layout.
+
+        These are already grouped by partition, so nothing is shuffled.
+        """
         definition = original.definition()
         if self.exists() and self.definition().layout != definition.layout:
             raise SchemaChangeError(f"{self.folder.path} has another layout than the table to copy")
-        self._become(definition, original.read(), shuffle=False)
+        self._become(definition, original.read() if rows is None else rows, shuffle=False)
 
     def replace_partitions(self, rows: DataFrame, partitions: Collection[int]) -> None:
         """Make ``rows``, which do not come from this table, the whole content of ``partitions``."""
@@ -112,8 +142,7 @@ class Table:
         """Leave ``partitions`` without rows; the others are not touched."""
         layout = self.definition().layout
         self.recover()
-        for partition in set(partitions).intersection(self.partitions()):
-            self._write_no_rows(layout, partition)
+        self._discard(layout, partitions)
 
     def rewrite_partitions(
         self,
@@ -124,14 +153,13 @@ class Table:
         """Replace ``partitions`` by rows computed from them, optionally in so many files each.
 
         Spark swaps partitions one by one, and a stop in between could lose rows that exist nowhere
-        else. The new rows are therefore saved first, and :meth:`recover` finishes the swap from
-        that copy. Call it before reading the rows to rewrite.
+        else. The new files are therefore written beside the table, once and in their final layout,
+        and then moved in. :meth:`recover` finishes that; call it before reading the rows to rewrite.
         """
-        rows = self.definition().conform(rows)
         with self.folder.working_child(_REWRITE) as rewrite:
-            rows.write.parquet(f"{rewrite.path}/rows")
-            counts = list(file_counts.items()) if file_counts else []
-            rewrite.write_json(_PENDING, {"partitions": list(partitions), "file_counts": counts})
+            staged = f"{rewrite.path}/{_STAGED}"
+            self._write(self.definition(), rows, "append", staged, file_counts=file_counts)
+            rewrite.write_json(_PENDING, {"partitions": list(partitions)})
             self._apply(rewrite)
 
     def recover(self) -> None:
@@ -155,18 +183,25 @@ class Table:
         if not versions or definition != self.definition():
             self.folder.write_json(f"{_DEFINITIONS}/{versions + 1:05d}.json", definition.to_json())
 
+    def _file_listings(self) -> Iterator[tuple[int, Iterator[str]]]:
+        for name in self.folder.names(_DATA):
+            files = self.folder.names(f"{_DATA}/{name}")
+            yield int(name.rpartition("=")[2]), (f"{name}/{file}" for file in files)
+
     def _first_files(self) -> dict[int, str]:
         """For each partition that has data files, the relative path of one of them."""
-        files = {}
-        for name in self.folder.names(_DATA):
-            if file := next(self.folder.names(f"{_DATA}/{name}"), None):
-                files[int(name.rpartition("=")[2])] = f"{_DATA}/{name}/{file}"
-        return files
+        firsts = ((partition, next(files, None)) for partition, files in self._file_listings())
+        return {partition: f"{_DATA}/{file}" for partition, file in firsts if file}
 
     def _apply(self, rewrite: Folder) -> None:
-        definition, plan = self.definition(), rewrite.read_json(_PENDING)
-        rows = read_files(self.spark, f"{rewrite.path}/rows", definition.schema)
-        self._replace(definition, rows, plan["partitions"], file_counts=dict(plan["file_counts"]))
+        if not rewrite.contains(_CLEARED):
+            self._discard(self.definition().layout, rewrite.read_json(_PENDING)["partitions"])
+            rewrite.write_json(_CLEARED, {})
+        staged = f"{rewrite.path.rpartition('/')[2]}/{_STAGED}"
+        for name in self.folder.names(staged):
+            self.folder.make_child(f"{_DATA}/{name}")
+            for file in self.folder.names(f"{staged}/{name}"):
+                self.folder.rename(f"{staged}/{name}/{file}", f"{_DATA}/{name}/{file}")
         rewrite.rename(_PENDING, _APPLIED)
 
     def _become(self, definition: Definition, rows: DataFrame, **arrangement: Any) -> None:
@@ -184,27 +219,42 @@ class Table:
         **arrangement: Any,
     ) -> None:
         old_files = self._first_files()
+        if old_files:
+            self._next_generation()
         self._write(definition, rows, "overwrite", **arrangement)
         # A dynamic overwrite passes over the partitions for which there are no new rows.
-        for partition in old_files.keys() & set(partitions):
-            if self.folder.contains(old_files[partition]):
-                self._write_no_rows(definition.layout, partition)
+        replaced = old_files.keys() & set(partitions)
+        passed_over = [each for each in replaced if self.folder.contains(old_files[each])]
+        self._discard(definition.layout, passed_over)
 
     def _write(
-        self, definition: Definition, rows: DataFrame, mode: str, **arrangement: Any
+        self, definition: Definition, rows: DataFrame, mode: str, path: str = "", **arrangement: Any
     ) -> None:
         (
             definition.layout.arrange(definition.conform(rows), **arrangement)
             .write.option("partitionOverwriteMode", "dynamic")
             # Under the default number, a write also commits the tasks that a killed one finished.
             .option("mapreduce.job.application.attempt.id", secrets.randbits(31))
-            .parquet(self.data_path, mode, definition.layout.partition_column, COMPRESSION)
+            .parquet(path or self.data_path, mode, definition.layout.partition_column, COMPRESSION)
         )
 
-    def _write_no_rows(self, layout: Layout, partition: int) -> None:
-        """Overwrite one partition with an empty result, which makes Spark discard its files."""
-        # A partitioned write of no rows leaves no file; a plain one would leave an empty file.
-        nothing = self.spark.range(0).withColumn("none", F.lit(0))
-        nothing.write.option("partitionOverwriteMode", "static").parquet(
-            f"{self.data_path}/{layout.partition_column}={partition:d}", "overwrite", "none"
+    def _discard(self, layout: Layout, partitions: Collection[int]) -> None:
+        """Let one Spark job overwrite each of the partitions with a note that readers skip."""
+        column = layout.partition_column
+        stored = [each for each in partitions if any(self.folder.names(f"{_DATA}/{column}={each}"))]
+        if not stored:
+            return
+        self._next_generation()
+        notes = self.spark.range(1, numPartitions=1).select(
+            F.lit("").alias("note"), F.explode(F.lit(stored)).alias(column)
         )
+        (
+            notes.write.option("partitionOverwriteMode", "dynamic")
+            .option("mapreduce.output.basename", "_cleared")
+            .save(self.data_path, "text", "overwrite", column)
+        )
+
+    def _next_generation(self) -> None:
+        if self._followed:
+            self.folder.make_child(_GENERATIONS)
+            self.folder.write_json(f"{_GENERATIONS}/{self.generation() + 1:05d}.json", {})

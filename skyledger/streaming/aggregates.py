@@ -49,4 +49,7 @@ def _keep_current(
             upsert(table, changed, key)
 
     table.create(figures.schema)
+    if run.is_first(table.spark):
+        table.recover()
+        table.clear_partitions(table.partitions())
     return run.start(figures, merge, "update")

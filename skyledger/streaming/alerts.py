@@ -12,7 +12,7 @@ from skyledger.models.staging import enrich_observations, stage_landed
 from skyledger.models.stations import with_country_name
 from skyledger.schemas import MESSAGE_ID, STATION_DAY
 from skyledger.sources.tables import Table
-from skyledger.streaming.runs import AppendOnce, StreamRun
+from skyledger.streaming.runs import StreamRun, append_once
 
 
 def extreme_alerts(messages: DataFrame, countries: DataFrame, as_of: date | Column) -> DataFrame:
@@ -41,4 +41,4 @@ def start_alerts(
     """Append :func:`extreme_alerts` to the table ``alerts``; malformed messages are passed over."""
     rows = extreme_alerts(messages, countries, run.today())
     alerts.create(rows.schema)
-    return run.start(rows, AppendOnce(alerts, run))
+    return run.start(rows, append_once(alerts, run))

@@ -2,15 +2,14 @@
 
 from dataclasses import replace
 
-from pyspark.sql import DataFrame
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from skyledger.sources.tables import Table
-from skyledger.streaming.runs import AppendOnce, StreamRun
-
-# The copies of one key are spread over this many tasks before they meet.
-HOT_KEY_LANES = 1024
+from skyledger.streaming.runs import StreamRun, append_once
 
 
 def start_deduplication(
@@ -22,7 +21,7 @@ def start_deduplication(
 ) -> list[StreamingQuery]:
     """Append one message per key to ``unique``, and all messages without a key to ``unkeyed``.
 
-    Keys are remembered for good, so the state grows with their number. ``remember_for``, such as
+    Keys are remembered for good, so the state has one entry for each. ``remember_for``, such as
     ``"7 days"``, bounds it: a key resent after that passes again. It counts from when a message is
     read and not from ``produced_at``, so no message is ever dropped for being late.
     """
@@ -30,24 +29,38 @@ def start_deduplication(
     unkeyed.create(messages.schema)
 
     # Stateful operators do not combine rows before the shuffle, so a hot key is thinned first.
-    lane = F.pmod(F.xxhash64("topic_partition", "topic_offset"), HOT_KEY_LANES)
-    survivors = messages.where(F.col("msg_key").isNotNull()).withColumn("lane", lane)
+    survivors = messages.where(F.col("msg_key").isNotNull()).where(_first_nearby("msg_key"))
     if remember_for:
         survivors = (
             survivors.withColumn("read_at", F.current_timestamp())
             .withWatermark("read_at", remember_for)
-            .dropDuplicatesWithinWatermark(["msg_key", "lane"])
             .dropDuplicatesWithinWatermark(["msg_key"])
         )
     else:
-        survivors = survivors.dropDuplicates(["msg_key", "lane"]).dropDuplicates(["msg_key"])
+        survivors = survivors.dropDuplicates(["msg_key"])
 
     keyed_run = replace(run, checkpoint=f"{run.checkpoint}/keyed")
     unkeyed_run = replace(run, checkpoint=f"{run.checkpoint}/unkeyed")
     # A repeated batch or task may choose another copy of a key. Rows are therefore recognised by
     # their key, and written by the task that chose them.
-    append_unique = AppendOnce(unique, keyed_run, key=["msg_key"], shuffle=False)
+    append_unique = append_once(unique, keyed_run, key=["msg_key"], shuffle=False)
     return [
         keyed_run.start(survivors.select(*messages.columns), append_unique),
-        unkeyed_run.start(messages.where(F.isnull("msg_key")), AppendOnce(unkeyed, unkeyed_run)),
+        unkeyed_run.start(messages.where(F.isnull("msg_key")), append_once(unkeyed, unkeyed_run)),
     ]
+
+
+def _first_nearby(key: str) -> Column:
+    """True for one row of each key among the few thousand that a task sees at a time.
+
+    It keeps no state, and only the keys leave the JVM.
+    """
+
+    @F.arrow_udf("boolean")
+    def first_nearby(keys: pa.Array) -> pa.Array:
+        codes = keys.dictionary_encode(null_encoding="encode").indices.to_numpy()
+        first = np.zeros(len(codes), bool)
+        first[np.unique(codes, return_index=True)[1]] = True
+        return pa.array(first)
+
+    return first_nearby.asNondeterministic()(key)

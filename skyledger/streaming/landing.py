@@ -1,6 +1,6 @@
 """Landing the message stream: sound messages to the landing table, the rest to dead letters."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import DataType, StructField, StructType
@@ -9,7 +9,7 @@ from skyledger.functions.clock import instant
 from skyledger.ingest.messages import added_field, decode_messages
 from skyledger.schemas import DEAD_LETTER, LANDED_OBSERVATION, MESSAGE_ID, MESSAGE_READING
 from skyledger.sources.tables import Table
-from skyledger.streaming.runs import AppendOnce, StreamRun, cached
+from skyledger.streaming.runs import RepeatFilter, StreamRun, cached
 
 
 def start_landing(
@@ -19,31 +19,37 @@ def start_landing(
 
     The stream has no state and no watermark: replayed readings are years old, and none is too late.
     """
-    definition = landed.create(LANDED_OBSERVATION)
+    landed.create(LANDED_OBSERVATION)
     dead_letters.create(DEAD_LETTER)
-    append_landed, append_dead = AppendOnce(landed, run), AppendOnce(dead_letters, run)
+    without_repeats = RepeatFilter([landed, dead_letters], run)
 
     sound = F.isnull("error_text")
     decoded = decode_messages(messages).select(
         *MESSAGE_ID,
         *MESSAGE_READING.names,
-        *(
-            added_field(definition.schema[name], default).alias(name)
-            for name, default in definition.defaults.items()
-        ),
+        *added_fields(landed),
         "error_text",
         F.when(~sound, F.coalesce("msg_value", F.lit(""))).alias("raw_message"),
     )
 
     def land(batch: DataFrame) -> None:
         with cached(batch):
-            stamped = batch.withColumn("ingested_at", instant(run.clock()))
-            append_landed(stamped.where(sound))
-            append_dead(stamped.where(~sound))
+            stamped = without_repeats(batch).withColumn("ingested_at", instant(run.clock()))
+            landed.append(stamped.where(sound))
+            dead_letters.append(stamped.where(~sound))
 
     return run.start(decoded, land)
 
 
+def added_fields(landed: Table) -> list[Column]:
+    """The columns that the landing table has gained, as read from ``msg_value``."""
+    definition = landed.definition()
+    return [
+        added_field(definition.schema[name], default).alias(name)
+        for name, default in definition.defaults.items()
+    ]
+
+
 def add_message_field(landed: Table, column: str, kind: DataType, default: object) -> None:
     """Land a new message field from the stream's next start on; stored rows are not rewritten.
 

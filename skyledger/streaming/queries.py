@@ -8,25 +8,27 @@ from pyspark.sql.types import StringType
 from skyledger.functions.clock import DEFAULT_NOW
 from skyledger.plans.registry import LANDED
 from skyledger.plans.streams import run_stream
-from skyledger.plans.warehouse import Warehouse
+from skyledger.plans.warehouse import Location, Warehouse
 from skyledger.schemas import MESSAGE_ID, MESSAGE_READING, STATION_DAY
 from skyledger.streaming.landing import add_message_field
 
 
-def stream_ingest(spark: SparkSession, folder: str, now: datetime = DEFAULT_NOW) -> DataFrame:
+def stream_ingest(spark: SparkSession, folder: Location, now: datetime = DEFAULT_NOW) -> DataFrame:
     """The rows that the waiting messages land as."""
     landed = _output_of("landing", LANDED, Warehouse.sandbox(spark, folder, now))
     return landed.select(*MESSAGE_ID, *MESSAGE_READING.names, "ingested_at")
 
 
-def route_dead_letters(spark: SparkSession, folder: str, now: datetime = DEFAULT_NOW) -> DataFrame:
+def route_dead_letters(
+    spark: SparkSession, folder: Location, now: datetime = DEFAULT_NOW
+) -> DataFrame:
     """The waiting messages that cannot land, each with its error."""
     rejected = _output_of("landing", "dead_letters", Warehouse.sandbox(spark, folder, now))
     return rejected.select(*MESSAGE_ID, "raw_message", "error_text", "ingested_at")
 
 
 def evolve_message_schema(
-    spark: SparkSession, folder: str, now: datetime = DEFAULT_NOW
+    spark: SparkSession, folder: Location, now: datetime = DEFAULT_NOW
 ) -> DataFrame:
     """Old and new landed rows together, after the landing table has gained ``quality_flag``."""
     sandbox = Warehouse.sandbox(spark, folder, now)
@@ -35,33 +37,33 @@ def evolve_message_schema(
     return landed.select(*MESSAGE_ID, *STATION_DAY, "temp_max", "quality_flag")
 
 
-def stream_deduplicate(spark: SparkSession, folder: str) -> DataFrame:
+def stream_deduplicate(spark: SparkSession, folder: Location) -> DataFrame:
     """One message for each message key."""
     unique = _output_of("deduplication", "unique_messages", Warehouse.sandbox(spark, folder))
     return unique.select("msg_key", *MESSAGE_ID, "produced_at", "msg_value")
 
 
-def stream_throughput(spark: SparkSession, folder: str) -> DataFrame:
+def stream_throughput(spark: SparkSession, folder: Location) -> DataFrame:
     """The messages and bytes produced in each minute."""
     return _output_of("throughput", "message_throughput", Warehouse.sandbox(spark, folder))
 
 
 def stream_extreme_alerts(
-    spark: SparkSession, folder: str, now: datetime = DEFAULT_NOW
+    spark: SparkSession, folder: Location, now: datetime = DEFAULT_NOW
 ) -> DataFrame:
     """An alert, with the country's name, for each message that reports extreme weather."""
     return _output_of("alerts", "extreme_alerts", Warehouse.sandbox(spark, folder, now))
 
 
 def stream_station_yearly(
-    spark: SparkSession, folder: str, now: datetime = DEFAULT_NOW
+    spark: SparkSession, folder: Location, now: datetime = DEFAULT_NOW
 ) -> DataFrame:
     """The station-years of the landed rows, kept current by a stream."""
     return _output_of("station_years", "live_station_yearly", Warehouse.sandbox(spark, folder, now))
 
 
 def stream_late_messages(
-    spark: SparkSession, folder: str, now: datetime = DEFAULT_NOW
+    spark: SparkSession, folder: Location, now: datetime = DEFAULT_NOW
 ) -> DataFrame:
     """The reported messages that did not land within five minutes."""
     return _output_of("deadlines", "missed_deadlines", Warehouse.sandbox(spark, folder, now))

@@ -2,15 +2,17 @@
 
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
-from dataclasses import dataclass
-from functools import partial, reduce
+from dataclasses import dataclass, replace
+from functools import reduce
 from operator import or_
+from typing import Self
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from skyledger.functions.clock import Clock, run_date, utc_day, wall_clock
+from skyledger.operators.frames import union_all
 from skyledger.operators.joins import lookup_join
 from skyledger.schemas import MESSAGE_ID
 from skyledger.sources.folders import Folder
@@ -30,12 +32,14 @@ class StreamRun:
     """How a stream runs.
 
     It records its progress under ``checkpoint``. With ``every``, such as ``"10 seconds"``, it keeps
-    running; without, it takes in what has arrived and ends. ``clock`` is read once per batch.
+    running; without, it takes in what has arrived and ends. ``clock`` is read once per batch, and
+    ``guard`` is called before each is written, to raise an error if the stream must not go on.
     """
 
     checkpoint: str
     every: str | None = None
     clock: Clock = wall_clock
+    guard: Callable[[], None] | None = None
 
     def start(
         self, rows: DataFrame, write: Callable[[DataFrame], None], output_mode: str = "append"
@@ -43,6 +47,8 @@ class StreamRun:
         """Hand each micro-batch of ``rows`` to ``write``, which caches it if it reads it twice."""
 
         def write_batch(batch: DataFrame, _batch_id: int) -> None:
+            if self.guard:
+                self.guard()
             with _batch_settings(batch.sparkSession):
                 write(batch)
 
@@ -55,6 +61,26 @@ class StreamRun:
             .start()
         )
 
+    def counting(self, source: Table) -> Self:
+        """The run of a stream whose totals must count each row of a stored table once.
+
+        Rewritten files look like new rows. Each generation of the table therefore has a checkpoint
+        of its own, from which the totals start afresh, and a rewrite stops a running stream.
+        """
+        generation = source.generation()
+
+        def guard() -> None:
+            if source.generation() != generation or source.unfinished_rewrites():
+                raise ValueError(f"{source.folder.path} is being rewritten; start the stream again")
+
+        guard()
+        checkpoint = f"{self.checkpoint}-{generation}" if generation else self.checkpoint
+        return replace(self, checkpoint=checkpoint, guard=guard)
+
+    def is_first(self, spark: SparkSession) -> bool:
+        """Whether no batch has been begun under this checkpoint."""
+        return not any(Folder(spark, self.checkpoint).names("offsets"))
+
     def today(self) -> Column:
         """The clock's UTC day. With the wall clock, it moves on while the stream runs."""
         if self.clock is wall_clock:
@@ -71,33 +97,60 @@ class StreamRun:
         return begun > finished
 
 
-class AppendOnce:
-    """Appends micro-batches to a table so that a batch delivered twice is stored once.
+class RepeatFilter:
+    """Takes those rows out of a micro-batch whose ``key`` is already in one of the ``tables``.
 
-    Only the first batch after an interruption can be a repeat, so only that one is compared with
-    the table. Unlike Spark's file sink this keeps no list of files, so the table can be compacted.
+    Messages come again after a stop, a restore or the loss of a checkpoint. A batch is compared with
+    the tables only if it was interrupted, or reaches down to the highest offset that they hold of a
+    topic partition. Those marks are read once for each start, and then follow the batches.
     """
 
     def __init__(
-        self, table: Table, run: StreamRun, key: Sequence[str] = MESSAGE_ID, *, shuffle: bool = True
+        self, tables: Sequence[Table], run: StreamRun, key: Sequence[str] = MESSAGE_ID
     ) -> None:
-        self._table = table
-        self._append = partial(table.append, shuffle=shuffle)
+        self._tables = tables
         self._key = tuple(key)
-        self._may_repeat = run.was_interrupted(table.spark)
-
-    def __call__(self, rows: DataFrame) -> None:
-        if not self._may_repeat:
-            self._append(rows)
-            return
-        self._table.recover()
-        with cached(rows):
-            stored = self._table.read().select(*self._key)
-            if self._key == MESSAGE_ID:
-                stored = stored.where(within_offsets_of(rows))
-            repeats = lookup_join(stored, rows.select(*self._key), self._key, "left_semi")
-            self._append(rows.join(repeats, list(self._key), "left_anti"))
-        self._may_repeat = False
+        self._interrupted = run.was_interrupted(tables[0].spark)
+        for table in tables:
+            table.recover()
+        filled = any(table.partitions() for table in tables)
+        bounds = _offset_bounds(self._stored(MESSAGE_ID)) if filled else []
+        self._marks = {partition: high for partition, _, high in bounds}
+
+    def __call__(self, cached_batch: DataFrame) -> DataFrame:
+        bounds = _offset_bounds(cached_batch)
+        may_repeat, self._interrupted = self._interrupted, False
+        for partition, low, high in bounds:
+            mark = self._marks.get(partition, low - 1)
+            may_repeat |= low <= mark
+            self._marks[partition] = max(mark, high)
+        if not may_repeat:
+            return cached_batch
+
+        stored = self._stored(self._key)
+        if self._key == MESSAGE_ID:
+            stored = stored.where(_within(bounds))
+        repeats = lookup_join(stored, cached_batch.select(*self._key), self._key, "left_semi")
+        return cached_batch.join(repeats, list(self._key), "left_anti")
+
+    def _stored(self, columns: Sequence[str]) -> DataFrame:
+        return union_all(table.read().select(*columns) for table in self._tables)
+
+
+def append_once(
+    table: Table, run: StreamRun, key: Sequence[str] = MESSAGE_ID, *, shuffle: bool = True
+) -> Callable[[DataFrame], None]:
+    """A writer of micro-batches that stores a message once, however often it is delivered.
+
+    Unlike Spark's file sink it keeps no list of files, so the table can be compacted.
+    """
+    without_repeats = RepeatFilter([table], run, key)
+
+    def append(batch: DataFrame) -> None:
+        with cached(batch):
+            table.append(without_repeats(batch), shuffle=shuffle)
+
+    return append
 
 
 def await_all(queries: Sequence[StreamingQuery]) -> None:
@@ -113,11 +166,20 @@ def await_all(queries: Sequence[StreamingQuery]) -> None:
 
 def within_offsets_of(messages: DataFrame) -> Column:
     """A filter that keeps all of ``messages`` and lets a scan skip files with other offsets."""
-    bounds = sorted(
+    return _within(_offset_bounds(messages))
+
+
+def _offset_bounds(messages: DataFrame) -> list[Row]:
+    """The ``low`` and ``high`` offset of each topic partition, in order."""
+    return sorted(
         messages.groupBy("topic_partition")
         .agg(F.min("topic_offset").alias("low"), F.max("topic_offset").alias("high"))
+        .dropna()
         .collect()
     )
+
+
+def _within(bounds: Sequence[Row]) -> Column:
     stride = len(bounds) // _MAX_FILTER_TERMS + 1
     groups = [bounds[start : start + stride] for start in range(0, len(bounds), stride)]
     terms = [

@@ -7,6 +7,8 @@ from pyspark.sql.types import StringType
 
 from skyledger.lifecycle import queries
 from skyledger.lifecycle.backup import BackupError, Backups, reconcile
+from skyledger.lifecycle.maintenance import drop_year
+from skyledger.lifecycle.sql import INCREMENTAL_BACKUP_ROWS
 from skyledger.models.sql import GLOBAL_TEMPERATURE_YEARLY, STATION_YEARLY
 from skyledger.plans.registry import HISTORY, LANDED
 from skyledger.plans.warehouse import Warehouse
@@ -14,7 +16,7 @@ from skyledger.quality.sql import ROW_COUNTS
 from skyledger.schemas import DEAD_LETTER, LANDED_OBSERVATION, OBSERVATION
 from skyledger.sources.tables import Table
 from skyledger.streaming.landing import add_message_field
-from tests.support.compare import assert_matches_sql, bag, data_files
+from tests.support.compare import assert_matches_sql, assert_same_rows, bag, data_files, sql_rows
 from tests.support.faults import stopping
 from tests.support.rows import frame, landed, observation
 
@@ -73,7 +75,7 @@ def test_a_stopped_snapshot_is_not_listed_until_it_is_taken_again(warehouse, bac
 
 def test_a_table_in_the_middle_of_a_rewrite_is_not_backed_up(warehouse, backups):
     history = warehouse.table(HISTORY)
-    with stopping(Table, "_write"):
+    with stopping(Table, "_apply"):
         history.rewrite_partitions(history.read(), history.partitions())
     with pytest.raises(BackupError, match="middle of a rewrite"):
         backups.create("tuesday", warehouse, [HISTORY])
@@ -87,6 +89,44 @@ def test_a_damaged_snapshot_replaces_nothing(warehouse, backups):
     assert warehouse.read(HISTORY).count() == 2
 
 
+def test_a_short_copy_is_refused_when_it_is_taken(warehouse, backups, monkeypatch):
+    copy = Table.copy_from
+    monkeypatch.setattr(Table, "copy_from", lambda self, of, rows: copy(self, of, rows.limit(1)))
+    with pytest.raises(BackupError, match="has 1 rows in the snapshot tuesday"):
+        backups.create("tuesday", warehouse, [HISTORY])
+    assert set(bag(backups.snapshots(), "snapshot")) == {"monday"}
+
+
+def test_increments_store_only_changes_and_restore_their_own_day(spark, warehouse, backups):
+    def land(*offsets):
+        rows = [landed(offset, obs_date=date(2000 + offset % 2, 1, 1)) for offset in offsets]
+        table.append(frame(spark, rows, LANDED_OBSERVATION))
+
+    table = warehouse.table(LANDED)
+    land(1, 2)
+    backups.create("tuesday", warehouse, since="monday")
+    held = {"tuesday": bag(table.read())}
+    drop_year(table, 2000)
+    add_message_field(table, "sensor", StringType(), "old")
+    land(4)
+    backups.create("wednesday", warehouse, since="tuesday")
+    held["wednesday"] = bag(table.read())
+
+    for name, offsets in {"tuesday": {1, 2}, "wednesday": {4}}.items():
+        assert set(bag(backups.open(name).read(LANDED), "topic_offset")) == offsets
+        assert not data_files(backups.open(name).table(HISTORY))
+        restored = Warehouse(spark, f"{warehouse.root}-{name}")
+        assert backups.restore(name, restored)[HISTORY] == 2
+        assert bag(restored.read(LANDED)) == held[name]
+
+
+def test_the_replayed_day_of_backups(spark, delivery):
+    backups = queries.incremental_backup(spark, delivery).collect()
+    assert_same_rows([row[:5] for row in backups], sql_rows(delivery, INCREMENTAL_BACKUP_ROWS))
+    unchanged = [row for row in backups if row[1:3] == (HISTORY, "incremental")]
+    assert [row.bytes_added for row in unchanged] == [0] * 4
+
+
 @pytest.mark.parametrize("name", ["monday", "../outside", ""])
 def test_taken_and_unsafe_names_are_refused(warehouse, backups, name):
     with pytest.raises(BackupError):

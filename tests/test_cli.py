@@ -66,6 +66,10 @@ def test_loading_streaming_building_and_maintaining(run, files, warehouse, tmp_p
 
     run(f"backup {tmp_path}/backups first --tables {LANDED}")
     assert "first" in run(f"snapshots {tmp_path}/backups")
+    run(f"backup {tmp_path}/backups second --since first --tables {LANDED}")
+    assert "'clean': 103" in run("screen")
+    run("redrive")
+    assert "dropped" not in run("reclaim 1000000")
     run("upsert")
     run(f"compact {LANDED}")
     run(f"drop-partition {LANDED} 2012")
@@ -87,6 +91,15 @@ def test_one_command_fills_an_empty_warehouse_and_a_failed_test_is_an_error(run,
     assert "unique" in run("test --layers staging", status=1)
 
 
+def test_queries_and_custom_models_read_through_to_the_base(run, files):
+    assert "data_stale" in run(f"--base {files} query alert_status")
+    model = f"--base {files} model listed 'SELECT id, wmo_id FROM raw.stations' --unique id"
+    run(model)
+    run(f"{model} --not-null wmo_id --test 'is_empty=SELECT * FROM marts.listed'", status=1)
+    assert "AS001" in run("sql 'SELECT id FROM marts.listed'")
+    assert "AS001" in run("sql 'SELECT id FROM ops.failures_listed_is_empty_rows'")
+
+
 @pytest.mark.parametrize(
     ("line", "reason"),
     [
@@ -94,6 +107,7 @@ def test_one_command_fills_an_empty_warehouse_and_a_failed_test_is_an_error(run,
         ("sql 'DROP TABLE stations'", "only a single"),
         ("query row_counts --set limit=1", "no parameter limit"),
         ("sql 'SELECT misspelt FROM stations'", "cannot be resolved"),
+        ("model stations 'SELECT 1 AS id'", "own tables"),
         ("compact misspelt", "no stored table"),
         ("restore /nowhere monday", "no complete snapshot"),
     ],

@@ -8,7 +8,7 @@ import pytest
 
 from skyledger.ingest.sql import ROWS_PER_YEAR
 from skyledger.lifecycle import queries, sql, storage
-from skyledger.lifecycle.maintenance import compact, drop_year, expire_rows
+from skyledger.lifecycle.maintenance import compact, drop_year, expire_rows, reclaim_space
 from skyledger.models.sql import GLOBAL_TEMPERATURE_YEARLY, STATION_YEARLY
 from skyledger.plans.registry import HISTORY, LANDED
 from skyledger.quality.sql import ROW_COUNTS
@@ -61,10 +61,11 @@ def test_a_large_year_is_compacted_into_several_even_files(spark, sample, wareho
     assert bag(table.read()) == bag(rows)
 
 
+@pytest.mark.parametrize(("step", "call"), [("_write", 1), ("_discard", 2)])
 @pytest.mark.parametrize("written", [False, True])
-def test_stopped_retention_loses_no_unexpired_row(fragmented, written):
+def test_stopped_retention_loses_no_unexpired_row(fragmented, step, call, written):
     unexpired = bag(fragmented.read().where("topic_offset < 3"))
-    with stopping(Table, "_write", after=written):
+    with stopping(Table, step, after=written, at_call=call):
         expire_rows(fragmented, timedelta(days=3), NOW)
     expire_rows(fragmented, timedelta(days=3), NOW)
 
@@ -93,6 +94,32 @@ def test_the_retention_report(spark, delivery):
         assert bool(row.rows_kept) == bool(row.file_count) == bool(row.total_bytes)
 
 
+def test_reclaiming_drops_as_few_of_the_oldest_years_as_it_must(spark, delivery):
+    years = sorted(queries.reclaim_disk_space(spark, delivery).collect())
+    assert_same_rows([row[:3] for row in years], sql_rows(delivery, sql.RECLAIM_DISK_SPACE_ROWS))
+    if left := [row for row in years if row.outcome != "expired"]:
+        dropped = [row for row in left if row.outcome == "dropped"]
+        size, capacity = sum(row.bytes_after for row in left), left[0].capacity_bytes
+        assert dropped == left[: len(dropped)]
+        assert capacity == sum(row.bytes_cleaned for row in left)
+        assert size <= 0.8 * capacity < size + dropped[-1].bytes_cleaned
+
+
+def test_reclaiming_again_after_a_stop_ends_with_the_same_rows(fragmented):
+    compact(fragmented)
+    capacity = 2 * sum(file.stat().st_size for file in data_files(fragmented, "year=2021"))
+    kept = data_files(fragmented, "year=2021")
+    with stopping(Table, "_apply"):
+        reclaim_space(fragmented, NOW, capacity)
+    assert bag(reclaim_space(fragmented, NOW, capacity), "outcome") == {"kept": 1}
+    assert data_files(fragmented) == kept
+
+
+def test_size_reports_take_any_table(spark, warehouse, fragmented):
+    assert queries.partition_stats(spark, warehouse, LANDED).count() == 3
+    assert queries.table_compression(spark, warehouse, LANDED).first()[:2] == (LANDED, 18)
+
+
 def test_partition_stats_count_every_years_rows(spark, delivery):
     stats = queries.partition_stats(spark, delivery).select("year", "row_count")
     assert_matches_sql(stats, delivery, f"SELECT year, row_count FROM ({ROWS_PER_YEAR})")

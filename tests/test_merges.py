@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from skyledger.lifecycle.merges import (
-    MERGED_THROUGH,
+    MARKS,
     ConflictingDumpError,
     merge_station_dumps,
     refresh_station_years,
@@ -16,7 +16,10 @@ from skyledger.lifecycle.merges import (
 from skyledger.lifecycle.sql import STATION_HISTORY
 from skyledger.models.staging import enrich_observations, stage_observations
 from skyledger.models.station_years import station_yearly
-from skyledger.plans.registry import HISTORY
+from skyledger.plans.build import build_models, control_totals, refresh_models
+from skyledger.plans.registry import HISTORY, LANDED
+from skyledger.plans.sql import REFRESH_WAREHOUSE
+from skyledger.plans.warehouse import Warehouse
 from skyledger.schemas import LANDED_OBSERVATION, OBSERVATION, STATION_SNAPSHOT
 from skyledger.sources.tables import Table
 from tests.support.compare import assert_matches_sql, bag, data_files
@@ -46,7 +49,7 @@ def test_corrections_replace_a_days_rows_also_after_a_stop(warehouse, raw):
     history.overwrite(raw[0])
     untouched = data_files(history, "year=1950")
 
-    with stopping(Table, "_write", after=True):
+    with stopping(Table, "_discard", after=True):
         upsert_observations(history, raw[1])
     upsert_observations(history, raw[1])
 
@@ -60,11 +63,11 @@ def test_a_stopped_refresh_counts_nothing_twice(warehouse, raw, written):
     refresh_station_years(table, *raw, NOW.date(), landed_before=ago(days=1))
     untouched = data_files(table, "decade=1950")
 
-    with stopping(Table, "_write", after=written):
+    with stopping(Table, "_discard", after=written):
         refresh_station_years(table, *raw, NOW.date())
 
     assert refresh_station_years(table, *raw, NOW.date()).isEmpty()
-    assert bag(table.read().drop(MERGED_THROUGH)) == bag(full_build(*raw))
+    assert bag(table.read().drop(*MARKS)) == bag(full_build(*raw))
     assert data_files(table, "decade=1950") == untouched
 
 
@@ -77,7 +80,41 @@ def test_a_refresh_needs_only_the_new_rows(warehouse, raw):
     merged = refresh_station_years(table, *only_new, NOW.date())
 
     assert set(bag(merged, "year", "merge_action")) == {(2000, "updated"), (2020, "inserted")}
-    assert bag(table.read().drop(MERGED_THROUGH)) == bag(full_build(*raw))
+    assert bag(table.read().drop(*MARKS)) == bag(full_build(*raw))
+
+
+def test_rows_at_or_behind_the_mark_and_days_that_have_come_are_merged(spark, warehouse, raw):
+    history, arrivals = raw
+    tomorrow, table = date(2025, 1, 2), warehouse.table("station_yearly")
+    ahead = landed(3, obs_date=tomorrow, ingested_at=ago(days=2))
+    stragglers = [landed(4, ingested_at=ago(days=1)), landed(5, "NEW", ingested_at=ago(days=9))]
+    arrivals = arrivals.union(frame(spark, [ahead], LANDED_OBSERVATION))
+    refresh_station_years(table, history, arrivals, NOW.date())
+
+    arrivals = arrivals.union(frame(spark, [*stragglers, landed(6)], LANDED_OBSERVATION))
+    refresh_station_years(table, history, arrivals, tomorrow)
+
+    rebuilt = station_yearly(enrich_observations(stage_observations(history, arrivals, tomorrow)))
+    assert bag(table.read().drop(*MARKS)) == bag(rebuilt)
+
+
+def test_refreshes_in_any_order_and_with_a_stop_equal_a_build(spark, sample):
+    warehouse = Warehouse.sandbox(spark, sample, NOW)
+    arrivals, table = warehouse.read(LANDED), warehouse.table(LANDED)
+    table.append(arrivals.where("topic_offset % 3 = 0"))
+    build_models(warehouse)
+    built = data_files(warehouse.table("enrich_observations"))
+
+    table.append(arrivals.where("topic_offset % 3 = 1"))
+    with stopping(Table, "append", after=True):
+        refresh_models(warehouse)
+    refresh_models(warehouse)
+    table.append(arrivals.where("topic_offset % 3 = 2"))
+    refresh_models(warehouse)
+
+    assert refresh_models(warehouse).isEmpty()
+    assert_matches_sql(control_totals(warehouse), sample, REFRESH_WAREHOUSE)
+    assert built < data_files(warehouse.table("enrich_observations"))
 
 
 def test_a_table_from_a_plain_build_is_rebuilt_and_not_added_to(warehouse, raw):
@@ -86,7 +123,7 @@ def test_a_table_from_a_plain_build_is_rebuilt_and_not_added_to(warehouse, raw):
     with stopping(Table, "rewrite_partitions"):
         refresh_station_years(table, *raw, NOW.date())
     refresh_station_years(table, *raw, NOW.date())
-    assert bag(table.read().drop(MERGED_THROUGH)) == bag(full_build(*raw))
+    assert bag(table.read().drop(*MARKS)) == bag(full_build(*raw))
 
 
 def test_merging_dumps_in_steps_and_again_gives_the_whole_history(spark, sample, warehouse):

@@ -59,3 +59,12 @@ def test_unread_and_overrun_partitions_add_no_lag(spark, alert_above, alert):
         (1, 10, 51, 0, 7, alert),
         (2, 10, None, 0, 7, alert),
     ]
+
+
+def test_alerts_need_only_the_landing_table_and_a_topics_end_offsets(spark, warehouse):
+    warehouse.store("observations_streaming", frame(spark, [landed(2)], LANDED_OBSERVATION))
+    ends = {0: 2_000_003}
+    assert queries.freshness_alert(spark, warehouse).first().stalest_seconds == 3 * 3600
+    assert queries.consumer_lag(spark, warehouse, ends).first().total_lag == 2_000_000
+    firing = queries.alert_status(spark, warehouse, end_offsets=ends).where("firing")
+    assert set(bag(firing, "alert")) == {"ingestion_stalled", "consumer_lag_high"}

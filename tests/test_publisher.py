@@ -3,16 +3,20 @@
 import itertools
 import json
 from datetime import date, datetime
+from unittest.mock import patch
 
 import pytest
+from pyspark.sql import functions as F
+from pyspark.sql.classic.dataframe import DataFrame
 
-from skyledger.ingest import queries, sql
+from skyledger.ingest import publisher, queries, sql
 from skyledger.ingest.messages import decode_messages, encode_messages, sound_readings
 from skyledger.ingest.publisher import dry_run, publish
 from skyledger.models.sql import FLAT_HISTORY
 from skyledger.operators.frames import small_frame
+from skyledger.operators.numbering import number_counted_rows
 from skyledger.schemas import MESSAGE, MESSAGE_READING, OBSERVATION
-from skyledger.sources.kafka import from_kafka_records, to_kafka_records
+from skyledger.sources.kafka import KafkaTopic, from_kafka_records, to_kafka_records
 from tests.support.awkward import MALFORMED_MESSAGES, SOUND_MESSAGES
 from tests.support.brute_force import MESSAGE_FIELDS, decode_message
 from tests.support.compare import assert_same_rows, bag, sql_rows
@@ -104,6 +108,18 @@ def test_decoding_agrees_with_a_strict_parser_on_every_small_corruption(spark):
     assert {row[0]: row[1:] for row in landed} == expected
 
 
+def test_no_prefix_or_suffix_smuggles_a_message_past_the_decoder(spark):
+    # Made up for the test: fragments that close, reopen or imitate the decoder's envelopes.
+    parts = ["", " ", "]", "}", ",", "[1", '],"x":[1', '],"_closed":true}', " junk", ',{"_seal":1}']
+    parts += ['],"_objects":[', payload()]
+    texts = {
+        before + payload(extra=[1, [2]], _seal=[3]) + "".join(after)
+        for before, *after in itertools.product(parts, repeat=4)
+    }
+    messages = frame(spark, [message(0, text) for text in texts], MESSAGE)
+    assert set(bag(sound_readings(messages), "msg_value")) == set(filter(decode_message, texts))
+
+
 def test_years_cover_the_lowest_through_the_highest(source):
     result = dry_run(source, years=[2013, 2011])
     assert (result.sent, result.rejected) == (3, 1)
@@ -115,6 +131,58 @@ def test_a_row_limit_keeps_the_earliest_dates(source, warehouse):
     assert set(bag(log.read(), "msg_key")) == {"AS001|2010-01-01", "AS001|2011-01-01"}
 
 
+@pytest.mark.parametrize("max_rows", [1, 4, 5, 9])
+def test_a_row_limit_may_end_inside_a_day(spark, warehouse, max_rows):
+    rows = [observation(name, date(year, 1, 1)) for year in (2011, 2010) for name in "DCBA"]
+    log = warehouse.table("observation_messages")
+    publish(frame(spark, rows, OBSERVATION), log, NOW, max_rows=max_rows, in_date_order=True)
+    earliest = [f"{row['station_id']}|{row['obs_date']}" for row in rows[::-1][:max_rows]]
+    assert sorted(bag(log.read(), "msg_key").elements()) == sorted(earliest)
+
+
+@pytest.mark.parametrize("in_date_order", [False, True])
+def test_publishing_files_checkpoints_only_counts(spark, sample, warehouse, in_date_order):
+    files = spark.read.parquet(f"{sample}/observations_source.parquet")
+    with patch.object(DataFrame, "checkpoint", autospec=True, side_effect=lambda rows: rows) as spy:
+        publish(files, warehouse.table("observation_messages"), NOW, in_date_order=in_date_order)
+    assert not any("station_id" in call.args[0].columns for call in spy.call_args_list)
+
+
+def test_local_and_shuffled_rows_are_published_too(source, warehouse):
+    log = warehouse.table("observation_messages")
+    for rows in (source, source.repartition(3)):
+        assert publish(rows, log, NOW).sent == 5
+    assert len(bag(log.read(), "topic_partition", "topic_offset")) == 10
+
+
+def test_rows_that_are_not_where_they_were_counted_get_no_numbers(spark):
+    rows = spark.range(4, numPartitions=2).withColumn("group", F.lit(0))
+    sizes = small_frame(spark, [(0, 0, 1), (1, 0, 3)], "task int, group int, row_count long")
+    with pytest.raises(Exception, match="changed their tasks"):
+        number_counted_rows(rows, sizes, "number", "group").collect()
+
+
+def test_a_replay_reaches_each_kafka_partition_in_date_order(spark, sample, monkeypatch):
+    jobs = []
+
+    def record(_topic, messages):
+        jobs.append(to_kafka_records(messages).withColumn("task", F.spark_partition_id()).collect())
+
+    monkeypatch.setattr(KafkaTopic, "send", record)
+    monkeypatch.setattr(publisher, "ROWS_PER_ORDERED_TASK", 1000)
+    history = spark.read.parquet(f"{sample}/observations_historical.parquet").repartition(4)
+
+    result = publish(history, KafkaTopic("unused", "readings", 3), NOW, in_date_order=True)
+
+    assert len(jobs) > 1 and sum(map(len, jobs)) == result.sent
+    for partition in range(3):
+        sent = [[row for row in job if row.partition == partition] for job in jobs]
+        days = [row.key[-10:] for job in sent for row in job]
+        assert days == sorted(days)
+        for job in sent:
+            assert len({row.task for row in job}) <= 1 or len({row.key[-10:] for row in job}) == 1
+
+
 def test_a_later_run_continues_the_offsets(source, warehouse):
     log = warehouse.table("observation_messages")
     for _ in range(3):
@@ -131,4 +199,4 @@ def test_kafka_records_map_to_and_from_the_log_columns(spark):
 
     assert messages.schema.simpleString() == MESSAGE.simpleString()
     assert tuple(messages.first()) == (9, 3, "k", "é", sent_at)
-    assert to_kafka_records(messages).first().asDict() == {"key": "k", "value": "é"}
+    assert to_kafka_records(messages).first().asDict() == {"key": "k", "value": "é", "partition": 3}

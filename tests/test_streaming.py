@@ -1,6 +1,7 @@
 """The streams give the same tables whatever the batches, the order of arrival and the stops."""
 
 import itertools
+import os
 import shutil
 import time
 from collections import Counter
@@ -14,16 +15,18 @@ from pyspark.sql.types import IntegerType, StringType
 
 from skyledger.functions.clock import wall_clock
 from skyledger.ingest.sql import DECODE_MESSAGES
-from skyledger.lifecycle.maintenance import compact
+from skyledger.lifecycle.backup import Backups
+from skyledger.lifecycle.maintenance import compact, drop_year
 from skyledger.plans.registry import LANDED, MESSAGES, TABLES
 from skyledger.plans.streams import run_stream, start_stream
+from skyledger.plans.warehouse import Warehouse
 from skyledger.schemas import MESSAGE_ID
 from skyledger.sources.layout import SchemaChangeError
 from skyledger.sources.tables import Table
 from skyledger.streaming import queries, sql
 from skyledger.streaming.deadlines import DeadlineWatch
 from skyledger.streaming.landing import add_message_field
-from skyledger.streaming.runs import StreamRun, within_offsets_of
+from skyledger.streaming.runs import StreamRun, await_all, within_offsets_of
 from tests.support.compare import assert_matches_sql, assert_same_rows, bag, run_duckdb, sql_rows
 from tests.support.faults import stopping
 from tests.support.rows import NOW, ago, frame, landed, message, payload, report, write_file
@@ -91,6 +94,25 @@ def test_shuffled_batches_and_a_stop_after_a_write_change_nothing(sample, wareho
         assert_matches_sql(warehouse.table(name).read().select(*columns), sample, expected)
 
 
+@pytest.mark.parametrize("stream", STREAM_CASES)
+def test_a_file_that_is_dated_a_month_back_is_still_taken_in(sample, warehouse, stream):
+    inputs, outputs = STREAM_CASES[stream]
+    for name in inputs:
+        deliver_shuffled(sample, warehouse, name, files=2)
+    shutil.copy(f"{sample}/countries.parquet", warehouse.root)
+    late_file = Path(warehouse.root, f"{inputs[0]}.parquet", "1.parquet")
+    os.utime(late_file, (time.time() - 30 * 86_400,) * 2)
+    on_its_way = late_file.rename(late_file.with_name("_hidden"))
+
+    run_stream(warehouse, stream)
+    on_its_way.rename(late_file)
+    run_stream(warehouse, stream)
+
+    for name, expected in outputs.items():
+        columns, _ = run_duckdb(sample, expected)
+        assert_matches_sql(warehouse.table(name).read().select(*columns), sample, expected)
+
+
 def test_every_message_that_does_not_land_is_a_dead_letter_with_a_reason(spark, delivery):
     rejected = queries.route_dead_letters(spark, delivery).collect()
     assert_same_rows([row[:3] for row in rejected], sql_rows(delivery, REJECTED))
@@ -131,6 +153,8 @@ def test_a_running_stream_takes_in_todays_readings_as_they_come(warehouse, deliv
         for offset, station_id in enumerate("AB"):
             reading = payload(station_id=station_id, date=today, tempMax=500)
             deliver(MESSAGES, message(offset, reading))
+            if stream == "station_years":
+                run_stream(warehouse, "landing")
             query.processAllAvailable()
     finally:
         query.stop()
@@ -148,6 +172,61 @@ def test_live_station_years_count_nothing_again_after_a_compaction(warehouse, de
     assert bag(warehouse.read("live_station_yearly"), "observation_days") == {2: 1}
 
 
+def test_live_station_years_follow_the_stored_table_through_rewrites(spark, sample, warehouse):
+    def assert_current(where="true"):
+        run_stream(warehouse, "station_years")
+        expected = f"SELECT * FROM ({sql.STREAM_STATION_YEARLY}) WHERE {where}"
+        assert_matches_sql(warehouse.read("live_station_yearly"), sample, expected)
+
+    table, rows = warehouse.table(LANDED), Warehouse(spark, sample).read(LANDED)
+    table.append(rows.where("topic_offset % 2 = 0"))
+    run_stream(warehouse, "station_years")
+    table.append(rows.where("topic_offset % 2 = 1"))
+    assert_current()
+    compact(table)
+    drop_year(table, 2020)
+    assert_current("year <> 2020")
+
+
+def test_a_rewrite_stops_a_running_count_before_it_doubles(spark, warehouse):
+    table = warehouse.table(LANDED)
+    table.append(frame(spark, [landed()], TABLES[LANDED].schema))
+    (query,) = start_stream(warehouse, "station_years", every="100 milliseconds")
+    try:
+        query.processAllAvailable()
+        table.rewrite_partitions(table.read(), table.partitions())
+        wait_until(query.exception)
+    finally:
+        query.stop()
+    assert bag(warehouse.read("live_station_yearly"), "observation_days") == {1: 1}
+
+
+def test_nothing_lands_again_after_a_restore_and_a_log_is_not_compacted(spark, warehouse, tmp_path):
+    def log(target, *messages):
+        target.table(MESSAGES).append(frame(spark, messages, TABLES[MESSAGES].schema))
+        run_stream(target, "landing", files_per_batch=1)
+
+    log(warehouse, message(0, payload()), message(1, "not JSON"), message(3, payload()))
+    backups, restored = Backups(spark, f"{tmp_path}/backups"), Warehouse(spark, f"{tmp_path}/new")
+    backups.create("monday", warehouse)
+    backups.restore("monday", restored)
+    with pytest.raises(ValueError, match="a log that streams follow"):
+        compact(restored.table(MESSAGES))
+
+    log(restored, message(2, payload()), message(4, payload()))
+
+    assert bag(restored.read(LANDED), "topic_offset") == Counter([0, 2, 3, 4])
+    assert bag(restored.read("dead_letters"), "topic_offset") == {1: 1}
+
+
+def test_deduplication_keeps_one_entry_per_key_and_thins_a_hot_one_first(warehouse, deliver):
+    deliver(MESSAGES, *(message(offset, msg_key=f"key-{offset % 3}") for offset in range(3000)))
+    keyed, unkeyed = start_stream(warehouse, "deduplication")
+    await_all([keyed, unkeyed])
+    (state,) = keyed.recentProgress[0].stateOperators
+    assert (state.numRowsTotal, state.customMetrics["numDroppedDuplicateRows"]) == (3, 0)
+
+
 def test_a_field_added_between_runs_lands_from_then_on(warehouse, deliver):
     table = warehouse.table(LANDED)
     deliver(MESSAGES, message(0, payload(qualityFlag="early", sensorCount=1)))

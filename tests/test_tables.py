@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from skyledger.operators.frames import small_frame
-from skyledger.sources.folders import shared_folder
+from skyledger.sources.folders import Folder, shared_folder
 from skyledger.sources.layout import Layout, SchemaChangeError
 from skyledger.sources.merge import upsert
 from skyledger.sources.tables import Table
@@ -86,13 +86,14 @@ def test_only_the_named_partitions_are_replaced(spark, table):
     assert not data_files(table, "year=2002")
 
 
-@pytest.mark.parametrize("swapped", [False, True])
-def test_a_stopped_rewrite_is_finished_before_the_next_write(spark, table, swapped):
-    with stopping(Table, "_write", after=swapped):
+@pytest.mark.parametrize(
+    ("owner", "method", "call"),
+    [(Table, "_discard", 1), *((Folder, "rename", call) for call in (2, 3, 4, 5))],
+)
+def test_a_stopped_rewrite_is_finished_before_the_next_write(spark, table, owner, method, call):
+    # Every step from the journal on, also those at which the old files are gone and no new ones in.
+    with stopping(owner, method, at_call=call):
         table.rewrite_partitions(table.read().where("id > 1 AND id <> 3"), [2001, 2002, 2003])
-    # The worst moment for a stop: a partition's old files are gone and its new ones not yet there.
-    for file in data_files(table, "year=2001"):
-        file.unlink()
 
     table.append(small_frame(spark, [(2001, 7, "new")], COLUMNS))
     table.recover()
@@ -105,6 +106,15 @@ def test_a_finished_rewrite_leaves_no_copy_behind(table):
     assert set(Path(table.folder.path).rglob("*.parquet")) == data_files(table)
 
 
+def test_a_rewrite_moves_in_the_very_files_that_it_wrote(table):
+    with stopping(Table, "_apply"):
+        table.rewrite_partitions(table.read(), table.partitions())
+    staged = {file.stat().st_ino for file in Path(table.folder.path).glob("rewrite-*/**/*.parquet")}
+    table.recover()
+    assert {file.stat().st_ino for file in data_files(table)} == staged
+    assert pq.read_table(table.data_path).num_rows == len(ROWS)
+
+
 def test_upsert_replaces_by_key_and_skips_other_partitions(spark, table):
     untouched = data_files(table, "year=2002")
     upsert(table, small_frame(spark, [(2001, 1, "A"), (2004, 5, "e")], COLUMNS), ["year", "id"])

@@ -6,12 +6,14 @@ from unittest.mock import patch
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.errors import AnalysisException
 from pyspark.sql.classic.dataframe import DataFrame
 
 from skyledger.analytics import queries as analytics
 from skyledger.analytics import sql as analytics_sql
 from skyledger.catalog import named_queries
 from skyledger.plans import sql
+from skyledger.plans import warehouse as warehouse_module
 from skyledger.plans.adhoc import NotAQueryError, run_sql
 from skyledger.plans.build import build_models, model_row_counts, models_of, run_pipeline
 from skyledger.plans.registry import HISTORY, LANDED
@@ -119,6 +121,29 @@ def test_sql_reaches_every_layer_and_is_cut_at_the_cap(built):
     assert [row.year for row in run_sql(built, text, 3).collect()] == sorted(years)[:-4:-1]
 
 
+def test_sql_takes_names_with_their_layer_but_leaves_strings_alone(built):
+    text = "SELECT 'raw.stations' FROM Staging.station_yearly, `marts`.`ingestion_metrics`"
+    assert run_sql(built, text).first()[0] == "raw.stations"
+    with pytest.raises(AnalysisException):
+        run_sql(built, "SELECT * FROM marts.station_yearly")
+
+
+@pytest.mark.parametrize(
+    ("condition", "years_read"),
+    [
+        ("obs_date BETWEEN DATE '1985-03-01' AND DATE '1986-01-01'", {1985, 1986}),
+        ("year(obs_date) IN (1955, 2005) AND temp_max > 0", {1955, 2005}),
+        ("obs_date = DATE '1985-03-01' OR temp_max > 300", None),
+        (f"year(obs_date) = 1985 AND temp_max > (SELECT avg(temp_max) FROM {HISTORY})", None),
+    ],
+)
+def test_date_filters_in_sql_leave_other_years_unread(built, sample, condition, years_read):
+    text = f"SELECT count(*) AS row_count FROM {HISTORY} WHERE {condition}"
+    with patch.object(warehouse_module, "of_years", wraps=warehouse_module.of_years) as of_years:
+        assert_matches_sql(run_sql(built, text), sample, text)
+    assert (of_years.call_args and of_years.call_args.args[1]) == years_read
+
+
 def test_sql_keeps_its_braces_and_leaves_no_views_behind(spark, built):
     views = spark.catalog.listTables()
     assert run_sql(built, "SELECT '{a}'").first()[0] == "{a}"
@@ -138,6 +163,11 @@ def test_sql_keeps_its_braces_and_leaves_no_views_behind(spark, built):
         "EXECUTE IMMEDIATE 'DROP VIEW station_yearly'",
         "BEGIN DROP VIEW station_yearly; END",
         "SET spark.sql.shuffle.partitions = 1",
+        "SELECT TRANSFORM(id) USING 'touch {path}' AS (x) FROM range(1)",
+        "SELECT (SELECT max(x) FROM (SELECT TRANSFORM(1) USING 'touch {path}' AS (x)))",
+        "SELECT year, reflect('java.lang.System', 'gc') FROM station_yearly",
+        "SELECT try_reflect('java.lang.System', 'gc')",
+        "WITH t AS (SELECT IDENTIFIER('java_' || 'method')('java.lang.System', 'gc')) TABLE t",
     ],
 )
 def test_sql_that_would_change_anything_is_refused(built, tmp_path, text):
@@ -183,3 +213,46 @@ def test_filters_do_not_repeat_the_parsing_of_whole_messages(spark, sample, caps
 def test_reading_some_years_skips_the_other_folders(built, capsys):
     built.table(HISTORY).read([1985]).explain("formatted")
     assert re.search(r"PartitionFilters: .*year#\d+ = 1985", capsys.readouterr().out)
+
+
+def test_years_reach_the_folders_of_stored_tables(spark, built, sample, capsys):
+    raw_only = Warehouse.sandbox(spark, built, NOW)
+    dated = "SELECT * FROM stage_observations WHERE obs_date >= '2005-07-01'"
+    for rows, expected in (
+        (built.read("stage_observations"), r"year#\d+ >= 1900"),
+        (analytics.decade_comparison(spark, built), r"decade#\d+ >= 1950"),
+        (analytics.decade_comparison(spark, raw_only), r"year#\d+ <= 1959"),
+        (analytics.warming_map(spark, built), r"year#\d+ >= 2010"),
+        (analytics.country_precipitation_series(spark, raw_only), r"year#\d+ >= 1970"),
+        (run_sql(built, dated), r"year#\d+ >= 2005"),
+    ):
+        rows.explain("formatted")
+        assert re.search(f"PartitionFilters: .*{expected}", capsys.readouterr().out)
+    pruned = analytics.decade_comparison(spark, built)
+    assert_matches_sql(pruned, sample, analytics_sql.DECADE_COMPARISON)
+
+
+def test_years_and_countries_reach_the_reader_of_delivered_files(spark, sample, capsys):
+    analytics.decade_comparison(spark, sample).explain("formatted")
+    analytics.country_precipitation_series(spark, sample).explain("formatted")
+    plans = capsys.readouterr().out
+    for pushed in ("(obs_date,1959-12-31)", "(obs_date,1970-01-01)", "StartsWith(station_id,FR)"):
+        assert plans.count(pushed) == 2
+
+
+@pytest.mark.parametrize("name", ["build_warehouse", "quality_report"])
+def test_building_and_testing_pass_over_the_history_twice(spark, sample, name):
+    rows_read, read = spark.sparkContext.accumulator(0), Warehouse.read
+
+    def count(batches):
+        for batch in batches:
+            rows_read.add(len(batch))
+            yield batch
+
+    def counted_read(self, table, years=None):
+        rows = read(self, table, years)
+        return rows.mapInArrow(count, rows.schema) if table == HISTORY and not self.base else rows
+
+    with patch.object(Warehouse, "read", counted_read):
+        named_queries()[name](spark, sample).collect()
+    assert 0 < rows_read.value <= 2 * pq.read_metadata(f"{sample}/{HISTORY}.parquet").num_rows
