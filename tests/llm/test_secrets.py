@@ -71,13 +71,18 @@ def test_entropy_spans_follow_the_character_class_and_the_allow_list(spark):
         "3F9A1C7E5B3F9A1C7E5B": [(0, 20)],
         "3z9Y1x7W5v3z9Y1x7W5v": [],
         "a1" * 20: [],
+        "z1" * 20: [],
         "TheQuickBrownFoxJumpsOverLazyDogs": [],
         "3f9a1c7e-5b2d-4086-a1c7-e5b2d4086f39": [],
         f"sha256-{RANDOM_TOKEN}": [],
         f"{RANDOM_TOKEN}EXAMPLE": [],
     }
     spans = applied(spark, find_secrets("text"), cases)
-    assert [[span[:2] for span in found] for found in spans] == list(cases.values())
+    random_looking = [[span[:2] for span in found if span.kind == "entropy"] for found in spans]
+    assert random_looking == list(cases.values())
+    # The monotonous run of hexadecimal digits counts by its shape alone.
+    others = [span[:3] for found in spans for span in found if span.kind != "entropy"]
+    assert others == [(0, 40, "hex")]
 
 
 def test_the_allow_list_never_hides_a_known_shape(spark):
