@@ -74,10 +74,8 @@ def test_priority_and_containment_resolve_overlaps(spark, patterns, priorities,
 
 def test_every_rule_fires_through_its_keyword_gate_as_without_it(spark):
     quick = settings(database=None, phases=[Phase.generate], derandomize=True)
-    examples = [
-        find(st.from_regex(rule.pattern.replace("[^ ]+", "x"), fullmatch=True), bool, settings=quick)
-        for rule in RULES
-    ]
+    wordings = (st.from_regex(rule.pattern.replace("[^ ]+", "x"), fullmatch=True) for rule in RULES)
+    examples = [find(wording, bool, settings=quick) for wording in wordings]
     line = f" {' '.join(examples)} "
     expected = sorted(
         (line.count(" ", 0, match.start()), line.count(" ", 0, match.end()), place)

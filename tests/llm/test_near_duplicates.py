@@ -107,7 +107,9 @@ def test_classes_match_all_pairs(spark, corpus):
 def test_crowds_chains_and_shared_passages_in_tiny_blocks_without_broadcasts(spark, monkeypatch):
     chance = random.Random(1)
     crowd = [edited(words(150, 1), chance.randrange(5), chance) for _ in range(90)]
-    chain = itertools.accumulate(range(25), lambda t, _: edited(t, 2, chance), initial=words(150, 2))
+    chain = [words(150, 2)]
+    for _ in range(25):
+        chain.append(edited(chain[-1], 2, chance))
     quoting = [words(100, 3) + words(chance.randrange(8, 30), 100 + at) for at in range(60)]
     at_the_threshold = [words(84, 4), words(104, 4), words(83, 5), words(104, 5)]
     texts = [" ".join(tokens) for tokens in (*crowd, *chain, *quoting, *at_the_threshold)]

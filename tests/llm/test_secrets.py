@@ -41,7 +41,8 @@ def test_known_shapes_match_a_plain_reading(spark, corpus):
 
 def test_known_shapes_in_a_jumble_and_in_a_text_of_many(spark, tmp_path):
     chance = random.Random(1)
-    parts = ["token", "API_key", "paſſword", "=", ": ", '"', "AKIA", "Q7" * 8, "0a1b2c" * 2, " ", "😀"]
+    parts = ["token", "API_key", "paſſword", "=", ": ", '"', "AKIA", "Q7" * 8, "0a1b2c" * 2]
+    parts += [" ", "😀"]
     texts = ["".join(chance.choices(parts, k=40)) for _ in range(300)]
     texts.append("é secret=abcdefg " * 10_000)
     folder = write_corpus(spark, tmp_path, [(*row, "web") for row in enumerate(texts)])
