@@ -115,7 +115,8 @@ def country_precipitation_series(
         by_country = warehouse.read("precipitation_by_country", years)
     else:
         charted = is_in_countries("station_id", precipitation.CHARTED_COUNTRIES)
-        by_country = precipitation_by_country(warehouse.read("station_yearly", years).where(charted))
+        station_years = warehouse.read("station_yearly", years)
+        by_country = precipitation_by_country(station_years.where(charted))
     return precipitation.country_precipitation_series(by_country, limit=limit)
 
 

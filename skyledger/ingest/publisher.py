@@ -180,7 +180,7 @@ def _append_to_log(
 
 
 def _dealt_by_date(rows: DataFrame, days: DataFrame, tasks: int) -> DataFrame:
-    """Replace each row's input ``task`` by one that rises with the date; a crowded day gets many."""
+    """Replace each row's ``task`` by one that rises with the date; a crowded day gets many."""
     lot = F.pmod(F.xxhash64("task", "station_id"), F.col("last") - F.col("first") + 1)
     task = F.floor((F.col("first") + lot) / F.col("total") * tasks).cast("int")
     # One row per calendar day.

@@ -1,8 +1,8 @@
 """Named snapshots of warehouse tables, full or incremental, copied by the executors.
 
-Stored files never change, so a snapshot's manifest lists them by partition. An increment copies only
-the files that have been added since, or the whole partition if it has lost any, and records which
-snapshots together hold each partition.
+Stored files never change, so a snapshot's manifest lists them by partition. An increment copies
+only the files that have been added since, or the whole partition if it has lost any, and records
+which snapshots together hold each partition.
 """
 
 import logging
@@ -23,6 +23,7 @@ from skyledger.sources.tables import Table
 log = logging.getLogger(__name__)
 
 _MANIFEST = "manifest.json"
+_SNAPSHOTS = "snapshot string, created_at string, since string, table_count int, row_count long"
 
 
 class BackupError(RuntimeError):
@@ -37,7 +38,11 @@ class Backups:
         self.folder = Folder(spark, path)
 
     def create(
-        self, name: str, warehouse: Warehouse, tables: Collection[str] = (), since: str | None = None
+        self,
+        name: str,
+        warehouse: Warehouse,
+        tables: Collection[str] = (),
+        since: str | None = None,
     ) -> None:
         """Copy ``tables``, by default all stored ones, with their schemas into a new snapshot.
 
@@ -53,7 +58,7 @@ class Backups:
         def back_up(table: str) -> None:
             original, copy = warehouse.find_stored(table), self._table(name, table)
             if original and original.unfinished_rewrites():
-                raise BackupError(f"{table} is in the middle of a rewrite; let that job finish first")
+                raise BackupError(f"{table} is being rewritten; let that job finish first")
             if original:
                 files = original.files()
                 live = original.read_files([file for each in files.values() for file in each])
@@ -68,7 +73,8 @@ class Backups:
 
         map_concurrently(self.spark, back_up, tables or warehouse.stored_tables())
         manifest = {"created_at": as_utc(warehouse.now).isoformat(), "since": since}
-        folder.write_json(_MANIFEST, manifest | {"row_counts": row_counts, "partitions": partitions})
+        manifest |= {"row_counts": row_counts, "partitions": partitions}
+        folder.write_json(_MANIFEST, manifest)
         log.info("snapshot %s holds %s", name, row_counts)
 
     def snapshots(self) -> DataFrame:
@@ -80,8 +86,7 @@ class Backups:
                 counts = manifest["row_counts"]
                 sizes = len(counts), sum(counts.values())
                 rows.append((name, manifest["created_at"], manifest.get("since"), *sizes))
-        columns = "snapshot string, created_at string, since string, table_count int, row_count long"
-        listed = small_frame(self.spark, rows, columns)
+        listed = small_frame(self.spark, rows, _SNAPSHOTS)
         return listed.withColumn("created_at", F.to_timestamp("created_at")).orderBy("created_at")
 
     def open(self, name: str) -> Warehouse:

@@ -93,7 +93,7 @@ def reclaim_space(landed: Table, now: datetime, capacity_bytes: int | None = Non
     """Expire and compact the landing table, then drop its oldest years until it fits.
 
     It fits in four fifths of ``capacity_bytes``, which by default is its size after the cleaning.
-    Returns each year's rows and bytes before, after the cleaning and at the end, and its ``outcome``.
+    Returns each year's ``outcome``, and its rows and bytes at first, once cleaned and at the end.
     """
     landed.recover()
     before = partition_stats(landed).select("year", "row_count", "total_bytes").collect()

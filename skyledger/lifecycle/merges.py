@@ -94,7 +94,6 @@ def refresh_station_years(
 
     merged_through = _merged_through(table)
     if merged_through is None:
-        history = history.withColumn(MERGED_THROUGH, F.lit(_ONLY_HISTORY).cast("long"))
         _rebuild(table, summarise(stage_observations(history, landed, as_of, [MERGED_THROUGH])))
         return table.read().select(*STATION_YEAR_KEY, F.lit("inserted").alias("merge_action"))
 
@@ -123,7 +122,8 @@ def refresh_readings(enriched: Table, events: Table, landed: DataFrame, as_of: d
     enriched.recover()
     events.recover()
     held = enriched.read().where(F.col("source_type") == "streaming")
-    new = checkpoint(missing_rows(enrich_observations(stage_landed(landed, as_of)), held, "obs_date"))
+    arrived = enrich_observations(stage_landed(landed, as_of))
+    new = checkpoint(missing_rows(arrived, held, "obs_date"))
 
     if days := [row[0] for row in extreme_events(new).select("obs_date").distinct().collect()]:
         on_those_days, years = F.col("obs_date").isin(days), {day.year for day in days}

@@ -142,17 +142,16 @@ def incremental_backup(
         rows = restored.read(table) if name == max(taken) else backups.read(name, table)
         landed_at = F.col("ingested_at") if table in arriving else F.lit(None).cast("timestamp")
         files = list_files(spark, backups.open(name).data_path(table))
-        return rows.agg(F.count("*"), F.max(landed_at)).select(
-            instant(taken[name]),
-            F.lit(table),
-            F.lit("full" if name == min(taken) else "incremental"),
+        held = F.count("*").alias("rows_restored"), F.max(landed_at).alias("last_ingested_at")
+        return rows.agg(*held).select(
+            instant(taken[name]).alias("backup_time"),
+            F.lit(table).alias("table_name"),
+            F.lit("full" if name == min(taken) else "incremental").alias("backup_kind"),
             "*",
-            files.agg(F.zeroifnull(F.sum("length"))).scalar(),
+            files.agg(F.zeroifnull(F.sum("length"))).scalar().alias("bytes_added"),
         )
 
-    columns = "backup_time table_name backup_kind rows_restored last_ingested_at bytes_added".split()
-    tables = (HISTORY, *arriving)
-    return union_all(describe(name, table).toDF(*columns) for name in taken for table in tables)
+    return union_all(describe(name, table) for name in taken for table in (HISTORY, *arriving))
 
 
 def partition_stats(spark: SparkSession, folder: Location, table: str = HISTORY) -> DataFrame:

@@ -62,8 +62,9 @@ def lag_timeline(
 
     def by_minute(rows: DataFrame, time: str, offset: str) -> DataFrame:
         micros = F.unix_micros(time)
-        minute = F.timestamp_micros(micros + F.pmod(-micros, _MICROS_PER_MINUTE)).alias("check_time")
-        return rows.select("topic_partition", minute, F.col("topic_offset").alias(offset))
+        minute = F.timestamp_micros(micros + F.pmod(-micros, _MICROS_PER_MINUTE))
+        offsets = rows.select("topic_partition", minute.alias("check_time"), "topic_offset")
+        return offsets.withColumnRenamed("topic_offset", offset)
 
     # Both windows have one row per minute of the calendar.
     of_partition = Window.partitionBy("topic_partition").orderBy("check_time")

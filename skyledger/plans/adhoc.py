@@ -38,7 +38,7 @@ class NotAQueryError(ValueError):
 def run_sql(warehouse: Warehouse, text: str, max_rows: int | None = MAX_ROWS) -> DataFrame:
     """The first ``max_rows`` rows of a query, or all of them for ``None``.
 
-    Every table and model goes by its name, with or without its layer, as in ``marts.extreme_events``.
+    Tables and models go by their names, with or without the layer, as in ``marts.extreme_events``.
     Filters on ``obs_date`` leave the other years of stored tables unread.
 
     Statements that change data or settings, and queries that run scripts or Java methods, are
@@ -115,7 +115,7 @@ def _years_needed(warehouse: Warehouse, rows: DataFrame) -> dict[str, set[int]]:
 
 
 def _date_filters(node: Any, condition: Any = None) -> Iterator[tuple[str, str]]:
-    """The folder of each scan in a plan, and as SQL what its filter demands of ``obs_date`` alone."""
+    """Each scan's folder, and as SQL what its filter demands of ``obs_date`` alone."""
     if node.nodeName() == "LogicalRelation":
         on_date = _date_terms(condition) if condition else ()
         yield node.relation().location().rootPaths().head().toString(), " AND ".join(on_date)

@@ -99,7 +99,8 @@ def refresh_models(warehouse: Warehouse, landed_before: datetime | None = None)
     have left the landing table stay in the models until the next build. Returns the merged
     station-years' keys with their ``merge_action``.
     """
-    history, landed, as_of = warehouse.read(HISTORY), warehouse.read(LANDED), run_date(warehouse.now)
+    history, landed = warehouse.read(HISTORY), warehouse.read(LANDED)
+    as_of = run_date(warehouse.now)
     if landed_before:
         landed = landed.where(F.col("ingested_at") < instant(landed_before))
     enriched, events = map(warehouse.table, READING_MODELS)

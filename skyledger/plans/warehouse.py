@@ -55,7 +55,7 @@ class Warehouse:
     def table(self, name: str, *, custom_mart: bool = False) -> Table:
         """The stored table called ``name``, which need not exist yet.
 
-        A name that the registry lacks is a report, unless it was or is to be made a ``custom_mart``.
+        A name that the registry lacks is a report, unless it is or becomes a ``custom_mart``.
         """
         if not name.isidentifier():
             raise ValueError(f"{name!r} is not a table name")
@@ -84,8 +84,8 @@ class Warehouse:
     def read(self, name: str, years: Collection[int] | None = None) -> DataFrame:
         """The rows of a table or model.
 
-        If each of its rows belongs to one year, ``years`` leaves the others unread, all the way down
-        to the stored folders or delivered files from which it is derived.
+        If each of its rows belongs to one year, ``years`` leaves the others unread, all the way
+        down to the stored folders or delivered files from which it is derived.
         """
         table, spec = self.table(name), TABLES.get(name, OPS_TABLE)
         if table.exists():

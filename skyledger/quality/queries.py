@@ -99,4 +99,5 @@ def screen_readings(
     sandbox = Warehouse.sandbox(spark, folder, now)
     screening.screen(sandbox)
     screened = (*profiling.CORE_MEASURES, "snowfall", "snow_depth")
-    return sandbox.read(screening.QUARANTINE).select(*STATION_DAY, "source_type", *screened, "reason")
+    quarantine = sandbox.read(screening.QUARANTINE)
+    return quarantine.select(*STATION_DAY, "source_type", *screened, "reason")

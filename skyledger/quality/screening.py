@@ -38,7 +38,7 @@ def with_reason(staged: DataFrame) -> DataFrame:
 
 
 def screen(warehouse: Warehouse) -> dict[str, int]:
-    """Replace the clean table and the quarantine; return the rows that are 'clean' and by reason."""
+    """Replace the clean table and the quarantine; count the rows as 'clean' or by reason."""
     judged = with_reason(warehouse.read("stage_observations"))
     sound = F.isnull("reason")
     tables = {CLEAN: judged.where(sound).drop("reason"), QUARANTINE: judged.where(~sound)}

@@ -154,7 +154,7 @@ class Table:
 
         Spark swaps partitions one by one, and a stop in between could lose rows that exist nowhere
         else. The new files are therefore written beside the table, once and in their final layout,
-        and then moved in. :meth:`recover` finishes that; call it before reading the rows to rewrite.
+        and then moved in. :meth:`recover` finishes that; call it before reading the old rows.
         """
         with self.folder.working_child(_REWRITE) as rewrite:
             staged = f"{rewrite.path}/{_STAGED}"

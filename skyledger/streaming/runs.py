@@ -100,9 +100,9 @@ class StreamRun:
 class RepeatFilter:
     """Takes those rows out of a micro-batch whose ``key`` is already in one of the ``tables``.
 
-    Messages come again after a stop, a restore or the loss of a checkpoint. A batch is compared with
-    the tables only if it was interrupted, or reaches down to the highest offset that they hold of a
-    topic partition. Those marks are read once for each start, and then follow the batches.
+    Messages come again after a stop, a restore or the loss of a checkpoint. A batch is compared
+    with the tables only if it was interrupted, or reaches down to the highest offset that they hold
+    of a topic partition. Those marks are read once for each start, and then follow the batches.
     """
 
     def __init__(
