@@ -58,7 +58,7 @@ class Backups:
         def back_up(table: str) -> None:
             original, copy = warehouse.find_stored(table), self._table(name, table)
             if original and original.unfinished_rewrites():
-                raise BackupError(f"{table} is being rewritten; let that job finish first")
+                raise BackupError(f"{table} is in the middle of a rewrite; let that finish first")
             if original:
                 files = original.files()
                 live = original.read_files([file for each in files.values() for file in each])
