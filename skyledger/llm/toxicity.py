@@ -5,6 +5,7 @@ One Aho-Corasick pass then finds all terms and exception phrases, however large
 """
 
 import math
+import re
 import string
 import unicodedata
 from bisect import bisect_right
@@ -68,6 +69,9 @@ _SKELETON = str.maketrans(
     | dict.fromkeys(_INVISIBLE)
     | {sign: letter for letter, signs in _LOOK_ALIKES.items() for sign in signs}
 )
+# Translating characters is slow, so ASCII is translated as bytes and only the rest one by one.
+_ASCII_SKELETON = bytes(range(128)).decode().translate(_SKELETON).encode() + bytes(range(128, 256))
+_WIDE_SIGNS = re.compile(f"[{''.join(chr(sign) for sign in _SKELETON if sign > 127)}]")
 
 # Numbers, and signs that come in runs or end a word, spell no letters.
 _NO_LETTERS = r"\b[0-9]+\b|[$@]{3,}|@+\B"
@@ -160,7 +164,9 @@ def learn_lexicon(
 
 
 def _fold(text: str) -> str:
-    return " ".join(unicodedata.normalize("NFKC", text).lower().translate(_SKELETON).split())
+    lowered = unicodedata.normalize("NFKC", text).lower()
+    narrowed = _WIDE_SIGNS.sub(lambda sign: sign[0].translate(_SKELETON), lowered)
+    return " ".join(narrowed.encode().translate(_ASCII_SKELETON).decode().split())
 
 
 def _skeletons(texts: pa.Array) -> Iterator[str]:
