@@ -41,12 +41,15 @@ def count_events(docs: DataFrame, events: Events) -> DataFrame:
     """Per event ``key``: its ``frequency`` in all texts, and its ``count`` in ``training`` ones."""
 
     def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        folds = [_Tally(training) for training in (True, False)]
         for batch in batches:
-            for training in (True, False):
-                chosen = batch["text"].filter(pc.equal(batch["training"], training))
-                for keys, times in _tallies(chosen, events) if len(chosen) else ():
-                    counts = times * training
-                    yield pa.record_batch({"key": keys, "frequency": times, "count": counts})
+            for fold in folds:
+                chosen = batch["text"].filter(pc.equal(batch["training"], fold.training))
+                for texts in text_blocks(chosen) if len(chosen) else ():
+                    fold.add(events(texts)[0])
+                    if len(fold.keys) >= _TALLY_EVENTS:
+                        yield fold.flush()
+        yield from (fold.flush() for fold in folds)
 
     tallies = docs.select("text", "training").mapInArrow(tally, _TALLIES)
     totals = (F.sum(name).alias(name) for name in ("frequency", "count"))
@@ -97,21 +100,26 @@ def sum_events(
     return summed.drop("_row")
 
 
-def _tallies(texts: pa.Array, events: Events) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Distinct keys and their numbers, gathered over the blocks until they reach a fixed size."""
-    keys = times = nothing = np.zeros(0, np.int64)
-    for block in text_blocks(texts):
-        more_keys, more_times = np.unique(events(block)[0], return_counts=True)
-        keys, times = np.concatenate([keys, more_keys]), np.concatenate([times, more_times])
+class _Tally:
+    """The distinct ``keys`` that a task has met in training texts, or in the others."""
+
+    def __init__(self, training: bool) -> None:
+        self.training = training
+        self.keys = self._times = np.zeros(0, np.int64)
+
+    def add(self, events: np.ndarray) -> None:
+        keys, times = np.unique(events, return_counts=True)
+        keys, times = np.concatenate([self.keys, keys]), np.concatenate([self._times, times])
         # A stable sort merges the two sorted runs in linear time.
         order = keys.argsort(kind="stable")
         keys = keys[order]
         firsts = np.flatnonzero(np.concatenate([[True], keys[1:] != keys[:-1]]))
-        keys, times = keys[firsts], np.add.reduceat(times[order], firsts)
-        if len(keys) >= _TALLY_EVENTS:
-            yield keys, times
-            keys = times = nothing
-    yield keys, times
+        self.keys, self._times = keys[firsts], np.add.reduceat(times[order], firsts)
+
+    def flush(self) -> pa.RecordBatch:
+        keys, times = self.keys, self._times
+        self.keys = self._times = np.zeros(0, np.int64)
+        return pa.record_batch({"key": keys, "frequency": times, "count": times * self.training})
 
 
 class _Head(NamedTuple):
