@@ -9,6 +9,20 @@ from skyledger.operators.components import connected_components
 from skyledger.operators.joins import lookup_join
 from skyledger.sources.folders import shared_folder
 
+PYTHON_BATCH_BYTES = 4 * 1024**2
+
+_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
+
+def limit_python_batches(spark: SparkSession) -> None:
+    """Have the session send texts to Python a few megabytes at a time, unless it names a size.
+
+    A batch is held several times over, outside the JVM's heap and in the worker, and Spark's
+    default of 10,000 rows is meant for short ones. The setting stays, since results are lazy.
+    """
+    if spark.conf.get(_BATCH_SETTING, None) is None:
+        spark.conf.set(_BATCH_SETTING, PYTHON_BATCH_BYTES)
+
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """The Parquet table ``name`` of a corpus folder."""

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from skyledger.llm.arrays import flat_bytes, word_hashes
 from skyledger.llm.event_models import HEAD_EVENTS, Model, count_events, sum_events
-from skyledger.llm.frames import stored
+from skyledger.llm.frames import limit_python_batches, stored
 
 ORDER = 5
 MAX_ORDER = 6
@@ -47,6 +47,7 @@ def score_documents(
     """
     if not 0 <= order <= MAX_ORDER:
         raise ValueError(f"the order must lie between 0 and {MAX_ORDER}")
+    limit_python_batches(docs.sparkSession)
     docs = docs.select("doc_id", "text", F.coalesce(training, F.lit(False)).alias("training"))
 
     paths = partial(_trie_paths, order=order)

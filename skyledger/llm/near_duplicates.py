@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from skyledger.llm.arrays import split_bytes, text_blocks
 from skyledger.llm.expressions import or_empty
-from skyledger.llm.frames import content_key, stored, with_classes
+from skyledger.llm.frames import content_key, limit_python_batches, stored, with_classes
 from skyledger.llm.probminhash import (
     probability_jaccard,
     signatures,
@@ -99,6 +99,7 @@ def _classify(docs: DataFrame, similarity: Similarity) -> tuple[DataFrame, DataF
     """The text ``key`` of every row, and the ``class_id`` and ``leads`` of every key."""
     if not 0 < similarity.threshold <= 1 or min(similarity[1:]) < 1:
         raise ValueError("the threshold must lie in (0, 1], and all sizes must be positive")
+    limit_python_batches(docs.sparkSession)
     keyed = docs.select("doc_id", "text", _text_key().alias("key"))
     signed = stored(keyed.select("doc_id", "key", signature("text", similarity).alias("signature")))
     nodes = signed.groupBy("key", "signature").agg(F.min("doc_id").alias("first_id"))

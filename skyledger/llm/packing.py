@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from skyledger.llm.arrays import offsets_of, owners_of, split_bytes, text_blocks
 from skyledger.llm.cutting_stock import plan_patterns
-from skyledger.llm.frames import stored
+from skyledger.llm.frames import limit_python_batches, stored
 from skyledger.llm.tokens import ID_TYPE, CachingEncoder, default_tokenizer_file
 from skyledger.operators.frames import small_frame
 from skyledger.operators.numbering import number_rows
@@ -41,6 +41,7 @@ def cut_documents(
     ``ids`` (little-endian unsigned 32-bit). A null or empty text is one piece that holds only the
     end. Every row is cut, also with a null or repeated id. Other columns are ignored.
     """
+    limit_python_batches(docs.sparkSession)
     definition = Path(tokenizer_file or default_tokenizer_file()).read_text(encoding="utf-8")
     # A worker process keeps a broadcast value between its tasks, and with it the encoder's cache.
     per_worker = docs.sparkSession.sparkContext.broadcast({"definition": definition})

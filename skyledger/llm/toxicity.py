@@ -22,7 +22,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from skyledger.llm.arrays import decoded
-from skyledger.llm.frames import stored
+from skyledger.llm.frames import limit_python_batches, stored
 
 THRESHOLD = 0.3
 MAX_EXAMPLES = 50_000
@@ -132,6 +132,7 @@ def drop_toxic(
     docs: DataFrame, lexicon: Lexicon = STARTER_LEXICON, threshold: float = THRESHOLD
 ) -> DataFrame:
     """The rows, repeated ones too, whose ``text`` scores under ``threshold``, with all columns."""
+    limit_python_batches(docs.sparkSession)
     return docs.where(toxicity_score("text", lexicon) < threshold)
 
 
@@ -149,6 +150,7 @@ def learn_lexicon(
     ids and labels are skipped; a repeated id is one example, toxic if any of its labels says so.
     Without examples of both classes, ``starter`` is returned.
     """
+    limit_python_batches(docs.sparkSession)
     examples = _examples(docs, labels, max_examples)
     toxic, total = examples.agg(F.count_if("toxic"), F.count("*")).first()
     if toxic in (0, total):
