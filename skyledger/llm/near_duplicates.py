@@ -121,7 +121,7 @@ def _classify(docs: DataFrame, similarity: Similarity) -> tuple[DataFrame, DataF
     texts = keyed.join(broadcast_if_small(stored(neighbours)), "key").dropDuplicates(["node"])
     payload = F.make_valid_utf8(or_empty("text")).cast("binary")
     verified = link_within_groups(
-        texts.select("group", "node", "typicality", payload.alias("payload")),
+        stored(texts.select("group", "node", "typicality", payload.alias("payload"))),
         partial(_compare_texts, similarity),
         similarity.block_rows,
     )

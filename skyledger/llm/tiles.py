@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from skyledger.llm.frames import stored
-from skyledger.operators.joins import lookup_join
+from skyledger.operators.frames import broadcast_if_small
 
 BLOCK_ROWS = 1024
 BLOCK_BYTES = 4 * 1024**2
@@ -53,9 +53,9 @@ def link_within_groups(
 ) -> DataFrame:
     """Edges ``a``-``b`` that connect exactly what the similar pairs within each group connect.
 
-    ``members`` has the longs ``group``, ``node`` and ``typicality``, and a binary ``payload``.
+    ``members`` has the longs ``group``, ``node`` and ``typicality``, and a binary ``payload``. It is
+    read twice, so it should come from stored rows.
     """
-    members = stored(members)
     load = F.greatest(F.length("payload") / BLOCK_BYTES, F.lit(1 / block_rows))
     load = F.least(load, F.lit(1.0))
 
@@ -71,18 +71,20 @@ def _block(among: Column | str) -> Column:
 
 
 def _tiles_around_pivots(members: DataFrame, load: Column) -> DataFrame:
+    """A group that fits in one block is a tile by itself, and needs no pivot."""
     groups = members.groupBy("group").agg(
         F.ceil(F.sum(load)).alias("blocks"),
         F.max(F.struct("typicality", "node"))["node"].alias("pivot"),
     )
-    is_pivot = F.col("node") == F.col("pivot")
+    crowds = broadcast_if_small(stored(groups.where(F.col("blocks") > 1)))
+    is_pivot = F.col("node").eqNullSafe(F.col("pivot"))
     blocks = F.when(is_pivot, F.sequence(F.lit(0), F.col("blocks") - 1))
-    return lookup_join(members, groups, ["group"], "inner").select(
+    return members.join(crowds, "group", "left").select(
         *("group", "node", "payload"),
-        F.explode(blocks.otherwise(F.array(_block("blocks")))).alias("low"),
+        F.explode(blocks.otherwise(F.array(F.zeroifnull(_block("blocks"))))).alias("low"),
         F.lit(0).alias("high"),
         is_pivot.alias("settled"),
-        (F.col("blocks") > 1).alias("unfinished"),
+        F.isnotnull("blocks").alias("unfinished"),
     )
 
 
@@ -94,7 +96,7 @@ def _tiles_of_the_rest(members: DataFrame, load: Column) -> DataFrame:
         F.ceil(F.sum(F.when(settled, load))).alias("firm"),
     )
     partners = F.when(settled, loose).otherwise(loose + firm)
-    paired = lookup_join(members, groups.where(loose > 0), ["group"], "inner").select(
+    paired = members.join(broadcast_if_small(stored(groups.where(loose > 0))), "group").select(
         *("group", "node", "payload", "settled"),
         F.when(settled, loose + _block(firm)).otherwise(_block(loose)).alias("own"),
         F.explode(F.sequence(F.lit(0), partners - 1)).alias("other"),
