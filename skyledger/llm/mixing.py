@@ -24,6 +24,9 @@ WEIGHTS = (3, 1, 2)
 BUDGET_SHARE = 1.5
 MAX_EPOCHS = 2
 
+# The most copies of one row that a single task writes out.
+_COPIES_PER_TASK = 1000
+
 
 def plan_mix(
     docs: DataFrame,
@@ -78,8 +81,13 @@ def mixed_documents(docs: DataFrame, plan: DataFrame, position: str | None = Non
     and text are interchangeable: one of them supplies any other columns for all.
     """
     keyed = docs.select(_document_key().alias("key"), F.struct("*").alias("document"))
-    taken = plan.where("taken").select("key", "position")
-    mixed = lookup_join(taken, keyed.dropDuplicates(["key"]), ["key"], "inner")
+    distinct, taken = keyed.dropDuplicates(["key"]), plan.where("taken").select("key", "position")
+    # Texts are shuffled once. Only rows that are repeated en masse go on to a join that can split.
+    masses = stored(taken.groupBy("key").count().where(F.col("count") > _COPIES_PER_TASK))
+    masses = broadcast_if_small(masses)
+    usual = distinct.join(taken.join(masses, "key", "left_anti"), "key")
+    repeated = lookup_join(taken, distinct.join(masses, "key", "left_semi"), ["key"], "inner")
+    mixed = usual.unionByName(repeated)
     if position:
         placed = F.col("document").withField(f"`{position}`", F.col("position"))
         mixed = mixed.withColumn("document", placed)

@@ -7,7 +7,7 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
-from skyledger.llm import sql
+from skyledger.llm import mixing, sql
 from skyledger.llm.frames import running_total
 from skyledger.llm.mixing import mixed_documents, plan_mix
 from skyledger.llm.queries import source_mix
@@ -64,7 +64,9 @@ def test_the_mix_depends_on_the_seed_and_not_on_the_partitioning(spark):
     assert first == second != reseeded
 
 
-def test_mixed_rows_are_input_rows_as_often_as_taken(spark):
+@pytest.mark.parametrize("copies_per_task", [2, 1000])
+def test_mixed_rows_are_input_rows_as_often_as_taken(spark, monkeypatch, copies_per_task):
+    monkeypatch.setattr(mixing, "_COPIES_PER_TASK", copies_per_task)
     docs = with_clashing_columns(small_frame(spark, ODD_ROWS, DOCUMENTS))
     plan = plan_mix(docs, budget_share=2)
     worded = bag(docs.where(F.col("text").rlike(r"\S")))
