@@ -42,8 +42,9 @@ def stored(rows: DataFrame) -> DataFrame:
 
 def content_key(*values: Column | str) -> Column:
     """A 128-bit hash that stands in for large values in joins and groupings."""
-    high, low = (F.xxhash64(F.lit(seed), *values) for seed in (1, 2))
-    return F.struct(high.alias("high"), low.alias("low"))
+    halves = (F.xxhash64(F.lit(seed), *values) for seed in (1, 2))
+    # Nullable fields, as after Parquet: a join would otherwise cast the key and shuffle it again.
+    return F.struct(*halves).cast("struct<high long, low long>")
 
 
 def running_total(

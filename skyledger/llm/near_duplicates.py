@@ -92,7 +92,7 @@ def _text_key() -> Column:
 
 
 def _row_key(text_key: Column, doc_id: str) -> Column:
-    return F.struct(text_key.alias("text"), F.col(doc_id).alias("id")).alias("row_key")
+    return content_key(text_key, doc_id).alias("row_key")
 
 
 def _classify(docs: DataFrame, similarity: Similarity) -> tuple[DataFrame, DataFrame]:
