@@ -53,8 +53,8 @@ def link_within_groups(
 ) -> DataFrame:
     """Edges ``a``-``b`` that connect exactly what the similar pairs within each group connect.
 
-    ``members`` has the longs ``group``, ``node`` and ``typicality``, and a binary ``payload``. It is
-    read twice, so it should come from stored rows.
+    ``members`` has the longs ``group``, ``node`` and ``typicality``, and a binary ``payload``. It
+    is read twice, so it should come from stored rows.
     """
     load = F.greatest(F.length("payload") / BLOCK_BYTES, F.lit(1 / block_rows))
     load = F.least(load, F.lit(1.0))
