@@ -4,15 +4,37 @@ See Roussev, "Data fingerprinting with similarity digests" (2010). Every window
 by how unusual its entropy is. A window that is the rarest of many neighbourhoods is a feature. The
 features go, in order, into a chain of small Bloom filters, and two digests are compared by the bits
 that their filters share beyond chance. A digest is about a twentieth of a long text.
+
+A text with few features gets a further chain from smaller windows. Chains are compared only with
+those of their own scale, so the small features never dilute a comparison with a longer text.
 """
 
+from typing import NamedTuple
+
 import numpy as np
 import pyarrow as pa
 import xxhash
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from skyledger.llm.arrays import flat_bytes, offsets_of, scramble, split_bytes, text_blocks
+from skyledger.llm.arrays import (
+    flat_bytes,
+    offsets_of,
+    owners_of,
+    scramble,
+    split_bytes,
+    text_blocks,
+)
+
+
+class Scale(NamedTuple):
+    """How features of one size are chosen. Windows of prose have about the ``usual_grade``."""
+
+    window: int
+    neighbourhood: int
+    min_popularity: int
+    usual_grade: int
+
 
 WINDOW = 32
 NEIGHBOURHOOD = 32
@@ -21,27 +43,33 @@ FILTER_BITS = 2048
 FEATURES_PER_FILTER = 160
 BITS_PER_FEATURE = 5
 
+# Coarsest first. A text goes on to the next scale while it has fewer than ENOUGH_FEATURES in one.
+SCALES = (
+    Scale(WINDOW, NEIGHBOURHOOD, MIN_POPULARITY, usual_grade=740),
+    Scale(window=8, neighbourhood=4, min_popularity=1, usual_grade=900),
+    Scale(window=3, neighbourhood=1, min_popularity=1, usual_grade=1000),
+)
+ENOUGH_FEATURES = 8
+
 _FILTER_BYTES = FILTER_BITS // 8
 _BLOCK_BYTES = 128 * 1024
 _PAIRS_AT_ONCE = 16_384
 _CHANCE_DEVIATIONS = 4
 
-# Entropy is graded from 0 to 1000. The grades of prose gather around _USUAL_GRADE, and windows
-# under _LEAST_GRADE are padding or rulers, which unrelated texts share.
-_GRADES, _USUAL_GRADE, _LEAST_GRADE = 1000, 740, 200
-_DISTANCES = np.abs(np.arange(_GRADES + 1) - _USUAL_GRADE)
-_COMMONNESS = np.where(np.arange(_GRADES + 1) < _LEAST_GRADE, _GRADES + 1, _GRADES - _DISTANCES)
+# Entropy is graded from 0 to 1000. Windows under _LEAST_GRADE are padding or rulers, which
+# unrelated texts share.
+_GRADES, _LEAST_GRADE = 1000, 200
 
-# c * log2(c) for every count in a window, in fixed point so that sliding sums are exact.
-_COUNTS = np.arange(WINDOW + 1)
-_MASS = np.rint(_COUNTS * np.log2(np.maximum(_COUNTS, 1)) * 4096).astype(np.int32)
+# The first word of a finer filter is the complement of its scale's number. Features set at most two
+# fifths of a filter's bits, so they do not fill a word like that.
+_MARK_BITS = 64
 
 
 def fingerprint(text: Column | str) -> Column:
-    """The binary digest of a text: one 256-byte filter for every 160 features.
+    """The binary digest of a text: one 256-byte filter for every 160 features of a scale.
 
-    It depends on the text alone, all of which is read. A text that is too short or too monotonous
-    to have features is its own single feature, and null is the empty text.
+    It depends on the text alone, all of which is read. A text of under three bytes, or of one byte
+    repeated, is its own single feature, and null is the empty text.
     """
 
     @F.arrow_udf("binary")
@@ -55,7 +83,8 @@ def likeness(one: Column | str, other: Column | str) -> Column:
     """From 0 to 1: the share of two digests' bits that the other digest has too, beyond chance.
 
     It is symmetric, 1 for equal digests, and near the share of text that the documents have in
-    common, wherever in them it stands. A null digest is like nothing.
+    common, wherever in them it stands. The finest scale at which they share anything decides. A
+    null digest is like nothing.
     """
 
     @F.arrow_udf("double")
@@ -65,32 +94,38 @@ def likeness(one: Column | str, other: Column | str) -> Column:
     return digest_likeness(one, other)
 
 
-def entropy_grades(data: np.ndarray) -> np.ndarray:
+def entropy_grades(data: np.ndarray, window: int = WINDOW) -> np.ndarray:
     """The entropy of every window of the bytes, from 0 (all equal) to 1000 (all different)."""
     earlier, later = np.zeros(len(data), np.uint8), np.zeros(len(data), np.uint8)
-    for distance in range(1, WINDOW):
+    for distance in range(1, window):
         same = (data[distance:] == data[:-distance]).view(np.uint8)
         earlier[distance:] += same
         later[:-distance] += same
+    # c * log2(c) for every count in a window, in fixed point so that sliding sums are exact.
+    counts = np.arange(window + 1)
+    masses = np.rint(counts * np.log2(np.maximum(counts, 1)) * 4096).astype(np.int32)
     # A byte enters among its earlier equals, and leaves its later equals behind.
-    gain = np.diff(_MASS)
+    gain = np.diff(masses)
     changes = gain.take(earlier)
-    changes[WINDOW:] -= gain.take(later[:-WINDOW])
-    mass = np.cumsum(changes, dtype=np.int32)[WINDOW - 1 :]
-    return _GRADES - mass * _GRADES // _MASS[WINDOW]
+    changes[window:] -= gain.take(later[:-window])
+    mass = np.cumsum(changes, dtype=np.int32)[window - 1 :]
+    return _GRADES - mass * _GRADES // masses[window]
 
 
-def select_features(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
-    """The starts of the windows that are the rarest in at least ``MIN_POPULARITY`` neighbourhoods.
+def select_features(data: np.ndarray, offsets: np.ndarray, scale: Scale = SCALES[0]) -> np.ndarray:
+    """The starts of the windows that are the rarest in at least ``min_popularity`` neighbourhoods.
 
     Ties go to the leftmost window. No neighbourhood reaches across the ``offsets`` between texts.
     """
-    span = WINDOW + NEIGHBOURHOOD - 1
+    span = scale.window + scale.neighbourhood - 1
     if len(data) < span:
         return np.zeros(0, np.int64)
-    commonness = _COMMONNESS.take(entropy_grades(data))
+    grades = np.arange(_GRADES + 1)
+    by_grade = _GRADES - np.abs(grades - scale.usual_grade)
+    by_grade[:_LEAST_GRADE] = _GRADES + 1
+    commonness = by_grade.take(entropy_grades(data, scale.window))
     rarest, width = commonness << 32 | np.arange(len(commonness)), 1
-    while width < NEIGHBOURHOOD:
+    while width < scale.neighbourhood:
         rarest, width = np.minimum(rarest[:-width], rarest[width:]), 2 * width
 
     straddling = (offsets[1:-1, None] - np.arange(1, span)).ravel()
@@ -99,42 +134,79 @@ def select_features(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     winners = rarest[inside[: len(rarest)]]
     # A window's wins follow one another, so its popularity is the length of its run.
     firsts = np.flatnonzero(np.diff(winners, prepend=-1))
-    popular = winners[firsts[np.diff(firsts, append=len(winners)) >= MIN_POPULARITY]]
+    popular = winners[firsts[np.diff(firsts, append=len(winners)) >= scale.min_popularity]]
     return popular[popular >> 32 <= _GRADES] & 0xFFFFFFFF
 
 
 def _digests(texts: pa.Array) -> pa.Array:
+    rows, filters, owners = np.arange(len(texts)), [], []
+    for level in range(len(SCALES)):
+        hashes, counts = _features(texts.take(rows), level)
+        chains, first_filter = _chained_filters(hashes, counts, level)
+        filters.append(chains)
+        owners.append(rows[owners_of(first_filter)])
+        rows = rows[counts < ENOUGH_FEATURES]
+        if not len(rows):
+            break
+    owners = np.concatenate(owners)
+    by_text = np.concatenate(filters)[np.argsort(owners, kind="stable")]
+    return split_bytes(by_text, offsets_of(np.bincount(owners)) * _FILTER_BYTES)
+
+
+def _features(texts: pa.Array, level: int) -> tuple[np.ndarray, np.ndarray]:
+    """The hashes of the texts' features at one scale, in order, and how many each text has."""
+    scale = SCALES[level]
     data, offsets = flat_bytes(texts)
-    starts = select_features(data, offsets)
+    starts = select_features(data, offsets, scale)
+    windows = np.zeros((len(starts), -(-scale.window // 8) * 8), np.uint8)
+    windows[:, : scale.window] = data[starts[:, None] + np.arange(scale.window)]
     hashes = np.zeros(len(starts), np.uint64)
-    for word in data[starts[:, None] + np.arange(WINDOW)].view("<u8").T:
+    for word in windows.view("<u8").T:
         hashes = scramble(hashes ^ word)
 
+    if level:
+        # A long text gets here by repeating itself, and every repeat would be a feature.
+        owners = np.searchsorted(offsets, starts, "right").astype(np.uint64)
+        distinct = np.sort(np.unique(hashes + owners, return_index=True)[1])
+        starts, hashes = starts[distinct], hashes[distinct]
     firsts = np.searchsorted(starts, offsets)
+    if level < len(SCALES) - 1:
+        return hashes, np.diff(firsts)
+
     bare = np.flatnonzero(np.diff(firsts) == 0)
     whole = [xxhash.xxh3_64_intdigest(data[offsets[at] : offsets[at + 1]]) for at in bare]
     hashes = np.insert(hashes, firsts[bare], np.array(whole, np.uint64))
-    return _chained_filters(hashes, np.maximum(np.diff(firsts), 1))
+    return hashes, np.maximum(np.diff(firsts), 1)
 
 
-def _chained_filters(hashes: np.ndarray, features_per_text: np.ndarray) -> pa.Array:
+def _chained_filters(
+    hashes: np.ndarray, features_per_text: np.ndarray, level: int
+) -> tuple[np.ndarray, np.ndarray]:
+    """The filters of one scale as rows of words, and the offsets between the texts' chains."""
     first_filter = offsets_of(-(-features_per_text // FEATURES_PER_FILTER))
     skipped = first_filter * FEATURES_PER_FILTER - offsets_of(features_per_text)
     places = np.arange(len(hashes)) + np.repeat(skipped[:-1], features_per_text)
     bits = np.zeros((first_filter[-1], FILTER_BITS), bool)
+    reserved = _MARK_BITS if level else 0
     for _ in range(BITS_PER_FEATURE):
-        hashes, bit = np.divmod(hashes, FILTER_BITS)
-        bits[places // FEATURES_PER_FILTER, bit] = True
-    return split_bytes(np.packbits(bits), first_filter * _FILTER_BYTES)
+        hashes, bit = np.divmod(hashes, FILTER_BITS - reserved)
+        bits[places // FEATURES_PER_FILTER, reserved + bit] = True
+    words = np.packbits(bits).view("<u8").reshape(-1, _FILTER_BYTES // 8)
+    if level:
+        words[:, 0] = ~np.uint64(level)
+    return words, first_filter
 
 
 class _Filters:
-    """The filters of a column of digests, and how many bits of each the other side has."""
+    """One scale's filters in a column of digests, and how many bits of each the other side has."""
 
-    def __init__(self, digests: pa.Array) -> None:
+    def __init__(self, digests: pa.Array, level: int) -> None:
         data, offsets = flat_bytes(digests)
-        self.words = data.view(np.uint64).reshape(-1, _FILTER_BYTES // 8)
-        self.firsts = offsets // _FILTER_BYTES
+        words = data.view("<u8").reshape(-1, _FILTER_BYTES // 8)
+        marks = ~words[:, 0]
+        own = np.flatnonzero(np.where(marks < len(SCALES), marks, 0) == level)
+        self.words = words[own, 1:] if level else words[own]
+        self.firsts = np.searchsorted(own, offsets // _FILTER_BYTES)
         self.counts = np.diff(self.firsts)
         self.bits = _bits_set(self.words)
         self.found = np.zeros(len(self.words))
@@ -149,25 +221,34 @@ def _bits_set(words: np.ndarray) -> np.ndarray:
 
 
 def _likeness(ones: pa.Array, others: pa.Array) -> np.ndarray:
-    left, right = _Filters(ones), _Filters(others)
-    first_pair = offsets_of(left.counts * right.counts)
+    shares = np.zeros(len(ones))
+    for level in range(len(SCALES)):
+        finer = _shares(_Filters(ones, level), _Filters(others, level))
+        shares = np.where(finer > 0, finer, shares)
+    return shares
+
+
+def _shares(left: _Filters, right: _Filters) -> np.ndarray:
+    first_pair, size = offsets_of(left.counts * right.counts), 64 * left.words.shape[1]
     for start in range(0, first_pair[-1], _PAIRS_AT_ONCE):
         pairs = np.arange(start, min(start + _PAIRS_AT_ONCE, first_pair[-1]))
         row = np.searchsorted(first_pair, pairs, "right") - 1
         mine, theirs = np.divmod(pairs - first_pair[row], right.counts[row])
         mine, theirs = mine + left.firsts[row], theirs + right.firsts[row]
         overlap = _bits_set(left.words[mine] & right.words[theirs])
-        shared = _beyond_chance(overlap, left.bits[mine], right.bits[theirs])
+        shared = _beyond_chance(overlap, left.bits[mine], right.bits[theirs], size)
         np.add.at(left.found, mine, shared)
         np.add.at(right.found, theirs, shared)
     found = left.per_digest(left.found) + right.per_digest(right.found)
     return found / np.maximum(left.per_digest(left.bits) + right.per_digest(right.bits), 1)
 
 
-def _beyond_chance(overlap: np.ndarray, mine: np.ndarray, theirs: np.ndarray) -> np.ndarray:
+def _beyond_chance(
+    overlap: np.ndarray, mine: np.ndarray, theirs: np.ndarray, size: int
+) -> np.ndarray:
     """How many of two filters' common bits come from common features; 0 if luck explains them."""
-    chance, most = mine * theirs / FILTER_BITS, np.minimum(mine, theirs)
-    spread = np.sqrt(chance * (1 - mine / FILTER_BITS) * (1 - theirs / FILTER_BITS))
+    chance, most = mine * theirs / size, np.minimum(mine, theirs)
+    spread = np.sqrt(chance * (1 - mine / size) * (1 - theirs / size))
     real = overlap > chance + _CHANCE_DEVIATIONS * spread
     real &= overlap >= np.minimum(most, chance + BITS_PER_FEATURE - 1)
     return np.divide(overlap - chance, most - chance, np.zeros(len(most)), where=real) * most

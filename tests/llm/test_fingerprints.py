@@ -58,6 +58,28 @@ def test_likeness_follows_the_share_of_common_text_wherever_it_stands(spark, cou
     assert likeness_to(spark, text, edits) == pytest.approx(list(edits.values()), abs=0.07)
 
 
+@pytest.mark.parametrize("length", [4, 9, 16, 30, 50, 69, 90, 140, 199])
+def test_a_short_text_is_like_its_edits_and_unlike_other_texts(spark, length):
+    text, other, cut = prose(40, 1)[:length], prose(40, 2)[:length], length // 4
+    others = [text, text[:-cut] + other[:cut].upper(), other[:cut].upper() + text[cut:], other]
+    same, *edited, unrelated = likeness_to(spark, text, others)
+    assert same == 1
+    assert all(0.45 < share < 0.9 for share in edited)
+    assert unrelated < 0.2
+
+
+def test_likeness_does_not_drop_where_a_text_outgrows_a_scale(spark):
+    texts = [prose(100, 1)[:length] for length in range(8, 600)]
+    shortened = F.left("text", (F.length("text") * 0.9).cast("int"))
+    assert min(applied(spark, likeness(fingerprint("text"), fingerprint(shortened)), texts)) > 0.7
+
+
+def test_a_repetitive_text_is_like_its_edit_and_keeps_a_small_digest(spark):
+    text = "buy it now " * 2000
+    assert likeness_to(spark, text, [text + "or not"])[0] > 0.5
+    assert len(applied(spark, fingerprint("text"), [text])[0]) < len(text) / 10
+
+
 @pytest.mark.parametrize("text", ["", "short", "a" * 5000])
 def test_a_text_without_features_is_like_itself_only(spark, text):
     assert likeness_to(spark, text, [text, "other", prose(900, 1)]) == [1, 0, 0]
