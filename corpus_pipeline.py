@@ -11,8 +11,8 @@ from pyspark.sql import functions as F
 from skyledger.llm.frames import read_table, stored
 from skyledger.llm.mixing import mixed_documents, plan_mix
 from skyledger.llm.near_duplicates import drop_near_duplicates
+from skyledger.llm.packing import cut_documents, pack_pieces
 from skyledger.llm.personal_data import redact
-from skyledger.llm.queries import packing_manifest
 from skyledger.llm.toxicity import drop_toxic, learn_lexicon
 
 
@@ -40,8 +40,12 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Place every token of every row in a sequence of 1,024, and list the pieces."""
-    return packing_manifest(docs)
+    """Place every token of every row in a sequence of 1,024, and return the pieces.
+
+    Each holds its token ``ids`` and their checksum, so the result needs no texts beside it.
+    ``assemble_sequences`` turns it into one padded row per sequence.
+    """
+    return pack_pieces(cut_documents(docs)).withColumn("ids_crc32", F.crc32("ids"))
 
 
 STAGES = [

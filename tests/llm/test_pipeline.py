@@ -1,11 +1,17 @@
 """The pipeline: every stage's decisions take effect, on ordinary, odd and no rows."""
 
+import zlib
 from collections import Counter
 
+import numpy as np
+from tokenizers import Tokenizer
+
 import corpus_pipeline
 from skyledger.llm.frames import read_table, stored
+from skyledger.llm.packing import END_ID, assemble_sequences
+from skyledger.llm.tokens import ID_TYPE, default_tokenizer_file
 from skyledger.operators.frames import small_frame
-from tests.llm.support import prose, write_corpus
+from tests.llm.support import documents, prose, write_corpus
 from tests.support.compare import bag
 
 
@@ -43,6 +49,23 @@ def test_planted_documents_meet_their_fate(spark, tmp_path):
     assert set(bag(pieces.where("doc_id = 3"), "ids_crc32")) == {expected}
 
 
+def test_the_packed_result_holds_every_token(spark):
+    texts = [prose(700, 1), prose(20, 2), "é 😀"]
+    tokenizer = Tokenizer.from_file(default_tokenizer_file())
+
+    packed = corpus_pipeline.pack_sequences(spark, documents(spark, texts), "")
+
+    pieces = sorted(packed.collect(), key=lambda piece: piece.start)
+    for doc_id, text in enumerate(texts):
+        ids = b"".join(piece.ids for piece in pieces if piece.doc_id == doc_id)
+        expected = tokenizer.encode(text, add_special_tokens=False).ids
+        assert np.frombuffer(ids, ID_TYPE).tolist() == [*expected, END_ID]
+    assert all(piece.ids_crc32 == zlib.crc32(piece.ids) for piece in pieces)
+    sequences = {row.sequence_id: row.ids for row in assemble_sequences(packed).collect()}
+    for piece in pieces:
+        assert sequences[piece.sequence_id].startswith(piece.ids, piece.offset * ID_TYPE.itemsize)
+
+
 def test_redaction_keeps_the_character_count_in_step(spark):
     docs = small_frame(spark, [("é a@example.org", 15), (None, 3)], "text string, n_chars long")
     redacted = corpus_pipeline.redact_personal_data(spark, docs, "")
