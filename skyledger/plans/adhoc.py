@@ -30,6 +30,9 @@ _QUALIFIED_NAME = re.compile(
     re.IGNORECASE | re.DOTALL,
 )
 
+# What follows the name of a common table expression: its columns, or its query.
+_DEFINED_NAME = re.compile(r"\b(\w+)`?(?:\s|--[^\n]*+|/\*.*?\*/|\bas\b)*+\(", re.DOTALL)
+
 
 class NotAQueryError(ValueError):
     """The text is not a single query that only reads."""
@@ -46,19 +49,22 @@ def run_sql(warehouse: Warehouse, text: str, max_rows: int | None = MAX_ROWS) ->
     the session can.
     """
     layers = {name: spec.namespace for name, spec in TABLES.items()} | _stored_layers(warehouse)
+    # A name with its layer means the warehouse's table, even if the query defines one of that name.
+    shadowed = layers.keys() & set(_DEFINED_NAME.findall(text.lower()))
+    aliases = {name: f"_{layers[name]}_{name}" for name in shadowed}
 
     def unqualified(name: re.Match) -> str:
         known = name["table"] and layers.get(name["table"].lower()) == name["layer"].lower()
-        return name["table"] if known else name[0]
+        return aliases.get(name["table"].lower(), name["table"]) if known else name[0]
 
     text = _QUALIFIED_NAME.sub(unqualified, text)
     # Listing a large table takes time, so only those whose names occur in the text are opened.
     mentioned = sorted(layers.keys() & set(re.findall(r"\w+", text.lower())))
-    rows = _plan(warehouse, text, mentioned)
+    rows = _plan(warehouse, text, mentioned, aliases)
     if _RUNS_CODE.search(rows._jdf.queryExecution().analyzed().toJSON()):
         raise NotAQueryError("a query may not run scripts or call Java methods")
     if years := _years_needed(warehouse, rows):
-        rows = _plan(_Narrowed(warehouse, years), text, mentioned)
+        rows = _plan(_Narrowed(warehouse, years), text, mentioned, aliases)
     return rows if max_rows is None else rows.limit(max_rows)
 
 
@@ -77,12 +83,14 @@ def _stored_layers(warehouse: Warehouse | None) -> dict[str, str]:
     return _stored_layers(warehouse.base) | warehouse.stored_tables() if warehouse else {}
 
 
-def _plan(warehouse: Warehouse, text: str, names: Collection[str]) -> DataFrame:
+def _plan(
+    warehouse: Warehouse, text: str, names: Collection[str], aliases: Mapping[str, str]
+) -> DataFrame:
     tables = {}
     for name in names:
         # The word may be a mere alias. If it is not, Spark reports the table as unknown.
         with suppress(FileNotFoundError):
-            tables[name] = warehouse.read(name)
+            tables[name] = tables[aliases.get(name, name)] = warehouse.read(name)
     # In Spark's grammar only a query can stand in parentheses, so nothing else gets to run.
     query = f"(\n{text.strip().rstrip(';')}\n)"
     if tables:

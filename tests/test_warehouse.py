@@ -128,6 +128,15 @@ def test_sql_takes_names_with_their_layer_but_leaves_strings_alone(built):
         run_sql(built, "SELECT * FROM marts.station_yearly")
 
 
+def test_a_name_with_its_layer_is_not_taken_for_the_querys_own_table(spark, sample):
+    warehouse = Warehouse(spark, sample, NOW)
+    text = f"""
+        WITH {HISTORY} AS (SELECT * FROM raw.{HISTORY} LIMIT 1)
+        SELECT (SELECT count(*) FROM {HISTORY}), (SELECT count(*) FROM raw.{HISTORY})
+    """
+    assert tuple(run_sql(warehouse, text).first()) == (1, warehouse.read(HISTORY).count())
+
+
 @pytest.mark.parametrize(
     ("condition", "years_read"),
     [
