@@ -24,11 +24,16 @@ class Shape(NamedTuple):
 
 
 class CharacterClass(NamedTuple):
-    """Strings over ``alphabet`` look random if one window has ``min_bits`` per character."""
+    """Strings over ``alphabet`` look random if one window has ``min_bits`` per character.
+
+    A short token has few windows in which to get there. ``short_bits`` holds the bars for tokens of
+    1 to 4 windows, of 5 to 8, and so on.
+    """
 
     name: str
     alphabet: str
     min_bits: float
+    short_bits: tuple[float, ...] = ()
 
 
 SHAPES = (
@@ -44,17 +49,38 @@ SHAPES = (
 
 WINDOW = 20
 
-# Narrowest first. Each bar lies a little under what a random window of that alphabet averages.
+_WINDOWS_PER_BAR = 4
+_ONE_CASE_BITS = (3.14, 3.28, 3.38, 3.44, 3.5, 3.54, 3.58, 3.58, 3.64)
+
+# Narrowest first. About 199 of 200 random tokens of a class and length reach their bar, or more.
 CHARACTER_CLASSES = (
-    CharacterClass("hex", string.hexdigits, 3.0),
-    CharacterClass("upper", string.ascii_uppercase + string.digits, 3.5),
-    CharacterClass("lower", string.ascii_lowercase + string.digits, 3.7),
-    CharacterClass("base64", string.ascii_letters + string.digits + "+/_-", 3.8),
+    CharacterClass("hex", string.hexdigits, 3.0, (2.82, 2.96)),
+    CharacterClass("upper_letters", string.ascii_uppercase, 3.68, _ONE_CASE_BITS),
+    CharacterClass("lower_letters", string.ascii_lowercase, 3.68, _ONE_CASE_BITS),
+    CharacterClass("upper", string.ascii_uppercase + string.digits, 3.5, (3.37, 3.48)),
+    CharacterClass(
+        "lower", string.ascii_lowercase + string.digits, 3.7, (3.37, 3.48, 3.54, 3.62, 3.68)
+    ),
+    CharacterClass(
+        "base64", string.ascii_letters + string.digits + "+/_-", 3.8, (3.58, 3.68, 3.78)
+    ),
 )
 
+# A word has vowels, and at most four consonant sounds in a row. Possessive repeats keep the match
+# linear and off the stack for tokens of any length.
+_CONSONANTS = r"(?:sch|[cgpst]h|ck|ng|st|[b-df-hj-np-tv-xz]){0,4}+"
+_SYLLABLE = f"(?:{_CONSONANTS}[aeiouy])"
+_WORDS = (
+    f"(?:(?=[A-Za-z][a-z]{{2}})(?:[AEIOUY]|[A-Z]?{_SYLLABLE}){_SYLLABLE}*+{_CONSONANTS}(?![a-z])"
+    f"|(?=[A-Z]{{3}}){_SYLLABLE.upper()}++{_CONSONANTS.upper()}(?![A-Za-z])"
+    "|(?:[Aa][nst]|[Bb]y|[Ii][dfnst]|[Oo][fnr]|[DdNnTt]o|[Uu]p)(?![a-z])"
+    "|(?<![A-Za-z])[A-Za-z]{1,5}(?![A-Za-z])|[+/_-])*+"
+)
+_ABBREVIATION = "(?>(?:[A-Z]?[a-z]{1,5}|[A-Z]{1,6})(?![a-z]))"
+
 # Strings that look random but give nothing away.
 ALLOW_LIST = (
-    r"^[A-Za-z+/_-]+$",  # words, identifiers and paths
+    f"^{_WORDS}(?:{_ABBREVIATION}{_WORDS}){{0,2}}$",  # words, identifiers and paths
     r"^[0-9+/_-]+$",  # numbers and dates
     r"^\p{XDigit}{8}(-\p{XDigit}{4}){3}-\p{XDigit}{12}$",  # UUIDs
     r"^sha(1|256|384|512)-",  # integrity hashes
@@ -75,7 +101,7 @@ def find_secrets(
 
     Spans of the known ``SHAPES`` always count, and have no ``bits``. Any other token of at least
     ``window`` characters is of kind ``entropy`` if its most random window reaches the bar of its
-    character class and no pattern of ``allow_list`` is found in it. Kinds may overlap; at equal
+    class and length and no pattern of ``allow_list`` is found in it. Kinds may overlap; at equal
     starts they come in the order of ``SHAPES``, entropy last. Positions are code points, and the
     end is exclusive. Texts of any length are read whole; a null or empty one has no spans.
     """
@@ -101,7 +127,8 @@ def peak_entropy(token: Column, alphabet: Column, window: int = WINDOW) -> Colum
     def scan(codes: Column) -> Column:
         def slide(state: Column, at: Column) -> Column:
             entering, leaving = codes[at], F.get(codes, at - window)
-            loss = F.coalesce(gain[state.counts[leaving] - 1], F.lit(0.0))
+            # Spark takes an element of a constant array for never null, and would drop a coalesce.
+            loss = F.when(at >= window, gain[state.counts[leaving] - 1]).otherwise(0.0)
             present = state.counts[entering] - entering.eqNullSafe(leaving).cast("int")
             mass = state.mass - loss + gain[present]
             counts = F.transform(
@@ -157,20 +184,27 @@ def _entropy_spans(
         allowed = "|".join(f"(?:{pattern})" for pattern in allow_list)
         tokens = F.filter(tokens, lambda token: ~token.value.rlike(allowed))
     judged = F.transform(
-        tokens, lambda token: let(_class_of(token.value, classes), lambda its: judge(token, its))
+        tokens,
+        lambda token: let(_class_of(token.value, classes, window), lambda its: judge(token, its)),
     )
     return F.filter(judged, lambda span: span.isNotNull())
 
 
-def _class_of(token: Column, classes: Sequence[CharacterClass]) -> Column:
+def _class_of(token: Column, classes: Sequence[CharacterClass], window: int) -> Column:
     """``alphabet`` and ``min_bits`` of the first class that has all of the token's characters."""
+    step = ((F.length(token) - window) / _WINDOWS_PER_BAR).cast("int")
+
+    def bar(each: CharacterClass) -> Column:
+        bars = F.array(*map(F.lit, (*each.short_bits, each.min_bits)))
+        return F.get(bars, F.least(step, F.lit(len(each.short_bits))))
+
     return F.coalesce(
         *(
             F.when(
-                token.rlike(f"^{_one_of(alphabet)}+$"),
-                F.struct(F.lit(alphabet).alias("alphabet"), F.lit(min_bits).alias("min_bits")),
+                token.rlike(f"^{_one_of(each.alphabet)}+$"),
+                F.struct(F.lit(each.alphabet).alias("alphabet"), bar(each).alias("min_bits")),
             )
-            for _, alphabet, min_bits in classes
+            for each in classes
         )
     )
 

@@ -86,6 +86,24 @@ def test_entropy_spans_follow_the_character_class_and_the_allow_list(spark):
     assert others == [(0, 40, "hex")]
 
 
+@pytest.mark.parametrize("letters", [string.ascii_lowercase, string.ascii_letters])
+def test_short_random_keys_are_found(spark, letters):
+    chance = random.Random(3)
+    keys = ["".join(chance.choices(letters + string.digits, k=size)) for size in [20, 24] * 300]
+    assert sum(applied(spark, F.size(find_secrets("text")) > 0, keys)) >= 0.98 * len(keys)
+
+
+def test_letters_alone_are_allowed_only_if_they_read_as_words(spark):
+    keys = ["qZpLmXvKtRwBnYcHdFgJ", "qzplmxvktrwbnychdfgj"]
+    names = ["XMLHttpRequestFactoryBuilder", "MAX_UPLOAD_WINDOW_BYTES", "QuickBrownFox" * 5000]
+    assert applied(spark, F.size(find_secrets("text")), keys + names) == [1, 1, 0, 0, 0]
+
+
+def test_entropy_spans_are_found_in_stored_documents(spark, tmp_path):
+    folder = write_corpus(spark, tmp_path, [(0, f"é {RANDOM_TOKEN} {RANDOM_TOKEN}", "web")])
+    assert secret_report(spark, folder).first().spans == "entropy:2:26,entropy:27:51"
+
+
 def test_the_allow_list_never_hides_a_known_shape(spark):
     (spans,) = applied(spark, find_secrets("text", allow_list=["q7Zp"]), [f"token={RANDOM_TOKEN}"])
     assert [span.kind for span in spans] == ["assign"]
