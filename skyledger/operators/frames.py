@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from skyledger.operators.task_sizes import small_tasks
 from skyledger.sources.folders import shared_folder
 
 Item = TypeVar("Item")
@@ -43,6 +44,18 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def materialize(rows: DataFrame) -> DataFrame:
+    """A :func:`checkpoint` for many rows: computed in small tasks, and kept as compressed Parquet.
+
+    The files stay until the application ends.
+    """
+    spark = rows.sparkSession
+    path = f"{shared_folder(spark).application_child('materialized').path}/rows"
+    with small_tasks(spark):
+        rows.write.parquet(path, compression="zstd")
+    return spark.read.schema(rows.schema).parquet(path)
+
+
 def broadcast_if_small(narrow_rows: DataFrame) -> DataFrame:
     """Mark rows of a few numbers for broadcast if a count allows it; else a join shuffles them."""
     return F.broadcast(narrow_rows) if narrow_rows.count() <= MAX_BROADCAST_ROWS else narrow_rows

@@ -3,6 +3,11 @@
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.types import DateType
+
+# The most rows that a key filter has, each with 64 bits.
+FILTER_WORDS = 2**19
 
 
 def lookup_join(
@@ -17,3 +22,28 @@ def lookup_join(
     """
     condition = on if isinstance(on, Column) else list(on)
     return rows.join(lookup.hint("rebalance"), condition, how)
+
+
+def split_by_keys(rows: DataFrame, keys: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The ``rows`` that may have one of the ``keys``, and the rest, which need no join with them.
+
+    ``rows`` are not shuffled: the keys are broadcast as a Bloom filter of bounded size. The days of
+    a month count as one key there, since they tend to come together. A crowded filter only lets
+    more rows into the first part. Rows with equal keys, also null ones, are always in one part.
+    """
+
+    def coarse(name: str) -> Column:
+        kind = rows.schema[name].dataType
+        value = F.col(name).try_cast(kind)
+        return F.trunc(value, "month") if kind == DateType() else value
+
+    hashed = F.xxhash64(*map(coarse, keys.columns))
+
+    def bit(shift: int) -> Column:
+        position = F.shiftright(hashed, shift).bitwiseAND(63).cast("int")
+        return F.call_function("shiftleft", F.lit(1).cast("long"), position)
+
+    word, bits = F.pmod(hashed, F.lit(FILTER_WORDS)), bit(46).bitwiseOR(bit(52)).bitwiseOR(bit(58))
+    words = F.broadcast(keys.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits")))
+    marked = (word == F.col("_word")) & (bits.bitwiseAND(F.col("_bits")) == bits)
+    return rows.join(words, marked, "left_semi"), rows.join(words, marked, "left_anti")

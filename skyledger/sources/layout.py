@@ -47,10 +47,17 @@ class Layout:
         if file_counts:
             rows = self._dealt(rows, file_counts)
         elif shuffle:
-            keys = [self.partition_column] if self.is_partitioned else []
-            rows = rows.hint("rebalance", *keys)
+            rows = self._rebalanced(rows)
         return rows.sortWithinPartitions(self.partition_column, *self.sort_by)
 
+    def gather(self, rows: DataFrame) -> DataFrame:
+        """``rows`` grouped by partition, so that they can be arranged without another shuffle."""
+        return self._rebalanced(self.with_partition(rows)).select(*rows.columns)
+
+    def _rebalanced(self, rows: DataFrame) -> DataFrame:
+        keys = [self.partition_column] if self.is_partitioned else []
+        return rows.hint("rebalance", *keys)
+
     def _dealt(self, rows: DataFrame, file_counts: Mapping[int, int]) -> DataFrame:
         counts = F.create_map(*(F.lit(number) for pair in file_counts.items() for number in pair))
         # Hashing the input split too spreads even rows that are equal in every column.

@@ -5,10 +5,13 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from skyledger.operators.frames import checkpoint
-from skyledger.operators.joins import lookup_join
+from skyledger.operators.frames import materialize
+from skyledger.operators.joins import split_by_keys
 from skyledger.sources.tables import Table
 
+# Up to so many stored rows are shuffled together with the updates, which leaves fewer files.
+MAX_REGROUPED_ROWS = 1_000_000
+
 
 def upsert(table: Table, updates: DataFrame, key: Sequence[str]) -> None:
     """Let each update replace all stored rows of its key, or add it if there are none.
@@ -25,25 +28,46 @@ def upsert_with_log(table: Table, updates: DataFrame, key: Sequence[str]) -> Dat
     """Upsert, and return each merged key with its ``merge_action``: 'updated' or 'inserted'."""
     table.create(updates.schema)
     table.recover()
-    updates = checkpoint(updates)
+    updates = materialize(updates)
     keys = updates.select(*key)
     partitions = table.partitions_of(updates)
-    matches = lookup_join(table.read(partitions).select(*key), keys, key, "left_semi")
+    sought = _keys_in_stored_partitions(table, updates, key)
+    near, _ = split_by_keys(table.read(partitions).select(*key), sought)
+    matches = _sorted_join(near, sought, key, "left_semi")
     # Grouping by the join's own columns would tie the two together and keep hot keys in one task.
     replaced = matches.select(F.struct(*key).alias("key")).distinct().select("key.*")
     actions = keys.join(replaced.withColumn("merge_action", F.lit("updated")), list(key), "left")
-    log = checkpoint(actions.fillna({"merge_action": "inserted"}))
+    log = materialize(actions.fillna({"merge_action": "inserted"}))
     _merge(table, updates, key, partitions)
     return log
 
 
 def with_merge_action(rows: DataFrame, log: DataFrame, key: Sequence[str]) -> DataFrame:
     """A merged table's rows with what the merge did to each; untouched rows are 'kept'."""
-    labelled = lookup_join(rows, log, key).fillna({"merge_action": "kept"})
-    return labelled.select(*rows.columns, "merge_action")
+    near, apart = split_by_keys(rows, log.select(*key))
+    labelled = _sorted_join(near, log, key, "left").unionByName(apart, allowMissingColumns=True)
+    return labelled.fillna({"merge_action": "kept"}).select(*rows.columns, "merge_action")
 
 
 def _merge(table: Table, updates: DataFrame, key: Sequence[str], partitions: Sequence[int]) -> None:
-    if partitions:
-        kept = lookup_join(table.read(partitions), updates.select(*key), key, "left_anti")
-        table.rewrite_partitions(kept.unionByName(table.definition().conform(updates)), partitions)
+    """Rewrite ``partitions``; rows that no update comes near go straight from file to file."""
+    if not partitions:
+        return
+    definition, stored = table.definition(), table.read(partitions)
+    keys = _keys_in_stored_partitions(table, updates, key)
+    near, apart = split_by_keys(stored, keys)
+    merged = _sorted_join(near, keys, key, "left_anti").unionByName(definition.conform(updates))
+    regroup = stored.count() <= MAX_REGROUPED_ROWS
+    rows = apart.unionByName(merged if regroup else definition.layout.gather(merged))
+    table.rewrite_partitions(rows, partitions, shuffle=regroup)
+
+
+def _keys_in_stored_partitions(table: Table, updates: DataFrame, key: Sequence[str]) -> DataFrame:
+    layout = table.definition().layout
+    is_stored = F.col(layout.partition_column).isin(table.partitions())
+    return layout.with_partition(updates).where(is_stored).select(*key)
+
+
+def _sorted_join(rows: DataFrame, keyed: DataFrame, key: Sequence[str], how: str) -> DataFrame:
+    # Keys compress so well that Spark would take millions of them for small enough to broadcast.
+    return rows.join(keyed.hint("merge"), list(key), how)

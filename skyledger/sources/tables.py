@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from skyledger.operators.task_sizes import small_tasks
 from skyledger.sources.files import read_files, stream_files
 from skyledger.sources.folders import Folder
 from skyledger.sources.layout import Definition, Layout, SchemaChangeError
@@ -149,6 +150,8 @@ class Table:
         rows: DataFrame,
         partitions: Collection[int],
         file_counts: Mapping[int, int] | None = None,
+        *,
+        shuffle: bool = True,
     ) -> None:
         """Replace ``partitions`` by rows computed from them, optionally in so many files each.
 
@@ -156,9 +159,10 @@ class Table:
         else. The new files are therefore written beside the table, once and in their final layout,
         and then moved in. :meth:`recover` finishes that; call it before reading the old rows.
         """
-        with self.folder.working_child(_REWRITE) as rewrite:
+        with self.folder.working_child(_REWRITE) as rewrite, small_tasks(self.spark):
             staged = f"{rewrite.path}/{_STAGED}"
-            self._write(self.definition(), rows, "append", staged, file_counts=file_counts)
+            arrangement = {"shuffle": shuffle, "file_counts": file_counts}
+            self._write(self.definition(), rows, "append", staged, **arrangement)
             rewrite.write_json(_PENDING, {"partitions": list(partitions)})
             self._apply(rewrite)
 
