@@ -18,7 +18,7 @@ from skyledger.models.staging import (
 from skyledger.models.station_years import STATION_YEAR_KEY, combine_station_years, station_yearly
 from skyledger.models.stations import ATTRIBUTES, one_row_per_dump, station_versions
 from skyledger.operators.differences import missing_rows
-from skyledger.operators.frames import checkpoint
+from skyledger.operators.frames import checkpoint, materialize
 from skyledger.operators.joins import lookup_join
 from skyledger.schemas import MESSAGE_ID, MESSAGE_READING, STATION_DAY
 from skyledger.sources.merge import upsert_with_log
@@ -123,7 +123,8 @@ def refresh_readings(enriched: Table, events: Table, landed: DataFrame, as_of: d
     events.recover()
     held = enriched.read().where(F.col("source_type") == "streaming")
     arrived = enrich_observations(stage_landed(landed, as_of))
-    new = checkpoint(missing_rows(arrived, held, "obs_date"))
+    # Among many stations nearly every day has a late reading, but few of one station's months do.
+    new = materialize(missing_rows(arrived, held, "station_id", "year", "month"))
 
     if days := [row[0] for row in extreme_events(new).select("obs_date").distinct().collect()]:
         on_those_days, years = F.col("obs_date").isin(days), {day.year for day in days}

@@ -7,7 +7,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, StructType
 
-from skyledger.operators.frames import broadcast_if_small, checkpoint
+from skyledger.operators.frames import materialize
+from skyledger.operators.joins import split_by_keys
 
 _BUCKETS = 1024
 
@@ -47,15 +48,14 @@ def count_differences(left: DataFrame, right: DataFrame) -> Difference:
     return Difference(sum(b.left for b in buckets), sum(b.right for b in buckets), mismatched)
 
 
-def missing_rows(wanted: DataFrame, held: DataFrame, by: str) -> DataFrame:
-    """``wanted.exceptAll(held)`` for large tables that differ in few values of the column ``by``.
+def missing_rows(wanted: DataFrame, held: DataFrame, *by: str) -> DataFrame:
+    """``wanted.exceptAll(held)`` for large tables that differ in few values of the columns ``by``.
 
-    Only the rows of those values are shuffled. The column must not be null.
+    Only the rows of those values, and those that a filter cannot tell from them, are shuffled.
     """
-    sums = _signed(wanted, held).groupBy(by).agg(_balance(), F.max("_sign").alias("_sign"))
-    unequal = checkpoint(sums.where((F.col("balance") != 0) & (F.col("_sign") > 0)).select(by))
-    unequal = broadcast_if_small(unequal)
-    left, right = (rows.join(unequal, by, "left_semi") for rows in (wanted, held))
+    sums = _signed(wanted, held).groupBy(*by).agg(_balance(), F.max("_sign").alias("_sign"))
+    unequal = materialize(sums.where((F.col("balance") != 0) & (F.col("_sign") > 0)).select(*by))
+    left, right = (split_by_keys(rows, unequal)[0] for rows in (wanted, held))
     return left.select(*wanted.columns).exceptAll(right.select(*wanted.columns))
 
 

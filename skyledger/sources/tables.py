@@ -7,6 +7,7 @@ in place. A table has one writer at a time.
 
 import secrets
 from collections.abc import Collection, Iterator, Mapping
+from contextlib import nullcontext
 from typing import Any, Self
 
 from pyspark.sql import DataFrame, SparkSession
@@ -117,7 +118,9 @@ class Table:
     def append(self, rows: DataFrame, *, shuffle: bool = True) -> None:
         """Add rows. Pass ``shuffle=False`` if they are already grouped by partition."""
         self.recover()
-        self._write(self.create(rows.schema), rows, "append", shuffle=shuffle)
+        # Grouped rows keep their tasks, by which the caller may have counted or numbered them.
+        with small_tasks(self.spark) if shuffle else nullcontext():
+            self._write(self.create(rows.schema), rows, "append", shuffle=shuffle)
 
     def overwrite(self, rows: DataFrame, *, shuffle: bool = True) -> None:
         """Replace the whole table, columns included, by rows that do not come from it."""

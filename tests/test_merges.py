@@ -10,11 +10,12 @@ from skyledger.lifecycle.merges import (
     MARKS,
     ConflictingDumpError,
     merge_station_dumps,
+    refresh_readings,
     refresh_station_years,
     upsert_observations,
 )
 from skyledger.lifecycle.sql import STATION_HISTORY
-from skyledger.models.staging import enrich_observations, stage_observations
+from skyledger.models.staging import enrich_observations, stage_landed, stage_observations
 from skyledger.models.station_years import station_yearly
 from skyledger.plans.build import build_models, control_totals, refresh_models
 from skyledger.plans.registry import HISTORY, LANDED
@@ -141,3 +142,22 @@ def test_an_old_dump_that_would_split_a_version_is_refused(spark, warehouse):
     with pytest.raises(ConflictingDumpError):
         merge_station_dumps(versions, frame(spark, [snapshot("A", 2012)], STATION_SNAPSHOT))
     assert versions.read().count() == 1
+
+
+def test_a_late_reading_is_not_compared_with_those_of_other_stations(spark, warehouse, monkeypatch):
+    early = [landed(n, f"AS{n:03d}") for n in range(200)]
+    late = [early[0], landed(200, None)]
+    before, after = (frame(spark, rows, LANDED_OBSERVATION) for rows in (early, early + late))
+    enriched = warehouse.table("enrich_observations")
+    enriched.overwrite(enrich_observations(stage_landed(before, NOW.date())))
+    except_all, compared = type(after).exceptAll, []
+
+    def counting(left, right):
+        compared.append(left.count() + right.count())
+        return except_all(left, right)
+
+    monkeypatch.setattr(type(after), "exceptAll", counting)
+    refresh_readings(enriched, warehouse.table("extreme_events"), after, NOW.date())
+
+    assert compared == [4]
+    assert bag(enriched.read()) == bag(enrich_observations(stage_landed(after, NOW.date())))
