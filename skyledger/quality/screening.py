@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from skyledger.functions.weather import is_plausible_temperature
 from skyledger.operators.frames import checkpoint, map_concurrently
-from skyledger.operators.joins import lookup_join
+from skyledger.operators.joins import lookup_join, split_by_keys
+from skyledger.operators.task_sizes import small_tasks
 from skyledger.plans.warehouse import Warehouse
 from skyledger.schemas import STATION_DAY
 
@@ -23,7 +24,8 @@ SPIKE_TENTHS = 250
 def with_reason(staged: DataFrame) -> DataFrame:
     """Add the first ``reason`` that speaks against each row, null if none does.
 
-    A temperature of 0 is a missing one, and takes part in no rule.
+    A temperature of 0 is a missing one, and takes part in no rule. Only the rows near a day with a
+    spike are shuffled to meet its limits.
     """
     high, low = F.col("temp_max"), F.col("temp_min")
     possible = F.least(*map(is_plausible_temperature, ("temp_avg", "temp_max", "temp_min")))
@@ -33,7 +35,10 @@ def with_reason(staged: DataFrame) -> DataFrame:
         .when(F.least("precipitation", "snowfall", "snow_depth") < 0, "negative_amount")
         .when((high != 0) & ~high.between(F.col("floor"), F.col("ceiling")), "spike")
     )
-    limited = lookup_join(staged, checkpoint(_days_with_spikes(staged)), STATION_DAY)
+    with small_tasks(staged.sparkSession):
+        limits = checkpoint(_days_with_spikes(staged))
+    near, apart = split_by_keys(staged, limits.select(*STATION_DAY))
+    limited = lookup_join(near, limits, STATION_DAY).unionByName(apart, allowMissingColumns=True)
     return limited.select(*staged.columns, reason.alias("reason"))
 
 

@@ -7,10 +7,11 @@ from pyspark.sql import functions as F
 
 from skyledger.plans.warehouse import Warehouse
 from skyledger.quality.checks import orphan_stations
+from skyledger.quality.screening import with_reason
 from skyledger.quality.suite import failures_table, run_checks
 from skyledger.schemas import LISTED_STATION
-from tests.support.compare import bag
-from tests.support.rows import NOW, frame, observation, station, write_delivery
+from tests.support.compare import bag, settings, shuffled_rows
+from tests.support.rows import DAY, NOW, days_from, frame, observation, station, write_delivery
 
 
 @pytest.fixture
@@ -68,3 +69,14 @@ def test_orphans_fail_above_the_threshold_if_there_is_a_list(spark, listed, thre
     check = orphan_stations(frame(spark, map(station, listed), LISTED_STATION), threshold)
     observed = frame(spark, map(station, "ABB"), LISTED_STATION)
     assert check.tolerates(check.failures(observed).count()) == passes
+
+
+def test_screening_shuffles_only_the_readings_near_a_spike(spark, tmp_path):
+    days = days_from(DAY, 20)
+    rows = [observation(f"AS{n:03d}", day, temp_max=100) for n in range(100) for day in days]
+    rows += [observation("AS001", days[5], temp_max=400), observation("AS002", snowfall=-1)]
+    delivery = Warehouse(spark, write_delivery(tmp_path, observations_historical=rows), NOW)
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        judged = with_reason(delivery.read("stage_observations"))
+        assert shuffled_rows(judged) < 100
+    assert bag(judged, "reason") == {None: 2000, "spike": 1, "negative_amount": 1}
