@@ -228,7 +228,8 @@ class Table:
         old_files = self._first_files()
         if old_files:
             self._next_generation()
-        self._write(definition, rows, "overwrite", **arrangement)
+        with small_tasks(self.spark):
+            self._write(definition, rows, "overwrite", **arrangement)
         # A dynamic overwrite passes over the partitions for which there are no new rows.
         replaced = old_files.keys() & set(partitions)
         passed_over = [each for each in replaced if self.folder.contains(old_files[each])]

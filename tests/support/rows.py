@@ -9,6 +9,7 @@ from typing import Any
 import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -121,6 +122,15 @@ def readings(spark: SparkSession, rows: Iterable[Record]) -> DataFrame:
     return enrich_observations(stage_observations(history, no_landed_rows, NOW.date()))
 
 
+def bulky_history(spark: SparkSession) -> DataFrame:
+    """20,000 observations of one day, whose long made-up names take about 20 MB when stored."""
+    digests = (F.sha2(F.concat_ws("-", "id", F.lit(part)), 512) for part in range(16))
+    template = frame(spark, [observation()], schemas.OBSERVATION)
+    rows = spark.range(20_000, numPartitions=8).crossJoin(template)
+    values = {"station_id": F.col("id").cast("string"), "name": F.concat(*digests)}
+    return rows.withColumns(values).drop("id")
+
+
 def write_file(path: Path, rows: Iterable[Mapping], schema: StructType) -> None:
     path.parent.mkdir(parents=True, exist_ok=True)
     # A running stream must never see a half-written file.

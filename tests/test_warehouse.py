@@ -15,14 +15,20 @@ from skyledger.catalog import named_queries
 from skyledger.plans import sql
 from skyledger.plans import warehouse as warehouse_module
 from skyledger.plans.adhoc import NotAQueryError, run_sql
-from skyledger.plans.build import build_models, model_row_counts, models_of, run_pipeline
+from skyledger.plans.build import (
+    build_models,
+    create_raw_tables,
+    model_row_counts,
+    models_of,
+    run_pipeline,
+)
 from skyledger.plans.registry import HISTORY, LANDED
 from skyledger.plans.warehouse import Warehouse
 from skyledger.schemas import STATION_DAY
 from skyledger.sources.tables import Table
-from tests.support.compare import assert_matches_sql, data_files, final_plan
+from tests.support.compare import assert_matches_sql, data_files, final_plan, settings
 from tests.support.faults import stopping
-from tests.support.rows import NOW, write_delivery
+from tests.support.rows import NOW, bulky_history, write_delivery
 
 
 @pytest.fixture(scope="module")
@@ -265,3 +271,14 @@ def test_building_and_testing_pass_over_the_history_twice(spark, sample, name):
     with patch.object(Warehouse, "read", counted_read):
         named_queries()[name](spark, sample).collect()
     assert 0 < rows_read.value <= 2 * pq.read_metadata(f"{sample}/{HISTORY}.parquet").num_rows
+
+
+def test_a_large_history_is_enriched_by_several_tasks_even_with_one_core(spark, warehouse):
+    warehouse.table(HISTORY).append(bulky_history(spark), shuffle=False)
+    create_raw_tables(warehouse)
+    with settings(spark, {"spark.sql.files.minPartitionNum": "1"}):
+        build_models(warehouse, ["enrich_observations"])
+    files = data_files(warehouse.table("enrich_observations"))
+    counts = [pq.read_metadata(file).num_rows for file in files]
+    assert sum(counts) == 20_000
+    assert max(counts) <= 10_000
