@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from skyledger.operators.task_sizes import small_tasks
+from skyledger.operators.task_sizes import SPLIT_BYTES, small_tasks
 from skyledger.sources.files import read_files, stream_files
 from skyledger.sources.folders import Folder
 from skyledger.sources.layout import Definition, Layout, SchemaChangeError
@@ -243,6 +243,8 @@ class Table:
             .write.option("partitionOverwriteMode", "dynamic")
             # Under the default number, a write also commits the tasks that a killed one finished.
             .option("mapreduce.job.application.attempt.id", secrets.randbits(31))
+            # A row group is the least that a task can read of a large file.
+            .option("parquet.block.size", SPLIT_BYTES)
             .parquet(path or self.data_path, mode, definition.layout.partition_column, COMPRESSION)
         )
 

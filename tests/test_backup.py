@@ -2,6 +2,7 @@
 
 from datetime import date
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql.types import StringType
 
@@ -16,9 +17,16 @@ from skyledger.quality.sql import ROW_COUNTS
 from skyledger.schemas import DEAD_LETTER, LANDED_OBSERVATION, OBSERVATION
 from skyledger.sources.tables import Table
 from skyledger.streaming.landing import add_message_field
-from tests.support.compare import assert_matches_sql, assert_same_rows, bag, data_files, sql_rows
+from tests.support.compare import (
+    assert_matches_sql,
+    assert_same_rows,
+    bag,
+    data_files,
+    settings,
+    sql_rows,
+)
 from tests.support.faults import stopping
-from tests.support.rows import frame, landed, observation
+from tests.support.rows import bulky_history, frame, landed, observation
 
 
 @pytest.fixture
@@ -131,3 +139,15 @@ def test_the_replayed_day_of_backups(spark, delivery):
 def test_taken_and_unsafe_names_are_refused(warehouse, backups, name):
     with pytest.raises(BackupError):
         backups.create(name, warehouse)
+
+
+def test_a_large_file_is_backed_up_and_restored_by_several_tasks(spark, warehouse, tmp_path):
+    warehouse.table(HISTORY).append(bulky_history(spark).coalesce(1), shuffle=False)
+    backups = Backups(spark, str(tmp_path / "backups"))
+    restored = Warehouse(spark, str(tmp_path / "restored"))
+    with settings(spark, {"spark.sql.files.minPartitionNum": "1"}):
+        backups.create("monday", warehouse)
+        assert backups.restore("monday", restored) == {HISTORY: 20_000}
+    for copy in (backups.open("monday"), restored):
+        files = data_files(copy.table(HISTORY))
+        assert max(pq.read_metadata(file).num_rows for file in files) <= 10_000
