@@ -3,6 +3,7 @@
 Only documents longer than a sequence are cut. The histogram of piece lengths goes into a
 cutting-stock program, whose patterns say which lengths share a sequence. Pieces are then ranked
 within their length, and the rank picks a slot in a pattern, so no task packs on behalf of others.
+Only keys are ranked: the token ids are stored once, and shuffled once to meet their places.
 """
 
 from collections.abc import Iterator
@@ -15,9 +16,9 @@ from pyspark.sql import functions as F
 
 from skyledger.llm.arrays import offsets_of, owners_of, split_bytes, text_blocks
 from skyledger.llm.cutting_stock import plan_patterns
-from skyledger.llm.frames import limit_python_batches, stored
+from skyledger.llm.frames import limit_python_batches
 from skyledger.llm.tokens import ID_TYPE, CachingEncoder, default_tokenizer_file
-from skyledger.operators.frames import small_frame
+from skyledger.operators.frames import materialize, small_frame
 from skyledger.operators.numbering import number_rows
 
 CAPACITY = 1024
@@ -72,21 +73,22 @@ def pack_pieces(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:
     length = F.when(F.col("length").between(1, capacity), F.col("length")).otherwise(
         F.raise_error(f"the length of a piece must lie between 1 and {capacity}")
     )
-    pieces = stored(
-        pieces.select(length.alias("length"), "doc_id", "start", F.struct("*").alias("piece"))
-    )
+    pieces = pieces.select(length.alias("length"), "doc_id", "start", F.struct("*").alias("piece"))
+    pieces = materialize(pieces.withColumn("piece_id", F.monotonically_increasing_id()))
     histogram = sorted(pieces.groupBy("length").count().collect())
     # Fewer than 3 x capacity patterns of under sqrt(2 x capacity) lengths each, for any corpus.
     slots = F.broadcast(small_frame(pieces.sparkSession, _slots(histogram, capacity), _SLOTS))
 
-    ranked = number_rows(pieces, "rank", ["doc_id", "start"], within=["length"])
+    ranked = number_rows(pieces.drop("piece"), "rank", ["doc_id", "start"], within=["length"])
     in_slot = F.col("rank").between(F.col("first_rank"), F.col("end_rank") - 1)
     placed = ranked.join(slots, "length").where(in_slot)
-    return placed.selectExpr(
-        "piece.*",
+    places = placed.selectExpr(
+        "piece_id",
         "first_sequence + (rank - first_rank) div each AS sequence_id",
         "first_offset + (rank - first_rank) % each * length AS offset",
     )
+    # Both sides grow with the corpus, and compressed ids can look small enough to broadcast.
+    return pieces.join(places.hint("merge"), "piece_id").select("piece.*", "sequence_id", "offset")
 
 
 def assemble_sequences(packed: DataFrame, capacity: int = CAPACITY, pad_id: int = 0) -> DataFrame:

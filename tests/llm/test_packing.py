@@ -4,6 +4,7 @@ import itertools
 import random
 import zlib
 from collections import Counter
+from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
@@ -16,6 +17,7 @@ from skyledger.llm.packing import assemble_sequences, cut_documents, pack_pieces
 from skyledger.llm.queries import packed_pieces
 from skyledger.llm.tokens import CachingEncoder, default_tokenizer_file
 from skyledger.operators.frames import small_frame
+from skyledger.sources.folders import shared_folder
 from tests.llm.support import documents, prose, texts_in
 from tests.support.compare import assert_same_rows, bag, settings
 
@@ -91,6 +93,23 @@ def test_a_mass_of_equal_pieces_is_spread_and_keeps_its_own_columns(spark):
     assert bag(packed, "rank", "each") == {(0, 0): 3000}
 
 
+def test_ids_are_stored_once_and_stay_with_their_piece(spark):
+    # Random bytes do not compress, so each stored copy counts in full. Keys repeat and can be null.
+    chance = random.Random(1)
+    keys = itertools.product([None, 1, 2], [0, 1024], [424, 600, 1024])
+    rows = [(*key, chance.randbytes(4 * key[2])) for key in keys for _ in range(50)]
+    pieces = small_frame(spark, rows, "doc_id long, start long, length long, ids binary")
+    shared = Path(shared_folder(spark).path)
+    earlier = set(shared.rglob("*"))
+
+    packed = pack_pieces(pieces)
+
+    assert bag(packed, *pieces.columns) == Counter(rows)
+    assert filled_sequences(packed.collect()) == [1024] * 600
+    written = sum(path.stat().st_size for path in set(shared.rglob("*")) - earlier)
+    assert written < 1.3 * sum(len(ids) for *_, ids in rows)
+
+
 def test_a_piece_that_cannot_fit_is_refused(spark):
     with pytest.raises(Exception, match="between 1 and 8"):
         pack_pieces(small_frame(spark, [(0, 0, 9)], "doc_id long, start long, length long"), 8)
